@@ -1,0 +1,118 @@
+"""What all streaming jobs share: the inbox, the checkpoint, and the two kinds of sink."""
+
+from abc import ABC, abstractmethod
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from citytally.session import session_settings
+from citytally.sources.csv_files import READ_OPTIONS
+from citytally.sources.feeds import Feed
+from citytally.sources.stored_table import StoredTable
+
+# For jobs whose state grows with the data: keep it on the executors' disks, not in their heaps.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class StreamJob(ABC):
+    """Reads the files of a feed as they arrive in an inbox and keeps a result under `folder`."""
+
+    feed: ClassVar[Feed]
+    output_mode: ClassVar[str] = "append"
+    settings: ClassVar[dict[str, str]] = {}
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """The stream that goes to the sink."""
+        return arrivals
+
+    @abstractmethod
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter: ...
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The result as of the last complete batch. It can be read while the job runs."""
+
+    def start(
+        self,
+        inbox: str,
+        *,
+        file_format: str = "parquet",
+        files_per_batch: int | None = None,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Start the job. It looks for files every `interval`, or without one ends once caught up.
+
+        Files may lie in subfolders of the inbox and must be moved there when they are complete.
+        CSV files have a header and the feed's columns in order.
+        """
+        reader = self.spark.readStream.schema(self.feed.schema).option("recursiveFileLookup", True)
+        if file_format == "csv":
+            reader = reader.options(**READ_OPTIONS, multiLine=True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = (
+            self.transform(reader.load(inbox, file_format))
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+        )
+        with session_settings(self.spark, self.settings):
+            return self._with_sink(writer).start()
+
+    def catch_up(self, inbox: str, **options) -> None:
+        """Process the files that have arrived since the last run, then stop."""
+        self.start(inbox, **options).awaitTermination()
+
+
+class AppendingJob(StreamJob):
+    """A job whose rows are final when they are emitted. Spark's file sink writes them once."""
+
+    result_schema: ClassVar[str]
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", f"{self.folder}/result")
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.result_schema).parquet(f"{self.folder}/result")
+
+
+class MergingJob(StreamJob):
+    """A job that merges each batch into its stored `table`.
+
+    After a failure Spark delivers the last batch again under the same number, which the table
+    recognises. A job with further tables writes to `table` last.
+    """
+
+    table: StoredTable
+
+    def store(self, rows: DataFrame, batch: str) -> None:
+        """Merge the rows of a batch into the job's tables."""
+        if self.output_mode == "complete":
+            self.table.replace(rows, batch)
+        else:
+            self.table.add(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._on_batch)
+
+    def _on_batch(self, rows: DataFrame, number: int) -> None:
+        batch = f"batch-{number}"
+        if self.table.has(batch):
+            # Spark saves the state of a batch only if all its rows are read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.store(rows, batch)
