@@ -91,7 +91,8 @@ def capitalised_spans(
     letter = f"[{_WORD_CHARACTERS}]"
     gap = f"[^{_WORD_CHARACTERS}.]++"
     stopword = f"(?:{'|'.join(map(_in_any_case, stopwords)) or '(?!)'})(?!{letter})"
-    capitalised = rf"(?=\p{{Lu}})(?<!{letter})(?!{stopword}){letter}++"
+    # Java looks behind in UTF-16 units, and a letter may take two.
+    capitalised = rf"(?=\p{{Lu}})(?<!{letter}{{1,2}})(?!{stopword}){letter}++"
     if keep_trailing_stopwords:
         continuation = f"{gap}(?:{stopword}|{capitalised})"
     else:

@@ -27,14 +27,21 @@ def _read_people(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     fields = [*(F.col(name).try_cast("double") for name in FEATURES), F.col(LABEL).cast("string")]
     if "person_id" in people.columns:
         return people.select(F.col("person_id").try_cast("long"), *fields)
-    return number_records(people.select(*fields), "person_id")
+    return number_records(people.select(*fields), "person_id", start=1)
 
 
 def classify_people(
-    spark: SparkSession, path: str, *, max_depth: int = MAX_DEPTH, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    *,
+    max_depth: int = MAX_DEPTH,
+    model_path: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Fit the tree on 70% of the people, log its error on both splits and predict everyone."""
     trial = hold_out(_read_people(spark, path, multi_line), max_depth=max_depth)
     for split in trial.errors.collect():
         log.info("%s error: %.4f over %d people", split.split, split.error_rate, split.people)
+    if model_path:
+        trial.model.save(model_path)
     return trial.predictions

@@ -14,6 +14,7 @@ from citytally.plans.complaints.report import (
 )
 from citytally.sources.csv_files import read_feed, read_positions, write_report, write_report_file
 from citytally.sources.feeds import COMPLAINTS
+from citytally.sources.filesystem import Files, literal_path
 from citytally.sources.stored_table import StoredTable
 
 # The header line of the complaints report.
@@ -81,3 +82,21 @@ class ComplaintStore:
         has_id = F.col("complaint_id").isNotNull()
         self.quarantine.add(export.where(~has_id), name)
         self.latest.add(export.where(has_id), name)
+
+
+def merge_exports(
+    spark: SparkSession, inbox: str, store: str, *, multi_line: bool = True
+) -> DataFrame:
+    """Merge the new CSV exports in `inbox` into the table of latest complaints, and return it.
+
+    An export is a file or a folder, known by its name. It must carry the feed's `line_no`.
+    """
+    tables = ComplaintStore(spark, store)
+    for name in Files(spark).names(inbox):
+        if not tables.latest.has(name):
+            path = literal_path(inbox, name)
+            export = read_feed(
+                spark, path, COMPLAINTS, multi_line=multi_line, number_if_missing=False
+            )
+            tables.merge(export, name)
+    return tables.latest.read()

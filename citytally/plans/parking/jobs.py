@@ -8,7 +8,7 @@ from citytally.plans.parking.stored_counts import StoredTicketCounts
 from citytally.plans.parking.tickets import TICKET_FIELDS, clean_tickets
 from citytally.sources.csv_files import merge_parts, read_csv, read_feed, write_report
 from citytally.sources.feeds import PARKING_TICKETS, STREET_SEGMENTS
-from citytally.sources.filesystem import Files
+from citytally.sources.filesystem import Files, literal_path
 from citytally.sources.parquet_files import write_table
 
 
@@ -47,8 +47,9 @@ def total_written_report(
 
 
 def refresh_trend_report(
-    segments: DataFrame,
+    spark: SparkSession,
     inbox: str,
+    segments_file: str,
     store: str,
     *,
     rules: ParkingRules = CURRENT_RULES,
@@ -59,13 +60,12 @@ def refresh_trend_report(
     A delivery is a CSV file or a folder of them, and is known by its name. Those that were
     counted before are not opened, so the job can be rerun at any time, also after a failure.
     """
-    spark = segments.sparkSession
+    segments = read_feed(spark, segments_file, STREET_SEGMENTS, multi_line=multi_line)
     counts = StoredTicketCounts(store, segments, rules)
     for delivery in Files(spark).names(inbox):
         if not counts.table.has(delivery):
-            tickets = read_feed(
-                spark, f"{inbox}/{delivery}", PARKING_TICKETS, TICKET_FIELDS, multi_line=multi_line
-            )
+            path = literal_path(inbox, delivery)
+            tickets = read_feed(spark, path, PARKING_TICKETS, TICKET_FIELDS, multi_line=multi_line)
             counts.add(tickets, delivery)
     return counts.report()
 

@@ -47,8 +47,8 @@ def violation_trends_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     inbox = replay.as_csv_deliveries(
         spark, sf_dir, PARKING_TICKETS, TICKET_FIELDS, named_by="source_file"
     )
-    segments = STREET_SEGMENTS.read(spark, sf_dir)
-    return jobs.refresh_trend_report(segments, inbox, scratch_path(spark, "parking-counts"))
+    segments = replay.as_csv_files(spark, sf_dir, STREET_SEGMENTS)
+    return jobs.refresh_trend_report(spark, inbox, segments, scratch_path(spark, "parking-counts"))
 
 
 def report_total(spark: SparkSession, sf_dir: str) -> DataFrame:

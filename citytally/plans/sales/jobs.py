@@ -33,7 +33,7 @@ def write_sorted_purchases(
     """
     order = [F.asc_nulls_last(name) for name in ("customer_id", "sale_date", "line_no")]
     written = write_sorted_table(purchases, folder, order, files)
-    return number_parquet_rows(written, "place").withColumn("place", F.col("place") + 1)
+    return number_parquet_rows(written, "place", start=1)
 
 
 class PurchaseStore:
@@ -49,3 +49,12 @@ class PurchaseStore:
         """Validate raw purchases and replace the content of both tables."""
         self.quarantine.replace(rejected_purchases(purchases))
         self.typed.replace(valid_purchases(purchases))
+
+
+def load_purchases(
+    spark: SparkSession, input_path: str, store: str, *, multi_line: bool = True
+) -> DataFrame:
+    """Load CSV purchases into a typed table, setting invalid rows aside, and return the table."""
+    tables = PurchaseStore(spark, store)
+    tables.load(read_feed(spark, input_path, PURCHASES, multi_line=multi_line))
+    return tables.typed.read()

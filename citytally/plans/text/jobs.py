@@ -1,13 +1,11 @@
 """The corpus jobs over plain text files or folders of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citytally.plans.text import corpus
-from citytally.sources.text_files import read_lines
-
-Paths = str | Sequence[str]
+from citytally.plans.text import corpus, prose
+from citytally.sources.text_files import Paths, read_documents, read_lines
 
 
 def count_words(spark: SparkSession, paths: Paths, *, tokenizer: str = "whitespace") -> DataFrame:
@@ -22,11 +20,21 @@ def find_top_words(
     return corpus.commonest_words(read_lines(spark, paths), counts)
 
 
-def find_most_used_word(spark: SparkSession, paths: Paths, *, tokenizer: str = "regex") -> DataFrame:
+def find_most_used_word(spark: SparkSession, paths: Paths) -> DataFrame:
     """Find the single most used word of text files."""
-    return corpus.commonest_word(read_lines(spark, paths), tokenizer)
+    return corpus.commonest_word(read_lines(spark, paths))
 
 
 def measure_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Total the characters, words and lines of text files."""
     return corpus.corpus_size(read_lines(spark, paths))
+
+
+def extract_file_keywords(
+    spark: SparkSession, paths: Paths, *, keep_trailing_stopwords: bool = False
+) -> DataFrame:
+    """Extract the capitalised phrases from text files that each hold one document."""
+    documents = read_documents(spark, paths)
+    return prose.keywords(
+        documents, "file", "text", keep_trailing_stopwords=keep_trailing_stopwords
+    )

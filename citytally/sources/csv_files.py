@@ -63,18 +63,20 @@ def read_feed(
     columns: Sequence[str] | None = None,
     *,
     multi_line: bool = True,
+    number_if_missing: bool = True,
 ) -> DataFrame:
     """Read `columns` of a feed from header CSV files, with the types that the feed declares.
 
     Columns are found by their heading, so an export may carry any others, in any order. A file
     whose header disagrees with the first file's fails the job instead of being misread. If
-    `line_no` is asked for and the files have none, records are numbered in file order.
+    `line_no` is asked for and the files have none, records are numbered in file order, unless
+    `number_if_missing` is off.
     """
     columns = list(columns or feed.types)
-    headings = _reader(spark, multi_line).csv(path).columns
+    headings = _reader(spark, multi_line=False).csv(path).columns
     found = {feed.column_for(heading): heading for heading in reversed(headings)}
     missing = [name for name in columns if name not in found]
-    if set(missing) - {RECORD_NUMBER}:
+    if missing and not (number_if_missing and missing == [RECORD_NUMBER]):
         raise ValueError(f"{path} has no column for {', '.join(missing)}")
 
     def typed(name: str) -> Column:
@@ -88,8 +90,7 @@ def read_feed(
         .select(*(typed(name) for name in columns if name in found))
     )
     if missing:
-        numbered = number_records(records, RECORD_NUMBER)
-        records = numbered.withColumn(RECORD_NUMBER, F.col(RECORD_NUMBER) + 1).select(columns)
+        records = number_records(records, RECORD_NUMBER, start=1).select(columns)
     return records
 
 

@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on the session's Hadoop file systems."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,11 @@ from pyspark.sql import SparkSession
 _COPY_BUFFER_BYTES = 1 << 20
 
 
+def literal_path(folder: str, name: str) -> str:
+    """The path of a listed file in the form that Spark's readers do not take for a pattern."""
+    return folder + "/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 class Files:
     """Lists, creates and renames files wherever Spark can read and write them."""
 

@@ -18,9 +18,9 @@ def _records_before(order: Sequence[str], within: Sequence[str] = ()) -> Column:
 
 
 def number_records(
-    records: DataFrame, position: str, **restart_at: Callable[[Column], Column]
+    records: DataFrame, position: str, *, start: int, **restart_at: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add each record's `position`, from 0, taking text or CSV files in the order of their paths.
+    """Add each record's `position`, from `start`, taking text or CSV files in path order.
 
     `records` must come straight from a file reader. Each keyword adds a column that is derived
     from the file's path; the numbering starts again for each of its values.
@@ -36,7 +36,7 @@ def number_records(
         ),
         "scanned",
     )
-    shift = _records_before(block, within=list(restart_at)) - F.col("_first_id")
+    shift = start + _records_before(block, within=list(restart_at)) - F.col("_first_id")
     shifts = (
         scanned.groupBy(block)
         .agg(F.count("*").alias("_records"), F.min("_scan_id").alias("_first_id"))
@@ -48,15 +48,15 @@ def number_records(
     )
 
 
-def number_parquet_rows(rows: DataFrame, position: str) -> DataFrame:
-    """Add each row's `position`, from 0, taking a folder's Parquet files in name order."""
+def number_parquet_rows(rows: DataFrame, position: str, *, start: int) -> DataFrame:
+    """Add each row's `position`, from `start`, taking a folder's Parquet files in name order."""
     located = rows.select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     shifts = (
         located.groupBy("_file")
         .agg(F.count("*").alias("_records"))
-        .select("_file", _records_before(["_file"]).alias("_shift"))
+        .select("_file", (start + _records_before(["_file"])).alias("_shift"))
     )
     return located.join(materialize(shifts, "files"), "_file").select(
         (F.col("_row") + F.col("_shift")).alias(position), *rows.columns

@@ -1,23 +1,27 @@
 """Plain UTF-8 text files. Lines end at LF, CR or CRLF."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytally.functions.text import strip
 from citytally.sources.numbering import number_records
 
+Paths = str | list[str]
+
 # A file that several tasks wrote is a folder `file=NAME.parts`, whose parts follow in name order.
 _PARTS_SUFFIX = ".parts"
 _PARTS_FOLDER = r"/file=([^/]*)\.parts/[^/]+\z"
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per line of the given files or folders, in the column `line`."""
-    return spark.read.text([paths] if isinstance(paths, str) else list(paths)).select(
-        F.col("value").alias("line")
-    )
+    return spark.read.text(paths).select(F.col("value").alias("line"))
+
+
+def read_documents(spark: SparkSession, paths: Paths) -> DataFrame:
+    """One row per file, with its path as `file` and its whole `text`."""
+    files = spark.read.text(paths, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
 
 
 def write_texts(texts: DataFrame, column: str, folder: str) -> None:
@@ -50,7 +54,8 @@ def _unescape(text: Column) -> Column:
 def _file_name(uri: Column) -> Column:
     path = _unescape(uri)
     folder_name = F.url_decode(_unescape(F.regexp_extract(path, _PARTS_FOLDER, 1)))
-    return F.when(path.rlike(_PARTS_FOLDER), folder_name).otherwise(F.substring_index(path, "/", -1))
+    own_name = F.substring_index(path, "/", -1)
+    return F.when(path.rlike(_PARTS_FOLDER), folder_name).otherwise(own_name)
 
 
 def read_numbered_lines(spark: SparkSession, path: str, *, stripped: bool = True) -> DataFrame:
@@ -60,4 +65,5 @@ def read_numbered_lines(spark: SparkSession, path: str, *, stripped: bool = True
     """
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     text = strip("value") if stripped else F.col("value")
-    return number_records(lines.select(text.alias("line_text")), "line_index", file_name=_file_name)
+    texts = lines.select(text.alias("line_text"))
+    return number_records(texts, "line_index", start=0, file_name=_file_name)

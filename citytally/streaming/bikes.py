@@ -7,7 +7,7 @@ from citytally.functions.parsing import seconds_between
 from citytally.plans.bikes import times
 from citytally.sources.feeds import BIKE_TRIPS
 from citytally.sources.stored_table import StoredTable
-from citytally.streaming.job import AppendingJob, MergingJob
+from citytally.streaming.base import AppendingJob, MergingJob
 
 _FIRST_RIDE_SCHEMA = f"ride_date date, {BIKE_TRIPS.schema}"
 _TYPED_TRIP = {

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citytally.plans.census.tree import score_people
 from citytally.sources.feeds import CENSUS_PEOPLE
-from citytally.streaming.job import AppendingJob
+from citytally.streaming.base import AppendingJob
 
 
 class CensusScoring(AppendingJob):

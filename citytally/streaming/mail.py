@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citytally.plans.mail.contacts import PAIR, STAFF_DOMAIN, staff_mails
 from citytally.sources.feeds import MAIL_HEADERS
 from citytally.sources.stored_table import StoredTable
-from citytally.streaming.job import LARGE_STATE, MergingJob
+from citytally.streaming.base import LARGE_STATE, MergingJob
 
 
 class ReciprocalPairs(MergingJob):

@@ -6,7 +6,7 @@ from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
 from citytally.plans.parking.stored_counts import StoredTicketCounts
 from citytally.plans.parking.tickets import TICKET_FIELDS
 from citytally.sources.feeds import PARKING_TICKETS
-from citytally.streaming.job import MergingJob
+from citytally.streaming.base import MergingJob
 
 
 class SegmentYearCounts(MergingJob):

@@ -15,7 +15,7 @@ from citytally.operators.trends import sum_per_key
 from citytally.plans.bikes import load
 from citytally.sources.feeds import BIKE_TRIPS, DOCK_EVENTS
 from citytally.sources.stored_table import StoredTable
-from citytally.streaming.job import MergingJob
+from citytally.streaming.base import MergingJob
 
 
 class _RunningPeak(MergingJob):

@@ -10,9 +10,9 @@ from citytally.plans.census.tree import fit_on_everyone
 from citytally.sources.feeds import CENSUS_PEOPLE, STREET_SEGMENTS
 from citytally.sources.replay import deliver_in_order
 from citytally.sources.scratch import scratch_path
+from citytally.streaming.base import StreamJob
 from citytally.streaming.bikes import ClosedDays, FirstRides, HourHistogram, TripIngest
 from citytally.streaming.census import CensusScoring
-from citytally.streaming.job import StreamJob
 from citytally.streaming.mail import ReciprocalPairs
 from citytally.streaming.parking import SegmentYearCounts
 from citytally.streaming.peaks import EventPeak, TripPeak

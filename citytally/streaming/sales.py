@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citytally.plans.sales.purchases import counted_purchases
 from citytally.sources.feeds import PURCHASES
 from citytally.sources.stored_table import StoredTable
-from citytally.streaming.job import LARGE_STATE, MergingJob
+from citytally.streaming.base import LARGE_STATE, MergingJob
 
 
 def _per_product(gains: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citytally.plans.transit.status import LINE_STATUS_SCHEMA, line_updates, newest_per_line
 from citytally.sources.feeds import SERVICE_UPDATES
 from citytally.sources.stored_table import StoredTable
-from citytally.streaming.job import MergingJob
+from citytally.streaming.base import MergingJob
 
 
 class LineStatus(MergingJob):

@@ -1,12 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 from collections import Counter
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from citytally.sources.feeds import Feed
+from citytally.sources.filesystem import Files
 
 
 def table(spark: SparkSession, feed: Feed, columns: str, rows) -> DataFrame:
@@ -19,6 +24,14 @@ def table(spark: SparkSession, feed: Feed, columns: str, rows) -> DataFrame:
     return spark.createDataFrame(values, feed.schema)
 
 
+def write_csv_file(path: Path, headings, rows) -> str:
+    """Write a header CSV file and return its path."""
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([list(headings), *rows])
+    return str(path)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
@@ -57,3 +70,23 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Interrupted(Exception):
+    """Stands for the loss of the process."""
+
+
+@contextmanager
+def interrupted_commit(nth: int = 1, *, after: bool = False):
+    """Make the nth commit to any stored table fail, just before or just after it takes effect."""
+    create_marker, commits = Files.create_marker, count(1)
+
+    def create_or_fail(files: Files, path: str) -> None:
+        due = next(commits) == nth
+        if after or not due:
+            create_marker(files, path)
+        if due:
+            raise Interrupted
+
+    with patch.object(Files, "create_marker", create_or_fail):
+        yield
