@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from citytally.functions import ColumnOrName
 
+_MAX_SEARCHED_KEYS = 64
+
 
 def characters(text: ColumnOrName) -> Column:
     """The code points of a text, one per element; the empty text has none."""
@@ -18,18 +20,11 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def without_items(
-    items: Column, unwanted: Column, key: Callable[[Column], Column] = lambda item: item
-) -> Column:
-    """The items whose key no unwanted item has, keeping their order and repeats.
-
-    `array_except` drops repeats, and testing each item with `array_contains` is quadratic. Here
-    both lists are sorted together, so that an unwanted item heads the group of its key and
-    takes the group with it. That takes n log n steps for lists of any length.
-    """
+def _by_sorting(items: Column, keys: Column, unwanted: Column) -> Column:
+    """Sort the keys of both lists together; an unwanted key heads its group and takes it out."""
 
-    def tagged(item: Column, place: Column) -> Column:
-        return F.struct(key(item).alias("key"), place.alias("place"), item.alias("item"))
+    def tagged(key: Column, place: Column) -> Column:
+        return F.struct(key.alias("key"), place.alias("place"))
 
     def wanted_groups(entries: Column) -> Column:
         def is_edge(index: Column) -> Column:
@@ -44,7 +39,29 @@ def without_items(
         groups = _with_value(edges, groups_between)
         return F.filter(groups, lambda group: F.get(group, 0)["place"] >= 0)
 
-    markers = F.transform(F.array_distinct(unwanted), lambda item: tagged(item, F.lit(-1)))
-    entries = F.sort_array(F.concat(markers, F.transform(items, tagged)))
-    kept = F.flatten(_with_value(entries, wanted_groups))
-    return F.sort_array(F.transform(kept, lambda entry: entry.dropFields("key")))["item"]
+    markers = F.transform(F.array_intersect(keys, unwanted), lambda key: tagged(key, F.lit(-1)))
+    entries = F.sort_array(F.concat(markers, F.transform(keys, tagged)))
+    places = F.sort_array(F.flatten(_with_value(entries, wanted_groups))["place"])
+    return F.transform(places, lambda place: F.get(items, place))
+
+
+def without_keys(items: Column, keys: Column, unwanted: Column) -> Column:
+    """The items whose entry in `keys` is not `unwanted`, keeping their order and repeats.
+
+    `array_except` drops repeats, and searching a list for every item is quadratic. So the list of
+    remaining keys is searched only while it is short, and longer ones are matched by sorting.
+    """
+
+    def choose(given: Column) -> Column:
+        items, keys, unwanted = given["items"], given["keys"], given["unwanted"]
+
+        def by_size(remaining: Column) -> Column:
+            searched = F.filter(items, lambda _, at: F.array_contains(remaining, F.get(keys, at)))
+            is_short = F.array_size(remaining) <= _MAX_SEARCHED_KEYS
+            return F.when(is_short, searched).otherwise(_by_sorting(items, keys, unwanted))
+
+        filtered = _with_value(F.array_except(keys, unwanted), by_size)
+        return F.when(F.array_size(unwanted) == 0, items).otherwise(filtered)
+
+    given = F.struct(items.alias("items"), keys.alias("keys"), unwanted.alias("unwanted"))
+    return _with_value(given, choose)

@@ -14,5 +14,7 @@ def in_domain(address: ColumnOrName, domain: str) -> Column:
 
 def display_name(address: ColumnOrName, domain: str) -> Column:
     """The dotted parts before `@domain`, capitalised: `ilo.r.d'orl@...` gives `Ilo R D'orl`."""
-    local_part = collapse_spaces(F.substring_index(address, "@" + domain, 1))
-    return F.initcap(F.regexp_replace(local_part, r" ?\. ?", " "))
+    local_part = F.substring_index(address, "@" + domain, 1)
+    tidied = F.regexp_replace(collapse_spaces(local_part), r" ?\. ?", ".")
+    dotted = F.when(local_part.rlike("[^!-~]"), tidied).otherwise(local_part)
+    return F.initcap(F.replace(dotted, F.lit("."), F.lit(" ")))

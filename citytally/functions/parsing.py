@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citytally.functions import ColumnOrName
+from citytally.functions import ColumnOrName, as_column
 
 _YEAR = "(?!0000)[0-9]{4}"
 _CLOCK_TIME = _YEAR + "-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -32,27 +32,30 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def _if_shaped(text: ColumnOrName, pattern: str) -> Column:
+    """The text if it fits the pattern. A cast that fails is far slower than one of null."""
+    return F.when(matches(text, pattern), as_column(text))
+
+
 def whole_number(text: ColumnOrName, max_digits: int = 9) -> Column:
     """An int from one to `max_digits` ASCII digits."""
-    digits = F.regexp_extract(text, rf"\A[0-9]{{1,{max_digits}}}\z", 0)
-    return digits.try_cast("int")
+    return _if_shaped(text, f"[0-9]{{1,{max_digits}}}").try_cast("int")
 
 
 def money(text: ColumnOrName) -> Column:
     """An exact amount from an optional minus, 1-16 digits and up to two decimals."""
-    amount = F.regexp_extract(text, r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z", 0)
-    return amount.try_cast("decimal(18,2)")
+    return _if_shaped(text, r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?").try_cast("decimal(18,2)")
 
 
 def hyphenated_date(text: ColumnOrName) -> Column:
     """A real date written `2019-01-05` or `2019-1-5`."""
-    return F.regexp_extract(text, rf"\A{_YEAR}-[0-9][0-9]?-[0-9][0-9]?\z", 0).try_cast("date")
+    return F.try_to_date(_if_shaped(text, _YEAR + "-[0-9]{1,2}-[0-9]{1,2}"))
 
 
 def slashed_date(text: ColumnOrName) -> Column:
     """A real date written `2019/01/05`."""
-    written = F.regexp_extract(text, rf"\A{_YEAR}/[0-9][0-9]/[0-9][0-9]\z", 0)
-    return F.replace(written, F.lit("/"), F.lit("-")).try_cast("date")
+    written = _if_shaped(text, _YEAR + "/[0-9]{2}/[0-9]{2}")
+    return F.try_to_date(F.replace(written, F.lit("/"), F.lit("-")))
 
 
 def clock_time(text: ColumnOrName) -> Column:
@@ -61,7 +64,7 @@ def clock_time(text: ColumnOrName) -> Column:
     Whatever follows the seconds is ignored, so an offset never shifts the hour.
     """
     written = F.substring(text, 1, _CLOCK_TIME_LENGTH)
-    return F.when(matches(written, _CLOCK_TIME), written.try_cast("timestamp_ntz"))
+    return _if_shaped(written, _CLOCK_TIME).try_cast("timestamp_ntz")
 
 
 def seconds_between(start: Column, stop: Column) -> Column:

@@ -23,6 +23,17 @@ def split_at(text: ColumnOrName, separator: str) -> Column:
     return F.split(text, re.escape(separator))
 
 
+def nth_piece(text: ColumnOrName, separator: str, number: int) -> Column:
+    """The piece with this number, from 1, between literal separators; empty if there is none.
+
+    This is `split_part` without the regular expression that Spark compiles for it on every row.
+    """
+    for _ in range(number - 1):
+        skipped = F.length(F.substring_index(text, separator, 1))
+        text = F.substr(text, skipped + (len(separator) + 1))
+    return F.substring_index(text, separator, 1)
+
+
 def strip(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
     return F.btrim(text, F.lit(_TEXT_SPACE_CHARACTERS))

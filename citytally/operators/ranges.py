@@ -21,43 +21,45 @@ from citytally.sources.scratch import materialize
 _GRID_BITS = 6
 _MAX_SHARED_GROUPS = 3
 _FINEST_GRID = (0, _GRID_BITS)
-_CELL = ["_group", "_bits", "_prefix", "_cell"]
 
 
-def _cell_of(value: Column, group: Column, bits: Column) -> Column:
+def _cell_number(value: Column, group: Column, bits: Column) -> Column:
     return F.call_function("shiftright", F.get(value, group), bits)
 
 
-def _prefix_of(value: Column, group: Column) -> Column:
-    return F.hash(F.slice(value, 1, group))
+def _cell(keys: Sequence[str], value: Column, group: Column, bits: Column, number: Column) -> Column:
+    """A cell as two numbers. The first is well spread, which makes sorting for the join cheap."""
+    origin = F.xxhash64(*keys, F.slice(value, 1, group), bits)
+    return F.struct(origin.bitwiseXOR(number).alias("_cell"), (group * 100 + bits).alias("_grid"))
 
 
-def _cells_of_ranges(ranges: DataFrame, low: Column, high: Column) -> DataFrame:
+def _with_grid(ranges: DataFrame, low: Column, high: Column) -> DataFrame:
+    """Add `_group`, the array position on which to cut a range, and the `_bits` of a cell."""
     shared_groups = F.lit(0)
     for count in range(1, _MAX_SHARED_GROUPS + 1):
         alike = (F.array_size(low) > count) & (F.slice(low, 1, count) == F.slice(high, 1, count))
         shared_groups = F.when(alike, count).otherwise(shared_groups)
 
-    group, bits = F.col("_group"), F.col("_bits")
+    group = F.col("_group")
     span_bits = F.length(F.bin(F.get(high, group) - F.get(low, group)))
-    grid = F.greatest(F.floor((span_bits - 1) / _GRID_BITS), F.lit(1))
-    cells = F.sequence(_cell_of(low, group, bits), _cell_of(high, group, bits))
-    return (
-        ranges.where(low <= high)
-        .withColumn("_group", shared_groups)
-        .withColumns({"_bits": (grid * _GRID_BITS).cast("int"), "_prefix": _prefix_of(low, group)})
-        .withColumn("_cell", F.explode(cells))
-    )
+    steps = F.greatest(F.floor((span_bits - 1) / _GRID_BITS), F.lit(1)).cast("int")
+    return ranges.withColumn("_group", shared_groups).withColumn("_bits", steps * _GRID_BITS)
 
 
 class RangeIndex:
     """Ranges laid out on their cells once, ready for any number of joins."""
 
     def __init__(self, ranges: DataFrame, keys: Sequence[str], low: str, high: str):
-        self._keys, self._low, self._high = list(keys), low, high
+        self._keys, self._low, self._high = list(keys), F.col(low), F.col(high)
+        grid = F.col("_group"), F.col("_bits")
+        numbers = F.sequence(_cell_number(self._low, *grid), _cell_number(self._high, *grid))
         in_use = Observation()
-        cells = _cells_of_ranges(ranges, F.col(low), F.col(high)).observe(
-            in_use, F.collect_set(F.array("_group", "_bits")).alias("grids")
+        cells = (
+            _with_grid(ranges.where(self._low <= self._high), self._low, self._high)
+            .observe(in_use, F.collect_set(F.array(*grid)).alias("grids"))
+            .withColumn("_number", F.explode(numbers))
+            .withColumn("_place", _cell(keys, self._low, *grid, F.col("_number")))
+            .select(*ranges.columns, "_place.*")
         )
         self._cells = materialize(cells, "ranges")
         self._grids = sorted({_FINEST_GRID, *map(tuple, in_use.get["grids"])})
@@ -69,19 +71,14 @@ class RangeIndex:
         cells in which it found nothing.
         """
         point = F.col(value)
-
-        def probe(group: Column, bits: Column) -> Column:
-            parts = (group, bits, _prefix_of(point, group), _cell_of(point, group, bits))
-            return F.struct(*(part.alias(name) for part, name in zip(parts, _CELL)))
-
-        probes = F.array(*(probe(F.lit(group), F.lit(bits)) for group, bits in self._grids))
-        probing = points.select("*", F.inline(probes)).where(
-            F.col("_cell").isNotNull() | (F.col("_group") == 0)
-        )
-        shared = [*self._keys, *_CELL]
-        cells = self._cells.withColumnsRenamed({name: f"_range{name}" for name in shared})
-        conditions = [F.col(name) == F.col(f"_range{name}") for name in shared]
-        conditions.append(point.between(F.col(self._low), F.col(self._high)))
-        return probing.join(cells, conditions, how).drop(
-            *_CELL, *(f"_range{name}" for name in shared)
+        grids = [(F.lit(group), F.lit(bits)) for group, bits in self._grids]
+        probes = [_cell(self._keys, point, *grid, _cell_number(point, *grid)) for grid in grids]
+        # A point has no cell on the grids of groups that it lacks.
+        probing = points.select("*", F.inline(F.array(*probes))).where(
+            F.col("_cell").isNotNull() | (F.col("_grid") == _GRID_BITS)
         )
+        shared = {name: f"_range{name}" for name in ["_cell", "_grid", *self._keys]}
+        conditions = [F.col(name) == F.col(other) for name, other in shared.items()]
+        conditions.append(point.between(self._low, self._high))
+        joined = probing.join(self._cells.withColumnsRenamed(shared), conditions, how)
+        return joined.drop("_cell", "_grid", *shared.values())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytally.operators.slices import ROWS_PER_SLICE, SLICE, Slices
+from citytally.sources.scratch import checkpoint
 
 
 def with_previous(
@@ -32,6 +33,21 @@ def with_previous(
     return slices.numbered().withColumn("previous", previous).drop(SLICE)
 
 
+def _first_rows_of_runs(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], value: Column
+) -> DataFrame:
+    """The rows whose `value` differs from the one before, each with the `length` of its run."""
+    in_order = Window.partitionBy(*within).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows_left = F.count("*").over(whole) - F.row_number().over(in_order) + 1
+    changed = ~value.eqNullSafe(F.lag(value).over(in_order))
+    return (
+        rows.withColumns({"_rows_left": rows_left, "_changed": changed})
+        .where("_changed")
+        .withColumn("length", F.col("_rows_left") - F.lead("_rows_left", default=0).over(in_order))
+    )
+
+
 def _join_stretches(stretches: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Merge consecutive stretches, up to and including each one that has an end."""
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -60,20 +76,17 @@ def episodes(
     `ended_by` has the order columns of the row after it, or null if the run is still open.
     Runs are found per slice; only the two at the edges of a slice are then joined per key.
     """
-    position = F.struct(*order)
-    single_rows = (
-        Slices(rows, [*keys, *order], rows_per_slice)
-        .numbered()
-        .select(
-            *keys,
-            SLICE,
-            *order,
-            F.when(active, position).alias("first"),
-            F.when(active, 1).otherwise(0).alias("length"),
-            F.when(active, None).otherwise(position).alias("ended_by"),
-        )
+    sliced = Slices(rows, [*keys, *order], rows_per_slice).numbered()
+    flagged = sliced.select(*keys, SLICE, *order, F.coalesce(active, F.lit(False)).alias("_active"))
+    is_active, position = F.col("_active"), F.struct(*order)
+    runs = _first_rows_of_runs(flagged, [*keys, SLICE], order, is_active).withColumns(
+        {
+            "first": F.when(is_active, position),
+            "length": F.when(is_active, F.col("length")).otherwise(0),
+            "ended_by": F.when(~is_active, position),
+        }
     )
-    stretches = _join_stretches(single_rows, [*keys, SLICE], order)
+    stretches = checkpoint(_join_stretches(runs, [*keys, SLICE], order))
     at_edge = (F.col("_stretch") == 0) | F.col("ended_by").isNull()
     inner = stretches.where(~at_edge).drop(SLICE)
     joined = _join_stretches(stretches.where(at_edge), keys, [SLICE, "_stretch"])

@@ -60,12 +60,12 @@ class Slices:
     def numbered(self) -> DataFrame:
         """The rows with `_slice`, the number of cuts before them, found by binary search."""
         number = F.col(SLICE)
-        rows = self._rows.withColumn(SLICE, F.lit(0))
+        rows = self._rows.withColumns({SLICE: F.lit(0), "_position": self._position})
         for depth in reversed(range(len(self._cuts).bit_length())):
             middles = self._literal(self._cuts[2**depth - 1 :: 2 ** (depth + 1)])
-            beyond = F.when(self._position > F.get(middles, number), 1).otherwise(0)
+            beyond = F.when(F.col("_position") > F.get(middles, number), 1).otherwise(0)
             rows = rows.withColumn(SLICE, 2 * number + beyond)
-        return rows
+        return rows.drop("_position")
 
     def row_before(self) -> Column:
         """The last row of the slice before `_slice`, which is the cut itself."""

@@ -1,11 +1,32 @@
-"""Row checks that say why a row fails."""
+"""Dropping unusable rows, and saying why they fail."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def all_hold(conditions: Iterable[Column]) -> Column:
+    """Whether every condition is true."""
+    return reduce(and_, conditions)
+
+
 def first_failure(checks: Mapping[str, Column]) -> Column:
     """The name of the first check that is false or null for a row; null if all hold."""
     return F.coalesce(*(F.when(holds, None).otherwise(name) for name, holds in checks.items()))
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    After `withColumn`, Spark pushes every filter on the column down by copying its expression.
+    It does not push filters through `explode`. Filters on other columns still reach the scan.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a parsed column and drop the rows in which it is null."""
+    return with_computed(rows, name, value).where(F.col(name).isNotNull())

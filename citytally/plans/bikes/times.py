@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from citytally.functions.parsing import clock_time, empty_to_null, seconds_between
 from citytally.operators.ranking import earliest_per_key
+from citytally.operators.validation import with_computed, with_required
 
 
 def with_start_time(trips: DataFrame) -> DataFrame:
     """The trips with a readable start, which is added as the wall-clock time `started_at`."""
-    timed = trips.withColumn("started_at", clock_time("starttime"))
-    return timed.where(F.col("started_at").isNotNull())
+    return with_required(trips, "started_at", clock_time("starttime"))
 
 
 def with_times(trips: DataFrame) -> DataFrame:
     """All trips with `started_at` and `stopped_at`, each null if it is unreadable."""
-    return trips.withColumns(
-        {"started_at": clock_time("starttime"), "stopped_at": clock_time("stoptime")}
-    )
+    started = with_computed(trips, "started_at", clock_time("starttime"))
+    return with_computed(started, "stopped_at", clock_time("stoptime"))
 
 
 def trips_per_hour(trips: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytally.operators.splits import SEED, fold_number, train_or_test
+from citytally.operators.validation import all_hold
 from citytally.plans.census.features import (
     FEATURES,
     LABEL,
@@ -68,7 +69,7 @@ def fit_on_everyone(people: DataFrame, max_depth: int = MAX_DEPTH) -> PipelineMo
 
 def score_people(model: PipelineModel, people: DataFrame) -> DataFrame:
     """Each person's `predicted` label if they can be `scored`. Works on a table or a stream."""
-    scored = reduce(Column.__and__, (F.col(name).isNotNull() for name in FEATURES))
+    scored = all_hold(F.col(name).isNotNull() for name in FEATURES)
     return model.transform(people).select(
         "person_id", scored.alias("scored"), F.when(scored, F.col("predicted")).alias("predicted")
     )

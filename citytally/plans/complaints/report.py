@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from citytally.functions.parsing import hyphenated_date
 from citytally.operators.ranking import top_rows_per_key
 from citytally.operators.trends import rounded_slope
+from citytally.operators.validation import with_required
 
 REPORT_FIELDS = ["date_received", "product", "company"]
 PRODUCT_YEAR = ["product", "received_year"]
@@ -43,11 +44,8 @@ def counted_complaints(complaints: DataFrame, style: ReportStyle = STANDARD_STYL
     else:
         complaints = complaints.where((F.col("product") != "") & (F.col("company") != ""))
     in_one_case = F.upper if style.upper_case else F.lower
-    return complaints.select(
-        in_one_case("product").alias("product"),
-        F.year(hyphenated_date("date_received")).alias("received_year"),
-        "company",
-    ).where(F.col("received_year").isNotNull())
+    dated = with_required(complaints, "received_year", F.year(hyphenated_date("date_received")))
+    return dated.select(in_one_case("product").alias("product"), "received_year", "company")
 
 
 def product_year_report(complaints: DataFrame, style: ReportStyle = STANDARD_STYLE) -> DataFrame:

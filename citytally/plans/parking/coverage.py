@@ -8,7 +8,12 @@ from citytally.operators.validation import first_failure
 from citytally.plans.parking.matching import ADDRESS, SegmentMatcher
 from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
 from citytally.plans.parking.segments import STREET, known_streets
-from citytally.plans.parking.tickets import clean_tickets, ticket_checks, with_parsed_fields
+from citytally.plans.parking.tickets import (
+    clean_tickets,
+    ticket_checks,
+    with_parsed_fields,
+    with_street,
+)
 from citytally.sources.scratch import checkpoint
 
 
@@ -70,7 +75,7 @@ def unknown_streets(
     checks = ticket_checks(rules)
     known = checkpoint(known_streets(segments))
     unknown = checkpoint(
-        with_parsed_fields(tickets.where(checks["bad_county"] & checks["no_street"]), rules)
+        with_street(tickets.where(checks["bad_county"] & checks["no_street"]), rules)
         .groupBy(STREET)
         .agg(F.count("*").alias("tickets"))
         .join(known, STREET, "left_anti")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citytally.functions.addresses import house_parts, is_house_number, is_street_name, street_name
 from citytally.operators.ranges import RangeIndex
+from citytally.operators.validation import all_hold
 from citytally.sources.scratch import materialize
 
 STREET = ["street", "borocode"]
@@ -45,9 +46,8 @@ def side_ranges(segments: DataFrame, *, equal_names_twice: bool = False) -> Data
 
     One unusable bound casts doubt on the whole row, so it takes both sides out.
     """
-    for bound in BOUNDS:
-        segments = segments.where(is_house_number(bound))
-    entries = street_entries(segments, equal_names_twice=equal_names_twice)
+    usable = segments.where(all_hold(map(is_house_number, BOUNDS)))
+    entries = street_entries(usable, equal_names_twice=equal_names_twice)
     return entries.select(*STREET, "physicalid", F.inline(F.array(_side("L"), _side("R"))))
 
 

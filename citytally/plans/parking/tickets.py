@@ -13,43 +13,45 @@ from citytally.functions.addresses import (
     street_name,
 )
 from citytally.functions.parsing import literal_map, recode
+from citytally.functions.text import nth_piece
+from citytally.operators.validation import all_hold, with_computed
 from citytally.plans.parking.rules import COUNTY_CODES, CURRENT_RULES, ParkingRules
 
 TICKET_FIELDS = ["issue_date", "violation_county", "house_number", "street_name"]
 
 
-def _year_text() -> Column:
-    """The third slash-separated field of the date, which a time may follow after a comma."""
-    return F.split_part(F.substring_index("issue_date", ",", 1), F.lit("/"), F.lit(3))
+def _issue_year(rules: ParkingRules) -> Column:
+    """The third slash-separated field of the date, before any comma, if it is a wanted year."""
+    written = nth_piece(F.substring_index("issue_date", ",", 1), "/", 3)
+    return recode(written, {str(year): year for year in rules.years})
+
+
+def with_parsed_fields(tickets: DataFrame, rules: ParkingRules = CURRENT_RULES) -> DataFrame:
+    """Add `issue_year`, `borocode` and the normalised `street` to raw tickets."""
+    return with_computed(with_street(tickets, rules), "issue_year", _issue_year(rules))
+
+
+def with_street(tickets: DataFrame, rules: ParkingRules = CURRENT_RULES) -> DataFrame:
+    """Add only `borocode` and the normalised `street`."""
+    borocode = recode("violation_county", rules.county_codes)
+    return tickets.withColumns({"borocode": borocode, "street": street_name("street_name")})
 
 
 def ticket_checks(rules: ParkingRules = CURRENT_RULES) -> dict[str, Column]:
-    """What a raw ticket must satisfy to be clean, each under the name of its failure."""
+    """What a parsed ticket must satisfy to be clean, each under the name of its failure."""
     return {
-        "bad_year": _year_text().isin([str(year) for year in rules.years]),
+        "bad_year": F.col("issue_year").isNotNull(),
         "bad_county": F.col("violation_county").isin(list(rules.county_codes)),
         "no_street": is_street_name("street_name"),
         "bad_house": is_house_number("house_number"),
     }
 
 
-def with_parsed_fields(tickets: DataFrame, rules: ParkingRules = CURRENT_RULES) -> DataFrame:
-    """Add `issue_year`, `borocode` and the normalised `street` to raw tickets."""
-    return tickets.withColumns(
-        {
-            "issue_year": _year_text().try_cast("int"),
-            "borocode": recode("violation_county", rules.county_codes),
-            "street": street_name("street_name"),
-        }
-    )
-
-
 def clean_tickets(tickets: DataFrame, rules: ParkingRules = CURRENT_RULES) -> DataFrame:
     """The tickets that pass all checks, with their parsed fields, `house_parts` and `is_odd`."""
-    for holds in ticket_checks(rules).values():
-        tickets = tickets.where(holds)
     return (
         with_parsed_fields(tickets, rules)
+        .where(all_hold(ticket_checks(rules).values()))
         .withColumn("house_parts", house_parts("house_number"))
         .withColumn("is_odd", is_odd("house_parts"))
     )

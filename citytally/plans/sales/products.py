@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citytally.functions.parsing import slashed_date
 from citytally.operators.sequences import with_previous
 from citytally.operators.trends import yearly_slope, yearly_sums
+from citytally.operators.validation import with_computed
 from citytally.plans.sales.purchases import counted_purchases
 
 SUMMARY_FIELDS = ["customer_id", "product_id", "item_cost"]
@@ -64,8 +65,7 @@ def customer_run_counts(purchases: DataFrame) -> DataFrame:
 def revenue_trends(purchases: DataFrame, years: Sequence[int] = range(2015, 2020)) -> DataFrame:
     """Each product's revenue in one column per year, with the least-squares `slope`."""
     return (
-        counted_purchases(purchases)
-        .withColumn("year", F.year(slashed_date("sale_date")))
+        with_computed(counted_purchases(purchases), "year", F.year(slashed_date("sale_date")))
         .where(F.col("year").isin(list(years)))
         .groupBy("product_id")
         .agg(*yearly_sums("year", F.col("cost"), "revenue", years))

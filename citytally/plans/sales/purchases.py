@@ -1,10 +1,10 @@
 """Which raw purchases count, and their typed form."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytally.functions.parsing import money, slashed_date
-from citytally.operators.validation import first_failure
+from citytally.operators.validation import first_failure, with_computed, with_required
 
 TYPED_SCHEMA = (
     "line_no bigint, customer_id bigint, product_id string, sold_on date, cost decimal(18,2)"
@@ -13,35 +13,29 @@ TYPED_SCHEMA = (
 
 def counted_purchases(purchases: DataFrame) -> DataFrame:
     """The rows with a customer, a product and a readable amount, which is added as `cost`."""
-    return (
-        purchases.where(F.col("customer_id").isNotNull() & (F.col("product_id") != ""))
-        .withColumn("cost", money("item_cost"))
-        .where(F.col("cost").isNotNull())
-    )
+    identified = purchases.where(F.col("customer_id").isNotNull() & (F.col("product_id") != ""))
+    return with_required(identified, "cost", money("item_cost"))
 
 
-def _rejection_reason() -> Column:
-    return first_failure(
-        {
-            "no_customer": F.col("customer_id").isNotNull(),
-            "no_product": ~F.col("product_id").isin("", "N/A"),
-            "bad_date": slashed_date("sale_date").isNotNull(),
-            "bad_cost": money("item_cost").isNotNull(),
-        }
-    )
+def _validated(purchases: DataFrame) -> DataFrame:
+    checks = {
+        "no_customer": F.col("customer_id").isNotNull(),
+        "no_product": ~F.col("product_id").isin("", "N/A"),
+        "bad_date": F.col("sold_on").isNotNull(),
+        "bad_cost": F.col("cost").isNotNull(),
+    }
+    dated = with_computed(purchases, "sold_on", slashed_date("sale_date"))
+    priced = with_computed(dated, "cost", money("item_cost"))
+    return priced.withColumn("reason", first_failure(checks))
 
 
 def valid_purchases(purchases: DataFrame) -> DataFrame:
     """The rows whose every field is usable, with the date and the amount parsed."""
-    return purchases.where(_rejection_reason().isNull()).select(
-        "line_no",
-        "customer_id",
-        "product_id",
-        slashed_date("sale_date").alias("sold_on"),
-        money("item_cost").alias("cost"),
-    )
+    valid = _validated(purchases).where(F.col("reason").isNull())
+    return valid.select("line_no", "customer_id", "product_id", "sold_on", "cost")
 
 
 def rejected_purchases(purchases: DataFrame) -> DataFrame:
     """All other rows, unchanged, with the `reason` why they were set aside."""
-    return purchases.withColumn("reason", _rejection_reason()).where(F.col("reason").isNotNull())
+    rejected = _validated(purchases).where(F.col("reason").isNotNull())
+    return rejected.select(*purchases.columns, "reason")

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytally.functions.arrays import without_items
+from citytally.functions.arrays import without_keys
 from citytally.functions.text import (
     STOPWORDS,
     capitalised_spans,
@@ -53,5 +53,6 @@ def most_used_keywords(texts: DataFrame, key: str, text: str, count: int = 100)
 
 def new_words(text: str, earlier: str, *, case_sensitive: bool = False) -> Column:
     """The space-separated words of a text that its earlier version lacks, in order."""
-    now, before = (space_tokens(F.coalesce(version, F.lit(""))) for version in (text, earlier))
-    return without_items(now, before) if case_sensitive else without_items(now, before, F.lower)
+    now, before = (F.coalesce(version, F.lit("")) for version in (text, earlier))
+    compared = (now, before) if case_sensitive else (F.lower(now), F.lower(before))
+    return without_keys(space_tokens(now), *map(space_tokens, compared))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytally.functions.text import nth_piece
 from citytally.operators.ranking import latest_per_key
 from citytally.operators.sequences import episodes
 
@@ -15,7 +16,7 @@ LINE_STATUS_SCHEMA = (
 
 
 def _line_names() -> Column:
-    return F.split(F.substring_index("status_text", SEPARATOR, 1), ",")
+    return F.split(nth_piece("status_text", SEPARATOR, 1), ",")
 
 
 def _is_delayed() -> Column:
@@ -23,9 +24,8 @@ def _is_delayed() -> Column:
 
 
 def _with_status(updates: DataFrame) -> DataFrame:
-    status = F.split_part("status_text", F.lit(SEPARATOR), F.lit(2))
     return updates.where(F.col("status_text").contains(SEPARATOR)).withColumns(
-        {"status": status, "is_delayed": _is_delayed()}
+        {"status": nth_piece("status_text", SEPARATOR, 2), "is_delayed": _is_delayed()}
     )
 
 

@@ -18,22 +18,31 @@ from citytally.sources.scratch import scratch_path
 from citytally.sources.text_files import write_texts
 
 DELIVERIES = 3
+MIN_ROWS_PER_FILE = 20_000
 MAX_ROWS_PER_FILE = 1_000_000
 
 
 def _rows_per_file(spark: SparkSession, row_count: int) -> int:
-    """A CSV file is read by one task, so there should be a file for every core."""
-    files = max(2, spark.sparkContext.defaultParallelism)
-    return min(ceil(row_count / files), MAX_ROWS_PER_FILE)
+    """A file size that gives every core something to read, within reasonable limits."""
+    per_core = ceil(row_count / spark.sparkContext.defaultParallelism)
+    return min(max(per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+
+
+def _write_deliveries(table: DataFrame, folder: str, file_format: str, rows_each: int) -> None:
+    options = {**WRITE_OPTIONS, "header": True} if file_format == "csv" else {}
+    options["maxRecordsPerFile"] = _rows_per_file(table.sparkSession, rows_each)
+    table.write.save(folder, file_format, partitionBy="delivery", **options)
 
 
 def as_csv_files(
     spark: SparkSession, data_dir: str, feed: Feed, columns: Sequence[str] | None = None
 ) -> str:
-    """Lay a table out as header CSV files and return their folder."""
+    """Lay a table out as several header CSV files and return their folder."""
     table = feed.read(spark, data_dir).select(*(columns or feed.types))
     folder = scratch_path(spark, feed.name)
-    write_csv(table, folder, rows_per_file=_rows_per_file(spark, table.count()))
+    row_count = table.count()
+    rows_per_file = min(_rows_per_file(spark, row_count), ceil(row_count / 2))
+    write_csv(table, folder, rows_per_file=rows_per_file)
     return folder
 
 
@@ -43,8 +52,8 @@ def as_csv_deliveries(
     """Lay a table out as one folder of header CSV files per value of `named_by`, in an inbox."""
     table = feed.read(spark, data_dir).select(*columns, F.hex(named_by).alias("delivery"))
     inbox = scratch_path(spark, feed.name)
-    options = {**WRITE_OPTIONS, "header": True, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
-    table.write.partitionBy("delivery").options(**options).csv(inbox)
+    rows_each = table.groupBy("delivery").count().agg(F.avg("count")).first()[0]
+    _write_deliveries(table, inbox, "csv", ceil(rows_each or 0))
     return inbox
 
 
@@ -76,19 +85,14 @@ def deliver_in_order(
     """Move the same ranges into `inbox` as files, yielding each folder as it arrives."""
     spark = table.sparkSession
     starts, row_count = _stretch_starts(table, stretches)
-    options = {}
-    if file_format == "csv":
-        rows_per_file = _rows_per_file(spark, row_count)
-        options = {**WRITE_OPTIONS, "header": True, "maxRecordsPerFile": rows_per_file}
     outbox = scratch_path(spark, "outbox")
     if row_count:
         number = F.col(table.columns[0])
         delivery = sum(((number >= start).cast("int") for start in starts[1:-1]), F.lit(0))
-        table.withColumn("delivery", delivery).write.save(
-            outbox, file_format, partitionBy="delivery", **options
-        )
+        numbered = table.withColumn("delivery", delivery)
+        _write_deliveries(numbered, outbox, file_format, ceil(row_count / stretches))
     else:
-        table.write.save(f"{outbox}/delivery=0", file_format, **options)
+        table.write.save(f"{outbox}/delivery=0", file_format)
 
     files = Files(spark)
     for nth in range(stretches):

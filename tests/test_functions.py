@@ -153,10 +153,13 @@ def test_characters_are_code_points(check):
     check(arrays.characters, {"a𝄞é": ["a", "𝄞", "é"], "": [], None: None})
 
 
-def test_without_items_keeps_order_and_repeats(check):
+@pytest.mark.parametrize("searched_keys", [-1, 2, 64])
+def test_removing_keys_keeps_order_and_repeats(check, monkeypatch, searched_keys):
     def difference(value):
         first, second = (arrays.characters(F.split(value, "/")[side]) for side in (0, 1))
-        return arrays.without_items(first, second, F.lower)
+        keys = (F.transform(side, lambda item: F.lower(item)) for side in (first, second))
+        return arrays.without_keys(first, *keys)
 
+    monkeypatch.setattr(arrays, "_MAX_SEARCHED_KEYS", searched_keys)
     pairs = zip(random_texts("abcABCd", 500, 9, seed=1), random_texts("abcABCd", 500, 3, seed=2))
     check(difference, {f"{a}/{b}": [x for x in a if x.lower() not in b.lower()] for a, b in pairs})
