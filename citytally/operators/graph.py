@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytally.operators.joins import broadcast_if_small, lookup_join
+from citytally.operators.joins import lookup_join, sized_lookup_join
 from citytally.sources.scratch import checkpoint, checkpoint_measured, materialize
 
 _MAX_OPEN_LEVELS = 64
@@ -76,8 +76,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         merge = checkpoint_measured(both_ways(links).groupBy("node").agg(lowest))
         merges.append(merge)
         for end in "ab":
-            leaders = broadcast_if_small(merge.rows.toDF(end, f"{end}_leader"), merge.size_bytes)
-            links = links.join(leaders, end)
+            leaders = merge.rows.toDF(end, f"{end}_leader")
+            links = sized_lookup_join(links, leaders, end, merge.size_bytes)
         merged = links.where(F.col("a_leader") != F.col("b_leader")).select(
             F.least("a_leader", "b_leader").alias("a"),
             F.greatest("a_leader", "b_leader").alias("b"),
@@ -87,8 +87,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Follow the merges from the last, smallest one back to the original nodes.
     members = merges[-1].rows
     for earlier, later in reversed(list(zip(merges, merges[1:]))):
-        final = broadcast_if_small(members.toDF("leader", "final"), later.size_bytes)
-        members = earlier.rows.join(final, "leader", "left").select(
+        final = members.toDF("leader", "final")
+        members = sized_lookup_join(earlier.rows, final, "leader", later.size_bytes, "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     members = checkpoint(members)
@@ -109,8 +109,8 @@ def hops_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     level = checkpoint_measured(sources.select("node", F.lit(0).alias("hops")).distinct())
     recent, found = [level.rows], [level.rows]
     for hops in count(1):
-        frontier = broadcast_if_small(level.rows.select("node"), level.size_bytes)
-        reached = steps.join(frontier, "node", "left_semi").select(
+        frontier = level.rows.select("node")
+        reached = sized_lookup_join(steps, frontier, "node", level.size_bytes, "left_semi").select(
             F.col("neighbour").alias("node"), F.lit(hops).alias("hops")
         )
         nearest = reduce(DataFrame.union, recent, reached).groupBy("node")

@@ -13,16 +13,6 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark rows for broadcast if their measured size is within the session's limit.
-
-    Larger rows are marked for a sort-merge join, whatever Spark estimates their size to be.
-    """
-    if size_bytes <= _broadcast_limit(rows.sparkSession):
-        return F.broadcast(rows)
-    return rows.hint("merge")
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -37,6 +27,18 @@ def lookup_join(
     return rows.withColumn("_key", packed).join(lookup, "_key", how).drop("_key")
 
 
+def sized_lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """A lookup join that goes by the lookup's measured size rather than Spark's estimate.
+
+    The lookup is broadcast if it is within the session's limit, and shuffled otherwise.
+    """
+    if lookup_bytes <= _broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key, how)
+    return lookup_join(rows, lookup.hint("merge"), [key], how)
+
+
 def _cuts(names: DataFrame, name: str) -> DataFrame:
     """Every way to cut a name into `_before` and `_after`, with one character between or none."""
     cut = F.col("_cut")
@@ -59,8 +61,12 @@ def one_edit_away(
     """
     cut = [*keys, "_before", "_after"]
     best = _cuts(known.select(*keys, name), name).groupBy(cut).agg(F.min(name).alias("suggestion"))
-    longest = known.agg(F.max(F.length(name))).scalar()
-    within_reach = misspelt.select(*keys, name).where(F.length(name) <= longest + 1)
+    # Cutting costs the square of a name's length, so text far from any known length is spared it.
+    length = F.length(name)
+    known_lengths = known.agg(F.collect_set(length)).scalar()
+    within_reach = misspelt.select(*keys, name).where(
+        F.arrays_overlap(F.array(length - 1, length, length + 1), known_lengths)
+    )
     return (
         _cuts(within_reach, name)
         .join(best.hint("merge"), cut)

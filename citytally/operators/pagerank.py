@@ -3,72 +3,59 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytally.operators.joins import broadcast_if_small
+from citytally.operators.joins import sized_lookup_join
 from citytally.sources.scratch import checkpoint, checkpoint_measured
 
-_STEPS_PER_CHECKPOINT = 4
+
+def _outflows(flows: DataFrame) -> DataFrame:
+    """Every `node` at either end of a flow, with the total weight that leaves it."""
+    ends = F.array(
+        F.struct(F.col("source").alias("node"), F.col("weight")),
+        F.struct(F.col("target").alias("node"), F.lit(0).alias("weight")),
+    )
+    return flows.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("outflow"))
 
 
 def page_rank(flows: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Each `node` with its `score`, from `flows` of `source`, `target` and a positive `weight`.
 
     The score is the node's long-run share of a walk that follows a flow with the chance
-    `damping`, and otherwise, or at a dead end, jumps to any node. Scores sum to 1, and each is
-    within a relative `tolerance` of its limit.
+    `damping`, and otherwise, or at a dead end, jumps to any node. Scores sum to 1.
 
-    A step sets `score = damping * inflow + jump`. For any constant `jump`, the limit is
-    proportional to the ranks, and once a step moves no score by more than `e * jump`, every score
-    is within a relative `e` of that limit. So the loop stops on a bound, not after a set count.
+    The loop stops on a bound, not after a set number of steps. Once a step moves no score by
+    more than `tolerance` times the smallest possible score, every score is within a relative
+    `tolerance` of its limit.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
+    score, at_dead_end = F.col("score"), F.col("outflow") == 0
     flows = checkpoint(flows)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.col("weight")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("weight")),
-    )
-    outflows = flows.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("outflow"))
-    at_dead_end = F.col("outflow") == 0
-    nodes = checkpoint_measured(outflows, dead_ends=F.count_if(at_dead_end))
-    if not nodes.row_count:
-        return nodes.rows.select("node", F.lit(0.0).alias("score"))
-
-    def per_node(rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows, nodes.size_bytes)
-
-    # Each node also passes nothing to itself. That row keeps a node without inflow in the result
-    # and carries its earlier score along, so a step reads the scores only once.
-    moves = flows.withColumnRenamed("source", "node").join(per_node(nodes.rows), "node")
-    transitions = checkpoint(
-        moves.select(
-            "node",
-            "target",
-            (F.col("weight") / F.col("outflow") * damping).alias("share"),
-            F.lit(None).cast("boolean").alias("dead_end"),
-        ).union(nodes.rows.select("node", "node", F.lit(0.0), at_dead_end))
-    )
-
-    score = F.col("score")
-    inflow = F.sum(score * F.col("share"))
-    earlier = F.max(F.when(F.col("dead_end").isNotNull(), score)).alias("earlier")
-    scores = nodes.rows.select("node", F.lit(1 / nodes.row_count).alias("score"))
-    stranded = nodes.figures["dead_ends"] / nodes.row_count
-    while True:
-        jump = (1 - damping + damping * stranded) / nodes.row_count
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                transitions.join(per_node(scores.select("node", "score")), "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg((inflow + jump).alias("score"), earlier, F.max("dead_end").alias("dead_end"))
-            )
-        saved = checkpoint_measured(
-            scores,
-            total=F.sum(score),
-            stranded=F.sum(F.when(F.col("dead_end"), score).otherwise(0.0)),
+    nodes = checkpoint_measured(_outflows(flows), dead_ends=F.count_if(at_dead_end))
+    node_count = max(nodes.row_count, 1)
+    smallest_score = (1 - damping) / node_count
+
+    leaving = flows.withColumnRenamed("source", "node")
+    passed_on = (damping * score * F.col("weight") / F.col("outflow")).alias("inflow")
+    scores = nodes.rows.withColumn("score", F.lit(1 / node_count))
+    stranded = nodes.figures["dead_ends"] / node_count
+    # All changes of a step add up to at most 2, and that sum shrinks by `damping` with each step.
+    change = change_limit = 2.0
+    while min(change, change_limit) > tolerance * smallest_score:
+        jump = smallest_score + damping * stranded / node_count
+        step = checkpoint_measured(
+            sized_lookup_join(leaving, scores, "node", nodes.size_bytes)
+            .select(F.col("target").alias("node"), passed_on)
+            .unionByName(scores, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.max("outflow").alias("outflow"),
+                (jump + F.zeroifnull(F.sum("inflow"))).alias("score"),
+                F.max(score).alias("earlier"),
+            ),
+            stranded=F.sum(F.when(at_dead_end, score)),
             change=F.max(F.abs(score - F.col("earlier"))),
         )
-        scores = saved.rows.select("node", (score / saved.figures["total"]).alias("score"))
-        stranded = saved.figures["stranded"] / saved.figures["total"]
-        # Scaling the scores to sum to 1 can double their relative error.
-        if saved.figures["change"] <= jump * tolerance / (2 + tolerance):
-            return scores
+        scores = step.rows.drop("earlier")
+        stranded, change = (step.figures[name] or 0.0 for name in ("stranded", "change"))
+        change_limit *= damping
+    return scores.select("node", "score")

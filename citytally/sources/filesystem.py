@@ -18,9 +18,12 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def _class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
@@ -35,7 +38,10 @@ class Files:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
+        # Joined into one text, a listing of any length takes one call into the JVM.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self, path: str) -> int:
@@ -59,7 +65,7 @@ class Files:
 
     def concatenate(self, sources: Iterable[str], target: str, preamble: bytes = b"") -> None:
         """Stream the bytes of several files into a new one, through a buffer of fixed size."""
-        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        copy = self._class("org.apache.hadoop.io.IOUtils").copyBytes
         system, location = self._locate(target)
         output = system.create(location, False)
         try:

@@ -7,13 +7,14 @@ from citytally.plans.mail.contacts import PAIR, STAFF_DOMAIN, staff_mails
 from citytally.sources.feeds import MAIL_HEADERS
 from citytally.sources.stored_table import StoredTable
 from citytally.streaming.base import LARGE_STATE, MergingJob
+from citytally.streaming.sightings import first_sightings
 
 
 class ReciprocalPairs(MergingJob):
     """Appends each pair of staff once, in the batch that brings mail in its second direction.
 
-    Only the first mail in each direction reaches the pair's counter. The counter therefore
-    changes at most twice, and the change to 2 is the announcement.
+    The state is one small row per pair with any mail. It is never dropped, because the answer
+    may come after any time.
     """
 
     feed = MAIL_HEADERS
@@ -26,5 +27,6 @@ class ReciprocalPairs(MergingJob):
         self.table = StoredTable(spark, f"{folder}/pairs", "name_a string, name_b string")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        directions = staff_mails(arrivals, self.domain).dropDuplicates()
-        return directions.groupBy(PAIR).count().where(F.col("count") == 2).select(PAIR)
+        mails, from_a = staff_mails(arrivals, self.domain), F.col("from_a")
+        pairs = first_sightings(mails, PAIR, first_from_a=from_a, first_from_b=~from_a)
+        return pairs.dropna().where("first_from_a or first_from_b").select(PAIR)

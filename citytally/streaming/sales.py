@@ -7,6 +7,7 @@ from citytally.plans.sales.purchases import counted_purchases
 from citytally.sources.feeds import PURCHASES
 from citytally.sources.stored_table import StoredTable
 from citytally.streaming.base import LARGE_STATE, MergingJob
+from citytally.streaming.sightings import first_sightings
 
 
 def _per_product(gains: DataFrame) -> DataFrame:
@@ -25,6 +26,7 @@ class SalesSummary(MergingJob):
     """
 
     feed = PURCHASES
+    output_mode = "update"
     settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,11 +36,10 @@ class SalesSummary(MergingJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         purchases = counted_purchases(arrivals)
-        new_customers = purchases.select("product_id", "customer_id").dropDuplicates()
-        gains = new_customers.select("product_id", F.lit(1), F.lit(0)).union(
-            purchases.select("product_id", F.lit(0), "cost")
-        )
-        return gains.toDF("product_id", "customer_count", "total_revenue")
+        pairs = first_sightings(purchases, ["product_id", "customer_id"], is_new=F.lit(True))
+        new_customers = pairs.where("is_new").select("product_id", F.lit(1), F.lit(0))
+        revenue = purchases.select("product_id", F.lit(0), "cost")
+        return new_customers.union(revenue).toDF("product_id", "customer_count", "total_revenue")
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.table.add(_per_product(rows), batch)

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from citytally.operators.joins import broadcast_if_small, lookup_join, one_edit_away
+from citytally.operators.joins import lookup_join, one_edit_away, sized_lookup_join
 from citytally.operators.ranges import RangeIndex
 from citytally.session import session_settings
 from tests.support import bag, final_plan
@@ -70,8 +70,7 @@ def test_null_keys_find_nothing_in_a_lookup(spark):
 @pytest.mark.parametrize(("size", "join"), [(2048, "BroadcastHashJoin"), (2049, "SortMergeJoin")])
 def test_broadcasts_follow_the_measured_size(spark, size, join):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
-        side = broadcast_if_small(spark.range(5), size)
-        assert join in final_plan(spark.range(9).join(side, "id"))
+        assert join in final_plan(sized_lookup_join(spark.range(9), spark.range(5), "id", size))
 
 
 def one_edit_apart(a, b):
