@@ -15,6 +15,11 @@ _PLAIN_CONTENT = '[^",]*+'
 _FIELD = f'(?>"{_QUOTED_CONTENT}"|{_PLAIN_CONTENT})'
 
 
+def is_well_formed(line: ColumnOrName) -> Column:
+    """Whether every quote in the line opens a field, closes one or is doubled inside one."""
+    return matches(line, f"(?:{_FIELD},)*+{_FIELD}")
+
+
 def has_width(line: ColumnOrName, width: int) -> Column:
     """Whether the line is well-formed CSV with exactly `width` fields."""
     return matches(line, f"(?:{_FIELD},){{{width - 1}}}+{_FIELD}")

@@ -1,9 +1,9 @@
 """One running count over a whole log, without putting the log in one task.
 
-Any stretch of the log is summed up by two numbers: `net`, by how much it changes the count, and
-`rise`, the highest the count gets after one of its rows, both measured from where it starts.
-Rows combine into slices and slices into days in parallel. Only the last step is sequential, and
-it sees one row per calendar day.
+Any stretch of the log is summed up by three numbers, all measured from where it starts: `net`, by
+how much it changes the count, and the `highest` and `lowest` that the count gets on the way. Rows
+combine into slices and slices into days in parallel. Only the last step is sequential, and it
+sees one row per calendar day.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citytally.operators.slices import ROWS_PER_SLICE, SLICE, Slices
 
-DAY_SUMMARY_SCHEMA = "day date, net bigint, rise bigint"
+DAY_SUMMARY_SCHEMA = "day date, net bigint, highest bigint, lowest bigint"
 
 
 def _level_before(order: Sequence[str], within: Sequence[str] = ()) -> Column:
@@ -21,24 +21,34 @@ def _level_before(order: Sequence[str], within: Sequence[str] = ()) -> Column:
     return F.sum("net").over(so_far) - F.col("net")
 
 
-def _combine(
-    stretches: DataFrame, within: Sequence[str], order: Sequence[str], rise: str = "rise"
-) -> DataFrame:
+def _combine(stretches: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    before, start = F.col("_before"), F.lit(0)
     return (
-        stretches.withColumn("rise", _level_before(order, within) + F.col(rise))
+        stretches.withColumn("_before", _level_before(order, within))
         .groupBy(*within)
-        .agg(F.sum("net").alias("net"), F.max("rise").alias("rise"))
+        .agg(
+            F.sum("net").alias("net"),
+            F.greatest(start, F.max(before + F.col("highest"))).alias("highest"),
+            F.least(start, F.min(before + F.col("lowest"))).alias("lowest"),
+        )
     )
 
 
-def summarise_events(events: DataFrame, *, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """`day`, `net` and `rise` from events with a `time`, a unique `sequence` and a `net`.
+def _as_stretches(changes: DataFrame) -> DataFrame:
+    net = F.col("net")
+    return changes.withColumns({"day": F.to_date("time"), "highest": net, "lowest": net})
+
+
+def summarise_events(
+    events: DataFrame, keys: Sequence[str] = (), *, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """One summary per key and `day`, from events with a `time`, a unique `sequence` and a `net`.
 
     Events of the same time take effect one after the other, in the order of `sequence`.
     """
     order = ["time", "sequence"]
-    sliced = Slices(events, order, rows_per_slice).numbered().withColumn("day", F.to_date("time"))
-    return _combine(_combine(sliced, ["day", SLICE], order, rise="net"), ["day"], [SLICE])
+    sliced = _as_stretches(Slices(events, [*keys, *order], rows_per_slice).numbered())
+    return _combine(_combine(sliced, [*keys, "day", SLICE], order), [*keys, "day"], [SLICE])
 
 
 def interval_changes(intervals: DataFrame, start: str, stop: str) -> DataFrame:
@@ -56,8 +66,8 @@ def net_per_instant(changes: DataFrame) -> DataFrame:
 
 
 def summarise_instants(changes: DataFrame) -> DataFrame:
-    """`day`, `net` and `rise` from one change per whole second, so at most 86,400 rows a day."""
-    return _combine(changes.withColumn("day", F.to_date("time")), ["day"], ["time"], rise="net")
+    """One summary per `day`, from one change per whole second, so at most 86,400 rows a day."""
+    return _combine(_as_stretches(changes), ["day"], ["time"])
 
 
 def daily_levels(days: DataFrame) -> DataFrame:
@@ -66,7 +76,7 @@ def daily_levels(days: DataFrame) -> DataFrame:
     return days.withColumn("opening", _level_before(["day"])).select(
         "day",
         opening,
-        (opening + F.greatest("rise", F.lit(0))).alias("peak"),
+        (opening + F.col("highest")).alias("peak"),
         (opening + F.col("net")).alias("closing"),
     )
 

@@ -20,9 +20,10 @@ def usable_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_time").isNotNull() & known_kind)
 
 
-def event_changes(events: DataFrame) -> DataFrame:
+def event_changes(events: DataFrame, *keys: str) -> DataFrame:
     """The `time`, feed `sequence` and `net` effect of each usable dock event."""
     return usable_events(events).select(
+        *keys,
         F.col("event_time").alias("time"),
         F.col("line_no").alias("sequence"),
         recode("event_kind", EVENT_EFFECTS).alias("net"),
@@ -48,3 +49,19 @@ def daily_load(events: DataFrame) -> DataFrame:
     """The bikes out at each day's `opening`, `peak` and `closing`; the count is never reset."""
     days = running_level.summarise_events(event_changes(events))
     return running_level.daily_levels(days).withColumnRenamed("day", "event_date")
+
+
+def station_needs(events: DataFrame) -> DataFrame:
+    """What each station needed at midnight to get through the day without running empty or full.
+
+    `bikes_needed` is the most that pick-ups ever led drop-offs by, `free_docks_needed` is the
+    reverse, and `net_outflow` is how many bikes the station lost over the day.
+    """
+    changes = event_changes(events.where(F.col("station_id").isNotNull()), "station_id")
+    return running_level.summarise_events(changes, ["station_id"]).select(
+        "station_id",
+        F.col("day").alias("event_date"),
+        F.col("highest").alias("bikes_needed"),
+        (-F.col("lowest")).alias("free_docks_needed"),
+        F.col("net").alias("net_outflow"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citytally.operators.sequences import with_previous
 from citytally.plans.bikes.load import usable_events
-from citytally.plans.bikes.times import with_start_time
+from citytally.plans.bikes.times import with_start_time, with_times
 from citytally.sources.scratch import checkpoint
 
 
@@ -47,3 +47,25 @@ def relocations(trips: DataFrame) -> DataFrame:
         .groupBy(left_at.alias("from_station_id"), found_at.alias("to_station_id"))
         .agg(F.count("*").alias("moves"), F.count_distinct("bikeid").alias("bikes"))
     )
+
+
+def compare_feeds(trips: DataFrame, events: DataFrame) -> DataFrame:
+    """Per `ride_date`, the rides that are `in_both` feeds, `only_in_trips` or `only_in_log`.
+
+    A ride is a bike with a start and a stop time, and counts once however often it is repeated.
+    """
+    ride = ["bikeid", "started_at", "stopped_at"]
+    reported = with_times(trips).select(ride).dropna().withColumn("is_trip", F.lit(True))
+    logged = rebuild_rides(events).select(ride).withColumn("is_trip", F.lit(False))
+    in_trips, in_log = F.col("in_trips"), F.col("in_log")
+    return (
+        reported.union(logged)
+        .groupBy(ride)
+        .agg(F.bool_or("is_trip").alias("in_trips"), F.bool_or(~F.col("is_trip")).alias("in_log"))
+        .groupBy(F.to_date("started_at").alias("ride_date"))
+        .agg(
+            F.count_if(in_trips & in_log).alias("in_both"),
+            F.count_if(~in_log).alias("only_in_trips"),
+            F.count_if(~in_trips).alias("only_in_log"),
+        )
+    )

@@ -81,3 +81,13 @@ def rides_from_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bike_relocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often bikes were moved from one station to another without a ride."""
     return movements.relocations(BIKE_TRIPS.read(spark, sf_dir))
+
+
+def station_daily_needs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bikes and free docks with which each station had to start each day."""
+    return load.station_needs(DOCK_EVENTS.read(spark, sf_dir))
+
+
+def ride_feed_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the trips and the dock log tell of the same rides, day by day."""
+    return movements.compare_feeds(BIKE_TRIPS.read(spark, sf_dir), DOCK_EVENTS.read(spark, sf_dir))

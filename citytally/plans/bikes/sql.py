@@ -130,3 +130,32 @@ SELECT from_station_id, to_station_id, count(*) AS moves, count(DISTINCT bikeid)
 FROM neighbours WHERE from_station_id <> to_station_id
 GROUP BY ALL
 """
+
+STATION_DAILY_NEEDS = f"""{_EVENTS}, balances AS (
+    SELECT station_id, event_time::DATE AS event_date, change, sum(change) OVER (
+        PARTITION BY station_id, event_time::DATE ORDER BY event_time, line_no
+    ) AS balance
+    FROM log WHERE station_id IS NOT NULL
+)
+SELECT
+    station_id,
+    event_date,
+    greatest(max(balance), 0)::BIGINT AS bikes_needed,
+    greatest(max(-balance), 0)::BIGINT AS free_docks_needed,
+    sum(change)::BIGINT AS net_outflow
+FROM balances GROUP BY ALL
+"""
+
+RIDE_FEED_AGREEMENT = f"""
+SELECT
+    started_at::DATE AS ride_date,
+    count(*) FILTER (is_trip AND is_logged) AS in_both,
+    count(*) FILTER (is_logged IS NULL) AS only_in_trips,
+    count(*) FILTER (is_trip IS NULL) AS only_in_log
+FROM (SELECT DISTINCT bikeid, started_at, stopped_at, true AS is_trip FROM ({TIMED_TRIPS}))
+FULL JOIN (
+    SELECT DISTINCT bikeid, started_at, stopped_at, true AS is_logged FROM ({RIDES_FROM_EVENTS})
+) USING (bikeid, started_at, stopped_at)
+WHERE bikeid IS NOT NULL
+GROUP BY ALL
+"""

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from citytally.functions.arrays import characters
 from citytally.functions.names import display_name, in_domain
+from citytally.functions.parsing import seconds_between
+from citytally.operators.sequences import with_previous
+from citytally.sources.scratch import checkpoint
 
 STAFF_DOMAIN = "corp.example"
 ADDRESS_FIELDS = ["sender", "recipients"]
@@ -48,7 +51,7 @@ def address_directory(mails: DataFrame, domain: str = STAFF_DOMAIN) -> DataFrame
 def staff_mails(mails: DataFrame, domain: str = STAFF_DOMAIN) -> DataFrame:
     """One row per mail from staff and other staff member on it. Works on a table or a stream.
 
-    `name_a` is the smaller of the two names, and `from_a` tells whether that person sent it.
+    Adds the two names, of which `name_a` is the smaller, and `from_a`: whether that person sent it.
     """
     addresses = F.filter(_recipients(), lambda address: in_domain(address, domain))
     names = F.transform(addresses, lambda address: display_name(address, domain))
@@ -56,9 +59,10 @@ def staff_mails(mails: DataFrame, domain: str = STAFF_DOMAIN) -> DataFrame:
     return (
         mails.where(in_domain("sender", domain))
         .withColumn("writer", display_name("sender", domain))
-        .select(writer, F.explode(F.array_distinct(names)).alias("reader"))
+        .withColumn("reader", F.explode(F.array_distinct(names)))
         .where(writer != reader)
         .select(
+            *mails.columns,
             F.least(writer, reader).alias("name_a"),
             F.greatest(writer, reader).alias("name_b"),
             (writer < reader).alias("from_a"),
@@ -93,3 +97,25 @@ def one_way_contacts(mails: DataFrame, domain: str = STAFF_DOMAIN) -> DataFrame:
             F.greatest("a_to_b", "b_to_a").alias("mails"),
         )
     )
+
+
+def reply_times(mails: DataFrame, domain: str = STAFF_DOMAIN) -> DataFrame:
+    """Each `person` with their `replies`, the `partners` these went to, and the waits for them.
+
+    A mail is a reply if the one before it between the same two people went the other way.
+    """
+    order = ["sent_at", "line_no"]
+    dated = staff_mails(mails.where(F.col("sent_at").isNotNull()), domain)
+    from_a, name_a, name_b = F.col("from_a"), F.col("name_a"), F.col("name_b")
+    wait = seconds_between(F.col("previous.sent_at"), F.col("sent_at"))
+    return (
+        with_previous(checkpoint(dated.select(*PAIR, *order, from_a)), PAIR, order, ["from_a"])
+        .where(F.col("previous.from_a") != from_a)
+        .groupBy(F.when(from_a, name_a).otherwise(name_b).alias("person"))
+        .agg(
+            F.count("*").alias("replies"),
+            F.count_distinct(*PAIR).alias("partners"),
+            F.avg(wait).alias("mean_wait_seconds"),
+            F.max(wait).alias("longest_wait_seconds"),
+        )
+    )

@@ -41,3 +41,8 @@ def mail_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
 def element_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All and distinct recipients of each mail, and all and distinct characters of its sender."""
     return contacts.header_sizes(MAIL_HEADERS.read(spark, sf_dir))
+
+
+def mail_reply_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each person writes back, to how many people, and how long that takes."""
+    return contacts.reply_times(MAIL_HEADERS.read(spark, sf_dir))

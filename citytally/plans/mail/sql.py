@@ -4,7 +4,7 @@ from citytally.functions.sql import collapsed
 
 _STAFF = f"""
 WITH RECURSIVE listed AS (
-    SELECT line_no, sender, unnest(string_split(recipients, ';')) AS recipient FROM mail_headers
+    SELECT *, unnest(string_split(recipients, ';')) AS recipient FROM mail_headers
 ), parties AS (
     SELECT sender AS address, true AS is_sender FROM mail_headers
     UNION ALL
@@ -23,11 +23,12 @@ WITH RECURSIVE listed AS (
         count(*) FILTER (NOT is_sender) AS received
     FROM parties WHERE ends_with(address, '@corp.example')
     GROUP BY address
-), wrote AS MATERIALIZED (
-    SELECT s.display_name AS a, r.display_name AS b, count(DISTINCT line_no) AS mails
+), received AS (
+    SELECT DISTINCT s.display_name AS a, r.display_name AS b, sent_at, line_no
     FROM listed JOIN directory s ON s.address = sender JOIN directory r ON r.address = recipient
     WHERE s.display_name <> r.display_name
-    GROUP BY ALL
+), wrote AS MATERIALIZED (
+    SELECT a, b, count(*) AS mails FROM received GROUP BY ALL
 ), mutual AS MATERIALIZED (
     SELECT a, b FROM wrote INTERSECT SELECT b, a FROM wrote
 )"""
@@ -85,3 +86,18 @@ SELECT
     len(list_distinct(regexp_extract_all(sender, '(?s).')))::INT AS distinct_sender_chars
 FROM mail_headers
 """
+
+MAIL_REPLY_TIMES = f"""{_STAFF}, replies AS (
+    SELECT a, b, (epoch_us(sent_at) - epoch_us(lag(sent_at) OVER thread)) // 1000000 AS seconds
+    FROM received WHERE sent_at IS NOT NULL
+    WINDOW thread AS (PARTITION BY least(a, b), greatest(a, b) ORDER BY sent_at, line_no)
+    QUALIFY lag(a) OVER thread = b
+)
+SELECT
+    a AS person,
+    count(*) AS replies,
+    count(DISTINCT b) AS partners,
+    avg(seconds) AS mean_wait_seconds,
+    max(seconds) AS longest_wait_seconds
+FROM replies GROUP BY a
+"""

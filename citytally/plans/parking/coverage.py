@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytally.operators.joins import one_edit_away
+from citytally.functions.addresses import house_parts
+from citytally.operators.joins import lookup_join, one_edit_away
 from citytally.operators.validation import first_failure
 from citytally.plans.parking.matching import ADDRESS, SegmentMatcher
 from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
@@ -64,6 +65,29 @@ def match_outcomes(
     )
 
 
+def blocks_without_segments(
+    tickets: DataFrame, segments: DataFrame, rules: ParkingRules = CURRENT_RULES
+) -> DataFrame:
+    """Where known streets get clean tickets that no range holds, by `side` and `block`.
+
+    The block of `68-31` is 68, and that of `152` is its hundreds, 1. Many `addresses` in one
+    block point to a stretch that the street map lacks, a single one to a slip of the pen.
+    """
+    parts = house_parts("house_number")
+    block = F.when(F.array_size(parts) > 1, parts[0]).otherwise(
+        F.call_function("div", parts[0], F.lit(100))
+    )
+    addresses = clean_tickets(tickets, rules).groupBy(ADDRESS).count()
+    blocks = (
+        SegmentMatcher(segments, rules)
+        .locate(addresses, "left")
+        .where(F.col("physicalid").isNull())
+        .groupBy(*STREET, "side", block.alias("block"))
+        .agg(F.count("*").alias("addresses"), F.sum("count").alias("tickets"))
+    )
+    return lookup_join(blocks, known_streets(segments), STREET, "left_semi")
+
+
 def unknown_streets(
     tickets: DataFrame, segments: DataFrame, rules: ParkingRules = CURRENT_RULES
 ) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from citytally.functions.parsing import is_digits
 from citytally.plans.parking import coverage, jobs
 from citytally.plans.parking.matching import SegmentMatcher
-from citytally.plans.parking.report import fastest_rising, trend_report
+from citytally.plans.parking.report import fastest_rising, report_changes, trend_report
 from citytally.plans.parking.rules import CURRENT_RULES, LEGACY_RULES, ParkingRules
 from citytally.plans.parking.segments import nest_by_street, overlapping_pairs
-from citytally.plans.parking.tickets import TICKET_FIELDS, county_spellings
+from citytally.plans.parking.tickets import TICKET_FIELDS, county_spellings, repeated_numbers
 from citytally.sources import replay
 from citytally.sources.csv_files import write_report
 from citytally.sources.feeds import PARKING_TICKETS, STREET_SEGMENTS
@@ -58,6 +58,13 @@ def report_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.total_written_report(spark, output)
 
 
+def legacy_report_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The segments whose figures change when the report moves from the old rules to the current."""
+    tickets, segments = _tickets_and_segments(spark, sf_dir)
+    old, new = (trend_report(tickets, segments, rules) for rules in (LEGACY_RULES, CURRENT_RULES))
+    return report_changes(old, new, CURRENT_RULES.years)
+
+
 def top_rising_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten segments of each borough on which tickets rise fastest."""
     return fastest_rising(*_tickets_and_segments(spark, sf_dir))
@@ -96,6 +103,16 @@ def unmatched_street_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coverage.unknown_streets(*_tickets_and_segments(spark, sf_dir))
 
 
+def uncovered_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The blocks of known streets whose tickets are lost because no segment's range holds them."""
+    return coverage.blocks_without_segments(*_tickets_and_segments(spark, sf_dir))
+
+
+def repeated_summonses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ticket numbers that occur more than once, as plain copies or in differing versions."""
+    return repeated_numbers(PARKING_TICKETS.read(spark, sf_dir))
+
+
 def county_code_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every county spelling on the tickets with its borough code, showing the unknown ones."""
     return county_spellings(PARKING_TICKETS.read(spark, sf_dir))

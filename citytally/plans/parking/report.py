@@ -16,6 +16,10 @@ def _trend(years: Sequence[int]) -> Column:
     return F.bround(yearly_slope("count", years), 2)
 
 
+def _row_total(years: Sequence[int]) -> Column:
+    return sum(F.col(name) for name in yearly_columns("count", years))
+
+
 def report_schema(years: Sequence[int]) -> str:
     """The report's columns as a DDL string."""
     counts = ", ".join(f"{name} bigint" for name in yearly_columns("count", years))
@@ -38,6 +42,26 @@ def trend_report(
     return report_from_counts(counts, segments, rules.years)
 
 
+def report_changes(old: DataFrame, new: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The segments whose yearly counts differ between two reports, with both totals and slopes."""
+    columns = yearly_columns("count", years)
+
+    def summary(report: DataFrame, prefix: str) -> DataFrame:
+        return report.select(
+            "physicalid",
+            F.array(*columns).alias(f"{prefix}_counts"),
+            _row_total(years).alias(f"{prefix}_tickets"),
+            F.col("ols_coef").alias(f"{prefix}_ols_coef"),
+        )
+
+    return (
+        summary(old, "old")
+        .join(summary(new, "new"), "physicalid", "full")
+        .where("not old_counts <=> new_counts")
+        .drop("old_counts", "new_counts")
+    )
+
+
 def fastest_rising(
     tickets: DataFrame, segments: DataFrame, count: int = 10, rules: ParkingRules = CURRENT_RULES
 ) -> DataFrame:
@@ -54,7 +78,6 @@ def fastest_rising(
 
 def grand_total(report: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row with a report's `report_rows` and the `total` of all its yearly counts."""
-    row_total = sum(F.col(name) for name in yearly_columns("count", years))
     return report.agg(
-        F.count("*").alias("report_rows"), F.zeroifnull(F.sum(row_total)).alias("total")
+        F.count("*").alias("report_rows"), F.zeroifnull(F.sum(_row_total(years))).alias("total")
     )

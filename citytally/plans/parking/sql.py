@@ -87,6 +87,20 @@ FROM named LEFT JOIN counted USING (physicalid)
 GROUP BY physicalid
 """
 
+_ALL_YEARS = "[count_2015, count_2016, count_2017, count_2018, count_2019]"
+
+LEGACY_REPORT_CHANGES = f"""
+SELECT
+    physicalid,
+    list_sum(a.counts)::BIGINT AS old_tickets,
+    a.ols_coef AS old_ols_coef,
+    list_sum(b.counts)::BIGINT AS new_tickets,
+    b.ols_coef AS new_ols_coef
+FROM (SELECT *, {_ALL_YEARS} AS counts FROM ({VIOLATION_TRENDS_LEGACY})) a
+JOIN (SELECT *, {_ALL_YEARS} AS counts FROM ({VIOLATION_TRENDS})) b USING (physicalid)
+WHERE a.counts <> b.counts
+"""
+
 REPORT_TOTAL = f"""{_tables()}
 SELECT (SELECT count(*) FROM named) AS report_rows, (SELECT count(*) FROM placed) AS total
 """
@@ -169,6 +183,27 @@ UNMATCHED_STREET_SUGGESTIONS = f"""{_tables()}, unknown AS (
 SELECT * FROM unknown LEFT JOIN one_typo USING (street, borocode)
 """
 
+UNCOVERED_BLOCKS = f"""{_tables()}
+SELECT
+    street,
+    borocode,
+    if(is_odd, 'L', 'R') AS side,
+    if(len(house_parts) > 1, house_parts[1], house_parts[1] // 100) AS block,
+    count(DISTINCT house_number) AS addresses,
+    count(*) AS tickets
+FROM clean SEMI JOIN known USING (street, borocode) ANTI JOIN placed USING (ticket)
+GROUP BY ALL
+"""
+
+REPEATED_SUMMONSES = """
+SELECT summons_number, sum(n)::BIGINT AS copies, count(*) AS versions
+FROM (
+    SELECT summons_number, issue_date, violation_county, house_number, street_name, count(*) AS n
+    FROM parking_tickets GROUP BY ALL
+)
+GROUP BY summons_number HAVING copies > 1
+"""
+
 COUNTY_CODE_LOOKUP = f"""
 SELECT coalesce(violation_county, '') AS county, {_BOROCODE} AS borocode, count(*) AS tickets
 FROM parking_tickets GROUP BY ALL

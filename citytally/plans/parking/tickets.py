@@ -70,3 +70,18 @@ def county_spellings(
         .join(codes, "county", "left")
         .select("county", "borocode", "tickets")
     )
+
+
+def repeated_numbers(tickets: DataFrame) -> DataFrame:
+    """The summons numbers on several rows, all of which the report counts.
+
+    `copies` is the number of rows and `versions` the number of different dates and places on them.
+    """
+    return (
+        tickets.groupBy("summons_number")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct(F.struct(*TICKET_FIELDS)).alias("versions"),
+        )
+        .where(F.col("copies") > 1)
+    )

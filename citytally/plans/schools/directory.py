@@ -1,10 +1,11 @@
 """The school directory, parsed from its raw CSV lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytally.functions.csv_fields import field_at, has_width
+from citytally.functions.csv_fields import field_at, field_count, has_width, is_well_formed
 from citytally.functions.parsing import empty_to_null, whole_number
+from citytally.operators.validation import first_failure
 
 # The layout of a directory line: its number of fields and the positions, from 0, of those in use.
 DIRECTORY_WIDTH = 58
@@ -20,22 +21,13 @@ FIELD_POSITIONS = {
 NOT_AVAILABLE = "N/A"
 
 
-def line_checks() -> dict[str, Column]:
-    """What a raw line must satisfy to describe a school, each under the name of its failure."""
-    return {
-        "header": F.col("file_line") > 1,
-        "malformed": has_width("csv_line", DIRECTORY_WIDTH),
-    }
-
-
 def parse_directory(lines: DataFrame) -> DataFrame:
     """The fields of every well-formed line after the header, as written.
 
     Each line is parsed by itself, so one that is cut off inside a quote does not take the next
     ones with it. `total_students` is a number, or null if the field is not one.
     """
-    for holds in line_checks().values():
-        lines = lines.where(holds)
+    lines = lines.where((F.col("file_line") > 1) & has_width("csv_line", DIRECTORY_WIDTH))
     fields = {name: field_at("csv_line", position) for name, position in FIELD_POSITIONS.items()}
     fields["total_students"] = whole_number(fields["total_students"])
     return lines.withColumns(fields)
@@ -49,3 +41,21 @@ def schools_of_known_size(lines: DataFrame) -> DataFrame:
     return schools.withColumns({name: empty_to_null(name) for name in texts}).replace(
         NOT_AVAILABLE, None, ["bus", "subway"]
     )
+
+
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """The number of `lines` of each file per `outcome`: `parsed`, or why they are dropped."""
+    failure = first_failure(
+        {
+            "header": F.col("file_line") > 1,
+            "empty": F.col("csv_line") != "",
+            "bad_quoting": is_well_formed("csv_line"),
+            "too_short": F.col("width") >= DIRECTORY_WIDTH,
+            "too_long": F.col("width") <= DIRECTORY_WIDTH,
+        }
+    )
+    return (
+        lines.withColumn("width", field_count("csv_line"))
+        .groupBy("file_name", F.coalesce(failure, F.lit("parsed")).alias("outcome"))
+        .agg(F.count("*").alias("lines"))
+    )

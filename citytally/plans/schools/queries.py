@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citytally.plans.schools import scores
-from citytally.plans.schools.directory import parse_directory, schools_of_known_size
+from citytally.plans.schools.directory import line_outcomes, parse_directory, schools_of_known_size
 from citytally.sources.feeds import SAT_RESULTS, SCHOOL_DIRECTORY
 from citytally.sources.scratch import scratch_path
 from citytally.sources.text_files import read_numbered_lines, write_named_files
@@ -39,6 +39,11 @@ def csv_lenient_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return schools_of_known_size(SCHOOL_DIRECTORY.read(spark, sf_dir))
 
 
+def school_directory_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines of each directory file can be parsed, and what is wrong with the others."""
+    return line_outcomes(SCHOOL_DIRECTORY.read(spark, sf_dir))
+
+
 def text_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The directory's files read as plain text: stripped lines, numbered within each file."""
     folder = scratch_path(spark, SCHOOL_DIRECTORY.name)

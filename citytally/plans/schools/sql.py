@@ -68,6 +68,21 @@ SELECT
 FROM schools WHERE total_students IS NOT NULL
 """
 
+SCHOOL_DIRECTORY_AUDIT = """
+SELECT
+    file_name,
+    CASE
+        WHEN file_line <= 1 THEN 'header'
+        WHEN csv_line = '' THEN 'empty'
+        WHEN regexp_full_match(csv_line || ',', '(("([^"]|"")*"|[^",]*),){1,57}') THEN 'too_short'
+        WHEN regexp_full_match(csv_line || ',', '(("([^"]|"")*"|[^",]*),){58}') THEN 'parsed'
+        WHEN regexp_full_match(csv_line || ',', '(("([^"]|"")*"|[^",]*),)+') THEN 'too_long'
+        ELSE 'bad_quoting'
+    END AS outcome,
+    count(*) AS lines
+FROM school_directory GROUP BY ALL
+"""
+
 NUMBERED_LINES = rf"""
 WITH files AS (
     SELECT

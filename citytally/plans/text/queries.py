@@ -12,6 +12,16 @@ def word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.count_words(spark, as_text_files(spark, sf_dir))
 
 
+def word_count_regex(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The word counts without punctuation: runs of word characters and apostrophes."""
+    return jobs.count_words(spark, as_text_files(spark, sf_dir), tokenizer="regex")
+
+
+def word_count_spaces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The word counts with case kept: the pieces of each line between plain spaces."""
+    return jobs.count_words(spark, as_text_files(spark, sf_dir), tokenizer="space")
+
+
 def top_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The most frequent words of the documents under each of three tokenizers."""
     return jobs.find_top_words(spark, as_text_files(spark, sf_dir))
@@ -42,6 +52,12 @@ def extract_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prose.keywords(BUSINESS_BLURBS.read(spark, sf_dir), "business_id", "about")
 
 
+def extract_keywords_legacy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keywords as old outputs have them, with stopwords left at their ends."""
+    blurbs = BUSINESS_BLURBS.read(spark, sf_dir)
+    return prose.keywords(blurbs, "business_id", "about", keep_trailing_stopwords=True)
+
+
 def top_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred keywords that the most businesses use."""
     top = prose.most_used_keywords(BUSINESS_BLURBS.read(spark, sf_dir), "business_id", "about")
@@ -52,3 +68,9 @@ def word_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words of each business's description that its earlier version lacks."""
     added = prose.new_words("about", "earlier_about").alias("new_words")
     return BUSINESS_BLURBS.read(spark, sf_dir).select("business_id", added)
+
+
+def word_difference_exact_case(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The new words of each description, counting a change of case as a new word."""
+    added = prose.new_words("about", "earlier_about", case_sensitive=True).alias("new_words")
+    return BUSINESS_BLURBS.read(spark, sf_dir).select("business_id", added)

@@ -51,6 +51,14 @@ WORD_COUNT = f"""{_CORPUS}
 SELECT word, occurrences FROM counts WHERE tokenizer = 'whitespace'
 """
 
+WORD_COUNT_REGEX = f"""{_CORPUS}
+SELECT word, occurrences FROM counts WHERE tokenizer = 'regex'
+"""
+
+WORD_COUNT_SPACES = f"""{_CORPUS}
+SELECT word, occurrences FROM counts WHERE tokenizer = 'space'
+"""
+
 TOP_WORDS = f"""{_CORPUS}
 SELECT
     tokenizer,
@@ -81,6 +89,17 @@ KEYWORDS = f"""{_PROSE}
 SELECT * FROM keywords
 """
 
+KEYWORDS_WITH_TRAILING_STOPWORDS = f"""{_PROSE}, from_first_name AS (
+    SELECT * FROM sequences
+    QUALIFY bool_or(is_name) OVER (PARTITION BY business_id, sentence_no, sequence ORDER BY word_no)
+)
+SELECT
+    business_id,
+    (row_number() OVER (PARTITION BY business_id ORDER BY sentence_no, sequence))::INT AS place,
+    string_agg(word, ' ' ORDER BY word_no) AS keyword
+FROM from_first_name GROUP BY business_id, sentence_no, sequence HAVING count(*) > 1
+"""
+
 TOP_KEYWORDS = f"""{_PROSE}
 SELECT
     (row_number() OVER (ORDER BY count(DISTINCT business_id) DESC, keyword))::INT AS place,
@@ -100,3 +119,14 @@ FROM (
     FROM business_blurbs
 )
 """
+
+WORD_DIFFERENCE_EXACT_CASE = """
+SELECT
+    business_id,
+    [word FOR word IN words IF word <> '' AND NOT list_contains(earlier, word)] AS new_words
+FROM (
+    SELECT business_id, string_split(coalesce(about, ''), ' ') AS words,
+        string_split(coalesce(earlier_about, ''), ' ') AS earlier
+    FROM business_blurbs
+)
+"""

@@ -25,6 +25,7 @@ SQL_CASES = {
     parking.violation_trends_legacy: parking_sql.VIOLATION_TRENDS_LEGACY,
     parking.violation_trends_refresh: parking_sql.VIOLATION_TRENDS,
     parking.report_total: parking_sql.REPORT_TOTAL,
+    parking.legacy_report_changes: parking_sql.LEGACY_REPORT_CHANGES,
     parking.top_rising_segments: parking_sql.TOP_RISING_SEGMENTS,
     parking.address_range_join: parking_sql.ADDRESS_RANGE_JOIN,
     parking.clean_violations: parking_sql.CLEAN_VIOLATIONS,
@@ -32,6 +33,8 @@ SQL_CASES = {
     parking.street_ticket_counts: parking_sql.STREET_TICKET_COUNTS,
     parking.ticket_match_audit: parking_sql.TICKET_MATCH_AUDIT,
     parking.unmatched_street_suggestions: parking_sql.UNMATCHED_STREET_SUGGESTIONS,
+    parking.uncovered_blocks: parking_sql.UNCOVERED_BLOCKS,
+    parking.repeated_summonses: parking_sql.REPEATED_SUMMONSES,
     parking.county_code_lookup: parking_sql.COUNTY_CODE_LOOKUP,
     parking.classify_numeric: parking_sql.CLASSIFY_NUMERIC,
     parking.street_segment_index: parking_sql.STREET_SEGMENT_INDEX,
@@ -60,6 +63,8 @@ SQL_CASES = {
     bikes.top_station_per_gender: bikes_sql.TOP_STATION_PER_GENDER,
     bikes.rides_from_events: bikes_sql.RIDES_FROM_EVENTS,
     bikes.bike_relocations: bikes_sql.BIKE_RELOCATIONS,
+    bikes.station_daily_needs: bikes_sql.STATION_DAILY_NEEDS,
+    bikes.ride_feed_agreement: bikes_sql.RIDE_FEED_AGREEMENT,
     mail.reciprocal_pairs: mail_sql.RECIPROCAL_PAIRS,
     mail.directed_pairs: mail_sql.DIRECTED_PAIRS,
     mail.email_names: mail_sql.EMAIL_NAMES,
@@ -67,23 +72,29 @@ SQL_CASES = {
     mail.mail_circles: mail_sql.MAIL_CIRCLES,
     mail.mail_hops: mail_sql.MAIL_HOPS,
     mail.element_counts: mail_sql.ELEMENT_COUNTS,
+    mail.mail_reply_times: mail_sql.MAIL_REPLY_TIMES,
     schools.borough_math_scores: schools_sql.BOROUGH_MATH_SCORES,
     schools.bus_route_math_scores: schools_sql.BUS_ROUTE_MATH_SCORES,
     schools.subway_math_scores: schools_sql.SUBWAY_MATH_SCORES,
     schools.school_score_join: schools_sql.SCHOOL_SCORE_JOIN,
     schools.csv_lenient_scan: schools_sql.SCHOOLS_OF_KNOWN_SIZE,
+    schools.school_directory_audit: schools_sql.SCHOOL_DIRECTORY_AUDIT,
     schools.text_scan: schools_sql.NUMBERED_LINES,
     transit.delayed_lines: transit_sql.DELAYED_LINES,
     transit.expand_status: transit_sql.EXPANDED_STATUS,
     transit.delay_episodes: transit_sql.DELAY_EPISODES,
     text.word_count: text_sql.WORD_COUNT,
+    text.word_count_regex: text_sql.WORD_COUNT_REGEX,
+    text.word_count_spaces: text_sql.WORD_COUNT_SPACES,
     text.top_words: text_sql.TOP_WORDS,
     text.most_used_word: text_sql.MOST_USED_WORD,
     text.text_stats: text_sql.TEXT_STATS,
     text.sentence_tokens: text_sql.SENTENCE_TOKENS,
     text.extract_keywords: text_sql.KEYWORDS,
+    text.extract_keywords_legacy: text_sql.KEYWORDS_WITH_TRAILING_STOPWORDS,
     text.top_keywords: text_sql.TOP_KEYWORDS,
     text.word_difference: text_sql.WORD_DIFFERENCE,
+    text.word_difference_exact_case: text_sql.WORD_DIFFERENCE_EXACT_CASE,
     census.csv_infer_scan: census_sql.CENSUS_COLUMN_PROFILE,
     census.census_features: census_sql.CENSUS_FEATURES,
     streaming.stream_ingest_trips: bikes_sql.TIMED_TRIPS,
