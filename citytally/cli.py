@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,12 @@ from citytally.plans.sales import jobs as sales
 from citytally.plans.schools import jobs as schools
 from citytally.plans.text import jobs as text
 from citytally.plans.transit import jobs as transit
-from citytally.session import build_session
+from citytally.session import build_session, size_shuffles
 from citytally.sources.csv_files import write_csv
+from citytally.sources.filesystem import Files
 from citytally.streaming import jobs as streaming
 
+_INPUTS = ("path", "paths", "input_path", "tickets_folder", "directory_path", "data_dir")
 _RULE_OPTIONS = ("years", "county_codes", "distinct_addresses", "every_match", "equal_names_twice")
 
 
@@ -62,7 +65,7 @@ def _add_parking_rules(command: argparse.ArgumentParser) -> None:
     add("--every-match", action="store_true", help="count a ticket on all segments that hold it")
     add("--equal-names-twice", action="store_true", help="count double where label equals name")
     add("--old-county-codes", dest="county_codes", action="store_const", const=LEGACY_COUNTY_CODES)
-    add("--legacy", dest="rules", action="store_const", const=LEGACY_RULES, help="all four of these")
+    add("--legacy", dest="rules", action="store_const", const=LEGACY_RULES, help="the four above")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -138,8 +141,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _input_bytes(spark: SparkSession, options: dict) -> int:
+    given = (options[name] for name in _INPUTS if name in options)
+    paths = chain.from_iterable([value] if isinstance(value, str) else value for value in given)
+    return sum(map(Files(spark).size, paths))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Its result is saved if `--save` is given, and its first rows shown if not."""
+    """Run one command, then save its result or show its first rows."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("citytally").setLevel(logging.INFO)
@@ -149,7 +158,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         changes = {name: options.pop(name) for name in _RULE_OPTIONS if name in options}
         options["rules"] = replace(options["rules"], **changes)
     master = options.pop("master")
-    result = job(SparkSession.getActiveSession() or build_session(master=master), **options)
+    spark = SparkSession.getActiveSession() or build_session(master=master)
+    size_shuffles(spark, _input_bytes(spark, options))
+    result = job(spark, **options)
 
     if not folder:
         result.show(truncate=False)

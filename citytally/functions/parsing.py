@@ -72,6 +72,11 @@ def seconds_between(start: Column, stop: Column) -> Column:
     return (stop - start).cast("long")
 
 
+def clock_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds from the start of 1970 to a wall-clock time."""
+    return seconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01'"), as_column(time))
+
+
 def literal_map(codes: Mapping) -> Column:
     """A short fixed mapping as a map column."""
     return F.create_map(*map(F.lit, chain.from_iterable(codes.items())))

@@ -70,14 +70,14 @@ def word_tokens_with_apostrophes(text: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A way to cut a line into words, and whether the words are then lower-cased."""
+    """A way to cut a stripped line into words, and whether the words are then lower-cased."""
 
     cut: Callable[[ColumnOrName], Column]
     lower_case: bool
 
 
 TOKENIZERS = {
-    "space": Tokenizer(lambda line: space_tokens(strip(line)), lower_case=False),
+    "space": Tokenizer(space_tokens, lower_case=False),
     "regex": Tokenizer(word_tokens_with_apostrophes, lower_case=True),
     "whitespace": Tokenizer(whitespace_tokens, lower_case=True),
 }

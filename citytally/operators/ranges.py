@@ -27,7 +27,9 @@ def _cell_number(value: Column, group: Column, bits: Column) -> Column:
     return F.call_function("shiftright", F.get(value, group), bits)
 
 
-def _cell(keys: Sequence[str], value: Column, group: Column, bits: Column, number: Column) -> Column:
+def _cell(
+    keys: Sequence[str], value: Column, group: Column, bits: Column, number: Column
+) -> Column:
     """A cell as two numbers. The first is well spread, which makes sorting for the join cheap."""
     origin = F.xxhash64(*keys, F.slice(value, 1, group), bits)
     return F.struct(origin.bitwiseXOR(number).alias("_cell"), (group * 100 + bits).alias("_grid"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citytally.operators.slices import ROWS_PER_SLICE, SLICE, Slices
 
-DAY_SUMMARY_SCHEMA = "day date, net bigint, highest bigint, lowest bigint"
+SUMMARY_SCHEMA = "day date, net bigint, highest bigint, lowest bigint"
 
 
 def _level_before(order: Sequence[str], within: Sequence[str] = ()) -> Column:
@@ -65,9 +65,14 @@ def net_per_instant(changes: DataFrame) -> DataFrame:
     return changes.groupBy("time").agg(F.sum("net").alias("net"))
 
 
-def summarise_instants(changes: DataFrame) -> DataFrame:
-    """One summary per `day`, from one change per whole second, so at most 86,400 rows a day."""
-    return _combine(_as_stretches(changes), ["day"], ["time"])
+def summarise_instants(changes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One summary per key and `day`, from at most 86,400 changes each: one per whole second."""
+    return _combine(_as_stretches(changes), [*keys, "day"], ["time"])
+
+
+def whole_days(periods: DataFrame, period: str) -> DataFrame:
+    """One summary per `day`, from those of its consecutive periods."""
+    return _combine(periods, ["day"], [period])
 
 
 def daily_levels(days: DataFrame) -> DataFrame:

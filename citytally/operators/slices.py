@@ -37,9 +37,6 @@ class Slices:
         self._type = rows.select(*columns).schema.toNullable()
         self._cuts = self._draw_cuts(columns, rows_per_slice, max_cuts)
 
-    def __len__(self) -> int:
-        return len(self._cuts) + 1
-
     def _draw_cuts(self, columns: Sequence[str], rows_per_slice: int, max_cuts: int) -> list[str]:
         drawn = checkpoint_measured(self._rows.select(*columns).sample(1 / rows_per_slice, seed=1))
         if not drawn.row_count:

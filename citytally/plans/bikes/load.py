@@ -41,7 +41,7 @@ def peak_of_events(events: DataFrame) -> DataFrame:
 
 
 def peak_of_trips(trips: DataFrame) -> DataFrame:
-    """The `peak` number of trips under way; one that stops as another starts does not overlap it."""
+    """The `peak` number of trips under way. Back-to-back trips do not overlap."""
     return running_level.peak_level(running_level.summarise_instants(trip_changes(trips)))
 
 

@@ -45,7 +45,7 @@ def trips_per_station_pair(trips: DataFrame) -> DataFrame:
 
 
 def busiest_start_per_gender(trips: DataFrame, usertype: str = "Subscriber") -> DataFrame:
-    """The station with the most pick-ups by each gender of a user type, ties to the smaller name."""
+    """Each gender's station with the most pick-ups by a user type, ties to the smaller name."""
     pick_ups = (
         trips.where((F.col("usertype") == usertype) & (F.col(START) != ""))
         .where(F.col("gender").isin(list(GENDER_LABELS)))

@@ -37,7 +37,9 @@ _PARALLEL_FITS = 6
 _NO_PREDICTION = "SELECT *, DOUBLE(NULL) AS leaf_no, STRING(NULL) AS predicted FROM __THIS__"
 
 
-def fit_tree(tallies: DataFrame, labels: Sequence[str], max_depth: int = MAX_DEPTH) -> PipelineModel:
+def fit_tree(
+    tallies: DataFrame, labels: Sequence[str], max_depth: int = MAX_DEPTH
+) -> PipelineModel:
     """A Gini tree, as a model that adds the `predicted` label and its `leaf_no` to raw rows.
 
     With nothing to learn from, the model predicts null.

@@ -27,6 +27,8 @@ def write_trend_report(
     The report is a folder of headerless lines, sorted by segment id, and also the single file
     `report_file` if one is named. Returns the report as written.
     """
+    if report_file:
+        Files(spark).require_free(report_file)
     tickets = read_feed(
         spark, f"{tickets_folder}/*.csv", PARKING_TICKETS, TICKET_FIELDS, multi_line=multi_line
     )

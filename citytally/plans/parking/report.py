@@ -37,7 +37,7 @@ def report_from_counts(counts: DataFrame, segments: DataFrame, years: Sequence[i
 def trend_report(
     tickets: DataFrame, segments: DataFrame, rules: ParkingRules = CURRENT_RULES
 ) -> DataFrame:
-    """One row per named segment: `physicalid`, a `count_YEAR` per year, and the slope `ols_coef`."""
+    """One row per named segment: `physicalid`, a `count_YEAR` per year, the slope `ols_coef`."""
     counts = SegmentMatcher(segments, rules).count_tickets(tickets)
     return report_from_counts(counts, segments, rules.years)
 

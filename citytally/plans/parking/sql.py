@@ -12,7 +12,9 @@ _BOROCODE = """CASE
         WHEN violation_county IN ('R', 'RICHMOND', 'SI', 'ST') THEN 5
     END"""
 
-_LEGACY_BOROCODE = f"CASE violation_county WHEN 'K' THEN 33 WHEN 'BKLYN' THEN 4 ELSE {_BOROCODE} END"
+_LEGACY_BOROCODE = f"""CASE violation_county
+        WHEN 'K' THEN 33 WHEN 'BKLYN' THEN 4 ELSE {_BOROCODE}
+    END"""
 
 _YEARLY_COUNTS = ", ".join(
     f"count(*) FILTER (issue_year = {year}) AS count_{year}" for year in range(2015, 2020)

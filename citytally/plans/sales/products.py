@@ -30,19 +30,23 @@ def product_summary(purchases: DataFrame) -> DataFrame:
     )
 
 
-def estimated_product_summary(purchases: DataFrame, standard_error: float = 0.0125) -> DataFrame:
+def estimated_product_summary(purchases: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Each product's exact revenue and an estimate of its customers, in fixed memory per product.
 
-    HyperLogLog++ depends only on the set of customers, so the order and the repetition of rows
-    do not move the estimate.
+    A product's HyperLogLog sketch starts at a few bytes and stops at `2**sketch_bits` registers,
+    which by default gives a standard error of 0.8 percent.
     """
+    # A fresh sketch refines its estimate by the order in which it saw its values. A union forgets
+    # that order, so the estimate depends on nothing but the set of customers.
+    estimate = F.hll_sketch_estimate(F.hll_union("customers", "customers"))
     return (
         counted_purchases(purchases)
         .groupBy("product_id")
         .agg(
-            F.approx_count_distinct("customer_id", standard_error).alias("approx_customers"),
+            F.hll_sketch_agg("customer_id", sketch_bits).alias("customers"),
             F.sum("cost").alias("total_revenue"),
         )
+        .select("product_id", estimate.alias("approx_customers"), "total_revenue")
     )
 
 

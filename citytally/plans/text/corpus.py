@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytally.functions.parsing import recode
-from citytally.functions.text import TOKENIZERS, whitespace_tokens
+from citytally.functions.text import TOKENIZERS, strip, whitespace_tokens
 from citytally.operators.ranking import top_rows_per_key
 from citytally.operators.sketches import frequent_items
 
@@ -19,7 +19,7 @@ TOP_WORD_COUNTS = {"space": 10, "regex": 10, "whitespace": 3}
 def words(lines: DataFrame, tokenizer: str) -> DataFrame:
     """One row per occurrence of a `word`."""
     chosen = TOKENIZERS[tokenizer]
-    tokens = lines.select(F.explode(chosen.cut("line")).alias("word"))
+    tokens = lines.select(F.explode(chosen.cut(strip("line"))).alias("word"))
     return tokens.select(F.lower("word").alias("word")) if chosen.lower_case else tokens
 
 
@@ -46,7 +46,7 @@ def commonest_words(lines: DataFrame, counts: Mapping[str, int] = TOP_WORD_COUNT
             F.struct(
                 F.lit(name).alias("tokenizer"),
                 F.lit(TOKENIZERS[name].lower_case).alias("lower_case"),
-                (F.array("piece") if name == "space" else TOKENIZERS[name].cut("piece")).alias("cut"),
+                TOKENIZERS[name].cut("piece").alias("cut"),
             )
             for name in counts
         )

@@ -8,14 +8,16 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(
     app_name: str = "citytally",
@@ -29,6 +31,17 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for this much input, unless the user chose a number.
+
+    Adaptive execution merges partitions that turn out small, but cannot split an aggregate's.
+    """
+    chosen = any(spark.conf.get(name, None) for name in (_FIRST_PARTITIONS, _SHUFFLE_PARTITIONS))
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    if not chosen and needed > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+        spark.conf.set(_FIRST_PARTITIONS, str(needed))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a `with` block, then restore the earlier ones."""

@@ -7,10 +7,12 @@ Readers allow line breaks inside cells by default, which gives each file to one
 import csv
 import io
 from collections.abc import Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from citytally.functions.csv_fields import field_count
 from citytally.sources.feeds import Feed
@@ -18,7 +20,8 @@ from citytally.sources.filesystem import Files
 from citytally.sources.numbering import number_records
 from citytally.sources.scratch import scratch_path
 
-READ_OPTIONS = {
+_READ_OPTIONS = {
+    "recursiveFileLookup": True,
     "header": True,
     "escape": '"',
     # The default for this option is NUL, which would swallow that character inside quotes.
@@ -36,8 +39,8 @@ WRITE_OPTIONS = {
 RECORD_NUMBER = "line_no"
 
 
-def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    return spark.read.options(**READ_OPTIONS, multiLine=multi_line)
+def _configured(reader: DataFrameReader | DataStreamReader, multi_line: bool):
+    return reader.options(**_READ_OPTIONS, multiLine=multi_line)
 
 
 def _quoted(name: str) -> str:
@@ -48,12 +51,34 @@ def read_csv(
     spark: SparkSession, path: str, schema: str, *, header: bool = True, multi_line: bool = True
 ) -> DataFrame:
     """Read CSV files whose fields are those of `schema`, in order. Empty cells give null."""
-    return _reader(spark, multi_line).option("header", header).schema(schema).csv(path)
+    return _configured(spark.read, multi_line).csv(path, schema, header=header)
 
 
 def read_inferred(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """Read header CSV files, finding each column's type in an extra pass over all rows."""
-    return _reader(spark, multi_line).option("inferSchema", True).csv(path)
+    return _configured(spark.read, multi_line).option("inferSchema", True).csv(path)
+
+
+def _headings(spark: SparkSession, path: str) -> list[str]:
+    return _configured(spark.read, multi_line=False).csv(path).columns
+
+
+def _declared_columns(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    headings: Sequence[str],
+    feed: Feed,
+    columns: Sequence[str],
+) -> DataFrame:
+    found = {feed.column_for(heading): _quoted(heading) for heading in reversed(headings)}
+    if missing := [name for name in columns if name not in found]:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}")
+    return (
+        reader.options(enforceSchema=False, columnPruning=True)
+        .schema(", ".join(f"{_quoted(heading)} string" for heading in headings))
+        .csv(path)
+        .select(*(F.col(found[name]).try_cast(feed.types[name]).alias(name) for name in columns))
+    )
 
 
 def read_feed(
@@ -73,25 +98,24 @@ def read_feed(
     `number_if_missing` is off.
     """
     columns = list(columns or feed.types)
-    headings = _reader(spark, multi_line=False).csv(path).columns
-    found = {feed.column_for(heading): heading for heading in reversed(headings)}
-    missing = [name for name in columns if name not in found]
-    if missing and not (number_if_missing and missing == [RECORD_NUMBER]):
-        raise ValueError(f"{path} has no column for {', '.join(missing)}")
+    headings = _headings(spark, path)
+    read = partial(_declared_columns, _configured(spark.read, multi_line), path, headings, feed)
+    unnumbered = RECORD_NUMBER in columns and RECORD_NUMBER not in map(feed.column_for, headings)
+    if unnumbered and number_if_missing:
+        records = read([name for name in columns if name != RECORD_NUMBER])
+        return number_records(records, RECORD_NUMBER, start=1).select(columns)
+    return read(columns)
 
-    def typed(name: str) -> Column:
-        return F.col(_quoted(found[name])).try_cast(feed.types[name]).alias(name)
 
-    records = (
-        _reader(spark, multi_line)
-        .options(enforceSchema=False, columnPruning=True)
-        .schema(", ".join(f"{_quoted(heading)} string" for heading in headings))
-        .csv(path)
-        .select(*(typed(name) for name in columns if name in found))
-    )
-    if missing:
-        records = number_records(records, RECORD_NUMBER, start=1).select(columns)
-    return records
+def stream_feed(
+    spark: SparkSession, reader: DataStreamReader, inbox: str, feed: Feed, columns: Sequence[str]
+) -> DataFrame:
+    """Read `columns` of a feed from header CSV files as they arrive.
+
+    The files in the inbox show the headings. While it is empty, the feed's own are expected.
+    """
+    headings = _headings(spark, inbox) if Files(spark).names(inbox) else list(feed.types)
+    return _declared_columns(_configured(reader, multi_line=True), inbox, headings, feed, columns)
 
 
 def read_positions(
@@ -104,7 +128,7 @@ def read_positions(
     width = max(positions.values()) + 1
     schema = ", ".join(f"field_{position} string" for position in range(width))
     records = (
-        _reader(spark, multi_line)
+        _configured(spark.read, multi_line)
         .options(columnNameOfCorruptRecord="odd_width", columnPruning=False)
         .schema(f"{schema}, odd_width string")
         .csv(path)
@@ -151,8 +175,6 @@ def merge_parts(
     if headings:
         csv.writer(header, lineterminator="\n").writerow(headings)
     files = Files(spark)
-    if files.exists(file):
-        raise FileExistsError(file)
     unfinished = f"{file}.{uuid4().hex}.partial"
     parts = (f"{folder}/{name}" for name in files.names(folder))
     files.concatenate(parts, unfinished, header.getvalue().encode())
@@ -163,6 +185,7 @@ def write_report_file(
     rows: DataFrame, file: str, order: Sequence[str], headings: Sequence[str]
 ) -> DataFrame:
     """Write rows, sorted, as one new CSV file with a header, and return them as written."""
+    Files(rows.sparkSession).require_free(file)
     parts = scratch_path(rows.sparkSession, "report")
     written = write_report(rows, parts, order)
     merge_parts(rows.sparkSession, parts, file, headings)

@@ -33,6 +33,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def require_free(self, path: str) -> None:
+        """Fail if a file or folder is there."""
+        if self.exists(path):
+            raise FileExistsError(path)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         system, location = self._locate(folder)
@@ -45,9 +50,10 @@ class Files:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
+        """The bytes in all files at or under a path, which may be a pattern."""
         system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
+        found = system.globStatus(location) or []
+        return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
 
     def create_marker(self, path: str) -> None:
         """Create an empty file; fail if it exists."""
@@ -56,9 +62,8 @@ class Files:
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is not taken."""
+        self.require_free(target)
         system, location = self._locate(target)
-        if system.exists(location):
-            raise FileExistsError(target)
         system.mkdirs(location.getParent())
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
@@ -82,8 +87,7 @@ class Files:
 
     def create_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed when this application exits."""
+        self.require_free(path)
         system, location = self._locate(path)
-        if system.exists(location):
-            raise FileExistsError(path)
         system.mkdirs(location)
         system.deleteOnExit(location)

@@ -80,19 +80,24 @@ def in_stretches(table: DataFrame, stretches: int = DELIVERIES) -> Iterator[tupl
 
 
 def deliver_in_order(
-    table: DataFrame, inbox: str, *, file_format: str = "parquet", stretches: int = DELIVERIES
+    table: DataFrame,
+    columns: Sequence[str],
+    inbox: str,
+    *,
+    file_format: str = "parquet",
+    stretches: int = DELIVERIES,
 ) -> Iterator[str]:
-    """Move the same ranges into `inbox` as files, yielding each folder as it arrives."""
+    """Move the same ranges into `inbox` as files of `columns`, yielding each new folder."""
     spark = table.sparkSession
     starts, row_count = _stretch_starts(table, stretches)
     outbox = scratch_path(spark, "outbox")
     if row_count:
         number = F.col(table.columns[0])
         delivery = sum(((number >= start).cast("int") for start in starts[1:-1]), F.lit(0))
-        numbered = table.withColumn("delivery", delivery)
+        numbered = table.select(*columns, delivery.alias("delivery"))
         _write_deliveries(numbered, outbox, file_format, ceil(row_count / stretches))
     else:
-        table.write.save(f"{outbox}/delivery=0", file_format)
+        table.select(*columns).write.save(f"{outbox}/delivery=0", file_format, header=True)
 
     files = Files(spark)
     for nth in range(stretches):

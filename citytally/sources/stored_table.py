@@ -36,7 +36,8 @@ class StoredTable:
 
     `merge` turns the rows of several batches into the table's rows, for instance by summing
     counts or keeping each key's latest version. It must accept its own output among its input.
-    An upsert thus costs as much as its batch, however large the table is.
+    An upsert thus costs as much as its batch, however large the table is. Beyond
+    `max_open_folders`, recent batches are merged into one folder to keep reading cheap.
     """
 
     def __init__(
@@ -46,7 +47,7 @@ class StoredTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         *,
-        max_open_folders: int = MAX_OPEN_FOLDERS,
+        max_open_folders: int | None = MAX_OPEN_FOLDERS,
     ):
         self._spark = spark
         self._files = Files(spark)
@@ -63,7 +64,7 @@ class StoredTable:
         """Merge a batch into the table, unless one of this name is there already."""
         if not self.has(batch):
             self._commit(rows, batch)
-        if len(self._current()) > self._max_open_folders:
+        if self._max_open_folders and len(self._current()) > self._max_open_folders:
             self._compact_newest()
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:

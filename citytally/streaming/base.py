@@ -1,13 +1,14 @@
 """What all streaming jobs share: the inbox, the checkpoint, and the two kinds of sink."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citytally.session import session_settings
-from citytally.sources.csv_files import READ_OPTIONS
+from citytally.sources.csv_files import stream_feed
 from citytally.sources.feeds import Feed
 from citytally.sources.stored_table import StoredTable
 
@@ -24,6 +25,8 @@ class StreamJob(ABC):
     """Reads the files of a feed as they arrive in an inbox and keeps a result under `folder`."""
 
     feed: ClassVar[Feed]
+    # The columns that the job needs; all of the feed's by default.
+    fields: ClassVar[Sequence[str] | None] = None
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[dict[str, str]] = {}
 
@@ -31,6 +34,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the job reads."""
+        return list(self.fields or self.feed.types)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The stream that goes to the sink."""
         return arrivals
@@ -42,6 +50,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last complete batch. It can be read while the job runs."""
 
+    def _arrivals(self, inbox: str, file_format: str, files_per_batch: int | None) -> DataFrame:
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if file_format == "csv":
+            return stream_feed(self.spark, reader, inbox, self.feed, self.columns)
+        return reader.load(inbox, file_format, self.feed.schema).select(self.columns)
+
     def start(
         self,
         inbox: str,
@@ -53,16 +69,10 @@ class StreamJob(ABC):
         """Start the job. It looks for files every `interval`, or without one ends once caught up.
 
         Files may lie in subfolders of the inbox and must be moved there when they are complete.
-        CSV files have a header and the feed's columns in order.
         """
-        reader = self.spark.readStream.schema(self.feed.schema).option("recursiveFileLookup", True)
-        if file_format == "csv":
-            reader = reader.options(**READ_OPTIONS, multiLine=True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(reader.load(inbox, file_format))
+            self.transform(self._arrivals(inbox, file_format, files_per_batch))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytally.functions.parsing import seconds_between
+from citytally.functions.parsing import clock_seconds
 from citytally.plans.bikes import times
 from citytally.sources.feeds import BIKE_TRIPS
 from citytally.sources.stored_table import StoredTable
@@ -28,7 +28,8 @@ class TripIngest(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = ", ".join(f"{name} {kind}" for name, kind in _TYPED_TRIP.items())
-        self.table = StoredTable(spark, f"{folder}/trips", schema)
+        # Appended trips never change, so rewriting them would only cost time.
+        self.table = StoredTable(spark, f"{folder}/trips", schema, max_open_folders=None)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", BIKE_TRIPS.schema)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ class HourHistogram(MergingJob):
     """Keeps the number of trips per hour of the day. Its state is 24 counters."""
 
     feed = BIKE_TRIPS
+    fields = ["starttime"]
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -93,7 +95,7 @@ class ClosedDays(AppendingJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         started_at = F.col("started_at")
         # Watermarks need an instant. Taking the wall clock as UTC makes windows calendar days.
-        instant = F.timestamp_seconds(seconds_between(F.expr("TIMESTAMP_NTZ'1970'"), started_at))
+        instant = F.timestamp_seconds(clock_seconds(started_at))
         return (
             times.with_start_time(times.blanks_to_null(arrivals))
             .where(started_at < F.localtimestamp() + F.expr("INTERVAL 2 DAYS"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytally.plans.mail.contacts import PAIR, STAFF_DOMAIN, staff_mails
+from citytally.plans.mail.contacts import ADDRESS_FIELDS, PAIR, STAFF_DOMAIN, staff_mails
 from citytally.sources.feeds import MAIL_HEADERS
 from citytally.sources.stored_table import StoredTable
 from citytally.streaming.base import LARGE_STATE, MergingJob
@@ -18,6 +18,7 @@ class ReciprocalPairs(MergingJob):
     """
 
     feed = MAIL_HEADERS
+    fields = ADDRESS_FIELDS
     output_mode = "update"
     settings = LARGE_STATE
 

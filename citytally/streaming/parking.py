@@ -16,6 +16,7 @@ class SegmentYearCounts(MergingJob):
     """
 
     feed = PARKING_TICKETS
+    fields = TICKET_FIELDS
 
     def __init__(
         self,
@@ -28,9 +29,6 @@ class SegmentYearCounts(MergingJob):
         self.counts = StoredTicketCounts(f"{folder}/counts", segments, rules)
         self.table = self.counts.table
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select(TICKET_FIELDS)
-
     def store(self, rows: DataFrame, batch: str) -> None:
         self.counts.add(rows, batch)
 

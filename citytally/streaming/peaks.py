@@ -1,7 +1,7 @@
 """The highest number of bikes out at once, kept exact however late the rows arrive.
 
-A late row shifts the running count of everything after it. But a day's summary is measured from
-the day's own start, so only the days that a batch touches are summarised again.
+A late row shifts the running count of everything after it. But an hour's summary is measured from
+the hour's own start, so only the hours that a batch touches are summarised again.
 """
 
 from abc import abstractmethod
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytally.functions.parsing import clock_seconds
 from citytally.operators import running_level
 from citytally.operators.trends import sum_per_key
 from citytally.plans.bikes import load
@@ -19,13 +20,14 @@ from citytally.streaming.base import MergingJob
 
 
 class _RunningPeak(MergingJob):
-    """Keeps a `log` of all changes to the count, and one summary row per day in `table`."""
+    """Keeps a `log` of all changes to the count, and one summary row per hour in `table`."""
 
     log: StoredTable
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/days", running_level.DAY_SUMMARY_SCHEMA)
+        schema = f"hour bigint, {running_level.SUMMARY_SCHEMA}"
+        self.table = StoredTable(spark, f"{folder}/hours", schema)
 
     @abstractmethod
     def _changes(self, rows: DataFrame) -> DataFrame: ...
@@ -34,15 +36,15 @@ class _RunningPeak(MergingJob):
     def _summarise(self, changes: DataFrame) -> DataFrame: ...
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        changes = self._changes(rows).withColumn("day", F.to_date("time"))
-        # Sorted by day, the log's Parquet statistics let a scan skip all other days.
-        self.log.add(changes.sortWithinPartitions("day"), batch)
-        touched = F.col("day").isin([day for (day,) in changes.select("day").distinct().collect()])
+        changes = self._changes(rows).withColumn("hour", F.floor(clock_seconds("time") / 3600))
+        # Sorted by hour, the log's Parquet statistics let a scan skip all other hours.
+        self.log.add(changes.sortWithinPartitions("hour"), batch)
+        touched = F.col("hour").isin(changes.agg(F.collect_set("hour")).first()[0])
         fresh = self._summarise(self.log.read().where(touched))
         self.table.replace(self.table.read().where(~touched).unionByName(fresh), batch)
 
     def result(self) -> DataFrame:
-        return running_level.peak_level(self.table.read())
+        return running_level.peak_level(running_level.whole_days(self.table.read(), "hour"))
 
 
 class EventPeak(_RunningPeak):
@@ -52,14 +54,14 @@ class EventPeak(_RunningPeak):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "time timestamp_ntz, sequence bigint, net int, day date"
+        schema = "time timestamp_ntz, sequence bigint, net int, hour bigint"
         self.log = StoredTable(spark, f"{folder}/log", schema)
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         return load.event_changes(rows)
 
     def _summarise(self, changes: DataFrame) -> DataFrame:
-        return running_level.summarise_events(changes)
+        return running_level.summarise_events(changes, ["hour"])
 
 
 class TripPeak(_RunningPeak):
@@ -69,12 +71,12 @@ class TripPeak(_RunningPeak):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        merge = partial(sum_per_key, keys=["day", "time"], values=["net"])
-        schema = "time timestamp_ntz, net bigint, day date"
+        merge = partial(sum_per_key, keys=["hour", "time"], values=["net"])
+        schema = "time timestamp_ntz, net bigint, hour bigint"
         self.log = StoredTable(spark, f"{folder}/log", schema, merge)
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         return load.trip_changes(rows)
 
     def _summarise(self, changes: DataFrame) -> DataFrame:
-        return running_level.summarise_instants(changes)
+        return running_level.summarise_instants(changes, ["hour"])

@@ -22,7 +22,8 @@ from citytally.streaming.transit import LineStatus
 
 def _replay(job: StreamJob, sf_dir: str, file_format: str = "parquet") -> DataFrame:
     inbox = scratch_path(job.spark, "inbox")
-    for _ in deliver_in_order(job.feed.read(job.spark, sf_dir), inbox, file_format=file_format):
+    table = job.feed.read(job.spark, sf_dir)
+    for _ in deliver_in_order(table, job.columns, inbox, file_format=file_format):
         job.catch_up(inbox, file_format=file_format)
     return job.result()
 

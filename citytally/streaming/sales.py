@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytally.plans.sales.products import SUMMARY_FIELDS
 from citytally.plans.sales.purchases import counted_purchases
 from citytally.sources.feeds import PURCHASES
 from citytally.sources.stored_table import StoredTable
@@ -26,6 +27,7 @@ class SalesSummary(MergingJob):
     """
 
     feed = PURCHASES
+    fields = SUMMARY_FIELDS
     output_mode = "update"
     settings = LARGE_STATE
 

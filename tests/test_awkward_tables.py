@@ -20,7 +20,8 @@ NAMES = ["", " ", "a", "A", "a ", 'b, "c"', "d\ne", "f\r\ng\\", "é", "É", "ｚ
 STREETS = ["ELM ST", "ELM ST", "elm\tst ", "Elm\nSt", "ÉLM ST", "ELM S𝄞", "OAK", "OAKS", "", "\xa0"]
 HOUSES = ["0", "1", "01", "2", "7", "64", "7-1", "7-02", "7-2-3", "5000", "9" * 18, "9" * 19, "1A"]
 TIMES = ["2018-03-11 02:30:00", "2018-03-11 02:30:00-04", "2018-03-11 23:59:59x", "N/A", ""]
-TIMES += ["2018-03-12 00:00:00", "2018-11-04 01:30:00", "1500-03-01 10:00:00", "2018-02-30 10:00:00"]
+TIMES += ["2018-03-12 00:00:00", "2018-11-04 01:30:00", "1500-03-01 10:00:00"]
+TIMES += ["2018-02-30 10:00:00"]
 MOMENTS = [datetime(2018, 3, day, 2, 30, 0, micro) for day in (10, 11, 13) for micro in (0, 1)]
 ADDRESSES = [f"{name}@corp.example" for name in ["a", "A", " a", "b.c", "b..c", "", *"defghijklé𝄞"]]
 ADDRESSES += ["a@corp.example@corp.example", "a@else.example", ""]

@@ -36,7 +36,8 @@ def test_tied_events_take_effect_in_feed_order(spark, kinds, peak):
 def test_back_to_back_trips_do_not_overlap(spark):
     minutes = [(10, 20), (20, 30), (15, 15), (25, 12)]
     rows = [[f"2018-05-01 10:{minute}:00" for minute in trip] for trip in minutes]
-    assert load.peak_of_trips(table(spark, BIKE_TRIPS, "starttime stoptime", rows)).first().peak == 1
+    trips = table(spark, BIKE_TRIPS, "starttime stoptime", rows)
+    assert load.peak_of_trips(trips).collect() == [(1,)]
 
 
 def test_a_ride_takes_the_last_pick_up_and_the_first_drop_off(spark):

@@ -56,7 +56,8 @@ def usable(people):
 def test_the_classifier_is_as_good_as_a_greedy_tree_on_both_splits(spark, data_dir, people, caplog):
     with caplog.at_level(logging.INFO, "citytally"):
         rows = queries.census_tree_classifier(spark, data_dir).collect()
-    assert bag(row[:2] for row in rows) == bag((k, v[2]) for k, v in people.items() if None not in v)
+    labelled = [(person_id, row[2]) for person_id, row in people.items() if None not in row]
+    assert bag(row[:2] for row in rows) == bag(labelled)
     train = [people[row.person_id] for row in rows if row.split == "train"]
     for split in ("train", "test"):
         part = [row for row in rows if row.split == split]

@@ -4,6 +4,7 @@ import inspect
 import pytest
 
 from citytally.cli import build_parser, main
+from citytally.session import size_shuffles
 from citytally.sources.feeds import COMPLAINTS, PURCHASES, STREET_SEGMENTS
 from tests.support import write_csv_file
 
@@ -14,7 +15,7 @@ def commands():
 
 
 def saved_lines(folder):
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 @pytest.mark.parametrize("name", commands())
@@ -50,12 +51,14 @@ def test_a_result_is_shown_or_saved(spark, tmp_path, capsys):
 
 
 def test_a_query_runs_by_name(spark, data_dir, tmp_path):
-    main(["query", "first_purchases", data_dir, "--save", f"{tmp_path}/out", "--save-as", "parquet"])
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 10
+    out = str(tmp_path / "out")
+    main(["query", "first_purchases", data_dir, "--save", out, "--save-as", "parquet"])
+    assert spark.read.parquet(out).count() == 10
 
 
-def test_a_stream_runs_by_name(spark, tmp_path):
-    write_csv_file(tmp_path / "in" / "a.csv", PURCHASES.types, [(1, 7, "T", "", "P", "1.50")])
+def test_a_stream_runs_by_name_and_finds_its_columns_by_heading(spark, tmp_path):
+    headings = ["Item Cost", "Product ID", "Customer ID"]
+    write_csv_file(tmp_path / "in" / "a.csv", headings, [("1.50", "P", 7)])
     folders = [f"{tmp_path}/in", f"{tmp_path}/job", "--save", f"{tmp_path}/out"]
     main(["stream", "sales-summary", *folders, "--file-format", "csv"])
     assert saved_lines(tmp_path / "out")[1:] == ["P,1,1.50"]
@@ -72,3 +75,17 @@ def test_exports_are_merged_and_purchases_loaded(spark, tmp_path):
     purchases = write_csv_file(tmp_path / "purchases.csv", PURCHASES.types, [row])
     main(["sales-load", purchases, f"{tmp_path}/sales", "--save", f"{tmp_path}/typed"])
     assert saved_lines(tmp_path / "typed")[1:] == ["1,7,P,2018-02-28,1.50"]
+
+
+@pytest.mark.parametrize(
+    ("chosen", "input_bytes", "expected"),
+    [(None, 2**30, None), (None, 2**40, "8192"), (None, 2**50, "100000"), ("64", 2**40, None)],
+)
+def test_shuffles_grow_with_the_input_unless_the_user_chose(spark, chosen, input_bytes, expected):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    if chosen:
+        session.conf.set("spark.sql.shuffle.partitions", chosen)
+    size_shuffles(session, input_bytes)
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert session.conf.get(setting, None) == expected

@@ -8,7 +8,7 @@ from citytally.plans.complaints import jobs, report
 from citytally.sources.feeds import COMPLAINTS
 from tests.support import Interrupted, bag, interrupted_commit, table, write_csv_file
 
-HEADINGS = ["Date received", "Product", "Sub-product", "Issue", "Sub-issue", "Story", "R", "Company"]
+HEADINGS = ["Date received", "Product", "Kind", "Issue", "Detail", "Story", "Response", "Company"]
 STORY = 'First line,\n2019-01-01,Loan,"second" line\\'
 
 

@@ -31,7 +31,7 @@ def test_frequent_words(spark, data_dir):
 
 
 def test_items_exactly_at_the_threshold_are_found_among_many_rare_ones(spark):
-    item = "if(id < 150000, 'often' || id div 300, if(id < 164900, 'some' || id div 149, 'x' || id))"
+    item = "if(id < 150000, 'a' || id div 300, if(id < 164900, 'b' || id div 149, 'c' || id))"
     rows = spark.range(300_000, numPartitions=5).selectExpr(f"{item} AS item")
     counts = Counter(dict(rows.groupBy("item").count().collect()))
     with_nulls = rows.union(spark.range(1000).selectExpr("NULL"))

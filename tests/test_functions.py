@@ -86,7 +86,15 @@ def test_tokenizers_agree_with_python(check):
     cut = {name: tokenizer.cut for name, tokenizer in text.TOKENIZERS.items()}
     check(cut["whitespace"], {line: line.split() for line in lines})
     check(cut["regex"], {line: re.findall(r"[\w']+", line) for line in lines})
-    check(cut["space"], {line: list(filter(None, line.strip().split(" "))) for line in lines})
+    check(cut["space"], {line: list(filter(None, line.split(" "))) for line in lines})
+    check(text.strip, {line: line.strip() for line in lines})
+
+
+@pytest.mark.parametrize("number", [1, 2, 3])
+def test_nth_piece_agrees_with_split_where_separators_overlap(check, number):
+    texts = random_texts([" ", " :", "é"], 500, 9)
+    expected = {whole: [*whole.split(" : "), "", ""][number - 1] for whole in texts}
+    check(lambda value: text.nth_piece(value, " : ", number), expected)
 
 
 def keywords_word_by_word(prose, keep_trailing):

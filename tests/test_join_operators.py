@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from citytally.operators.joins import lookup_join, one_edit_away, sized_lookup_join
 from citytally.operators.ranges import RangeIndex

@@ -95,7 +95,8 @@ def test_other_years(tickets, segments):
 def test_bounds_are_inclusive_and_the_last_group_picks_the_side(spark, segments):
     expected = {"1": (1, "L"), "99": (1, "L"), "98": (1, "R"), "99-1": (2, "L"), "3-2": (1, "R")}
     rows = [("1/1/2015", "ELM ST", house, "NY") for house in [*expected, "0", "149-1", "150"]]
-    placed = SegmentMatcher(segments).place_tickets(table(spark, PARKING_TICKETS, TICKET_FIELDS, rows))
+    tickets = table(spark, PARKING_TICKETS, TICKET_FIELDS, rows)
+    placed = SegmentMatcher(segments).place_tickets(tickets)
     assert {row.house_number: (row.physicalid, row.side) for row in placed.collect()} == expected
 
 
@@ -134,8 +135,8 @@ def test_the_job_writes_a_sorted_report_that_totals_the_matches(spark, tmp_path,
     deliver(tmp_path / "in" / "a.csv", TICKETS[:4])
     deliver(tmp_path / "in" / "b.csv", TICKETS[4:])
     deliver(tmp_path / "in" / "a.csv.old", TICKETS)
-    folder, file = str(tmp_path / "out"), tmp_path / "report.csv"
-    jobs.write_trend_report(spark, str(tmp_path / "in"), segments_file, folder, report_file=str(file))
+    inbox, folder, file = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "report.csv"
+    jobs.write_trend_report(spark, inbox, segments_file, folder, report_file=str(file))
     assert file.read_text().split() == [",".join(map(str, (k, *v))) for k, v in REPORT.items()]
     for written in (folder, str(file)):
         assert jobs.total_written_report(spark, written).collect() == [(5, 6)]

@@ -1,9 +1,13 @@
+import re
+
 import pytest
 
 from tests.sql_cases import SQL_CASES
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, final_plan
 
 
 @pytest.mark.parametrize("query", SQL_CASES)
 def test_query_equals_its_sql(spark, data_dir, query):
-    assert_equals_sql(query(spark, data_dir), SQL_CASES[query], data_dir)
+    result = query(spark, data_dir)
+    assert_equals_sql(result, SQL_CASES[query], data_dir)
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", final_plan(result))

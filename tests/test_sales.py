@@ -20,8 +20,9 @@ def test_the_job_counts_a_customer_once_and_skips_unreadable_rows(spark, tmp_pat
         (6, "T6", "2018/03/01", "C", "$4.99"),
     ]
     headings = ["Customer ID", "Transaction ID", "Date", "Product ID", "Item Cost"]
+    purchases = write_csv_file(tmp_path / "purchases.csv", headings, rows)
     output = tmp_path / "summary.csv"
-    jobs.write_sales_summary(spark, write_csv_file(tmp_path / "in.csv", headings, rows), str(output))
+    jobs.write_sales_summary(spark, purchases, str(output))
     assert output.read_text().splitlines() == [
         "Product ID,Customer Count,Total Revenue",
         "A,1,10000000000000000.01",
@@ -37,7 +38,8 @@ def test_a_returning_customer_opens_another_run(spark):
 def test_revenue_is_spread_over_the_years(spark):
     days = {"2015/01/01": "1.01", "2019/12/31": "3", "2020/01/01": "50", "2017/02/29": "60"}
     purchases = table(spark, PURCHASES, FIELDS, [(1, "P", *sale) for sale in days.items()])
-    assert products.revenue_trends(purchases).collect() == [("P", Decimal("1.01"), 0, 0, 0, 3, 0.398)]
+    trends = products.revenue_trends(purchases)
+    assert trends.collect() == [("P", Decimal("1.01"), 0, 0, 0, 3, 0.398)]
 
 
 def test_a_load_sets_bad_rows_aside_and_replaces_the_previous_one(spark, tmp_path):

@@ -34,4 +34,5 @@ def test_means_are_weighted_and_truncated(spark, tmp_path, by, expected):
         ["DBN", "Num of SAT Test Takers", "SAT Math Avg. Score"],
         [("a", 1, 400), ("a", 3, 401), ("a", "s", "s"), ("b", 10, 600), ("c", 0, 700), ("z", 1, 1)],
     )
-    assert bag(mean_math_scores(spark, str(tmp_path / "directory"), results, by=by)) == bag(expected)
+    means = mean_math_scores(spark, str(tmp_path / "directory"), results, by=by)
+    assert bag(means) == bag(expected)

@@ -29,7 +29,8 @@ def test_any_text_survives_a_trip_through_csv(spark, tmp_path):
 def test_feeds_are_read_by_heading_and_numbered_in_file_order(spark, tmp_path):
     header = "\ufeffevent,Remark (free.text),Time\r\n"
     (tmp_path / "a.csv").write_text(header + 'undock,"x\r\ny",2015-02-01 00:00:00-04\r\n')
-    (tmp_path / "b.csv").write_text(header + f"dock,{'z' * 99},2015-02-01 00:14:00+00\r\n,,junk\r\n")
+    longer = f"dock,{'z' * 99},2015-02-01 00:14:00+00\r\n,,junk\r\n"
+    (tmp_path / "b.csv").write_text(header + longer)
     events = csv_files.read_feed(
         spark, str(tmp_path), DOCK_EVENTS, ["line_no", "event_time", "event_kind"]
     )
