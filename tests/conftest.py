@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,19 @@ from citytally.session import build_session, session_settings
 pytest.register_assert_rewrite("tests.support")
 
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs never repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
+
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("citytally-tests", "local[*]", settings)
+    session = build_session("citytally-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -33,3 +43,31 @@ def no_broadcast(spark):
     """Plan joins as if both sides were too large to broadcast."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="module")
+def started_checks():
+    """A thread pool, and the checks that have been handed to it."""
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, started_checks):
+    """Run `check(session, query)` for a test that is parametrised by `query`.
+
+    A small query mostly waits for planning and leaves the cores idle. So the first case starts
+    all selected cases of its test, each in a session of its own, and every case awaits its turn.
+    """
+    pool, futures = started_checks
+
+    def run(check):
+        if request.node not in futures:
+            for case in request.session.items:
+                if case.function is request.function:
+                    query = case.callspec.params["query"]
+                    futures[case] = pool.submit(check, spark.newSession(), query)
+        futures[request.node].result()
+
+    return run

@@ -104,19 +104,25 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", all_queries().values())
-def test_awkward_values_without_broadcasts_in_another_time_zone(spark, awkward_dir, query):
-    with session_settings(spark, CLUSTER_LIKE):
-        result = query(spark, awkward_dir)
-        if query in SQL_CASES:
-            assert_equals_sql(result, SQL_CASES[query], awkward_dir)
-        else:
-            assert result.collect()
+def test_awkward_values_without_broadcasts_in_another_time_zone(side_by_side, awkward_dir, query):
+    def check(spark, query):
+        with session_settings(spark, CLUSTER_LIKE):
+            result = query(spark, awkward_dir)
+            if query in SQL_CASES:
+                assert_equals_sql(result, SQL_CASES[query], awkward_dir)
+            else:
+                assert result.collect()
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("query", all_queries().values())
-def test_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if query in SQL_CASES:
-        assert_equals_sql(result, SQL_CASES[query], empty_dir)
-    else:
-        assert result.collect() == []
+def test_empty_tables(side_by_side, empty_dir, query):
+    def check(spark, query):
+        result = query(spark, empty_dir)
+        if query in SQL_CASES:
+            assert_equals_sql(result, SQL_CASES[query], empty_dir)
+        else:
+            assert result.collect() == []
+
+    side_by_side(check)

@@ -7,7 +7,10 @@ from tests.support import assert_equals_sql, final_plan
 
 
 @pytest.mark.parametrize("query", SQL_CASES)
-def test_query_equals_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_equals_sql(result, SQL_CASES[query], data_dir)
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", final_plan(result))
+def test_query_equals_its_sql(side_by_side, data_dir, query):
+    def check(spark, query):
+        result = query(spark, data_dir)
+        assert_equals_sql(result, SQL_CASES[query], data_dir)
+        assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", final_plan(result))
+
+    side_by_side(check)
