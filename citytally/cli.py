@@ -134,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--file-format", choices=["csv", "parquet"])
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="keep running and look for files this often: '1 minute'")
+    stream.add_argument("--partitions", type=int, help="of the state; fixed at the first run")
     stream.add_argument("--segments-file", help="the street segments, for segment-counts")
     stream.add_argument("--model-path", help="the saved tree, for census-scoring")
     stream.add_argument("--domain", help="the staff's mail domain, for reciprocal-pairs")

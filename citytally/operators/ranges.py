@@ -1,13 +1,18 @@
 """A join of points to the inclusive ranges that hold them.
 
-Points and bounds are arrays of non-negative integers, ordered group by group. A join on the keys
-alone would compare every point of a key with every range of that key, in one task. Here each key
-is cut into cells, and a point only meets the ranges that touch its cell.
-
-No single cell width suits both `1..99` and `0..999999999`, so there are several grids. A range
-goes on the finest grid on which it covers at most 65 cells, and a point looks at one cell of each
-grid that is in use. A range whose bounds start alike, such as `68-1..68-99`, is cut on the first
-group in which they differ.
+Points and the bounds `low` and `high` are arrays of non-negative integers, ordered group by group.
+A join on the keys alone would compare every point of a key with every range of that key, in one
+task. Here each key is cut into cells, each range into one piece per cell, and a point only meets
+the pieces in its cell.
+
+No single cell width suits both `1..99` and `0..999999999`, so there are several grids, each 64
+times as coarse as the one before. A range is covered like a stretch of a ruler: with fine cells
+at its ends and ever coarser ones towards its middle. A point looks at one cell of each grid that
+is in use. A range whose bounds start alike, such as `68-1..68-99`, is cut on the first group in
+which they differ.
+
+Ranges that run through a cell leave equal pieces there. Callers can merge those before the join,
+so that even heavily overlapping ranges give a point few partners.
 """
 
 from collections.abc import Sequence
@@ -17,70 +22,104 @@ from pyspark.sql import functions as F
 
 from citytally.sources.scratch import materialize
 
-# Cells of the finest grid hold 2**6 numbers, and each further grid is 2**6 times as coarse.
+PIECE = ["_cell", "_grid", "low", "high"]
+
 _GRID_BITS = 6
 _MAX_SHARED_GROUPS = 3
-_FINEST_GRID = (0, _GRID_BITS)
+_ABOVE_ANY_GROUP = 2**63 - 1
+# `_grid` is the array position that is cut, times this, plus the bits of a cell's width.
+_GRIDS_PER_GROUP = 100
 
 
-def _cell_number(value: Column, group: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", F.get(value, group), bits)
+def _shifted(value: Column, direction: str, bits: Column) -> Column:
+    return F.call_function(f"shift{direction}", value, bits)
 
 
 def _cell(
     keys: Sequence[str], value: Column, group: Column, bits: Column, number: Column
-) -> Column:
+) -> list[Column]:
     """A cell as two numbers. The first is well spread, which makes sorting for the join cheap."""
     origin = F.xxhash64(*keys, F.slice(value, 1, group), bits)
-    return F.struct(origin.bitwiseXOR(number).alias("_cell"), (group * 100 + bits).alias("_grid"))
+    grid = group * _GRIDS_PER_GROUP + bits
+    return [origin.bitwiseXOR(number).alias("_cell"), grid.alias("_grid")]
 
 
-def _with_grid(ranges: DataFrame, low: Column, high: Column) -> DataFrame:
-    """Add `_group`, the array position on which to cut a range, and the `_bits` of a cell."""
-    shared_groups = F.lit(0)
+def _group_to_cut(low: Column, high: Column) -> Column:
+    """The number of leading groups that the bounds share, short of the last group of `low`."""
+    shared = F.lit(0)
     for count in range(1, _MAX_SHARED_GROUPS + 1):
         alike = (F.array_size(low) > count) & (F.slice(low, 1, count) == F.slice(high, 1, count))
-        shared_groups = F.when(alike, count).otherwise(shared_groups)
-
-    group = F.col("_group")
-    span_bits = F.length(F.bin(F.get(high, group) - F.get(low, group)))
-    steps = F.greatest(F.floor((span_bits - 1) / _GRID_BITS), F.lit(1)).cast("int")
-    return ranges.withColumn("_group", shared_groups).withColumn("_bits", steps * _GRID_BITS)
+        shared = F.when(alike, count).otherwise(shared)
+    return shared
+
+
+def _cell_numbers(start: Column, end: Column, bits: Column) -> Column:
+    """The cells of one grid that cover part of `start..end`, and that no coarser cell covers."""
+    first, last = _shifted(start, "right", bits), _shifted(end, "right", bits)
+    siblings = 2**_GRID_BITS - 1
+    near_an_end = F.array_union(
+        F.sequence(first, F.least(last, first.bitwiseOR(siblings))),
+        F.sequence(F.greatest(first, last.bitwiseAND(~siblings)), last),
+    )
+    inner = F.array_except(near_an_end, F.array(first, last))
+    return F.when(bits == _GRID_BITS, near_an_end).otherwise(inner)
+
+
+def cut_into_pieces(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each range as disjoint pieces, with the columns `PIECE`. A reversed range has none."""
+    low, high, group, bits, number = map(F.col, ["low", "high", "_group", "_bits", "_number"])
+    start, end = F.get(low, group), F.get(high, group)
+    finest = F.lit(_GRID_BITS)
+    grids = F.sequence(finest, F.greatest(finest, F.length(F.bin(end - start)) - 1), finest)
+
+    def in_cell(*groups: Column) -> Column:
+        return F.concat(F.slice(low, 1, group), F.array(*groups))
+
+    cell_low = in_cell(_shifted(number, "left", bits))
+    cell_high = in_cell(_shifted(number + 1, "left", bits) - 1, F.lit(_ABOVE_ANY_GROUP))
+    return (
+        ranges.where(low <= high)
+        .withColumn("_group", _group_to_cut(low, high))
+        .withColumn("_bits", F.explode(grids))
+        .withColumn("_number", F.explode(_cell_numbers(start, end, bits)))
+        .select(
+            *(name for name in ranges.columns if name not in PIECE),
+            *_cell(keys, low, group, bits, number),
+            F.greatest(low, cell_low).alias("low"),
+            F.least(high, cell_high).alias("high"),
+        )
+    )
 
 
 class RangeIndex:
-    """Ranges laid out on their cells once, ready for any number of joins."""
+    """Pieces of ranges, stored once and ready for any number of joins."""
 
-    def __init__(self, ranges: DataFrame, keys: Sequence[str], low: str, high: str):
-        self._keys, self._low, self._high = list(keys), F.col(low), F.col(high)
-        grid = F.col("_group"), F.col("_bits")
-        numbers = F.sequence(_cell_number(self._low, *grid), _cell_number(self._high, *grid))
+    def __init__(self, pieces: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
         in_use = Observation()
-        cells = (
-            _with_grid(ranges.where(self._low <= self._high), self._low, self._high)
-            .observe(in_use, F.collect_set(F.array(*grid)).alias("grids"))
-            .withColumn("_number", F.explode(numbers))
-            .withColumn("_place", _cell(keys, self._low, *grid, F.col("_number")))
-            .select(*ranges.columns, "_place.*")
-        )
-        self._cells = materialize(cells, "ranges")
-        self._grids = sorted({_FINEST_GRID, *map(tuple, in_use.get["grids"])})
+        observed = pieces.observe(in_use, F.collect_set("_grid").alias("grids"))
+        self._pieces = materialize(observed, "ranges")
+        self._grids = sorted({_GRID_BITS, *in_use.get["grids"]})
 
     def join(self, points: DataFrame, value: str, how: str = "inner") -> DataFrame:
-        """One row for each point and each range of the same keys that holds its `value`.
+        """One row for each point and each piece of the same keys that holds its `value`.
 
-        With `how="left"` every point appears, and rows with null range columns stand for the
+        With `how="left"` every point appears, and rows with null piece columns stand for the
         cells in which it found nothing.
         """
         point = F.col(value)
-        grids = [(F.lit(group), F.lit(bits)) for group, bits in self._grids]
-        probes = [_cell(self._keys, point, *grid, _cell_number(point, *grid)) for grid in grids]
+
+        def probe(grid: int) -> Column:
+            group, bits = map(F.lit, divmod(grid, _GRIDS_PER_GROUP))
+            number = _shifted(F.get(point, group), "right", bits)
+            return F.struct(*_cell(self._keys, point, group, bits, number))
+
         # A point has no cell on the grids of groups that it lacks.
-        probing = points.select("*", F.inline(F.array(*probes))).where(
+        probing = points.select("*", F.inline(F.array(*map(probe, self._grids)))).where(
             F.col("_cell").isNotNull() | (F.col("_grid") == _GRID_BITS)
         )
-        shared = {name: f"_range{name}" for name in ["_cell", "_grid", *self._keys]}
+        shared = {name: f"_piece_{name}" for name in ["_cell", "_grid", *self._keys]}
         conditions = [F.col(name) == F.col(other) for name, other in shared.items()]
-        conditions.append(point.between(self._low, self._high))
-        joined = probing.join(self._cells.withColumnsRenamed(shared), conditions, how)
-        return joined.drop("_cell", "_grid", *shared.values())
+        conditions.append(point.between(F.col("low"), F.col("high")))
+        pieces = self._pieces.withColumnsRenamed(shared)
+        return probing.join(pieces, conditions, how).drop(*shared.values())

@@ -10,7 +10,7 @@ from citytally.sources.scratch import scratch_path
 
 def hour_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips by the hour of the day in which they started."""
-    return jobs.count_trips_per_hour(spark, as_csv_files(spark, sf_dir, BIKE_TRIPS))
+    return jobs.count_trips_per_hour(spark, as_csv_files(spark, sf_dir, BIKE_TRIPS, ["starttime"]))
 
 
 def weekday_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,30 +5,33 @@ from pyspark.sql import functions as F
 
 from citytally.functions.addresses import house_parts, street_side
 from citytally.operators.joins import lookup_join
-from citytally.operators.ranges import RangeIndex
+from citytally.operators.ranges import PIECE, RangeIndex, cut_into_pieces
 from citytally.operators.trends import sum_per_key, yearly_columns, yearly_sums
 from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
-from citytally.plans.parking.segments import RANGE, STREET, STREET_SIDE, side_ranges
+from citytally.plans.parking.segments import STREET, STREET_SIDE, side_ranges
 from citytally.plans.parking.tickets import clean_tickets
 
 ADDRESS = [*STREET, "house_number"]
+_SIDE_PIECE = [*PIECE, *STREET_SIDE]
 
 
 class SegmentMatcher:
     """Indexes the segments once and then matches any number of ticket batches to them.
 
-    Both sides shrink before they meet: tickets to their distinct addresses, and segments to their
-    distinct ranges. So neither a much-ticketed address nor a much-copied segment adds join work.
+    Both sides shrink before they meet: tickets to their distinct addresses, and segments to the
+    distinct pieces of their ranges. So neither a much-ticketed address nor a pile of copied or
+    overlapping segments adds join work.
     """
 
     def __init__(self, segments: DataFrame, rules: ParkingRules = CURRENT_RULES):
         self.segments = segments
         self.rules = rules
-        self._sides = side_ranges(segments, equal_names_twice=rules.equal_names_twice)
-        ranges = self._sides.groupBy(RANGE).agg(F.min("physicalid").alias("physicalid"))
-        self._index = RangeIndex(ranges, STREET_SIDE, "low", "high")
+        ranges = side_ranges(segments, equal_names_twice=rules.equal_names_twice)
+        self._pieces = cut_into_pieces(ranges, STREET_SIDE)
+        lowest = self._pieces.groupBy(_SIDE_PIECE).agg(F.min("physicalid").alias("physicalid"))
+        self._index = RangeIndex(lowest, STREET_SIDE)
 
-    def _ranges_holding(self, addresses: DataFrame, how: str = "inner") -> DataFrame:
+    def _pieces_holding(self, addresses: DataFrame, how: str = "inner") -> DataFrame:
         points = addresses.withColumn("house_parts", house_parts("house_number"))
         points = points.withColumn("side", street_side("house_parts"))
         return self._index.join(points, "house_parts", how)
@@ -39,7 +42,7 @@ class SegmentMatcher:
         With `how="left"`, an address that no range holds stays, with a null id.
         """
         return (
-            self._ranges_holding(addresses, how)
+            self._pieces_holding(addresses, how)
             .groupBy(*addresses.columns, "side")
             .agg(F.min("physicalid").alias("physicalid"))
         )
@@ -63,8 +66,9 @@ class SegmentMatcher:
         if self.rules.distinct_addresses:
             addresses = addresses.withColumns({name: F.least(name, F.lit(1)) for name in counts})
         if self.rules.every_match:
-            per_range = sum_per_key(self._ranges_holding(addresses), RANGE, counts)
-            matched = lookup_join(self._sides, per_range, RANGE)
+            per_piece = sum_per_key(self._pieces_holding(addresses), _SIDE_PIECE, counts)
+            # Spark's size estimates ignore `explode`, so it might broadcast far too many pieces.
+            matched = lookup_join(self._pieces, per_piece.hint("merge"), _SIDE_PIECE)
         else:
             matched = self.locate(addresses)
         return matched.select("borocode", "physicalid", *counts)

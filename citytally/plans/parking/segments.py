@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytally.functions.addresses import house_parts, is_house_number, is_street_name, street_name
-from citytally.operators.ranges import RangeIndex
+from citytally.operators.ranges import RangeIndex, cut_into_pieces
 from citytally.operators.validation import all_hold
 from citytally.sources.scratch import materialize
 
 STREET = ["street", "borocode"]
 STREET_SIDE = [*STREET, "side"]
-RANGE = [*STREET_SIDE, "low", "high"]
 BOUNDS = ["l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn"]
 _NAMES = ["full_stree", "st_label"]
 
@@ -75,7 +74,7 @@ def overlapping_pairs(segments: DataFrame) -> DataFrame:
         *STREET_SIDE, F.col("physicalid").alias("other_id"), F.col("low").alias("start")
     )
     return (
-        RangeIndex(ranges, STREET_SIDE, "low", "high")
+        RangeIndex(cut_into_pieces(ranges, STREET_SIDE), STREET_SIDE)
         .join(starts, "start")
         .where(F.col("physicalid") != F.col("other_id"))
         .select(

@@ -24,9 +24,7 @@ def write_sales_summary(
     return write_report_file(summary, output_file, ["product_id"], SUMMARY_HEADINGS)
 
 
-def write_sorted_purchases(
-    purchases: DataFrame, folder: str, files: int | None = None
-) -> DataFrame:
+def write_sorted_purchases(purchases: DataFrame, folder: str, files: int) -> DataFrame:
     """Write all purchases sorted by customer, date text and feed order, with nulls last.
 
     Returns them as written, each with its `place` in that order, from 1.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytally.plans.sales import jobs, products
+from citytally.session import partitions_for
 from citytally.sources import replay
 from citytally.sources.feeds import PURCHASES
 from citytally.sources.scratch import scratch_path
@@ -40,7 +41,8 @@ def typed_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sorted_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each purchase's place in the files of all purchases sorted by customer."""
     folder = scratch_path(spark, "sorted-purchases")
-    written = jobs.write_sorted_purchases(PURCHASES.read(spark, sf_dir), folder)
+    files = partitions_for(spark, PURCHASES.size(spark, sf_dir))
+    written = jobs.write_sorted_purchases(PURCHASES.read(spark, sf_dir), folder, files)
     return written.select("line_no", "customer_id", "sale_date", "place")
 
 

@@ -31,13 +31,19 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """Enough partitions to keep every core busy and each partition of the input small."""
+    by_size = input_bytes // _INPUT_BYTES_PER_PARTITION
+    return min(max(by_size, spark.sparkContext.defaultParallelism, 2), _MAX_PARTITIONS)
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for this much input, unless the user chose a number.
 
     Adaptive execution merges partitions that turn out small, but cannot split an aggregate's.
     """
     chosen = any(spark.conf.get(name, None) for name in (_FIRST_PARTITIONS, _SHUFFLE_PARTITIONS))
-    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    needed = partitions_for(spark, input_bytes)
     if not chosen and needed > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
         spark.conf.set(_FIRST_PARTITIONS, str(needed))
 

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citytally.sources.filesystem import Files
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,6 +35,10 @@ class Feed:
         """The feed's archived table in `data_dir`."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def size(self, spark: SparkSession, data_dir: str) -> int:
+        """The bytes of that table's files."""
+        return Files(spark).size(f"{data_dir}/{self.name}.parquet")
+
 
 PARKING_TICKETS = Feed(
     "parking_tickets",

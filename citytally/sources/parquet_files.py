@@ -17,12 +17,8 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def write_sorted_table(
-    rows: DataFrame, folder: str, order: Sequence[ColumnOrName], files: int | None = None
+    rows: DataFrame, folder: str, order: Sequence[ColumnOrName], files: int
 ) -> DataFrame:
-    """Write rows to files that, taken in name order, are sorted as a whole.
-
-    By default there is one file per shuffle partition.
-    """
-    files = files or max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Write rows to files that, taken in name order, are sorted as a whole."""
     ranged = rows.repartitionByRange(min(files, MAX_SORTED_FILES), *order)
     return write_table(ranged.sortWithinPartitions(*order), folder)

@@ -50,7 +50,7 @@ def as_csv_deliveries(
     spark: SparkSession, data_dir: str, feed: Feed, columns: Sequence[str], *, named_by: str
 ) -> str:
     """Lay a table out as one folder of header CSV files per value of `named_by`, in an inbox."""
-    table = feed.read(spark, data_dir).select(*columns, F.hex(named_by).alias("delivery"))
+    table = feed.read(spark, data_dir).select(*columns, F.md5(named_by).alias("delivery"))
     inbox = scratch_path(spark, feed.name)
     rows_each = table.groupBy("delivery").count().agg(F.avg("count")).first()[0]
     _write_deliveries(table, inbox, "csv", ceil(rows_each or 0))

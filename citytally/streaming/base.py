@@ -12,6 +12,9 @@ from citytally.sources.csv_files import stream_feed
 from citytally.sources.feeds import Feed
 from citytally.sources.stored_table import StoredTable
 
+# For jobs with a handful of keys: every state partition costs files in every batch, even if empty.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # For jobs whose state grows with the data: keep it on the executors' disks, not in their heaps.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,10 +68,12 @@ class StreamJob(ABC):
         file_format: str = "parquet",
         files_per_batch: int | None = None,
         interval: str | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Start the job. It looks for files every `interval`, or without one ends once caught up.
 
         Files may lie in subfolders of the inbox and must be moved there when they are complete.
+        `partitions` overrides the session's shuffle partitions; state keeps its first number.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
@@ -77,7 +82,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with session_settings(self.spark, self.settings):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with session_settings(self.spark, sizing | self.settings):
             return self._with_sink(writer).start()
 
     def catch_up(self, inbox: str, **options) -> None:

@@ -7,7 +7,7 @@ from citytally.functions.parsing import clock_seconds
 from citytally.plans.bikes import times
 from citytally.sources.feeds import BIKE_TRIPS
 from citytally.sources.stored_table import StoredTable
-from citytally.streaming.base import AppendingJob, MergingJob
+from citytally.streaming.base import SMALL_STATE, AppendingJob, MergingJob
 
 _FIRST_RIDE_SCHEMA = f"ride_date date, {BIKE_TRIPS.schema}"
 _TYPED_TRIP = {
@@ -51,6 +51,7 @@ class HourHistogram(MergingJob):
     feed = BIKE_TRIPS
     fields = ["starttime"]
     output_mode = "complete"
+    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -68,6 +69,7 @@ class FirstRides(MergingJob):
 
     feed = BIKE_TRIPS
     output_mode = "complete"
+    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -86,6 +88,7 @@ class ClosedDays(AppendingJob):
     """
 
     feed = BIKE_TRIPS
+    settings = SMALL_STATE
     result_schema = _FIRST_RIDE_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str, patience: str = "6 hours"):

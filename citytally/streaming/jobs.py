@@ -36,6 +36,7 @@ def run_stream(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
     interval: str | None = None,
+    partitions: int | None = None,
     segments_file: str | None = None,
     **job_options,
 ) -> DataFrame:
@@ -47,6 +48,10 @@ def run_stream(
         job_options["segments"] = read_feed(spark, segments_file, STREET_SEGMENTS)
     job = STREAM_JOBS[name](spark, folder, **job_options)
     job.start(
-        inbox, file_format=file_format, files_per_batch=files_per_batch, interval=interval
+        inbox,
+        file_format=file_format,
+        files_per_batch=files_per_batch,
+        interval=interval,
+        partitions=partitions,
     ).awaitTermination()
     return job.result()

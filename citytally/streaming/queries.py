@@ -7,6 +7,7 @@ for the next, as it does when a scheduler runs it.
 from pyspark.sql import DataFrame, SparkSession
 
 from citytally.plans.census.tree import fit_on_everyone
+from citytally.session import partitions_for
 from citytally.sources.feeds import CENSUS_PEOPLE, STREET_SEGMENTS
 from citytally.sources.replay import deliver_in_order
 from citytally.sources.scratch import scratch_path
@@ -23,8 +24,9 @@ from citytally.streaming.transit import LineStatus
 def _replay(job: StreamJob, sf_dir: str, file_format: str = "parquet") -> DataFrame:
     inbox = scratch_path(job.spark, "inbox")
     table = job.feed.read(job.spark, sf_dir)
+    partitions = partitions_for(job.spark, job.feed.size(job.spark, sf_dir))
     for _ in deliver_in_order(table, job.columns, inbox, file_format=file_format):
-        job.catch_up(inbox, file_format=file_format)
+        job.catch_up(inbox, file_format=file_format, partitions=partitions)
     return job.result()
 
 

@@ -1,9 +1,11 @@
 import random
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
 from citytally.operators.joins import lookup_join, one_edit_away, sized_lookup_join
-from citytally.operators.ranges import RangeIndex
+from citytally.operators.ranges import RangeIndex, cut_into_pieces
 from citytally.session import session_settings
 from tests.support import bag, final_plan
 
@@ -36,20 +38,38 @@ def test_range_join_finds_exactly_what_nested_loops_find(spark, threshold):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         range_rows = spark.createDataFrame(ranges, ["key", "range_id", "low", "high"])
         point_rows = spark.createDataFrame(points, ["key", "point_id", "point"])
-        index = RangeIndex(range_rows, ["key"], "low", "high")
+        index = RangeIndex(cut_into_pieces(range_rows, ["key"]), ["key"])
         assert bag(index.join(point_rows, "point").select("point_id", "range_id")) == bag(expected)
         outer = index.join(point_rows, "point", "left").select("point_id", "range_id")
         assert outer.select("point_id").distinct().count() == len(points)
         assert bag(outer.dropna()) == bag(expected)
 
 
+def test_the_pieces_of_a_range_cover_it_without_gap_or_overlap(spark):
+    draw = random.Random(12)
+
+    def number():
+        return max(0, draw.randint(0, 130) * 64 ** draw.randint(0, 8) + draw.randint(-1, 1))
+
+    bounds = [sorted([number(), number()]) for _ in range(300)] + [[0, 10**18 - 1]]
+    rows = [(key, [low], [high]) for key, (low, high) in enumerate(bounds)]
+    pieces = cut_into_pieces(spark.createDataFrame(rows, ["key", "low", "high"]), ["key"])
+    spans = sorted(pieces.selectExpr("key", "low[0]", "high[0]").collect())
+    by_key = {key: [span[1:] for span in group] for key, group in groupby(spans, itemgetter(0))}
+    for key, (low, high) in enumerate(bounds):
+        starts, ends = zip(*by_key[key])
+        assert [*starts, high + 1] == [low, *(end + 1 for end in ends)]
+        assert len(starts) <= 128 * 9
+
+
 @pytest.mark.parametrize("shape", ["array({})", "array(7L, {})", "array(({}) * 1000000000)"])
 def test_range_join_is_not_quadratic_in_one_long_street(spark, no_broadcast, shape):
     """Comparing every point with every range would take 2 * 10**10 steps."""
     low, high = shape.format("id * 2"), shape.format("id * 2 + 1")
     ranges = spark.range(100_000).selectExpr("'main' AS key", f"{low} AS low", f"{high} AS high")
     points = spark.range(200_000).selectExpr("'main' AS key", f"{shape.format('id')} AS point")
-    assert RangeIndex(ranges, ["key"], "low", "high").join(points, "point").count() == 200_000
+    index = RangeIndex(cut_into_pieces(ranges, ["key"]), ["key"])
+    assert index.join(points, "point").count() == 200_000
 
 
 def test_lookup_join_lets_spark_split_a_hot_key(spark, no_broadcast):

@@ -100,6 +100,19 @@ def test_bounds_are_inclusive_and_the_last_group_picks_the_side(spark, segments)
     assert {row.house_number: (row.physicalid, row.side) for row in placed.collect()} == expected
 
 
+@pytest.mark.parametrize(("every_match", "expected"), [(False, "1"), (True, "physicalid + 1")])
+def test_nested_ranges_do_not_make_matching_quadratic(spark, every_match, expected):
+    """Every range starts at 0, so addresses and ranges form 8 * 10**8 matching pairs."""
+    houses = spark.range(40_000).selectExpr("id AS physicalid", "string(id) AS house_number")
+    segments = houses.selectExpr(
+        "physicalid", "'A'", "'A'", "1", "'0'", "house_number", "'0'", "house_number"
+    ).toDF(*STREET_SEGMENTS.types)
+    tickets = houses.selectExpr("'1/1/2015'", "'A'", "house_number", "'NY'")
+    rules = replace(CURRENT_RULES, every_match=every_match)
+    report = trend_report(tickets.toDF(*TICKET_FIELDS.split()), segments, rules)
+    assert report.where(f"count_2015 = {expected}").count() == 40_000
+
+
 def test_every_ticket_has_one_outcome(tickets, segments):
     lost = ["bad_year", "bad_county", "no_street", "bad_house", "no_range"]
     expected = dict.fromkeys(lost, 1) | {"unknown_street": 2, "matched": 6}

@@ -107,7 +107,9 @@ def test_a_closed_day_is_emitted_once_and_stays_closed(spark, tmp_path):
     assert spark.read.format("statestore").load(str(tmp_path / "job/checkpoint")).count() == 1
 
 
-def test_a_late_event_takes_its_place_in_the_running_count(spark, tmp_path):
+@pytest.mark.parametrize("listed", [0, 10])
+def test_a_late_event_takes_its_place_in_the_running_count(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr("citytally.streaming.peaks.MAX_LISTED_HOURS", listed)
     early, late = datetime(2018, 5, 1), datetime(2018, 5, 9)
     feeder = Feeder(spark, tmp_path, EventPeak, "line_no event_time event_kind")
     rows = [(1, late, "undock"), (3, late, "undock"), (4, late, "undock")]
