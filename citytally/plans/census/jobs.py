@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def profile_csv_folder(spark: SparkSession, folder: str, *, multi_line: bool = True) -> DataFrame:
     """Infer the column types of a folder's `*.csv` files and total each column."""
-    return profile_columns(read_inferred(spark, f"{folder}/*.csv", multi_line=multi_line))
+    return profile_columns(read_inferred(spark, folder, pattern="*.csv", multi_line=multi_line))
 
 
 def _read_people(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:

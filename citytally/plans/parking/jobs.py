@@ -1,5 +1,7 @@
 """The parking jobs, from files to files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citytally.plans.parking.report import grand_total, report_schema, trend_report
@@ -29,10 +31,9 @@ def write_trend_report(
     """
     if report_file:
         Files(spark).require_free(report_file)
-    tickets = read_feed(
-        spark, f"{tickets_folder}/*.csv", PARKING_TICKETS, TICKET_FIELDS, multi_line=multi_line
-    )
-    segments = read_feed(spark, segments_file, STREET_SEGMENTS, multi_line=multi_line)
+    read = partial(read_feed, spark, multi_line=multi_line)
+    tickets = read(tickets_folder, PARKING_TICKETS, TICKET_FIELDS, pattern="*.csv")
+    segments = read(segments_file, STREET_SEGMENTS)
     report = write_report(trend_report(tickets, segments, rules), output_folder, ["physicalid"])
     if report_file:
         merge_parts(spark, output_folder, report_file)

@@ -1,7 +1,8 @@
 """Standard CSV in and out: quoted commas, doubled quotes and line breaks inside cells.
 
 Readers allow line breaks inside cells by default, which gives each file to one task. Pass
-`multi_line=False` for feeds without them, and Spark splits large files between tasks.
+`multi_line=False` for feeds without them, and Spark splits large files between tasks. A `pattern`
+such as `*.csv` picks files of a folder by name.
 """
 
 import csv
@@ -21,7 +22,6 @@ from citytally.sources.numbering import number_records
 from citytally.sources.scratch import scratch_path
 
 _READ_OPTIONS = {
-    "recursiveFileLookup": True,
     "header": True,
     "escape": '"',
     # The default for this option is NUL, which would swallow that character inside quotes.
@@ -39,8 +39,8 @@ WRITE_OPTIONS = {
 RECORD_NUMBER = "line_no"
 
 
-def _configured(reader: DataFrameReader | DataStreamReader, multi_line: bool):
-    return reader.options(**_READ_OPTIONS, multiLine=multi_line)
+def _reader(spark: SparkSession, multi_line: bool, pattern: str = "*") -> DataFrameReader:
+    return spark.read.options(**_READ_OPTIONS, multiLine=multi_line, pathGlobFilter=pattern)
 
 
 def _quoted(name: str) -> str:
@@ -51,16 +51,14 @@ def read_csv(
     spark: SparkSession, path: str, schema: str, *, header: bool = True, multi_line: bool = True
 ) -> DataFrame:
     """Read CSV files whose fields are those of `schema`, in order. Empty cells give null."""
-    return _configured(spark.read, multi_line).csv(path, schema, header=header)
+    return _reader(spark, multi_line).csv(path, schema, header=header)
 
 
-def read_inferred(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def read_inferred(
+    spark: SparkSession, path: str, *, pattern: str = "*", multi_line: bool = True
+) -> DataFrame:
     """Read header CSV files, finding each column's type in an extra pass over all rows."""
-    return _configured(spark.read, multi_line).option("inferSchema", True).csv(path)
-
-
-def _headings(spark: SparkSession, path: str) -> list[str]:
-    return _configured(spark.read, multi_line=False).csv(path).columns
+    return _reader(spark, multi_line, pattern).option("inferSchema", True).csv(path)
 
 
 def _declared_columns(
@@ -87,6 +85,7 @@ def read_feed(
     feed: Feed,
     columns: Sequence[str] | None = None,
     *,
+    pattern: str = "*",
     multi_line: bool = True,
     number_if_missing: bool = True,
 ) -> DataFrame:
@@ -98,8 +97,8 @@ def read_feed(
     `number_if_missing` is off.
     """
     columns = list(columns or feed.types)
-    headings = _headings(spark, path)
-    read = partial(_declared_columns, _configured(spark.read, multi_line), path, headings, feed)
+    headings = _reader(spark, multi_line=False, pattern=pattern).csv(path).columns
+    read = partial(_declared_columns, _reader(spark, multi_line, pattern), path, headings, feed)
     unnumbered = RECORD_NUMBER in columns and RECORD_NUMBER not in map(feed.column_for, headings)
     if unnumbered and number_if_missing:
         records = read([name for name in columns if name != RECORD_NUMBER])
@@ -114,8 +113,11 @@ def stream_feed(
 
     The files in the inbox show the headings. While it is empty, the feed's own are expected.
     """
-    headings = _headings(spark, inbox) if Files(spark).names(inbox) else list(feed.types)
-    return _declared_columns(_configured(reader, multi_line=True), inbox, headings, feed, columns)
+    headings = list(feed.types)
+    if Files(spark).names(inbox):
+        headings = _reader(spark, multi_line=False).csv(inbox, recursiveFileLookup=True).columns
+    reader = reader.options(**_READ_OPTIONS, multiLine=True)
+    return _declared_columns(reader, inbox, headings, feed, columns)
 
 
 def read_positions(
@@ -128,7 +130,7 @@ def read_positions(
     width = max(positions.values()) + 1
     schema = ", ".join(f"field_{position} string" for position in range(width))
     records = (
-        _configured(spark.read, multi_line)
+        _reader(spark, multi_line)
         .options(columnNameOfCorruptRecord="odd_width", columnPruning=False)
         .schema(f"{schema}, odd_width string")
         .csv(path)
