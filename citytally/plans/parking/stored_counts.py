@@ -20,9 +20,9 @@ class StoredTicketCounts:
             raise ValueError("counts of distinct addresses cannot be added up across deliveries")
         self._segments, self._rules = segments, rules
         self._columns = yearly_columns("count", rules.years)
-        self._sum = partial(sum_per_key, keys=["physicalid"], values=self._columns)
+        merge = partial(sum_per_key, keys=["physicalid"], values=self._columns)
         schema = ", ".join(f"{name} bigint" for name in ["physicalid", *self._columns])
-        self.table = StoredTable(segments.sparkSession, path, schema, self._sum)
+        self.table = StoredTable(segments.sparkSession, path, schema, merge)
 
     @cached_property
     def _matcher(self) -> SegmentMatcher:
@@ -30,7 +30,7 @@ class StoredTicketCounts:
 
     def add(self, tickets: DataFrame, delivery: str) -> None:
         """Count raw tickets of any years in, unless a delivery of this name was counted before."""
-        self.table.add(self._sum(self._matcher.count_tickets(tickets)), delivery)
+        self.table.add(self._matcher.count_tickets(tickets), delivery)
 
     def report(self) -> DataFrame:
         """The trend report over all deliveries so far."""

@@ -34,10 +34,10 @@ def _digest(batch: str) -> str:
 class StoredTable:
     """Rows that arrive in named batches.
 
-    `merge` turns the rows of several batches into the table's rows, for instance by summing
-    counts or keeping each key's latest version. It must accept its own output among its input.
-    An upsert thus costs as much as its batch, however large the table is. Beyond
-    `max_open_folders`, recent batches are merged into one folder to keep reading cheap.
+    `merge` reduces rows to one per key, for instance by summing counts or keeping the latest
+    version, and must accept its own output among its input. It is applied to each batch on
+    writing and across batches on reading, so an upsert costs as much as its batch, however large
+    the table is. Beyond `max_open_folders`, recent batches are merged into one folder.
     """
 
     def __init__(
@@ -74,11 +74,13 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._read(self._current())
+        commits = self._current()
+        rows = self._rows_of(commits)
+        return self._merge(rows) if len(commits) > 1 else rows
 
     def compact(self) -> None:
-        """Rewrite the table as one folder."""
-        self.replace(self.read())
+        """Rewrite the table as one folder, which readers need not merge."""
+        self.replace(self._rows_of(self._current()))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and unfinished writes. Ask while no writer is running."""
@@ -96,14 +98,14 @@ class StoredTable:
             current = [kept for kept in current if kept.version < commit.since] + [commit]
         return current
 
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = [f"{self._path}/data/{commit.folder}" for commit in commits]
-        return self._merge(self._spark.read.schema(self._schema).parquet(*folders))
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, batch: str | None, since: int | None = None) -> None:
         version = len(self._commits())
         folder = f"{version:010d}_{uuid4().hex}"
-        rows.write.parquet(f"{self._path}/data/{folder}")
+        self._merge(rows).write.parquet(f"{self._path}/data/{folder}")
         since = version if since is None else since
         marker = f"{version:010d}-{since:010d}-{_digest(folder if batch is None else batch)}"
         self._files.create_marker(f"{self._path}/commits/{marker}-{folder}")
@@ -115,4 +117,4 @@ class StoredTable:
         first = 0
         while first < len(commits) - 2 and sizes[first] > sum(sizes[first + 1 :]):
             first += 1
-        self._commit(self._read(commits[first:]), None, since=commits[first].since)
+        self._commit(self._rows_of(commits[first:]), None, since=commits[first].since)

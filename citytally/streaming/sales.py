@@ -42,6 +42,3 @@ class SalesSummary(MergingJob):
         new_customers = pairs.where("is_new").select("product_id", F.lit(1), F.lit(0))
         revenue = purchases.select("product_id", F.lit(0), "cost")
         return new_customers.union(revenue).toDF("product_id", "customer_count", "total_revenue")
-
-    def store(self, rows: DataFrame, batch: str) -> None:
-        self.table.add(_per_product(rows), batch)

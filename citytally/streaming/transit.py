@@ -19,6 +19,3 @@ class LineStatus(MergingJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return line_updates(arrivals)
-
-    def store(self, rows: DataFrame, batch: str) -> None:
-        self.table.add(newest_per_line(rows), batch)

@@ -14,7 +14,6 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # Thousands of tiny jobs never repay the optimising compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.retainedExecutions": "10",
 }
 
