@@ -5,14 +5,15 @@ listed once. Loops save their state in the shared checkpoint folder after every
 back nothing but a few totals.
 """
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytally.operators.joins import lookup_join, sized_lookup_join
-from citytally.sources.scratch import checkpoint, checkpoint_measured, materialize
+from citytally.sources.scratch import Measured, checkpoint, checkpoint_measured, materialize
 
 _MAX_OPEN_LEVELS = 64
 
@@ -55,6 +56,35 @@ def triangles(links: DataFrame) -> DataFrame:
     )
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with its `leader`: the lowest of itself and its neighbours in a random order."""
+    ranked = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("node", "neighbour")
+    )
+    return both_ways(links).groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("leader"))
+
+
+def _links_between(leaders: Measured, links: DataFrame) -> DataFrame:
+    """The graph that is left when every node is replaced by its leader."""
+    ends = ["a_leader", "b_leader"]
+    for end, leader in zip("ab", ends):
+        links = sized_lookup_join(links, leaders.rows.toDF(end, leader), end, leaders.size_bytes)
+    apart = links.where("a_leader != b_leader")
+    return apart.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
+def _last_leaders(passes: Sequence[Measured]) -> DataFrame:
+    """Each original `node` with its last `leader`, followed back from the smallest pass."""
+    members = passes[-1].rows
+    for later, earlier in pairwise(reversed(passes)):
+        last = members.toDF("leader", "last")
+        members = sized_lookup_join(earlier.rows, last, "leader", later.size_bytes, "left").select(
+            "node", F.coalesce("last", "leader").alias("leader")
+        )
+    return members
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with its `component`, named by its smallest node, and that component's `size`.
 
@@ -64,34 +94,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020).
     """
     links = materialize(links, "links")
-    merges = []
-    for seed in count():
-        if merges and links.isEmpty():
-            break
-        ranked = (
-            F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-            for end in ("node", "neighbour")
-        )
-        lowest = F.min(F.least(*ranked))["node"].alias("leader")
-        merge = checkpoint_measured(both_ways(links).groupBy("node").agg(lowest))
-        merges.append(merge)
-        for end in "ab":
-            leaders = merge.rows.toDF(end, f"{end}_leader")
-            links = sized_lookup_join(links, leaders, end, merge.size_bytes)
-        merged = links.where(F.col("a_leader") != F.col("b_leader")).select(
-            F.least("a_leader", "b_leader").alias("a"),
-            F.greatest("a_leader", "b_leader").alias("b"),
-        )
-        links = materialize(merged.distinct(), "links")
-
-    # Follow the merges from the last, smallest one back to the original nodes.
-    members = merges[-1].rows
-    for earlier, later in reversed(list(zip(merges, merges[1:]))):
-        final = members.toDF("leader", "final")
-        members = sized_lookup_join(earlier.rows, final, "leader", later.size_bytes, "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    members = checkpoint(members)
+    passes: list[Measured] = []
+    while not (passes and links.isEmpty()):
+        passes.append(checkpoint_measured(_leaders(links, seed=len(passes))))
+        links = materialize(_links_between(passes[-1], links), "links")
+    members = checkpoint(_last_leaders(passes))
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

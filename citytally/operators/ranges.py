@@ -5,11 +5,11 @@ A join on the keys alone would compare every point of a key with every range of
 task. Here each key is cut into cells, each range into one piece per cell, and a point only meets
 the pieces in its cell.
 
-No single cell width suits both `1..99` and `0..999999999`, so there are several grids, each 64
+No single cell width suits both `1..99` and `0..999999999`, so there are several grids, each 16
 times as coarse as the one before. A range is covered like a stretch of a ruler: with fine cells
-at its ends and ever coarser ones towards its middle. A point looks at one cell of each grid that
-is in use. A range whose bounds start alike, such as `68-1..68-99`, is cut on the first group in
-which they differ.
+at its ends and ever coarser ones towards its middle. A point looks at its finest cell, and at
+one cell of each coarser grid that its key uses. A range whose bounds start alike, such as
+`68-1..68-99`, is cut on the first group in which they differ.
 
 Ranges that run through a cell leave equal pieces there. Callers can merge those before the join,
 so that even heavily overlapping ranges give a point few partners.
@@ -24,7 +24,9 @@ from citytally.sources.scratch import materialize
 
 PIECE = ["_cell", "_grid", "low", "high"]
 
-_GRID_BITS = 6
+# The finest cells hold 2**6 numbers, and each further grid's hold 2**4 times as many.
+_FINEST_BITS = 6
+_STEP_BITS = 4
 _MAX_SHARED_GROUPS = 3
 _ABOVE_ANY_GROUP = 2**63 - 1
 # `_grid` is the array position that is cut, times this, plus the bits of a cell's width.
@@ -35,13 +37,9 @@ def _shifted(value: Column, direction: str, bits: Column) -> Column:
     return F.call_function(f"shift{direction}", value, bits)
 
 
-def _cell(
-    keys: Sequence[str], value: Column, group: Column, bits: Column, number: Column
-) -> list[Column]:
-    """A cell as two numbers. The first is well spread, which makes sorting for the join cheap."""
-    origin = F.xxhash64(*keys, F.slice(value, 1, group), bits)
-    grid = group * _GRIDS_PER_GROUP + bits
-    return [origin.bitwiseXOR(number).alias("_cell"), grid.alias("_grid")]
+def _cell(keys: Sequence[str], value: Column, group: Column, bits: Column, nth: Column) -> Column:
+    """A cell as one well-spread number, which makes sorting for the join cheap."""
+    return F.xxhash64(*keys, F.slice(value, 1, group), bits).bitwiseXOR(nth)
 
 
 def _group_to_cut(low: Column, high: Column) -> Column:
@@ -56,21 +54,22 @@ def _group_to_cut(low: Column, high: Column) -> Column:
 def _cell_numbers(start: Column, end: Column, bits: Column) -> Column:
     """The cells of one grid that cover part of `start..end`, and that no coarser cell covers."""
     first, last = _shifted(start, "right", bits), _shifted(end, "right", bits)
-    siblings = 2**_GRID_BITS - 1
+    siblings = 2**_STEP_BITS - 1
     near_an_end = F.array_union(
         F.sequence(first, F.least(last, first.bitwiseOR(siblings))),
         F.sequence(F.greatest(first, last.bitwiseAND(~siblings)), last),
     )
     inner = F.array_except(near_an_end, F.array(first, last))
-    return F.when(bits == _GRID_BITS, near_an_end).otherwise(inner)
+    return F.when(bits == _FINEST_BITS, near_an_end).otherwise(inner)
 
 
 def cut_into_pieces(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each range as disjoint pieces, with the columns `PIECE`. A reversed range has none."""
     low, high, group, bits, number = map(F.col, ["low", "high", "_group", "_bits", "_number"])
     start, end = F.get(low, group), F.get(high, group)
-    finest = F.lit(_GRID_BITS)
-    grids = F.sequence(finest, F.greatest(finest, F.length(F.bin(end - start)) - 1), finest)
+    finest = F.lit(_FINEST_BITS)
+    coarsest = F.greatest(finest, F.length(F.bin(end - start)) - 1)
+    grids = F.sequence(finest, coarsest, F.lit(_STEP_BITS))
 
     def in_cell(*groups: Column) -> Column:
         return F.concat(F.slice(low, 1, group), F.array(*groups))
@@ -84,7 +83,8 @@ def cut_into_pieces(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("_number", F.explode(_cell_numbers(start, end, bits)))
         .select(
             *(name for name in ranges.columns if name not in PIECE),
-            *_cell(keys, low, group, bits, number),
+            _cell(keys, low, group, bits, number).alias("_cell"),
+            (group * _GRIDS_PER_GROUP + bits).alias("_grid"),
             F.greatest(low, cell_low).alias("low"),
             F.least(high, cell_high).alias("high"),
         )
@@ -99,7 +99,21 @@ class RangeIndex:
         in_use = Observation()
         observed = pieces.observe(in_use, F.collect_set("_grid").alias("grids"))
         self._pieces = materialize(observed, "ranges")
-        self._grids = sorted({_GRID_BITS, *in_use.get["grids"]})
+        grids = {_FINEST_BITS, *in_use.get["grids"]}
+        self._fine_grids = sorted(grid for grid in grids if grid % _GRIDS_PER_GROUP == _FINEST_BITS)
+        self._coarse_grids = None
+        if len(grids) > len(self._fine_grids):
+            coarse = self._pieces.where(~F.col("_grid").isin(self._fine_grids))
+            per_key = coarse.groupBy(self._keys).agg(F.collect_set("_grid").alias("_grids"))
+            self._coarse_grids = materialize(per_key, "grids")
+
+    def _with_grids(self, points: DataFrame) -> DataFrame:
+        """Each point once per `_grid` to look at. A wide range only costs the points of its key."""
+        grids = F.lit(self._fine_grids)
+        if self._coarse_grids is not None:
+            points = points.join(self._coarse_grids, self._keys, "left")
+            grids = F.concat(grids, F.coalesce("_grids", F.array()))
+        return points.withColumn("_grid", F.explode(grids)).drop("_grids")
 
     def join(self, points: DataFrame, value: str, how: str = "inner") -> DataFrame:
         """One row for each point and each piece of the same keys that holds its `value`.
@@ -107,16 +121,13 @@ class RangeIndex:
         With `how="left"` every point appears, and rows with null piece columns stand for the
         cells in which it found nothing.
         """
-        point = F.col(value)
-
-        def probe(grid: int) -> Column:
-            group, bits = map(F.lit, divmod(grid, _GRIDS_PER_GROUP))
-            number = _shifted(F.get(point, group), "right", bits)
-            return F.struct(*_cell(self._keys, point, group, bits, number))
-
-        # A point has no cell on the grids of groups that it lacks.
-        probing = points.select("*", F.inline(F.array(*map(probe, self._grids)))).where(
-            F.col("_cell").isNotNull() | (F.col("_grid") == _GRID_BITS)
+        point, grid = F.col(value), F.col("_grid")
+        group, bits = (grid / _GRIDS_PER_GROUP).cast("int"), grid % _GRIDS_PER_GROUP
+        number = _shifted(F.coalesce(F.get(point, group), F.lit(0)), "right", bits)
+        probing = (
+            self._with_grids(points)
+            .where((group < F.array_size(point)) | (grid == _FINEST_BITS))
+            .withColumn("_cell", _cell(self._keys, point, group, bits, number))
         )
         shared = {name: f"_piece_{name}" for name in ["_cell", "_grid", *self._keys]}
         conditions = [F.col(name) == F.col(other) for name, other in shared.items()]

@@ -7,6 +7,7 @@ from citytally.functions.addresses import house_parts, street_side
 from citytally.operators.joins import lookup_join
 from citytally.operators.ranges import PIECE, RangeIndex, cut_into_pieces
 from citytally.operators.trends import sum_per_key, yearly_columns, yearly_sums
+from citytally.operators.validation import with_computed
 from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
 from citytally.plans.parking.segments import STREET, STREET_SIDE, side_ranges
 from citytally.plans.parking.tickets import clean_tickets
@@ -32,7 +33,7 @@ class SegmentMatcher:
         self._index = RangeIndex(lowest, STREET_SIDE)
 
     def _pieces_holding(self, addresses: DataFrame, how: str = "inner") -> DataFrame:
-        points = addresses.withColumn("house_parts", house_parts("house_number"))
+        points = with_computed(addresses, "house_parts", house_parts("house_number"))
         points = points.withColumn("side", street_side("house_parts"))
         return self._index.join(points, "house_parts", how)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from citytally.functions.parsing import whole_number
 from citytally.functions.text import split_at
 from citytally.operators.joins import lookup_join
+from citytally.operators.validation import with_required
 from citytally.plans.schools.directory import NOT_AVAILABLE
 
 SCORE_FIELDS = ["dbn", "test_takers", "math_avg"]
@@ -13,8 +14,9 @@ SCORE_FIELDS = ["dbn", "test_takers", "math_avg"]
 
 def usable_scores(results: DataFrame) -> DataFrame:
     """The results whose takers and maths score are numbers, which drops suppressed ones."""
-    numbers = (whole_number(name, max_digits=6).alias(name) for name in ("test_takers", "math_avg"))
-    return results.select("dbn", *numbers).dropna()
+    for name in ("test_takers", "math_avg"):
+        results = with_required(results, name, whole_number(name, max_digits=6))
+    return results.select(SCORE_FIELDS)
 
 
 def schools_with_scores(schools: DataFrame, results: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def text_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that make up a thousandth of the documents or more, found in fixed memory."""
-    return corpus.frequent_words(DOCUMENTS.read(spark, sf_dir).withColumnRenamed("text", "line"))
+    documents = DOCUMENTS.read_spread(spark, sf_dir)
+    return corpus.frequent_words(documents.withColumnRenamed("text", "line"))
 
 
 def sentence_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
 
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+BYTES_PER_PARTITION = 128 * 2**20
 _MAX_PARTITIONS = 100_000
 
 
@@ -35,7 +35,7 @@ def build_session(
 
 def partitions_for(spark: SparkSession, input_bytes: int) -> int:
     """Enough partitions to keep every core busy and each partition of the input small."""
-    by_size = input_bytes // _INPUT_BYTES_PER_PARTITION
+    by_size = input_bytes // BYTES_PER_PARTITION
     return min(max(by_size, spark.sparkContext.defaultParallelism, 2), _MAX_PARTITIONS)
 
 

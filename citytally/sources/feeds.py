@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citytally.session import BYTES_PER_PARTITION
 from citytally.sources.filesystem import Files
 
 
@@ -35,6 +36,17 @@ class Feed:
         """The feed's archived table in `data_dir`."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The same table for work that is heavy per row.
+
+        A small table may be a single row group, which only one task can read, so it is dealt out
+        to all cores. A large one is left as it is.
+        """
+        table = self.read(spark, data_dir)
+        if self.size(spark, data_dir) < BYTES_PER_PARTITION:
+            return table.repartition(spark.sparkContext.defaultParallelism)
+        return table
+
     def size(self, spark: SparkSession, data_dir: str) -> int:
         """The bytes of that table's files."""
         return Files(spark).size(f"{data_dir}/{self.name}.parquet")

@@ -59,7 +59,7 @@ def test_the_pieces_of_a_range_cover_it_without_gap_or_overlap(spark):
     for key, (low, high) in enumerate(bounds):
         starts, ends = zip(*by_key[key])
         assert [*starts, high + 1] == [low, *(end + 1 for end in ends)]
-        assert len(starts) <= 128 * 9
+        assert len(starts) <= 32 * 14
 
 
 @pytest.mark.parametrize("shape", ["array({})", "array(7L, {})", "array(({}) * 1000000000)"])
@@ -72,6 +72,14 @@ def test_range_join_is_not_quadratic_in_one_long_street(spark, no_broadcast, sha
     assert index.join(points, "point").count() == 200_000
 
 
+def test_a_very_wide_range_costs_only_the_points_of_its_own_key(spark):
+    ranges = [("wide", [0], [10**17]), ("plain", [0], [9])]
+    pieces = cut_into_pieces(spark.createDataFrame(ranges, ["key", "low", "high"]), ["key"])
+    points = spark.createDataFrame([("wide", [5]), ("plain", [5])], ["key", "point"])
+    lookups = RangeIndex(pieces, ["key"]).join(points, "point", "left").groupBy("key").count()
+    assert dict(lookups.collect()) == {"wide": 13, "plain": 1}
+
+
 def test_lookup_join_lets_spark_split_a_hot_key(spark, no_broadcast):
     rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     with session_settings(spark, EAGER_SKEW_HANDLING):

@@ -49,6 +49,10 @@ def test_a_parsed_field_is_not_parsed_again_by_its_filter(spark, data_dir):
     assert final_plan(bikes.weekday_histogram(spark, data_dir)).count("RLIKE") == 1
 
 
+def test_house_numbers_are_split_per_address_and_not_per_ticket(spark, data_dir):
+    assert final_plan(parking.top_rising_segments(spark, data_dir)).count("split(house_number") == 1
+
+
 def test_rankings_are_cut_before_the_shuffle_and_share_one_scan(spark, data_dir):
     plan = final_plan(complaints.top_companies_per_product(spark, data_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
