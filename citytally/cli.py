@@ -8,6 +8,7 @@ from dataclasses import replace
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citytally.catalog import all_queries
 from citytally.functions.text import TOKENIZERS
@@ -166,6 +167,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not folder:
         result.show(truncate=False)
     elif file_format == "csv":
-        write_csv(result, folder)
+        nested = [name for name, kind in result.dtypes if kind.startswith(("array", "struct"))]
+        write_csv(result.withColumns({name: F.to_json(name) for name in nested}), folder)
     else:
         result.write.parquet(folder)

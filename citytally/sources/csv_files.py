@@ -31,6 +31,7 @@ _READ_OPTIONS = {
 WRITE_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
+    "compression": "none",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -50,8 +51,9 @@ def _quoted(name: str) -> str:
 def read_csv(
     spark: SparkSession, path: str, schema: str, *, header: bool = True, multi_line: bool = True
 ) -> DataFrame:
-    """Read CSV files whose fields are those of `schema`, in order. Empty cells give null."""
-    return _reader(spark, multi_line).csv(path, schema, header=header)
+    """Read back files from `write_csv`, whose fields are those of `schema`."""
+    # Left to itself, the parser would take the first line break, even a quoted one, for the rule.
+    return _reader(spark, multi_line).csv(path, schema, header=header, lineSep="\n")
 
 
 def read_inferred(
@@ -128,7 +130,9 @@ def read_positions(
     Records that end before the last wanted field are dropped. Empty fields give empty text.
     """
     width = max(positions.values()) + 1
-    schema = ", ".join(f"field_{position} string" for position in range(width))
+    # Records of any other width than the schema's take a slow path through the parser.
+    usual_width = len(_reader(spark, multi_line=False).csv(path).columns)
+    schema = ", ".join(f"field_{position} string" for position in range(max(width, usual_width)))
     records = (
         _reader(spark, multi_line)
         .options(columnNameOfCorruptRecord="odd_width", columnPruning=False)

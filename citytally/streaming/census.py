@@ -3,6 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from citytally.plans.census.features import FEATURES
 from citytally.plans.census.tree import score_people
 from citytally.sources.feeds import CENSUS_PEOPLE
 from citytally.streaming.base import AppendingJob
@@ -15,6 +16,7 @@ class CensusScoring(AppendingJob):
     """
 
     feed = CENSUS_PEOPLE
+    fields = ["person_id", *FEATURES]
     result_schema = "person_id bigint, scored boolean, predicted string"
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):

@@ -61,6 +61,7 @@ class EventPeak(_RunningPeak):
     """Keeps the peak number of bikes out, from dock events."""
 
     feed = DOCK_EVENTS
+    fields = load.EVENT_FIELDS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -78,6 +79,7 @@ class TripPeak(_RunningPeak):
     """Keeps the peak number of trips under way. Its log has one row per second, not per trip."""
 
     feed = BIKE_TRIPS
+    fields = load.INTERVAL_FIELDS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

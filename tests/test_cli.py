@@ -5,7 +5,7 @@ import pytest
 
 from citytally.cli import build_parser, main
 from citytally.session import size_shuffles
-from citytally.sources.feeds import COMPLAINTS, PURCHASES, STREET_SEGMENTS
+from citytally.sources.feeds import BUSINESS_BLURBS, COMPLAINTS, PURCHASES, STREET_SEGMENTS
 from tests.support import write_csv_file
 
 
@@ -64,6 +64,24 @@ def test_a_stream_runs_by_name_and_finds_its_columns_by_heading(spark, tmp_path)
     assert saved_lines(tmp_path / "out")[1:] == ["P,1,1.50"]
 
 
+def test_lists_are_saved_to_csv_as_json(spark, tmp_path):
+    blurbs = spark.createDataFrame([(1, "red fox", "red")], BUSINESS_BLURBS.schema)
+    blurbs.write.parquet(f"{tmp_path}/business_blurbs.parquet")
+    main(["query", "word_difference", str(tmp_path), "--save", f"{tmp_path}/out"])
+    assert saved_lines(tmp_path / "out")[1:] == ['1,"[""fox""]"']
+
+
+def test_a_tree_saved_by_one_command_scores_the_stream_of_another(spark, tmp_path):
+    rows = [(20, 9, "young"), (60, 9, "old")] * 20
+    people = write_csv_file(tmp_path / "people.csv", ["age", "education-num", "category"], rows)
+    model = ["--model-path", f"{tmp_path}/tree"]
+    main(["census-tree", people, *model])
+    write_csv_file(tmp_path / "in" / "a.csv", ["person_id", "age", "education-num"], [(7, 70, 1)])
+    folders = [f"{tmp_path}/in", f"{tmp_path}/job", "--save", f"{tmp_path}/out"]
+    main(["stream", "census-scoring", *folders, *model, "--file-format", "csv"])
+    assert saved_lines(tmp_path / "out")[1:] == ["7,true,old"]
+
+
 def test_exports_are_merged_and_purchases_loaded(spark, tmp_path):
     for number in (2, 1):
         row = (number, *[""] * 7, f"Firm {number}", 100)

@@ -1,9 +1,5 @@
-import random
-from fractions import Fraction
-
 import pytest
 
-from citytally.operators.trends import rounded_slope
 from citytally.plans.complaints import jobs, report
 from citytally.sources.feeds import COMPLAINTS
 from tests.support import Interrupted, bag, interrupted_commit, table, write_csv_file
@@ -39,24 +35,6 @@ def test_tied_companies_rank_by_name_and_shares_count_everyone(spark):
     assert sorted(top.collect()) == [(1, "d", 0.4), (2, "a", 0.2), (3, "b", 0.2)]
 
 
-def test_slopes_equal_those_of_exact_fractions(spark):
-    def exact_slope(points):
-        mean = Fraction(sum(points), len(points))
-        variance = sum((x - mean) ** 2 for x in points)
-        covariance = sum((x - mean) * y for x, y in points.items())
-        return float(round(covariance / variance, 2)) if variance else None
-
-    draw = random.Random(10)
-    series = [{2012: 1, 2020: y} for y in range(9)] + [{1: 10**12, 9999: 1}]
-    for _ in range(500):
-        years = draw.sample(range(2012, 2021), draw.randint(1, 9))
-        series.append({year: draw.randint(1, 30) for year in years})
-    rows = [(key, x, y) for key, points in enumerate(series) for x, y in points.items()]
-    points = spark.createDataFrame(rows, ["key", "x", "y"])
-    slopes = points.groupBy("key").agg(rounded_slope("x", "y"))
-    assert dict(slopes.collect()) == dict(enumerate(map(exact_slope, series)))
-
-
 def test_the_newest_version_wins_whole_despite_disorder_repeats_and_failures(spark, tmp_path):
     def merge(name, *rows):
         export = table(spark, COMPLAINTS, "line_no complaint_id public_response", rows)

@@ -79,6 +79,12 @@ def test_a_report_file_is_sorted_across_its_parts_and_never_overwritten(spark, t
     assert file.read_text().splitlines() == expected
 
 
+@pytest.mark.parametrize("text", ["a\rb", "a\r\nb"])
+def test_a_line_break_in_the_first_cell_of_a_report_is_kept(spark, tmp_path, text):
+    rows = spark.createDataFrame([(text, 1), ("c", 2)], ["text", "n"])
+    assert bag(csv_files.write_report(rows, str(tmp_path / "out"), ["n"])) == bag(rows)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     contents = {
         "long one+%.txt": "".join(f" {n}\x1c" + ["\n", "\r\n", "\r"][n % 3] for n in range(2000)),
