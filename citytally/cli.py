@@ -53,7 +53,7 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse
             "--single-line",
             dest="multi_line",
             action="store_false",
-            help="no cell holds a line break, so large files can be split between tasks",
+            help="no cell holds a line break, so large files are split without checking",
         )
     return command
 

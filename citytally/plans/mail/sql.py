@@ -42,10 +42,6 @@ SELECT 'reciprocal' AS relation, a AS name_a, b AS name_b, a || ' : ' || b AS pa
 FROM mutual WHERE a < b
 """
 
-RECIPROCAL_NAMES = f"""{_STAFF}
-SELECT a AS name_a, b AS name_b FROM mutual WHERE a < b
-"""
-
 DIRECTED_PAIRS = f"""{_STAFF}
 SELECT a AS sender_name, b AS recipient_name, mails FROM wrote ANTI JOIN mutual USING (a, b)
 """

@@ -119,13 +119,6 @@ SELECT
 FROM slopes WHERE ols_coef > 0 QUALIFY place <= 10
 """
 
-SEGMENT_YEAR_COUNTS = f"""{_tables()}
-SELECT physicalid, issue_year, count(ticket) AS tickets
-FROM (SELECT physicalid, unnest([2015, 2016, 2017, 2018, 2019]) AS issue_year FROM named)
-LEFT JOIN placed USING (physicalid, issue_year)
-GROUP BY ALL
-"""
-
 ADDRESS_RANGE_JOIN = f"""{_tables()}
 SELECT summons_number, issue_year, physicalid, side FROM placed
 """

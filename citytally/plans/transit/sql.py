@@ -41,7 +41,6 @@ SELECT
 FROM numbered GROUP BY line_name, episode HAVING bool_or(is_delayed)
 """
 
-CURRENT_LINE_STATUS = f"""{_UPDATES}
+LINE_UPDATES = f"""{_UPDATES}
 SELECT * FROM per_line
-QUALIFY row_number() OVER (PARTITION BY line_name ORDER BY scraped_at DESC, line_no DESC) = 1
 """

@@ -1,8 +1,8 @@
 """Standard CSV in and out: quoted commas, doubled quotes and line breaks inside cells.
 
-Readers allow line breaks inside cells by default, which gives each file to one task. Pass
-`multi_line=False` for feeds without them, and Spark splits large files between tasks. A `pattern`
-such as `*.csv` picks files of a folder by name.
+Readers allow line breaks inside cells by default, but Spark can split a file between tasks only if
+it has none. So where a file is large, a parallel pass first looks for them; `multi_line=False`
+promises that there are none and saves that pass. A `pattern` such as `*.csv` picks files by name.
 """
 
 import csv
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from citytally.functions.csv_fields import field_count
+from citytally.functions.csv_fields import field_count, is_well_formed
 from citytally.sources.feeds import Feed
 from citytally.sources.filesystem import Files
 from citytally.sources.numbering import number_records
@@ -38,12 +38,26 @@ WRITE_OPTIONS = {
 }
 
 RECORD_NUMBER = "line_no"
+MAX_UNSPLIT_BYTES = 512 * 2**20
 
 
 def _reader(spark: SparkSession, multi_line: bool, pattern: str = "*") -> DataFrameReader:
     return spark.read.options(**_READ_OPTIONS, multiLine=multi_line, pathGlobFilter=pattern)
 
 
+def _fitting_reader(
+    spark: SparkSession, path: str, multi_line: bool, pattern: str = "*"
+) -> DataFrameReader:
+    """A reader that splits large files unless some line is not a whole record by itself."""
+    if multi_line and Files(spark).size(path) > MAX_UNSPLIT_BYTES:
+        files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
+        if files.where(F.col("length") > MAX_UNSPLIT_BYTES).count():
+            lines = spark.read.text(path, pathGlobFilter=pattern)
+            unfinished = F.col("value").contains('"') & ~is_well_formed("value")
+            multi_line = not lines.where(unfinished).isEmpty()
+    return _reader(spark, multi_line, pattern)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -60,7 +74,7 @@ def read_inferred(
     spark: SparkSession, path: str, *, pattern: str = "*", multi_line: bool = True
 ) -> DataFrame:
     """Read header CSV files, finding each column's type in an extra pass over all rows."""
-    return _reader(spark, multi_line, pattern).option("inferSchema", True).csv(path)
+    return _fitting_reader(spark, path, multi_line, pattern).csv(path, inferSchema=True)
 
 
 def _declared_columns(
@@ -100,7 +114,8 @@ def read_feed(
     """
     columns = list(columns or feed.types)
     headings = _reader(spark, multi_line=False, pattern=pattern).csv(path).columns
-    read = partial(_declared_columns, _reader(spark, multi_line, pattern), path, headings, feed)
+    reader = _fitting_reader(spark, path, multi_line, pattern)
+    read = partial(_declared_columns, reader, path, headings, feed)
     unnumbered = RECORD_NUMBER in columns and RECORD_NUMBER not in map(feed.column_for, headings)
     if unnumbered and number_if_missing:
         records = read([name for name in columns if name != RECORD_NUMBER])
@@ -134,7 +149,7 @@ def read_positions(
     usual_width = len(_reader(spark, multi_line=False).csv(path).columns)
     schema = ", ".join(f"field_{position} string" for position in range(max(width, usual_width)))
     records = (
-        _reader(spark, multi_line)
+        _fitting_reader(spark, path, multi_line)
         .options(columnNameOfCorruptRecord="odd_width", columnPruning=False)
         .schema(f"{schema}, odd_width string")
         .csv(path)

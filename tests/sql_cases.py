@@ -19,6 +19,7 @@ from citytally.plans.text import sql as text_sql
 from citytally.plans.transit import queries as transit
 from citytally.plans.transit import sql as transit_sql
 from citytally.streaming import queries as streaming
+from citytally.streaming import sql as streaming_sql
 
 SQL_CASES = {
     parking.violation_trends: parking_sql.VIOLATION_TRENDS,
@@ -97,13 +98,13 @@ SQL_CASES = {
     text.word_difference_exact_case: text_sql.WORD_DIFFERENCE_EXACT_CASE,
     census.csv_infer_scan: census_sql.CENSUS_COLUMN_PROFILE,
     census.census_features: census_sql.CENSUS_FEATURES,
-    streaming.stream_ingest_trips: bikes_sql.TIMED_TRIPS,
-    streaming.stream_hour_histogram: bikes_sql.HOUR_HISTOGRAM,
-    streaming.stream_first_ride_per_day: bikes_sql.FIRST_RIDE_PER_DAY,
-    streaming.stream_peak_from_events: bikes_sql.PEAK_FROM_EVENTS,
-    streaming.stream_peak_from_intervals: bikes_sql.PEAK_FROM_INTERVALS,
-    streaming.stream_sales_summary: sales_sql.SALES_SUMMARY,
-    streaming.stream_segment_year_counts: parking_sql.SEGMENT_YEAR_COUNTS,
-    streaming.stream_line_status: transit_sql.CURRENT_LINE_STATUS,
-    streaming.stream_reciprocal_pairs: mail_sql.RECIPROCAL_NAMES,
+    streaming.stream_ingest_trips: streaming_sql.INGESTED_TRIPS,
+    streaming.stream_hour_histogram: streaming_sql.HOUR_HISTOGRAM,
+    streaming.stream_first_ride_per_day: streaming_sql.FIRST_RIDE_PER_DAY,
+    streaming.stream_peak_from_events: streaming_sql.PEAK_FROM_EVENTS,
+    streaming.stream_peak_from_intervals: streaming_sql.PEAK_FROM_INTERVALS,
+    streaming.stream_sales_summary: streaming_sql.SALES_SUMMARY,
+    streaming.stream_segment_year_counts: streaming_sql.SEGMENT_YEAR_COUNTS,
+    streaming.stream_line_status: streaming_sql.CURRENT_LINE_STATUS,
+    streaming.stream_reciprocal_pairs: streaming_sql.RECIPROCAL_PAIRS,
 }

@@ -11,7 +11,7 @@ from citytally.sources import csv_files, replay, scratch, text_files
 from citytally.sources.feeds import DOCK_EVENTS, PURCHASES
 from citytally.sources.numbering import number_parquet_rows
 from citytally.sources.parquet_files import write_sorted_table
-from tests.support import bag
+from tests.support import bag, write_csv_file
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -59,6 +59,20 @@ def test_a_file_with_swapped_columns_is_not_misread(spark, tmp_path, multi_line)
         rows.collect()
 
 
+@pytest.mark.parametrize(("last_cell", "is_split"), [('a,"b"', True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_cell_spans_lines(
+    spark, tmp_path, monkeypatch, last_cell, is_split
+):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
+    products = [*(f"P,{n}" for n in range(1000)), last_cell]
+    path = write_csv_file(tmp_path / "large.csv", ["Product ID"], zip(products))
+    with session_settings(spark, SMALL_BLOCKS):
+        rows = csv_files.read_feed(spark, path, PURCHASES, ["product_id"])
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        numbered = csv_files.read_feed(spark, path, PURCHASES, ["line_no", "product_id"])
+    assert bag(numbered) == bag(enumerate(products, 1))
+
+
 def test_positions_tell_short_records_from_empty_fields(spark, tmp_path):
     lines = ["h0,h1,h2,h3", "a,,x,", "b,", "c,,", 'd,"1\n2",,4', '"e,e,e",2', "", "f,,y,4,5"]
     (tmp_path / "a.csv").write_text("\n".join(lines))

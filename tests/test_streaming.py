@@ -38,7 +38,7 @@ class Feeder:
             frame.write.parquet(folder)
 
     def run(self, **options):
-        self.job().catch_up(self.inbox, file_format=self.file_format, **options)
+        self.job().catch_up(self.inbox, file_format=self.file_format, partitions=2, **options)
         return self.job().result()
 
     def deliver(self, *rows):
