@@ -27,7 +27,7 @@ from citytally.sources.csv_files import write_csv
 from citytally.sources.filesystem import Files
 from citytally.streaming import jobs as streaming
 
-_INPUTS = ("path", "paths", "input_path", "tickets_folder", "directory_path", "data_dir")
+_INPUTS = ("path", "paths", "input_path", "tickets_folder", "directory_path", "data_dir", "inbox")
 _RULE_OPTIONS = ("years", "county_codes", "distinct_addresses", "every_match", "equal_names_twice")
 
 

@@ -25,7 +25,6 @@ class SegmentMatcher:
     """
 
     def __init__(self, segments: DataFrame, rules: ParkingRules = CURRENT_RULES):
-        self.segments = segments
         self.rules = rules
         ranges = side_ranges(segments, equal_names_twice=rules.equal_names_twice)
         self._pieces = cut_into_pieces(ranges, STREET_SIDE)

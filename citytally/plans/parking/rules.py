@@ -1,7 +1,9 @@
 """The choices that shape the parking report."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from hashlib import sha256
 
 # The spellings of each county on tickets, with the code of its borough.
 COUNTY_CODES = {
@@ -34,6 +36,10 @@ class ParkingRules:
     every_match: bool = False
     equal_names_twice: bool = False
 
+    def fingerprint(self) -> str:
+        """A text that is the same for equal rules."""
+        return sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()
+
 
 CURRENT_RULES = ParkingRules()
 

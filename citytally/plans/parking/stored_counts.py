@@ -2,22 +2,34 @@
 
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytally.operators.trends import sum_per_key, yearly_columns
 from citytally.plans.parking.matching import SegmentMatcher
 from citytally.plans.parking.report import report_from_counts
 from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
+from citytally.sources.filesystem import Files
 from citytally.sources.stored_table import StoredTable
 
 
+def _bind_to_rules(spark: SparkSession, path: str, rules: ParkingRules) -> None:
+    """Make sure that only counts that can be added up meet in one store."""
+    if rules.distinct_addresses:
+        raise ValueError("counts of distinct addresses cannot be added up across deliveries")
+    files = Files(spark)
+    recorded = files.names(f"{path}/rules")
+    if not recorded:
+        files.create_marker(f"{path}/rules/{rules.fingerprint()}")
+    elif recorded != [rules.fingerprint()]:
+        raise ValueError(f"the counts in {path} were made under other rules")
+
+
 class StoredTicketCounts:
     """Yearly counts per segment in a stored table. Earlier deliveries are never read again."""
 
     def __init__(self, path: str, segments: DataFrame, rules: ParkingRules = CURRENT_RULES):
-        if rules.distinct_addresses:
-            raise ValueError("counts of distinct addresses cannot be added up across deliveries")
+        _bind_to_rules(segments.sparkSession, path, rules)
         self._segments, self._rules = segments, rules
         self._columns = yearly_columns("count", rules.years)
         merge = partial(sum_per_key, keys=["physicalid"], values=self._columns)

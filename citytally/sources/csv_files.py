@@ -65,9 +65,11 @@ def _quoted(name: str) -> str:
 def read_csv(
     spark: SparkSession, path: str, schema: str, *, header: bool = True, multi_line: bool = True
 ) -> DataFrame:
-    """Read back files from `write_csv`, whose fields are those of `schema`."""
+    """Read back files from `write_csv`, with the fields of `schema`. Damage is an error."""
     # Left to itself, the parser would take the first line break, even a quoted one, for the rule.
-    return _reader(spark, multi_line).csv(path, schema, header=header, lineSep="\n")
+    return _reader(spark, multi_line).csv(
+        path, schema, header=header, lineSep="\n", mode="FAILFAST"
+    )
 
 
 def read_inferred(

@@ -173,3 +173,16 @@ def test_a_refresh_survives_a_failure_and_never_rereads_a_file(spark, tmp_path,
 def test_distinct_addresses_cannot_be_counted_incrementally(segments, tmp_path):
     with pytest.raises(ValueError, match="distinct addresses"):
         StoredTicketCounts(str(tmp_path), segments, LEGACY_RULES)
+
+
+def test_a_store_refuses_other_rules_than_its_first(segments, tmp_path):
+    StoredTicketCounts(str(tmp_path), segments)
+    with pytest.raises(ValueError, match="other rules"):
+        StoredTicketCounts(str(tmp_path), segments, replace(CURRENT_RULES, years=(2019, 2020)))
+
+
+def test_a_damaged_report_is_not_totalled(spark, tmp_path):
+    # The second line is damaged on purpose for the test.
+    (tmp_path / "report.csv").write_text("1,3,0,1,0,0,-0.6\n2,0,x,0,0,0,0.0\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        jobs.total_written_report(spark, str(tmp_path)).collect()
