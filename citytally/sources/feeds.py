@@ -39,12 +39,12 @@ class Feed:
     def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The same table for work that is heavy per row.
 
-        A small table may be a single row group, which only one task can read, so it is dealt out
-        to all cores. A large one is left as it is.
+        A small file may be a single row group, which only one task can read, so a table of a few
+        such files is dealt out to all cores. Any other is left as it is.
         """
-        table = self.read(spark, data_dir)
-        if self.size(spark, data_dir) < BYTES_PER_PARTITION:
-            return table.repartition(spark.sparkContext.defaultParallelism)
+        table, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
+        if self.size(spark, data_dir) < BYTES_PER_PARTITION and len(table.inputFiles()) < cores:
+            return table.repartition(cores)
         return table
 
     def size(self, spark: SparkSession, data_dir: str) -> int:

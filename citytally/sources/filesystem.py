@@ -33,6 +33,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """A path as an absolute, escaped URI that names its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def require_free(self, path: str) -> None:
         """Fail if a file or folder is there."""
         if self.exists(path):
@@ -85,9 +90,14 @@ class Files:
         finally:
             output.close()
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed when this application exits."""
+    def create_folder(self, path: str) -> None:
+        """Create a folder; fail if the path is taken."""
         self.require_free(path)
         system, location = self._locate(path)
         system.mkdirs(location)
+
+    def create_temporary_folder(self, path: str) -> None:
+        """Create a new folder that is removed when this application exits."""
+        self.create_folder(path)
+        system, location = self._locate(path)
         system.deleteOnExit(location)
