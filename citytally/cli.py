@@ -5,7 +5,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +21,11 @@ from citytally.plans.sales import jobs as sales
 from citytally.plans.schools import jobs as schools
 from citytally.plans.text import jobs as text
 from citytally.plans.transit import jobs as transit
-from citytally.session import build_session, size_shuffles
+from citytally.session import build_session
 from citytally.sources.csv_files import write_csv
-from citytally.sources.filesystem import Files
 from citytally.streaming import jobs as streaming
 
-_INPUTS = ("path", "paths", "input_path", "tickets_folder", "directory_path", "data_dir", "inbox")
+_TIME_FORMAT_HELP = "a second layout in which times are written: 'M/d/yyyy H:mm'"
 _RULE_OPTIONS = ("years", "county_codes", "distinct_addresses", "every_match", "equal_names_twice")
 
 
@@ -48,12 +46,21 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse
     command.set_defaults(job=job)
     command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     command.add_argument("--save-as", choices=["csv", "parquet"], default="csv")
-    if "multi_line" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if "multi_line" in parameters:
         command.add_argument(
             "--single-line",
             dest="multi_line",
             action="store_false",
-            help="no cell holds a line break, so large files are split without checking",
+            help="fail if any cell holds a line break",
+        )
+    if "time_format" in parameters:
+        command.add_argument("--time-format", help=_TIME_FORMAT_HELP)
+    if "overwrite" in parameters:
+        command.add_argument(
+            "--overwrite",
+            action="store_true",
+            help="set an earlier report aside once the new one is complete",
         )
     return command
 
@@ -90,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_parking_rules(add("parking-refresh", parking.refresh_trend_report, *paths))
 
     add("sales-summary", sales.write_sales_summary, "input_path", "output_file")
+    add("sales-baskets", sales.write_basket_report, "input_path", "output_folder")
     add("sales-load", sales.load_purchases, "input_path", "store")
 
     add("complaints-report", complaints.write_complaints_report, "input_path", "output_file")
@@ -140,15 +148,13 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--model-path", help="the saved tree, for census-scoring")
     stream.add_argument("--domain", help="the staff's mail domain, for reciprocal-pairs")
     stream.add_argument("--patience", help="how long closed-days waits for late rides: '6 hours'")
+    stream.add_argument("--max-gap-days", type=int, help="the longest pause for closed-days")
+    stream.add_argument("--headings", nargs="+", help="the CSV header, if the inbox may be empty")
+    stream.add_argument("--multi-line", action="store_true", help="CSV cells may span lines")
+    stream.add_argument("--time-format", help=_TIME_FORMAT_HELP)
     return parser
 
 
-def _input_bytes(spark: SparkSession, options: dict) -> int:
-    given = (options[name] for name in _INPUTS if name in options)
-    paths = chain.from_iterable([value] if isinstance(value, str) else value for value in given)
-    return sum(map(Files(spark).size, paths))
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then save its result or show its first rows."""
     options = vars(build_parser().parse_args(argv))
@@ -161,7 +167,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["rules"] = replace(options["rules"], **changes)
     master = options.pop("master")
     spark = SparkSession.getActiveSession() or build_session(master=master)
-    size_shuffles(spark, _input_bytes(spark, options))
     result = job(spark, **options)
 
     if not folder:

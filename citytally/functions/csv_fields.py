@@ -20,6 +20,12 @@ def is_well_formed(line: ColumnOrName) -> Column:
     return matches(line, f"(?:{_FIELD},)*+{_FIELD}")
 
 
+def closes_its_quotes(line: ColumnOrName) -> Column:
+    """Whether every field that opens with a quote also closes it. Other quotes are plain text."""
+    field = f'(?>"{_QUOTED_CONTENT}"|(?!"))[^,]*+'
+    return matches(line, f"(?:{field},)*+{field}")
+
+
 def has_width(line: ColumnOrName, width: int) -> Column:
     """Whether the line is well-formed CSV with exactly `width` fields."""
     return matches(line, f"(?:{_FIELD},){{{width - 1}}}+{_FIELD}")

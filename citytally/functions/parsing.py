@@ -15,6 +15,7 @@ from citytally.functions import ColumnOrName, as_column
 _YEAR = "(?!0000)[0-9]{4}"
 _CLOCK_TIME = _YEAR + "-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _CLOCK_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -67,6 +68,14 @@ def clock_time(text: ColumnOrName) -> Column:
     return _if_shaped(written, _CLOCK_TIME).try_cast("timestamp_ntz")
 
 
+def in_standard_layout(text: ColumnOrName, time_format: str) -> Column:
+    """A time written like `M/d/yyyy H:mm` as the text that `clock_time` reads; others unchanged."""
+    # Read as UTC, so that no time falls into the gap of the session's summer time.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{time_format} Z"))
+    time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    return F.coalesce(time.cast("string"), text)
+
+
 def seconds_between(start: Column, stop: Column) -> Column:
     """Whole seconds from one wall-clock time to another, whatever the session's time zone."""
     return (stop - start).cast("long")
@@ -74,7 +83,7 @@ def seconds_between(start: Column, stop: Column) -> Column:
 
 def clock_seconds(time: ColumnOrName) -> Column:
     """Whole seconds from the start of 1970 to a wall-clock time."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01'"), as_column(time))
+    return seconds_between(F.expr(_EPOCH), as_column(time))
 
 
 def literal_map(codes: Mapping) -> Column:

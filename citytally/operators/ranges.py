@@ -9,7 +9,8 @@ No single cell width suits both `1..99` and `0..999999999`, so there are several
 times as coarse as the one before. A range is covered like a stretch of a ruler: with fine cells
 at its ends and ever coarser ones towards its middle. A point looks at its finest cell, and at
 one cell of each coarser grid that its key uses. A range whose bounds start alike, such as
-`68-1..68-99`, is cut on the first group in which they differ.
+`68-1..68-99`, is cut on the first group in which they differ. One that crosses blocks, such as
+`68-31..70-20`, first loses a head and a tail that each lie within a block.
 
 Ranges that run through a cell leave equal pieces there. Callers can merge those before the join,
 so that even heavily overlapping ranges give a point few partners.
@@ -51,6 +52,29 @@ def _group_to_cut(low: Column, high: Column) -> Column:
     return shared
 
 
+def _head_middle_and_tail(low: Column, high: Column) -> Column:
+    """A range as consecutive parts, whose bounds are round after the first group that differs.
+
+    A head ends at the next power of two, and a tail starts at 0. So however many ranges cross
+    between the same blocks, they have few different middles.
+    """
+    depths, seams = range(1, _MAX_SHARED_GROUPS + 1), []
+    for depth in reversed(depths):
+        block = F.slice(low, 1, depth)
+        leaves = (F.array_size(low) > depth) & (block < F.slice(high, 1, depth))
+        bits = F.greatest(F.length(F.bin(F.get(low, depth))), F.lit(_FINEST_BITS))
+        limit = _shifted(F.lit(1).cast("long"), "left", bits)
+        last = F.concat(block, F.array(limit - 1, F.lit(_ABOVE_ANY_GROUP)))
+        seams.append((leaves, last, F.concat(block, F.array(limit))))
+    for depth in depths:
+        block = F.slice(high, 1, depth)
+        enters = (F.array_size(high) > depth) & (low <= block)
+        seams.append((enters, block, F.concat(block, F.lit([0]))))
+    lows = F.array(low, *(F.when(applies, first) for applies, _, first in seams))
+    highs = F.array(*(F.when(applies, last) for applies, last, _ in seams), high)
+    return F.arrays_zip(F.array_compact(lows), F.array_compact(highs))
+
+
 def _cell_numbers(start: Column, end: Column, bits: Column) -> Column:
     """The cells of one grid that cover part of `start..end`, and that no coarser cell covers."""
     first, last = _shifted(start, "right", bits), _shifted(end, "right", bits)
@@ -76,13 +100,15 @@ def cut_into_pieces(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     cell_low = in_cell(_shifted(number, "left", bits))
     cell_high = in_cell(_shifted(number + 1, "left", bits) - 1, F.lit(_ABOVE_ANY_GROUP))
+    others = [name for name in ranges.columns if name not in PIECE]
     return (
         ranges.where(low <= high)
+        .select(*others, F.inline(_head_middle_and_tail(low, high)).alias("low", "high"))
         .withColumn("_group", _group_to_cut(low, high))
         .withColumn("_bits", F.explode(grids))
         .withColumn("_number", F.explode(_cell_numbers(start, end, bits)))
         .select(
-            *(name for name in ranges.columns if name not in PIECE),
+            *others,
             _cell(keys, low, group, bits, number).alias("_cell"),
             (group * _GRIDS_PER_GROUP + bits).alias("_grid"),
             F.greatest(low, cell_low).alias("low"),

@@ -1,4 +1,4 @@
-"""Best rows, overall and per key. Every task drops its own losers before anything is shuffled."""
+"""Places and best rows, overall and per key. Tasks drop their losers before any shuffle."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytally.functions import ColumnOrName
+from citytally.operators.joins import lookup_join
+from citytally.operators.slices import ROWS_PER_SLICE, SLICE, Slices
+from citytally.sources.scratch import materialize
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -26,6 +29,27 @@ def top_rows_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_places(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """All rows with their `place` from 0 within their key, whose rows `order` must tell apart.
+
+    Slices are numbered side by side and shifted by the sizes of those before them, so no key has
+    to fit in one task.
+    """
+    sliced = Slices(materialize(rows, "to-rank"), [*keys, *order], rows_per_slice).numbered()
+    size = F.col("count")
+    before = F.sum(size).over(Window.partitionBy(*keys).orderBy(SLICE)) - size
+    shifts = sliced.groupBy(*keys, SLICE).count().select(*keys, SLICE, before.alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    placed = lookup_join(sliced.withColumn("_within", within), shifts, [*keys, SLICE])
+    return placed.select(*rows.columns, (F.col("_before") + F.col("_within") - 1).alias("place"))
+
+
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))

@@ -3,40 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytally.functions.parsing import clock_time
 from citytally.plans.bikes import load, stations, times
-from citytally.sources.csv_files import read_feed, write_report
+from citytally.sources.csv_files import CELLS, as_csv_line, read_feed
 from citytally.sources.feeds import BIKE_TRIPS, DOCK_EVENTS
+from citytally.sources.filesystem import Files
+from citytally.sources.scratch import materialize
 
 
-def count_trips_per_hour(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def count_trips_per_hour(
+    spark: SparkSession, path: str, *, multi_line: bool = True, time_format: str | None = None
+) -> DataFrame:
     """Count trips by the hour of the day in which they started."""
-    trips = read_feed(spark, path, BIKE_TRIPS, ["starttime"], multi_line=multi_line)
-    return times.trips_per_hour(trips)
+    options = {"multi_line": multi_line, "time_format": time_format}
+    return times.trips_per_hour(read_feed(spark, path, BIKE_TRIPS, ["starttime"], **options))
 
 
 def write_first_rides(
-    spark: SparkSession, path: str, output_folder: str, *, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    output_folder: str,
+    *,
+    multi_line: bool = True,
+    time_format: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Write each day's earliest trip as a comma-joined line, in day order.
 
-    Returns the records as written, with their `ride_date`.
+    A line has the cells of the input record, whatever they are, and nothing else. Returns each
+    `ride_date` with the feed's own columns of that record.
     """
-    trips = read_feed(spark, path, BIKE_TRIPS, multi_line=multi_line)
-    written = write_report(times.first_rides(trips).drop("ride_date"), output_folder, ["starttime"])
-    return written.select(F.to_date(clock_time("starttime")).alias("ride_date"), "*")
+    optional = [name for name in BIKE_TRIPS.types if name != "starttime"]
+    options = {"multi_line": multi_line, "time_format": time_format, "optional": optional}
+    trips = read_feed(spark, path, BIKE_TRIPS, [*BIKE_TRIPS.types, CELLS], **options)
+    with Files(spark).publishing(output_folder, overwrite=overwrite) as unfinished:
+        rides = materialize(times.first_rides(trips), "first-rides")
+        rides.orderBy("ride_date").select(as_csv_line(F.col(CELLS))).write.text(unfinished)
+    return rides.drop(CELLS)
 
 
-def find_event_peak(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def find_event_peak(
+    spark: SparkSession, path: str, *, multi_line: bool = True, time_format: str | None = None
+) -> DataFrame:
     """Find the highest number of bikes out at once in a dock log."""
-    events = read_feed(spark, path, DOCK_EVENTS, load.EVENT_FIELDS, multi_line=multi_line)
-    return load.peak_of_events(events)
+    options = {"multi_line": multi_line, "time_format": time_format}
+    events = read_feed(spark, path, DOCK_EVENTS, load.EVENT_FIELDS, **options)
+    # The running count reads its events twice, which should not mean parsing them twice.
+    return load.peak_of_events(materialize(load.usable_events(events), "events"))
 
 
-def find_trip_peak(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def find_trip_peak(
+    spark: SparkSession, path: str, *, multi_line: bool = True, time_format: str | None = None
+) -> DataFrame:
     """Find the highest number of trips under way at once."""
-    trips = read_feed(spark, path, BIKE_TRIPS, load.INTERVAL_FIELDS, multi_line=multi_line)
-    return load.peak_of_trips(trips)
+    options = {"multi_line": multi_line, "time_format": time_format}
+    return load.peak_of_trips(read_feed(spark, path, BIKE_TRIPS, load.INTERVAL_FIELDS, **options))
 
 
 def count_station_trips(

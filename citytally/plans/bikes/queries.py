@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citytally.plans.bikes import jobs, load, movements, stations, times
-from citytally.sources.feeds import BIKE_TRIPS, DOCK_EVENTS
+from citytally.plans.bikes import arrivals, jobs, load, movements, stations, times
+from citytally.sources.feeds import BIKE_TRIPS, DOCK_EVENTS, TRIP_ARRIVALS
 from citytally.sources.replay import as_csv_files
 from citytally.sources.scratch import scratch_path
 
@@ -91,3 +91,8 @@ def station_daily_needs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ride_feed_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the trips and the dock log tell of the same rides, day by day."""
     return movements.compare_feeds(BIKE_TRIPS.read(spark, sf_dir), DOCK_EVENTS.read(spark, sf_dir))
+
+
+def ride_arrival_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day's live ride records by whether they came in time for their own day, or why not."""
+    return arrivals.arrival_outcomes(TRIP_ARRIVALS.read(spark, sf_dir))

@@ -159,3 +159,32 @@ FULL JOIN (
 WHERE bikeid IS NOT NULL
 GROUP BY ALL
 """
+
+ARRIVAL_OUTCOMES = r"""
+WITH parsed AS (
+    SELECT arrived_at, CASE
+        WHEN regexp_full_match(starttime, '\d\d?/\d\d?/\d{4} \d\d?:\d\d')
+            THEN try_strptime(starttime, '%m/%d/%Y %H:%M')
+        WHEN regexp_matches(starttime, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND starttime >= '0001'
+            THEN try_strptime(starttime[:19], '%Y-%m-%d %H:%M:%S')
+    END AS started_at
+    FROM trip_arrivals
+), judged AS (
+    SELECT arrived_at::DATE AS arrival_date, CASE
+        WHEN started_at IS NULL THEN 'unreadable'
+        WHEN started_at > arrived_at THEN 'implausible'
+        WHEN date_trunc('second', arrived_at) > started_at + INTERVAL 30 DAY THEN 'implausible'
+        WHEN arrived_at >= started_at::DATE + INTERVAL 30 HOUR THEN 'late'
+        ELSE 'on_time'
+    END AS outcome
+    FROM parsed
+)
+SELECT
+    arrival_date,
+    count(*) AS records,
+    count(*) FILTER (outcome = 'on_time') AS on_time,
+    count(*) FILTER (outcome = 'late') AS late,
+    count(*) FILTER (outcome = 'implausible') AS implausible,
+    count(*) FILTER (outcome = 'unreadable') AS unreadable
+FROM judged GROUP BY arrival_date
+"""

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citytally.operators.ranking import with_places
+from citytally.sources.scratch import materialize
+
 FEATURES = ["age", "education_num"]
 LABEL = "category"
-# The labels travel inside the model, so their number must be limited.
-MAX_LABELS = 10_000
 
 
 def usable(people: DataFrame) -> DataFrame:
@@ -24,19 +24,15 @@ def tally(people: DataFrame, *by: str) -> DataFrame:
     return people.groupBy(*FEATURES, LABEL, *by).agg(F.count("*").alias("people"))
 
 
+def _label_sizes(tallies: DataFrame) -> DataFrame:
+    """Each label with its `rarity`, which sorts the label with the most people first."""
+    labelled = tallies.where(F.col(LABEL).isNotNull())
+    return labelled.groupBy(LABEL).agg((-F.sum("people")).alias("rarity"))
+
+
 def ranked_labels(tallies: DataFrame) -> list[str]:
-    """The labels by their number of people, most first, ties to the smaller text."""
-    ranked = (
-        tallies.where(F.col(LABEL).isNotNull())
-        .groupBy(LABEL)
-        .agg(F.sum("people").alias("people"))
-        .orderBy(F.desc("people"), LABEL)
-        .limit(MAX_LABELS + 1)
-        .collect()
-    )
-    if len(ranked) > MAX_LABELS:
-        raise ValueError(f"{LABEL} has over {MAX_LABELS} values, too many for a class label")
-    return [row[LABEL] for row in ranked]
+    """The labels that a model carries: by their people, most first, ties to the smaller text."""
+    return [row[LABEL] for row in _label_sizes(tallies).orderBy("rarity", LABEL).collect()]
 
 
 def feature_packer() -> VectorAssembler:
@@ -55,17 +51,17 @@ def label_decoder(labels: Sequence[str], index: str, output: str) -> IndexToStri
 
 
 def encode_people(people: DataFrame) -> DataFrame:
-    """Each usable person's `features`, `label_index`, and the label `decoded` from that index."""
-    labels = ranked_labels(tally(people))
-    stages = [
-        feature_packer(),
-        label_encoder(labels),
-        label_decoder(labels, "label_index", "decoded"),
-    ]
-    encoded = PipelineModel(stages).transform(usable(people))
-    return encoded.select(
-        "person_id",
-        vector_to_array(F.col("features")).alias("features"),
-        F.col("label_index").cast("int"),
-        "decoded",
+    """Each usable person's `features`, `label_index`, and the label `decoded` from that index.
+
+    The labels are numbered as in `ranked_labels`, but in a table, so there may be any number.
+    """
+    places = with_places(_label_sizes(people.withColumn("people", F.lit(1))), [], ["rarity", LABEL])
+    index = F.col("place").cast("int").alias("label_index")
+    codes = materialize(places.select(LABEL, index), "labels")
+    features = vector_to_array(F.col("features")).alias("features")
+    return (
+        feature_packer()
+        .transform(usable(people).join(codes, LABEL))
+        .join(codes.withColumnRenamed(LABEL, "decoded"), "label_index")
+        .select("person_id", features, "label_index", "decoded")
     )

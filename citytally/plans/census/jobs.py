@@ -1,6 +1,7 @@
 """The census jobs over header CSV files without a declared schema."""
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,23 @@ log = logging.getLogger(__name__)
 
 def profile_csv_folder(spark: SparkSession, folder: str, *, multi_line: bool = True) -> DataFrame:
     """Infer the column types of a folder's `*.csv` files and total each column."""
-    return profile_columns(read_inferred(spark, folder, pattern="*.csv", multi_line=multi_line))
+    scans = read_inferred(spark, folder, pattern="*.csv", multi_line=multi_line)
+    return profile_columns(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans))
+
+
+def _is_label(heading: str) -> bool:
+    return CENSUS_PEOPLE.column_for(heading) == LABEL
 
 
 def _read_people(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """Census rows under their usual names. Files without ids are numbered in file order."""
-    people = read_inferred(spark, path, multi_line=multi_line)
-    people = people.toDF(*map(CENSUS_PEOPLE.column_for, people.columns))
-    fields = [*(F.col(name).try_cast("double") for name in FEATURES), F.col(LABEL).cast("string")]
-    if "person_id" in people.columns:
-        return people.select(F.col("person_id").try_cast("long"), *fields)
-    return number_records(people.select(*fields), "person_id", start=1)
+    """Census rows with their labels as written. Files without ids are numbered in file order."""
+    scans = read_inferred(spark, path, multi_line=multi_line, as_written=_is_label)
+    scans = [scan.toDF(*map(CENSUS_PEOPLE.column_for, scan.columns)) for scan in scans]
+    fields = [*(F.col(name).try_cast("double") for name in FEATURES), LABEL]
+    if all("person_id" in scan.columns for scan in scans):
+        fields.insert(0, F.col("person_id").try_cast("long"))
+        return reduce(DataFrame.union, (scan.select(fields) for scan in scans))
+    return number_records([scan.select(fields) for scan in scans], "person_id", start=1)
 
 
 def classify_people(

@@ -37,11 +37,14 @@ def write_complaints_report(
     *,
     style: ReportStyle = STANDARD_STYLE,
     multi_line: bool = True,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Report on CSV exports in one CSV file sorted by product and year; return it as written."""
     complaints = read_feed(spark, input_path, COMPLAINTS, REPORT_FIELDS, multi_line=multi_line)
     report = product_year_report(complaints, style)
-    written = write_report_file(report, output_file, PRODUCT_YEAR, REPORT_HEADINGS)
+    written = write_report_file(
+        report, output_file, PRODUCT_YEAR, REPORT_HEADINGS, overwrite=overwrite
+    )
     return written.fillna("", ["product"])
 
 
@@ -52,6 +55,7 @@ def write_positional_report(
     *,
     style: ReportStyle = POSITIONAL_STYLE,
     multi_line: bool = True,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Report on exports with any headings in a sorted CSV folder; return it as written.
 
@@ -59,7 +63,9 @@ def write_positional_report(
     """
     complaints = read_positions(spark, input_path, EXPORT_POSITIONS, multi_line=multi_line)
     report = product_year_report(complaints, style)
-    written = write_report(report, output_folder, PRODUCT_YEAR, REPORT_HEADINGS)
+    written = write_report(
+        report, output_folder, PRODUCT_YEAR, REPORT_HEADINGS, overwrite=overwrite
+    )
     return written.fillna("", ["product"])
 
 

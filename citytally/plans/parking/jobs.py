@@ -23,20 +23,22 @@ def write_trend_report(
     report_file: str | None = None,
     rules: ParkingRules = CURRENT_RULES,
     multi_line: bool = True,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Match a folder's `*.csv` tickets to street segments and write each segment's trend.
 
     The report is a folder of headerless lines, sorted by segment id, and also the single file
     `report_file` if one is named. Returns the report as written.
     """
-    if report_file:
+    if report_file and not overwrite:
         Files(spark).require_free(report_file)
     read = partial(read_feed, spark, multi_line=multi_line)
     tickets = read(tickets_folder, PARKING_TICKETS, TICKET_FIELDS, pattern="*.csv")
     segments = read(segments_file, STREET_SEGMENTS)
-    report = write_report(trend_report(tickets, segments, rules), output_folder, ["physicalid"])
+    trends = trend_report(tickets, segments, rules)
+    report = write_report(trends, output_folder, ["physicalid"], overwrite=overwrite)
     if report_file:
-        merge_parts(spark, output_folder, report_file)
+        merge_parts(spark, output_folder, report_file, overwrite=overwrite)
     return report
 
 

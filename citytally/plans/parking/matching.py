@@ -11,11 +11,18 @@ from citytally.operators.validation import with_computed
 from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
 from citytally.plans.parking.segments import STREET, STREET_SIDE, side_ranges
 from citytally.plans.parking.tickets import clean_tickets
+from citytally.sources.scratch import materialize
 
 ADDRESS = [*STREET, "house_number"]
 _SIDE_PIECE = [*PIECE, *STREET_SIDE]
 
 
+def yearly_tickets(tickets: DataFrame, keys: list[str], rules: ParkingRules) -> DataFrame:
+    """The clean tickets of each key, as a `count_YEAR` per year."""
+    counts = yearly_sums("issue_year", F.lit(1), "count", rules.years)
+    return clean_tickets(tickets, rules).groupBy(keys).agg(*counts)
+
+
 class SegmentMatcher:
     """Indexes the segments once and then matches any number of ticket batches to them.
 
@@ -47,9 +54,9 @@ class SegmentMatcher:
             .agg(F.min("physicalid").alias("physicalid"))
         )
 
-    def place_tickets(self, tickets: DataFrame) -> DataFrame:
-        """The clean tickets that match a segment, each with its `physicalid` and `side`."""
-        clean = clean_tickets(tickets, self.rules)
+    def place_tickets(self, tickets: DataFrame, *columns: str) -> DataFrame:
+        """The address and `columns` of clean tickets that match, with `physicalid` and `side`."""
+        clean = materialize(clean_tickets(tickets, self.rules).select(*columns, *ADDRESS), "clean")
         return lookup_join(clean, self.locate(clean.select(ADDRESS).distinct()), ADDRESS)
 
     def count_tickets(self, tickets: DataFrame) -> DataFrame:
@@ -57,12 +64,11 @@ class SegmentMatcher:
 
         The caller sums them, by whichever key and with whichever other rows it needs.
         """
+        return self.count_addresses(yearly_tickets(tickets, ADDRESS, self.rules))
+
+    def count_addresses(self, addresses: DataFrame) -> DataFrame:
+        """The same from the `yearly_tickets` of distinct addresses."""
         counts = yearly_columns("count", self.rules.years)
-        addresses = (
-            clean_tickets(tickets, self.rules)
-            .groupBy(ADDRESS)
-            .agg(*yearly_sums("issue_year", F.lit(1), "count", self.rules.years))
-        )
         if self.rules.distinct_addresses:
             addresses = addresses.withColumns({name: F.least(name, F.lit(1)) for name in counts})
         if self.rules.every_match:

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from citytally.functions.parsing import is_digits
 from citytally.plans.parking import coverage, jobs
 from citytally.plans.parking.matching import SegmentMatcher
-from citytally.plans.parking.report import fastest_rising, report_changes, trend_report
+from citytally.plans.parking.report import (
+    fastest_rising,
+    report_changes,
+    trend_report,
+    trend_reports,
+)
 from citytally.plans.parking.rules import CURRENT_RULES, LEGACY_RULES, ParkingRules
-from citytally.plans.parking.segments import nest_by_street, overlapping_pairs
+from citytally.plans.parking.segments import nest_by_street, nest_in_pages, overlapping_pairs
 from citytally.plans.parking.tickets import TICKET_FIELDS, county_spellings, repeated_numbers
 from citytally.sources import replay
 from citytally.sources.csv_files import write_report
@@ -20,21 +25,23 @@ def _tickets_and_segments(spark: SparkSession, sf_dir: str) -> tuple[DataFrame,
     return PARKING_TICKETS.read(spark, sf_dir), STREET_SEGMENTS.read(spark, sf_dir)
 
 
-def _replay_trend_job(spark: SparkSession, sf_dir: str, rules: ParkingRules) -> DataFrame:
+def _replay_trend_job(
+    spark: SparkSession, sf_dir: str, rules: ParkingRules, *, as_one_file: bool = False
+) -> DataFrame:
     output = scratch_path(spark, "parking-report")
     return jobs.write_trend_report(
         spark,
         replay.as_csv_files(spark, sf_dir, PARKING_TICKETS, TICKET_FIELDS),
         replay.as_csv_files(spark, sf_dir, STREET_SEGMENTS),
         output,
-        report_file=f"{output}.csv",
+        report_file=f"{output}.csv" if as_one_file else None,
         rules=rules,
     )
 
 
 def violation_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole parking job: each street segment's yearly ticket counts and their slope."""
-    return _replay_trend_job(spark, sf_dir, CURRENT_RULES)
+    return _replay_trend_job(spark, sf_dir, CURRENT_RULES, as_one_file=True)
 
 
 def violation_trends_legacy(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,7 +68,7 @@ def report_total(spark: SparkSession, sf_dir: str) -> DataFrame:
 def legacy_report_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The segments whose figures change when the report moves from the old rules to the current."""
     tickets, segments = _tickets_and_segments(spark, sf_dir)
-    old, new = (trend_report(tickets, segments, rules) for rules in (LEGACY_RULES, CURRENT_RULES))
+    old, new = trend_reports(tickets, segments, LEGACY_RULES, CURRENT_RULES)
     return report_changes(old, new, CURRENT_RULES.years)
 
 
@@ -73,7 +80,7 @@ def top_rising_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def address_range_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each matched ticket with the segment and the side of the street that hold its address."""
     tickets, segments = _tickets_and_segments(spark, sf_dir)
-    placed = SegmentMatcher(segments).place_tickets(tickets)
+    placed = SegmentMatcher(segments).place_tickets(tickets, "summons_number", "issue_year")
     return placed.select("summons_number", "issue_year", "physicalid", "side")
 
 
@@ -132,6 +139,11 @@ def street_segment_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nest_by_street(STREET_SEGMENTS.read(spark, sf_dir))
 
 
+def street_segment_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The street index in pages of a hundred segments, for streets of any length."""
+    return nest_in_pages(STREET_SEGMENTS.read(spark, sf_dir))
+
+
 def overlapping_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of segments whose address ranges overlap, which makes matches ambiguous."""
     return overlapping_pairs(STREET_SEGMENTS.read(spark, sf_dir))

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytally.functions.parsing import recode
 from citytally.operators.ranking import top_rows_per_key
 from citytally.operators.trends import sum_per_key, yearly_columns, yearly_slope
-from citytally.plans.parking.matching import SegmentMatcher
+from citytally.plans.parking.matching import ADDRESS, SegmentMatcher, yearly_tickets
 from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
 from citytally.plans.parking.segments import named_segment_ids
+from citytally.sources.scratch import materialize
 
 
 def _trend(years: Sequence[int]) -> Column:
@@ -42,6 +44,22 @@ def trend_report(
     return report_from_counts(counts, segments, rules.years)
 
 
+def trend_reports(tickets: DataFrame, segments: DataFrame, *rules: ParkingRules) -> list[DataFrame]:
+    """The report under several rules of the same years and county spellings, from one scan."""
+    if len({(tuple(r.years), frozenset(r.county_codes)) for r in rules}) != 1:
+        raise ValueError("the rules must agree on which tickets are clean")
+    as_spelt = ["street", "violation_county", "house_number"]
+    counted = materialize(yearly_tickets(tickets, as_spelt, rules[0]), "addresses")
+
+    def report(rules: ParkingRules) -> DataFrame:
+        coded = counted.withColumn("borocode", recode("violation_county", rules.county_codes))
+        addresses = sum_per_key(coded, ADDRESS, yearly_columns("count", rules.years))
+        counts = SegmentMatcher(segments, rules).count_addresses(addresses)
+        return report_from_counts(counts, segments, rules.years)
+
+    return [*map(report, rules)]
+
+
 def report_changes(old: DataFrame, new: DataFrame, years: Sequence[int]) -> DataFrame:
     """The segments whose yearly counts differ between two reports, with both totals and slopes."""
     columns = yearly_columns("count", years)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citytally.functions.addresses import house_parts, is_house_number, is_street_name, street_name
 from citytally.operators.ranges import RangeIndex, cut_into_pieces
+from citytally.operators.ranking import with_places
 from citytally.operators.validation import all_hold
 from citytally.sources.scratch import materialize
 
@@ -63,6 +64,19 @@ def nest_by_street(segments: DataFrame) -> DataFrame:
     )
 
 
+def nest_in_pages(segments: DataFrame, page_size: int = 100) -> DataFrame:
+    """The same index in rows of at most `page_size` segments, each with its `page` from 0.
+
+    Unlike `nest_by_street`, this needs neither a row nor a task that holds a whole street.
+    """
+    entry = ["physicalid", *BOUNDS]
+    return (
+        with_places(street_entries(segments).distinct(), STREET, entry)
+        .groupBy(*STREET, F.expr(f"place div {page_size:d}").alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct(*entry))).alias("segments"))
+    )
+
+
 def overlapping_pairs(segments: DataFrame) -> DataFrame:
     """The pairs of segment ids whose ranges overlap on one side of a street.
 

@@ -233,3 +233,8 @@ SELECT DISTINCT a.physicalid AS physicalid_a, b.physicalid AS physicalid_b, side
 FROM sides a JOIN sides b USING (street, borocode, side)
 WHERE a.physicalid < b.physicalid AND greatest(a.low, b.low) <= least(a.high, b.high)
 """
+
+STREET_SEGMENT_PAGES = f"""
+SELECT street, borocode, page, segments[100 * page + 1 : 100 * page + 100] AS segments
+FROM (SELECT *, unnest(range((segment_count + 99) // 100)) AS page FROM ({STREET_SEGMENT_INDEX}))
+"""

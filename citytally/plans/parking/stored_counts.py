@@ -9,27 +9,41 @@ from citytally.operators.trends import sum_per_key, yearly_columns
 from citytally.plans.parking.matching import SegmentMatcher
 from citytally.plans.parking.report import report_from_counts
 from citytally.plans.parking.rules import CURRENT_RULES, ParkingRules
+from citytally.plans.parking.segments import street_entries
 from citytally.sources.filesystem import Files
 from citytally.sources.stored_table import StoredTable
 
 
-def _bind_to_rules(spark: SparkSession, path: str, rules: ParkingRules) -> None:
+def _map_fingerprint(segments: DataFrame) -> str:
+    """A digest of the segments' distinct ranges, whatever their order."""
+    entries = street_entries(segments).distinct()
+    count, total = entries.agg(
+        F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    ).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
+def _bind(spark: SparkSession, path: str, subject: str, fingerprint: str) -> None:
     """Make sure that only counts that can be added up meet in one store."""
-    if rules.distinct_addresses:
-        raise ValueError("counts of distinct addresses cannot be added up across deliveries")
     files = Files(spark)
-    recorded = files.names(f"{path}/rules")
+    recorded = files.names(f"{path}/{subject}")
     if not recorded:
-        files.create_marker(f"{path}/rules/{rules.fingerprint()}")
-    elif recorded != [rules.fingerprint()]:
-        raise ValueError(f"the counts in {path} were made under other rules")
+        files.create_marker(f"{path}/{subject}/{fingerprint}")
+    elif recorded != [fingerprint]:
+        raise ValueError(f"the counts in {path} were made under other {subject}")
 
 
 class StoredTicketCounts:
-    """Yearly counts per segment in a stored table. Earlier deliveries are never read again."""
+    """Yearly counts per segment in a stored table. Earlier deliveries are never read again.
+
+    So the store refuses other rules or street segments than those that it was started with.
+    """
 
     def __init__(self, path: str, segments: DataFrame, rules: ParkingRules = CURRENT_RULES):
-        _bind_to_rules(segments.sparkSession, path, rules)
+        if rules.distinct_addresses:
+            raise ValueError("counts of distinct addresses cannot be added up across deliveries")
+        _bind(segments.sparkSession, path, "rules", rules.fingerprint())
+        _bind(segments.sparkSession, path, "segments", _map_fingerprint(segments))
         self._segments, self._rules = segments, rules
         self._columns = yearly_columns("count", rules.years)
         merge = partial(sum_per_key, keys=["physicalid"], values=self._columns)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytally.plans.sales.baskets import BASKET_FIELDS, PAIR, product_pairs
 from citytally.plans.sales.products import SUMMARY_FIELDS, product_summary
 from citytally.plans.sales.purchases import TYPED_SCHEMA, rejected_purchases, valid_purchases
-from citytally.sources.csv_files import read_feed, write_report_file
+from citytally.sources.csv_files import read_feed, write_report, write_report_file
 from citytally.sources.feeds import PURCHASES
 from citytally.sources.numbering import number_parquet_rows
 from citytally.sources.parquet_files import write_sorted_table
@@ -16,12 +17,35 @@ SUMMARY_HEADINGS = ["Product ID", "Customer Count", "Total Revenue"]
 
 
 def write_sales_summary(
-    spark: SparkSession, input_path: str, output_file: str, *, multi_line: bool = True
+    spark: SparkSession,
+    input_path: str,
+    output_file: str,
+    *,
+    multi_line: bool = True,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Summarise CSV purchases into one CSV file sorted by product, and return it as written."""
     purchases = read_feed(spark, input_path, PURCHASES, SUMMARY_FIELDS, multi_line=multi_line)
     summary = product_summary(purchases)
-    return write_report_file(summary, output_file, ["product_id"], SUMMARY_HEADINGS)
+    order = ["product_id"]
+    return write_report_file(summary, output_file, order, SUMMARY_HEADINGS, overwrite=overwrite)
+
+
+def write_basket_report(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    *,
+    multi_line: bool = True,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Report the products bought together in a sorted CSV folder, and return it as written.
+
+    With `overwrite`, the report takes the place of an earlier one once it is complete.
+    """
+    purchases = read_feed(spark, input_path, PURCHASES, BASKET_FIELDS, multi_line=multi_line)
+    pairs = product_pairs(purchases)
+    return write_report(pairs, output_folder, PAIR, pairs.columns, overwrite=overwrite)
 
 
 def write_sorted_purchases(purchases: DataFrame, folder: str, files: int) -> DataFrame:

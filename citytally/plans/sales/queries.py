@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytally.plans.sales import jobs, products
+from citytally.plans.sales import baskets, jobs, products
 from citytally.session import partitions_for
 from citytally.sources import replay
 from citytally.sources.feeds import PURCHASES
@@ -16,6 +16,12 @@ def sales_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.write_sales_summary(spark, files, scratch_path(spark, "sales") + ".csv")
 
 
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole basket job: the pairs of products that share baskets, and how strongly."""
+    files = replay.as_csv_files(spark, sf_dir, PURCHASES, baskets.BASKET_FIELDS)
+    return jobs.write_basket_report(spark, files, scratch_path(spark, "baskets"), overwrite=True)
+
+
 def approx_product_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated customers and exact revenue per product, in one pass and bounded memory."""
     return products.estimated_product_summary(PURCHASES.read(spark, sf_dir))

@@ -62,3 +62,22 @@ FROM purchases
 FIRST_PURCHASES = """
 SELECT * FROM purchases ORDER BY customer_id NULLS LAST, line_no LIMIT 10
 """
+
+PRODUCT_PAIRS = """
+WITH items AS (
+    SELECT DISTINCT transaction_id, product_id FROM purchases
+    WHERE transaction_id != '' AND product_id != ''
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS own FROM items
+)
+SELECT
+    a.product_id AS product_a,
+    b.product_id AS product_b,
+    count(*) AS baskets,
+    a.own AS baskets_a,
+    b.own AS baskets_b,
+    count(*) * (SELECT count(DISTINCT transaction_id) FROM items) / (a.own * b.own) AS lift
+FROM counted a JOIN counted b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id, a.own, b.own
+HAVING count(*) > 1
+"""

@@ -19,5 +19,5 @@ def list_delayed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def expand_status_lines(spark: SparkSession, path: str) -> DataFrame:
     """Expand combined updates into one per transit line, in their order."""
-    updates = number_records(_read_updates(spark, path), "line_no", start=1)
+    updates = number_records([_read_updates(spark, path)], "line_no", start=1)
     return expand_updates(updates).orderBy("line_no", "place")

@@ -1,33 +1,36 @@
 """Standard CSV in and out: quoted commas, doubled quotes and line breaks inside cells.
 
-Readers allow line breaks inside cells by default, but Spark can split a file between tasks only if
-it has none. So where a file is large, a parallel pass first looks for them; `multi_line=False`
-promises that there are none and saves that pass. A `pattern` such as `*.csv` picks files by name.
+Readers first sort the files by layout (see `csv_layouts`), so the result never depends on their
+size. `multi_line=False` declares that no cell spans lines, which makes any that does an error.
+A `pattern` such as `*.csv` picks files by name.
 """
 
 import csv
 import io
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from citytally.functions.csv_fields import field_count, is_well_formed
+from citytally.functions.csv_fields import field_count
+from citytally.functions.parsing import empty_to_null, in_standard_layout
+from citytally.sources.csv_layouts import (
+    READ_OPTIONS,
+    Layout,
+    Paths,
+    cell_names,
+    find_layouts,
+    quoted_name,
+    text_schema,
+)
 from citytally.sources.feeds import Feed
 from citytally.sources.filesystem import Files
-from citytally.sources.numbering import number_records
+from citytally.sources.numbering import file_place, number_records
 from citytally.sources.scratch import scratch_path
 
-_READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    # The default for this option is NUL, which would swallow that character inside quotes.
-    "charToEscapeQuoteEscaping": '"',
-}
-
 WRITE_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
@@ -38,105 +41,154 @@ WRITE_OPTIONS = {
 }
 
 RECORD_NUMBER = "line_no"
-MAX_UNSPLIT_BYTES = 512 * 2**20
-
-
-def _reader(spark: SparkSession, multi_line: bool, pattern: str = "*") -> DataFrameReader:
-    return spark.read.options(**_READ_OPTIONS, multiLine=multi_line, pathGlobFilter=pattern)
+# Any feed's files can be asked for these: a record's cells as written, and its `file_place`.
+CELLS, FILE_PLACE = "cells", "file_place"
 
 
-def _fitting_reader(
-    spark: SparkSession, path: str, multi_line: bool, pattern: str = "*"
-) -> DataFrameReader:
-    """A reader that splits large files unless some line is not a whole record by itself."""
-    if multi_line and Files(spark).size(path) > MAX_UNSPLIT_BYTES:
-        files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
-        if files.where(F.col("length") > MAX_UNSPLIT_BYTES).count():
-            lines = spark.read.text(path, pathGlobFilter=pattern)
-            unfinished = F.col("value").contains('"') & ~is_well_formed("value")
-            multi_line = not lines.where(unfinished).isEmpty()
-    return _reader(spark, multi_line, pattern)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _header_line(headings: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(headings)
+    return line.getvalue()
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: str, *, header: bool = True, multi_line: bool = True
 ) -> DataFrame:
     """Read back files from `write_csv`, with the fields of `schema`. Damage is an error."""
-    # Left to itself, the parser would take the first line break, even a quoted one, for the rule.
-    return _reader(spark, multi_line).csv(
-        path, schema, header=header, lineSep="\n", mode="FAILFAST"
+    return spark.read.options(**READ_OPTIONS).csv(
+        path, schema, header=header, multiLine=multi_line, lineSep="\n", mode="FAILFAST"
     )
 
 
 def read_inferred(
-    spark: SparkSession, path: str, *, pattern: str = "*", multi_line: bool = True
-) -> DataFrame:
-    """Read header CSV files, finding each column's type in an extra pass over all rows."""
-    return _fitting_reader(spark, path, multi_line, pattern).csv(path, inferSchema=True)
+    spark: SparkSession,
+    path: str,
+    *,
+    pattern: str = "*",
+    multi_line: bool = True,
+    as_written: Callable[[str], bool] = lambda heading: False,
+) -> list[DataFrame]:
+    """One scan per layout of header CSV files, with column types found in an extra pass.
+
+    Columns whose heading is to be kept `as_written` stay text, and there a quoted empty cell is
+    not null.
+    """
+
+    def typed(cell: Column, heading: str, kind: str) -> Column:
+        if as_written(heading):
+            return cell
+        number = F.replace(cell, F.lit(",")) if kind.startswith("decimal") else cell
+        return empty_to_null(number).try_cast(kind)
+
+    @cache
+    def infer(*headings: str) -> list[tuple[str, str]]:
+        alike = [layout for layout in layouts if tuple(layout.headings) == headings]
+        paths = path if len(alike) == len(layouts) else [p for one in alike for p in one.paths]
+        widest = max(alike, key=lambda layout: layout.spans_lines)
+        reader = widest.configure(spark.read.options(pathGlobFilter=pattern, inferSchema=True))
+        return reader.csv(paths, ignoreTrailingWhiteSpace=widest.spans_lines).dtypes
+
+    def scan(layout: Layout) -> DataFrame:
+        kinds = infer(*layout.headings)
+        # With a text for null that no cell has, only a cell without any characters is null.
+        cells = layout.cells(spark.read.options(pathGlobFilter=pattern, nullValue=uuid4().hex))
+        columns = zip(cells.columns, layout.headings, kinds)
+        return cells.select(*(typed(F.col(c), h, kind).alias(n) for c, h, (n, kind) in columns))
+
+    layouts = find_layouts(spark, path, pattern=pattern, multi_line=multi_line)
+    if not layouts:
+        raise ValueError(f"{path} has no header to take columns from")
+    return [*map(scan, layouts)]
 
 
 def _declared_columns(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    headings: Sequence[str],
+    layout: Layout,
     feed: Feed,
     columns: Sequence[str],
-) -> DataFrame:
-    found = {feed.column_for(heading): _quoted(heading) for heading in reversed(headings)}
+    optional: Sequence[str] = (),
+    time_format: str | None = None,
+) -> list[Column]:
+    names = cell_names(len(layout.headings))
+    texts = {feed.column_for(h): F.col(n) for h, n in reversed([*zip(layout.headings, names)])}
+    texts = dict.fromkeys(optional, F.lit(None).cast("string")) | texts
+    for name in texts.keys() & feed.times if time_format else ():
+        texts[name] = in_standard_layout(texts[name], time_format)
+    found = {name: texts[name].try_cast(kind) for name, kind in feed.types.items() if name in texts}
+    if CELLS in columns:
+        found[CELLS] = F.array(names)
+    if FILE_PLACE in columns:
+        found[FILE_PLACE] = file_place()
     if missing := [name for name in columns if name not in found]:
-        raise ValueError(f"{path} has no column for {', '.join(missing)}")
-    return (
-        reader.options(enforceSchema=False, columnPruning=True)
-        .schema(", ".join(f"{_quoted(heading)} string" for heading in headings))
-        .csv(path)
-        .select(*(F.col(found[name]).try_cast(feed.types[name]).alias(name) for name in columns))
-    )
+        raise ValueError(f"{layout.paths} has no column for {', '.join(missing)}")
+    return [found[name].alias(name) for name in columns]
 
 
 def read_feed(
     spark: SparkSession,
-    path: str,
+    paths: Paths,
     feed: Feed,
     columns: Sequence[str] | None = None,
     *,
     pattern: str = "*",
     multi_line: bool = True,
+    optional: Sequence[str] = (),
+    time_format: str | None = None,
     number_if_missing: bool = True,
+    first_number: int = 1,
 ) -> DataFrame:
     """Read `columns` of a feed from header CSV files, with the types that the feed declares.
 
-    Columns are found by their heading, so an export may carry any others, in any order. A file
-    whose header disagrees with the first file's fails the job instead of being misread. If
-    `line_no` is asked for and the files have none, records are numbered in file order, unless
-    `number_if_missing` is off.
+    Columns are found by their heading, so each file may carry any others, in any order. Absent
+    `optional` ones are null. The feed's times may also be written in `time_format`. If `line_no`
+    is asked for, the records of files without one are numbered in file order from `first_number`,
+    unless `number_if_missing` is off.
     """
-    columns = list(columns or feed.types)
-    headings = _reader(spark, multi_line=False, pattern=pattern).csv(path).columns
-    reader = _fitting_reader(spark, path, multi_line, pattern)
-    read = partial(_declared_columns, reader, path, headings, feed)
-    unnumbered = RECORD_NUMBER in columns and RECORD_NUMBER not in map(feed.column_for, headings)
-    if unnumbered and number_if_missing:
-        records = read([name for name in columns if name != RECORD_NUMBER])
-        return number_records(records, RECORD_NUMBER, start=1).select(columns)
-    return read(columns)
+    columns, parts, unnumbered = list(columns or feed.types), [], []
+    for layout in find_layouts(spark, paths, pattern=pattern, multi_line=multi_line):
+        lacks_number = RECORD_NUMBER in {*columns} - {*map(feed.column_for, layout.headings)}
+        to_number = lacks_number and number_if_missing
+        wanted = [name for name in columns if name != RECORD_NUMBER or not to_number]
+        cells = layout.cells(spark.read.option("pathGlobFilter", pattern))
+        records = cells.select(_declared_columns(layout, feed, wanted, optional, time_format))
+        (unnumbered if to_number else parts).append(records)
+    if unnumbered:
+        parts.append(number_records(unnumbered, RECORD_NUMBER, start=first_number).select(columns))
+    if not parts:
+        own = Layout(paths, ",".join(feed.types), spans_lines=False)
+        nothing = own.cells(spark.read.option("pathGlobFilter", pattern))
+        return nothing.select(_declared_columns(own, feed, columns))
+    return reduce(DataFrame.union, parts)
 
 
 def stream_feed(
-    spark: SparkSession, reader: DataStreamReader, inbox: str, feed: Feed, columns: Sequence[str]
+    spark: SparkSession,
+    reader: DataStreamReader,
+    inbox: str,
+    feed: Feed,
+    columns: Sequence[str],
+    *,
+    headings: Sequence[str] | None = None,
+    multi_line: bool = False,
+    time_format: str | None = None,
 ) -> DataFrame:
-    """Read `columns` of a feed from header CSV files as they arrive.
+    """Read `columns` of a feed as a stream of header CSV files that all have one layout.
 
-    The files in the inbox show the headings. While it is empty, the feed's own are expected.
+    Declared `headings` hold for every file. Otherwise the files in the inbox show them, or the
+    feed while there are none, and a file that disagrees fails the job instead of being misread.
+    Each line is a record and files are split between tasks, unless cells are `multi_line`.
     """
-    headings = list(feed.types)
-    if Files(spark).names(inbox):
-        headings = _reader(spark, multi_line=False).csv(inbox, recursiveFileLookup=True).columns
-    reader = reader.options(**_READ_OPTIONS, multiLine=True)
-    return _declared_columns(reader, inbox, headings, feed, columns)
+    header = _header_line(headings or list(feed.types)).rstrip("\n")
+    if not headings and Files(spark).names(inbox):
+        line_end = "\n" if multi_line else None
+        first = spark.read.text(inbox, lineSep=line_end, recursiveFileLookup=True).first()
+        header = first.value if first else header
+    layout = Layout(inbox, header, multi_line)
+    expected = layout.headings
+    if header.endswith(f"{expected[-1]}\r"):
+        expected[-1] += "\r"
+    reader = layout.configure(reader).options(enforceSchema=bool(headings), columnPruning=True)
+    cells = reader.schema(text_schema(expected)).csv(inbox).toDF(*cell_names(len(expected)))
+    return layout.tidy(cells).select(_declared_columns(layout, feed, columns, (), time_format))
 
 
 def read_positions(
@@ -147,24 +199,34 @@ def read_positions(
     Records that end before the last wanted field are dropped. Empty fields give empty text.
     """
     width = max(positions.values()) + 1
-    # Records of any other width than the schema's take a slow path through the parser.
-    usual_width = len(_reader(spark, multi_line=False).csv(path).columns)
-    schema = ", ".join(f"field_{position} string" for position in range(max(width, usual_width)))
-    records = (
-        _fitting_reader(spark, path, multi_line)
-        .options(columnNameOfCorruptRecord="odd_width", columnPruning=False)
-        .schema(f"{schema}, odd_width string")
-        .csv(path)
-    )
     # An empty last field and an absent one both read as null; only the raw record tells which.
     long_enough = (
         F.col(f"field_{width - 1}").isNotNull()
         | F.col("odd_width").isNull()
         | (field_count("odd_width") >= width)
     )
-    return records.where(long_enough).select(
-        *(F.coalesce(f"field_{at}", F.lit("")).alias(name) for name, at in positions.items())
-    )
+
+    def scan(layout: Layout) -> DataFrame:
+        # Records of any other width than the schema's take a slow path through the parser.
+        names = cell_names(max(width, len(layout.headings)))
+        reader = spark.read.options(columnNameOfCorruptRecord="odd_width", columnPruning=False)
+        records = layout.configure(reader).csv(layout.paths, text_schema([*names, "odd_width"]))
+        return layout.tidy(records.where(long_enough), len(names)).select(
+            *(F.coalesce(names[at], F.lit("")).alias(name) for name, at in positions.items())
+        )
+
+    layouts = find_layouts(spark, path, multi_line=multi_line) or [Layout(path, "", False)]
+    return reduce(DataFrame.union, map(scan, layouts))
+
+
+def as_csv_line(cells: Column) -> Column:
+    """An array of cells as one record, with quotes only where they are needed."""
+
+    def written(cell: Column) -> Column:
+        quoted = F.format_string('"%s"', F.replace(cell, F.lit('"'), F.lit('""')))
+        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, written), ",", null_replacement="")
 
 
 def write_csv(rows: DataFrame, folder: str, *, header: bool = True, rows_per_file: int = 0) -> None:
@@ -173,43 +235,57 @@ def write_csv(rows: DataFrame, folder: str, *, header: bool = True, rows_per_fil
 
 
 def write_report(
-    rows: DataFrame, folder: str, order: Sequence[str], headings: Sequence[str] | None = None
+    rows: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    headings: Sequence[str] | None = None,
+    *,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Write rows, sorted, to a new folder of CSV files, and return them as read from there.
+    """Write rows, sorted, to a folder of CSV files, and return them as read from there.
 
-    Each file starts with `headings`, if there are any.
+    Each file starts with `headings`, if there are any. The folder appears once it is complete,
+    and only with `overwrite` in place of an earlier one.
     """
     ordered = rows.orderBy(*order)
-    write_csv(ordered.toDF(*headings) if headings else ordered, folder, header=bool(headings))
-    schema = ", ".join(f"{_quoted(name)} {kind}" for name, kind in rows.dtypes)
+    with Files(rows.sparkSession).publishing(folder, overwrite=overwrite) as path:
+        write_csv(ordered.toDF(*headings) if headings else ordered, path, header=bool(headings))
+    schema = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in rows.dtypes)
     holds_text = any(kind == "string" for _, kind in rows.dtypes)
     return read_csv(rows.sparkSession, folder, schema, header=bool(headings), multi_line=holds_text)
 
 
 def merge_parts(
-    spark: SparkSession, folder: str, file: str, headings: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    file: str,
+    headings: Sequence[str] | None = None,
+    *,
+    overwrite: bool = False,
 ) -> None:
-    """Join the headerless files of a finished report into one new file, under `headings`.
+    """Join the headerless files of a finished report into one file, under `headings`.
 
     The executors have sorted and formatted the rows, so this only appends bytes. The file
     appears under its name once it is complete.
     """
-    header = io.StringIO()
-    if headings:
-        csv.writer(header, lineterminator="\n").writerow(headings)
     files = Files(spark)
-    unfinished = f"{file}.{uuid4().hex}.partial"
     parts = (f"{folder}/{name}" for name in files.names(folder))
-    files.concatenate(parts, unfinished, header.getvalue().encode())
-    files.rename(unfinished, file)
+    with files.publishing(file, overwrite=overwrite) as unfinished:
+        files.concatenate(parts, unfinished, _header_line(headings).encode() if headings else b"")
 
 
 def write_report_file(
-    rows: DataFrame, file: str, order: Sequence[str], headings: Sequence[str]
+    rows: DataFrame,
+    file: str,
+    order: Sequence[str],
+    headings: Sequence[str],
+    *,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Write rows, sorted, as one new CSV file with a header, and return them as written."""
-    Files(rows.sparkSession).require_free(file)
+    """Write rows, sorted, as one CSV file with a header, and return them as written."""
+    if not overwrite:
+        Files(rows.sparkSession).require_free(file)
     parts = scratch_path(rows.sparkSession, "report")
     written = write_report(rows, parts, order)
-    merge_parts(rows.sparkSession, parts, file, headings)
+    merge_parts(rows.sparkSession, parts, file, headings, overwrite=overwrite)
     return written

@@ -10,17 +10,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citytally.session import BYTES_PER_PARTITION
+from citytally.session import BYTES_PER_PARTITION, size_shuffles
 from citytally.sources.filesystem import Files
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's table name, its columns with their types, and other headings in use for them."""
+    """A feed's table name, its columns with their types, and other headings in use for them.
+
+    `times` are the columns that hold a date with a time of day.
+    """
 
     name: str
     types: Mapping[str, str]
     other_headings: Mapping[str, str] = field(default_factory=dict)
+    times: frozenset[str] = frozenset()
 
     @property
     def schema(self) -> str:
@@ -33,7 +37,8 @@ class Feed:
         return self.other_headings.get(name, name)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The feed's archived table in `data_dir`."""
+        """The feed's archived table in `data_dir`. Later shuffles are sized to fit it."""
+        size_shuffles(spark, self.size(spark, data_dir))
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +131,23 @@ BIKE_TRIPS = Feed(
         "usertype": "string",
         "gender": "int",
     },
+    times=frozenset({"starttime", "stoptime"}),
+)
+
+TRIP_ARRIVALS = Feed(
+    "trip_arrivals",
+    {
+        "line_no": "bigint",
+        "arrived_at": "timestamp_ntz",
+        "bikeid": "bigint",
+        "tripduration": "int",
+        "starttime": "string",
+        "stoptime": "string",
+        "start_station_name": "string",
+        "end_station_name": "string",
+        "birth_year": "int",
+    },
+    times=frozenset({"arrived_at", "starttime", "stoptime"}),
 )
 
 DOCK_EVENTS = Feed(
@@ -138,6 +160,7 @@ DOCK_EVENTS = Feed(
         "event_kind": "string",
     },
     other_headings={"time": "event_time", "event": "event_kind"},
+    times=frozenset({"event_time"}),
 )
 
 MAIL_HEADERS = Feed(

@@ -1,16 +1,28 @@
 """The few file operations that the DataFrame API lacks, on the session's Hadoop file systems."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
 
+def _escaped(text: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
+
+
 def literal_path(folder: str, name: str) -> str:
     """The path of a listed file in the form that Spark's readers do not take for a pattern."""
-    return folder + "/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+    return f"{folder}/{_escaped(name)}"
+
+
+def path_of_uri(uri: str) -> str:
+    """The same for a file that a reader reported as `_metadata.file_path`."""
+    return _escaped(unquote(uri))
 
 
 class Files:
@@ -73,6 +85,26 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    @contextmanager
+    def publishing(self, target: str, *, overwrite: bool = False) -> Iterator[str]:
+        """Yield a path to write a file or folder to, which becomes `target` once it is complete.
+
+        With `overwrite`, what was there is set aside as `TARGET.replaced-ID`; it is not removed.
+        If anything fails, it stays in its place.
+        """
+        target, run = target.rstrip("/"), uuid4().hex
+        if not overwrite:
+            self.require_free(target)
+        unfinished, earlier = f"{target}.{run}.partial", f"{target}.replaced-{run}"
+        yield unfinished
+        try:
+            if overwrite and self.exists(target):
+                self.rename(target, earlier)
+            self.rename(unfinished, target)
+        finally:
+            if self.exists(earlier) and not self.exists(target):
+                self.rename(earlier, target)
+
     def concatenate(self, sources: Iterable[str], target: str, preamble: bytes = b"") -> None:
         """Stream the bytes of several files into a new one, through a buffer of fixed size."""
         copy = self._class("org.apache.hadoop.io.IOUtils").copyBytes

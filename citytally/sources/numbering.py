@@ -5,37 +5,64 @@ records lie before it, so a file of any size is numbered in parallel.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytally.sources.scratch import materialize
 
+FILE_PLACE_TYPE = "struct<name: string, path: string, block: bigint, record: bigint>"
+
 
 def _records_before(order: Sequence[str], within: Sequence[str] = ()) -> Column:
     blocks = Window.partitionBy(*within).orderBy(*order)
     return F.sum("_records").over(blocks) - F.col("_records")
 
 
+def unescape_uri(text: Column) -> Column:
+    """A file's path or name as it is, from the escaped form in a reader's `_metadata`."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def file_place() -> Column:
+    """A value of `FILE_PLACE_TYPE` that sorts a file reader's records by file name, then in order.
+
+    It takes no counting, but compares the records of a file only within the same scan.
+    """
+    path = F.col("_metadata.file_path")
+    return F.struct(
+        unescape_uri(F.substring_index(path, "/", -1)).alias("name"),
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("record"),
+    )
+
+
 def number_records(
-    records: DataFrame, position: str, *, start: int, **restart_at: Callable[[Column], Column]
+    scans: Sequence[DataFrame],
+    position: str,
+    *,
+    start: int,
+    **restart_at: Callable[[Column], Column],
 ) -> DataFrame:
-    """Add each record's `position`, from `start`, taking text or CSV files in path order.
+    """The records of all scans with their `position`, from `start`, taking files in path order.
 
-    `records` must come straight from a file reader. Each keyword adds a column that is derived
-    from the file's path; the numbering starts again for each of its values.
+    Each scan must come straight from a text or CSV reader. Each keyword adds a column that is
+    derived from the file's path; the numbering starts again for each of its values.
     """
     block = ["_path", "_block_start"]
-    # A second scan might cut the files elsewhere, so the blocks of this one are kept.
-    scanned = materialize(
+    located = (
         records.select(
             "*",
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block_start"),
             F.monotonically_increasing_id().alias("_scan_id"),
-        ),
-        "scanned",
+        )
+        for records in scans
     )
+    # A second scan might cut the files elsewhere, so the blocks of this one are kept.
+    scanned = materialize(reduce(DataFrame.union, located), "scanned")
     shift = start + _records_before(block, within=list(restart_at)) - F.col("_first_id")
     shifts = (
         scanned.groupBy(block)
@@ -44,7 +71,7 @@ def number_records(
         .select(*block, *restart_at, shift.alias("_shift"))
     )
     return scanned.join(materialize(shifts, "blocks"), block).select(
-        *restart_at, (F.col("_scan_id") + F.col("_shift")).alias(position), *records.columns
+        *restart_at, (F.col("_scan_id") + F.col("_shift")).alias(position), *scans[0].columns
     )
 
 

@@ -4,7 +4,7 @@ A backfill should take the same code path as the daily run. These functions lay
 table out again, row for row, in the form in which its feed is delivered.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 from math import ceil
 
@@ -104,3 +104,21 @@ def deliver_in_order(
         if files.exists(f"{outbox}/delivery={nth}"):
             files.rename(f"{outbox}/delivery={nth}", f"{inbox}/delivery-{nth}")
             yield f"{inbox}/delivery-{nth}"
+
+
+def deliver_raw_log(table: DataFrame, headings: Mapping[str, str], inbox: str) -> Iterator[int]:
+    """Move a table into `inbox` as CSV files without its running number, yielding each delivery.
+
+    In name order the files hold the rows in running order, but they arrive in turns, not in that
+    order. `headings` gives each heading's column.
+    """
+    spark, outbox = table.sparkSession, scratch_path(table.sparkSession, "outbox")
+    ordered = table.orderBy(table.columns[0]).select(*headings.values()).toDF(*headings)
+    rows_each = ceil(table.count() / DELIVERIES)
+    write_csv(ordered, outbox, rows_per_file=min(_rows_per_file(spark, rows_each), rows_each))
+    files = Files(spark)
+    names = files.names(outbox)
+    for nth in range(min(DELIVERIES, len(names))):
+        for name in names[nth::DELIVERIES]:
+            files.rename(f"{outbox}/{name}", f"{inbox}/{name}")
+        yield nth

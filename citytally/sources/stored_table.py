@@ -31,6 +31,16 @@ def _digest(batch: str) -> str:
     return sha256(batch.encode()).hexdigest()[:32]
 
 
+def _current(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that no later one has replaced."""
+    current: list[_Commit] = []
+    for commit in commits:
+        while current and current[-1].version >= commit.since:
+            current.pop()
+        current.append(commit)
+    return current
+
+
 class StoredTable:
     """Rows that arrive in named batches.
 
@@ -47,7 +57,7 @@ class StoredTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         *,
-        max_open_folders: int | None = MAX_OPEN_FOLDERS,
+        max_open_folders: int = MAX_OPEN_FOLDERS,
     ):
         self._spark = spark
         self._files = Files(spark)
@@ -60,31 +70,39 @@ class StoredTable:
         """Whether a batch of this name has been stored."""
         return _digest(batch) in {commit.batch for commit in self._commits()}
 
-    def add(self, rows: DataFrame, batch: str) -> None:
-        """Merge a batch into the table, unless one of this name is there already."""
-        if not self.has(batch):
-            self._commit(rows, batch)
-        if self._max_open_folders and len(self._current()) > self._max_open_folders:
-            self._compact_newest()
+    def add(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Merge a batch into the table, unless one of this name is there already.
+
+        Returns the stored rows of the folder that now holds the batch.
+        """
+        commits = self._commits()
+        own = {commit.batch: commit for commit in commits}.get(_digest(batch))
+        if not own:
+            commits.append(own := self._commit(rows, batch, len(commits)))
+        if len(_current(commits)) > self._max_open_folders:
+            commits.append(self._compact_newest(commits))
+        holders = (c for c in _current(commits) if c.since <= own.version <= c.version)
+        return self._rows_of(list(holders))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make `rows` the table's whole content, unless a batch of this name is there already."""
-        if batch is None or not self.has(batch):
-            self._commit(rows, batch, since=0)
+        commits = self._commits()
+        if batch is None or _digest(batch) not in {commit.batch for commit in commits}:
+            self._commit(rows, batch, len(commits), since=0)
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        commits = self._current()
+        commits = _current(self._commits())
         rows = self._rows_of(commits)
         return self._merge(rows) if len(commits) > 1 else rows
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which readers need not merge."""
-        self.replace(self._rows_of(self._current()))
+        self.replace(self._rows_of(_current(self._commits())))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and unfinished writes. Ask while no writer is running."""
-        in_use = {commit.folder for commit in self._current()}
+        in_use = {commit.folder for commit in _current(self._commits())}
         folders = self._files.names(f"{self._path}/data")
         return [f"{self._path}/data/{folder}" for folder in folders if folder not in in_use]
 
@@ -92,29 +110,27 @@ class StoredTable:
         markers = (name.split("-") for name in self._files.names(f"{self._path}/commits"))
         return [_Commit(int(version), int(since), *names) for version, since, *names in markers]
 
-    def _current(self) -> list[_Commit]:
-        current: list[_Commit] = []
-        for commit in self._commits():
-            current = [kept for kept in current if kept.version < commit.since] + [commit]
-        return current
-
     def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = [f"{self._path}/data/{commit.folder}" for commit in commits]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, batch: str | None, since: int | None = None) -> None:
-        version = len(self._commits())
+    def _commit(
+        self, rows: DataFrame, batch: str | None, version: int, since: int | None = None
+    ) -> _Commit:
         folder = f"{version:010d}_{uuid4().hex}"
         self._merge(rows).write.parquet(f"{self._path}/data/{folder}")
-        since = version if since is None else since
-        marker = f"{version:010d}-{since:010d}-{_digest(folder if batch is None else batch)}"
-        self._files.create_marker(f"{self._path}/commits/{marker}-{folder}")
+        name = _digest(folder if batch is None else batch)
+        commit = _Commit(version, version if since is None else since, name, folder)
+        marker = f"{version:010d}-{commit.since:010d}-{name}-{folder}"
+        self._files.create_marker(f"{self._path}/commits/{marker}")
+        return commit
 
-    def _compact_newest(self) -> None:
+    def _compact_newest(self, commits: Sequence[_Commit]) -> _Commit:
         """Merge recent folders, sparing any old one that outweighs all that came after it."""
-        commits = self._current()
-        sizes = [self._files.size(f"{self._path}/data/{commit.folder}") for commit in commits]
+        current = _current(commits)
+        sizes = [self._files.size(f"{self._path}/data/{commit.folder}") for commit in current]
         first = 0
-        while first < len(commits) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+        while first < len(current) - 2 and sizes[first] > sum(sizes[first + 1 :]):
             first += 1
-        self._commit(self._rows_of(commits[first:]), None, since=commits[first].since)
+        merged = self._rows_of(current[first:])
+        return self._commit(merged, None, len(commits), since=current[first].since)

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytally.functions.text import strip
-from citytally.sources.numbering import number_records
+from citytally.operators.joins import lookup_join
+from citytally.sources.numbering import number_records, unescape_uri
 
 Paths = str | list[str]
 
 # A file that several tasks wrote is a folder `file=NAME.parts`, whose parts follow in name order.
 _PARTS_SUFFIX = ".parts"
 _PARTS_FOLDER = r"/file=([^/]*)\.parts/[^/]+\z"
+# `monotonically_increasing_id` starts each task at a multiple of this.
+_IDS_PER_TASK = 2**33
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -24,12 +27,20 @@ def read_documents(spark: SparkSession, paths: Paths) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
 
 
+def _protected(text: Column, opens_file: Column | None = None) -> Column:
+    """Double a U+FEFF that opens a written file, since readers take one for a byte order mark."""
+    opens_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    opens = opens_task if opens_file is None else opens_task | opens_file
+    mark = F.lit("\ufeff")
+    return F.when(opens & text.startswith(mark), F.concat(mark, text)).otherwise(text)
+
+
 def write_texts(texts: DataFrame, column: str, folder: str) -> None:
     """Write whole texts to a new folder of text files, each text starting on a line of its own."""
     text = F.col(column)
     # The writer ends every row with a line feed, which stands in for the text's own last one.
     last = F.length(text) - text.endswith("\n").cast("int")
-    texts.where(text != "").select(F.left(text, last)).write.text(folder)
+    texts.where(text != "").select(_protected(F.left(text, last))).write.text(folder)
 
 
 def write_named_files(lines: DataFrame, folder: str, *, name: str, order: str, text: str) -> None:
@@ -38,22 +49,20 @@ def write_named_files(lines: DataFrame, folder: str, *, name: str, order: str, t
     Rows are spread over tasks by range, so a very long file is written as several parts at once.
     """
     file = F.concat(F.url_encode(name), F.lit(_PARTS_SUFFIX)).alias("file")
+    firsts = lines.groupBy(name).agg(F.min(order).alias("_first"))
     (
-        lines.select(file, order, text)
+        lookup_join(lines, firsts, [name], "left")
+        .select(file, order, text, "_first")
         .orderBy("file", order)
-        .select("file", text)
+        .select("file", _protected(F.col(text), F.col(order) == F.col("_first")))
         .write.partitionBy("file")
         .text(folder)
     )
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _file_name(uri: Column) -> Column:
-    path = _unescape(uri)
-    folder_name = F.url_decode(_unescape(F.regexp_extract(path, _PARTS_FOLDER, 1)))
+    path = unescape_uri(uri)
+    folder_name = F.url_decode(unescape_uri(F.regexp_extract(path, _PARTS_FOLDER, 1)))
     own_name = F.substring_index(path, "/", -1)
     return F.when(path.rlike(_PARTS_FOLDER), folder_name).otherwise(own_name)
 
@@ -66,4 +75,4 @@ def read_numbered_lines(spark: SparkSession, path: str, *, stripped: bool = True
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     text = strip("value") if stripped else F.col("value")
     texts = lines.select(text.alias("line_text"))
-    return number_records(texts, "line_index", start=0, file_name=_file_name)
+    return number_records([texts], "line_index", start=0, file_name=_file_name)

@@ -1,15 +1,16 @@
 """What all streaming jobs share: the inbox, the checkpoint, and the two kinds of sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from citytally.session import session_settings
-from citytally.sources.csv_files import stream_feed
+from citytally.sources.csv_files import read_feed, stream_feed
 from citytally.sources.feeds import Feed
+from citytally.sources.filesystem import path_of_uri
 from citytally.sources.stored_table import StoredTable
 
 # For jobs with a handful of keys: every state partition costs files in every batch, even if empty.
@@ -23,6 +24,12 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark skips files that are a week older than the newest, which would lose any backfill.
+_ANY_AGE = "3650000d"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+# Records without a `line_no` are numbered from their batch's number times this.
+_NUMBERS_PER_BATCH = 2**40
+
 
 class StreamJob(ABC):
     """Reads the files of a feed as they arrive in an inbox and keeps a result under `folder`."""
@@ -30,6 +37,7 @@ class StreamJob(ABC):
     feed: ClassVar[Feed]
     # The columns that the job needs; all of the feed's by default.
     fields: ClassVar[Sequence[str] | None] = None
+    usual_format: ClassVar[str] = "parquet"
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[dict[str, str]] = {}
 
@@ -53,38 +61,44 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last complete batch. It can be read while the job runs."""
 
-    def _arrivals(self, inbox: str, file_format: str, files_per_batch: int | None) -> DataFrame:
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if file_format == "csv":
-            return stream_feed(self.spark, reader, inbox, self.feed, self.columns)
-        return reader.load(inbox, file_format, self.feed.schema).select(self.columns)
+    def _from_csv(self, reader: DataStreamReader, inbox: str, **options) -> DataStreamWriter:
+        arrivals = stream_feed(self.spark, reader, inbox, self.feed, self.columns, **options)
+        return self._with_sink(self.transform(arrivals).writeStream)
 
     def start(
         self,
         inbox: str,
         *,
-        file_format: str = "parquet",
+        file_format: str | None = None,
         files_per_batch: int | None = None,
         interval: str | None = None,
         partitions: int | None = None,
+        **csv_options,
     ) -> StreamingQuery:
         """Start the job. It looks for files every `interval`, or without one ends once caught up.
 
         Files may lie in subfolders of the inbox and must be moved there when they are complete.
+        They count however old they are. `csv_options` are those of `stream_feed`.
         `partitions` overrides the session's shuffle partitions; state keeps its first number.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        file_format = file_format or self.usual_format
+        if file_format == "csv":
+            writer = self._from_csv(reader, inbox, **csv_options)
+        else:
+            arrivals = reader.load(inbox, file_format, self.feed.schema).select(self.columns)
+            writer = self._with_sink(self.transform(arrivals).writeStream)
         writer = (
-            self.transform(self._arrivals(inbox, file_format, files_per_batch))
-            .writeStream.outputMode(self.output_mode)
+            writer.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         with session_settings(self.spark, sizing | self.settings):
-            return self._with_sink(writer).start()
+            return writer.start()
 
     def catch_up(self, inbox: str, **options) -> None:
         """Process the files that have arrived since the last run, then stop."""
@@ -108,6 +122,10 @@ class MergingJob(StreamJob):
 
     After a failure Spark delivers the last batch again under the same number, which the table
     recognises. A job with further tables writes to `table` last.
+
+    In append mode the tables are the job's only state. Spark then only tracks which CSV files are
+    new, and each batch of them is read by `read_feed`: every file shows its own headings, is
+    checked for unclosed quotes, and needs no `line_no`.
     """
 
     table: StoredTable
@@ -123,12 +141,29 @@ class MergingJob(StreamJob):
         return self.table.read()
 
     def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self._on_batch)
-
-    def _on_batch(self, rows: DataFrame, number: int) -> None:
-        batch = f"batch-{number}"
-        if self.table.has(batch):
-            # Spark saves the state of a batch only if all its rows are read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.store(rows, batch)
+        return writer.foreachBatch(self._on_batch(lambda rows, number: rows))
+
+    def _from_csv(self, reader: DataStreamReader, inbox: str, **options) -> DataStreamWriter:
+        if self.output_mode != "append":
+            return super()._from_csv(reader, inbox, **options)
+        options.pop("headings", None)
+
+        def read(files: DataFrame, number: int) -> DataFrame:
+            paths = [path_of_uri(uri) for (uri,) in files.collect()]
+            numbered = options | {"first_number": number * _NUMBERS_PER_BATCH + 1}
+            arrivals = read_feed(files.sparkSession, paths, self.feed, self.columns, **numbered)
+            return self.transform(arrivals)
+
+        new_files = reader.load(inbox, "binaryFile", _FILE_LISTING).select("_metadata.file_path")
+        return new_files.writeStream.foreachBatch(self._on_batch(read))
+
+    def _on_batch(self, rows_of: Callable[[DataFrame, int], DataFrame]):
+        def store_once(delivered: DataFrame, number: int) -> None:
+            batch = f"batch-{number}"
+            if self.table.has(batch):
+                # Spark saves the state of a batch only if all its rows are read.
+                delivered.write.format("noop").mode("append").save()
+            else:
+                self.store(rows_of(delivered, number), batch)
+
+        return store_once

@@ -1,13 +1,17 @@
-"""Streaming jobs over bike trips."""
+"""Streaming jobs over bike trips and dock events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citytally.functions.parsing import clock_seconds
-from citytally.plans.bikes import times
-from citytally.sources.feeds import BIKE_TRIPS
+from citytally.operators.ranking import latest_per_key
+from citytally.plans.bikes import load, times
+from citytally.sources.csv_files import FILE_PLACE
+from citytally.sources.feeds import BIKE_TRIPS, DOCK_EVENTS
+from citytally.sources.numbering import FILE_PLACE_TYPE
 from citytally.sources.stored_table import StoredTable
-from citytally.streaming.base import SMALL_STATE, AppendingJob, MergingJob
+from citytally.streaming.base import SMALL_STATE, MergingJob
 
 _FIRST_RIDE_SCHEMA = f"ride_date date, {BIKE_TRIPS.schema}"
 _TYPED_TRIP = {
@@ -28,8 +32,7 @@ class TripIngest(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = ", ".join(f"{name} {kind}" for name, kind in _TYPED_TRIP.items())
-        # Appended trips never change, so rewriting them would only cost time.
-        self.table = StoredTable(spark, f"{folder}/trips", schema, max_open_folders=None)
+        self.table = StoredTable(spark, f"{folder}/trips", schema)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", BIKE_TRIPS.schema)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -61,51 +64,121 @@ class HourHistogram(MergingJob):
         return times.trips_per_hour(arrivals)
 
 
+def _first_rides(rides: DataFrame) -> DataFrame:
+    return times.first_rides(rides.select(*BIKE_TRIPS.types))
+
+
 class FirstRides(MergingJob):
     """Keeps each day's earliest ride, replacing it whenever an earlier one arrives.
 
-    Its state is one ride per day, so it can wait for late rides for ever.
+    It stores one ride per day, so it can wait for late rides for ever.
     """
 
     feed = BIKE_TRIPS
-    output_mode = "complete"
-    settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/first-rides", _FIRST_RIDE_SCHEMA)
+        self.table = StoredTable(spark, f"{folder}/first-rides", _FIRST_RIDE_SCHEMA, _first_rides)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return times.first_rides(arrivals)
 
+def _per_day(days: DataFrame) -> DataFrame:
+    return days.groupBy("ride_date").agg(F.min("ride").alias("ride"), F.max("last").alias("last"))
 
-class ClosedDays(AppendingJob):
+
+class ClosedDays(MergingJob):
     """Emits each day's earliest ride once, when the day closes, and then forgets the day.
 
-    A day closes once a ride has been seen that started `patience` after its end. Rides that
-    arrive for it later are dropped, and the newest days stay open. Start times in the future are
-    ignored, since a single one would close every day before it.
+    The stream's clock is the latest start that it has accepted. A day closes once the clock is
+    `patience` past its end; rides that arrive for it in later batches are dropped. `table` holds
+    only the open days.
+
+    One mistyped year must not close them all, as it would under a plain watermark. So the clock
+    never skips more than `max_gap_days` without rides, and rides beyond such a gap go to the
+    `quarantine`. It starts at the first batch's median day. The machine's clock plays no part.
     """
 
     feed = BIKE_TRIPS
-    settings = SMALL_STATE
-    result_schema = _FIRST_RIDE_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str, patience: str = "6 hours"):
+    def __init__(
+        self, spark: SparkSession, folder: str, patience: str = "6 hours", max_gap_days: int = 14
+    ):
+        super().__init__(spark, folder)
+        self.patience, self.max_gap_days = patience, max_gap_days
+        ride = f"struct<started_at timestamp_ntz, {BIKE_TRIPS.schema}>"
+        schema = f"ride_date date, ride {ride}, last timestamp_ntz"
+        self.table = StoredTable(spark, f"{folder}/open-days", schema)
+        self.closed = StoredTable(spark, f"{folder}/closed-days", _FIRST_RIDE_SCHEMA)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", BIKE_TRIPS.schema)
+
+    def _last_plausible_day(self, rides: DataFrame, open_days: DataFrame) -> date | None:
+        """Walk the calendar forwards from the clock; what is collected is one row per day."""
+        counts = sorted(rides.groupBy("ride_date").count().collect())
+        reached = open_days.agg(F.max("ride_date")).first()[0]
+        to_median = 0 if reached else sum(count for _, count in counts) / 2
+        for day, count in counts:
+            if to_median > 0 or 0 < (day - reached).days <= self.max_gap_days:
+                reached = day
+            to_median -= count
+        return reached
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        rides = times.with_start_time(times.blanks_to_null(arrivals))
+        return rides.withColumn("ride_date", F.to_date("started_at"))
+
+    def store(self, rows: DataFrame, batch: str) -> None:
+        earlier = self.table.read()
+        plausible = F.col("ride_date") <= F.lit(self._last_plausible_day(rows, earlier))
+        self.quarantine.add(rows.where(~plausible).select(*BIKE_TRIPS.types), batch)
+
+        day_end = F.date_add("ride_date", 1).cast("timestamp_ntz")
+        closes_at = day_end + F.expr(f"INTERVAL '{self.patience}'")
+        in_time = F.coalesce(closes_at > earlier.agg(F.max("last")).scalar(), F.lit(True))
+        ride = F.struct("started_at", *BIKE_TRIPS.types).alias("ride")
+        accepted = rows.where(plausible & in_time).select("ride_date", ride, "started_at")
+        days = _per_day(earlier.union(accepted))
+        days = days.withColumn("clock", F.max("last").over(Window.partitionBy())).persist()
+        try:
+            over = closes_at <= F.col("clock")
+            emitted = days.where(over).select("ride_date", "ride.*").drop("started_at")
+            self.closed.add(emitted, batch)
+            self.table.replace(days.where(~over).drop("clock"), batch)
+        finally:
+            days.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.closed.read()
+
+
+def _last_events(events: DataFrame) -> DataFrame:
+    return latest_per_key(events, ["bikeid"], ["last_seen_at", FILE_PLACE])
+
+
+class BikeWhereabouts(MergingJob):
+    """Keeps each bike's last pick-up or drop-off, from the raw CSV dock log without line numbers.
+
+    Equal times go to the later file name and then the later line, whatever the order of arrival.
+    """
+
+    feed = DOCK_EVENTS
+    fields = ["event_time", "bikeid", "station_id", "event_kind", FILE_PLACE]
+    usual_format = "csv"
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.patience = patience
+        schema = (
+            "bikeid bigint, is_out boolean, station_id bigint, last_seen_at timestamp_ntz,"
+            f" {FILE_PLACE} {FILE_PLACE_TYPE}"
+        )
+        self.table = StoredTable(spark, f"{folder}/bikes", schema, _last_events)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        started_at = F.col("started_at")
-        # Watermarks need an instant. Taking the wall clock as UTC makes windows calendar days.
-        instant = F.timestamp_seconds(clock_seconds(started_at))
-        return (
-            times.with_start_time(times.blanks_to_null(arrivals))
-            .where(started_at < F.localtimestamp() + F.expr("INTERVAL 2 DAYS"))
-            .withColumn("instant", instant)
-            .withWatermark("instant", self.patience)
-            .groupBy(F.window("instant", "1 day"))
-            .agg(F.min(F.struct("started_at", *arrivals.columns)).alias("ride"))
-            .select(F.to_date("ride.started_at").alias("ride_date"), "ride.*")
-            .drop("started_at")
+        return load.usable_events(arrivals.where("bikeid is not null")).select(
+            "bikeid",
+            (F.col("event_kind") == "undock").alias("is_out"),
+            "station_id",
+            F.col("event_time").alias("last_seen_at"),
+            FILE_PLACE,
         )
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop(FILE_PLACE)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citytally.sources.csv_files import read_feed
 from citytally.sources.feeds import STREET_SEGMENTS
-from citytally.streaming.bikes import ClosedDays, FirstRides, HourHistogram, TripIngest
+from citytally.streaming.bikes import (
+    BikeWhereabouts,
+    ClosedDays,
+    FirstRides,
+    HourHistogram,
+    TripIngest,
+)
 from citytally.streaming.census import CensusScoring
 from citytally.streaming.mail import ReciprocalPairs
 from citytally.streaming.parking import SegmentYearCounts
@@ -12,11 +18,14 @@ from citytally.streaming.peaks import EventPeak, TripPeak
 from citytally.streaming.sales import SalesSummary
 from citytally.streaming.transit import LineStatus
 
+_CSV_OPTIONS = ("headings", "multi_line", "time_format")
+
 STREAM_JOBS = {
     "trip-ingest": TripIngest,
     "hour-histogram": HourHistogram,
     "first-rides": FirstRides,
     "closed-days": ClosedDays,
+    "bike-whereabouts": BikeWhereabouts,
     "event-peak": EventPeak,
     "trip-peak": TripPeak,
     "sales-summary": SalesSummary,
@@ -33,7 +42,7 @@ def run_stream(
     inbox: str,
     folder: str,
     *,
-    file_format: str = "parquet",
+    file_format: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
     partitions: int | None = None,
@@ -46,6 +55,7 @@ def run_stream(
     """
     if segments_file:
         job_options["segments"] = read_feed(spark, segments_file, STREET_SEGMENTS)
+    csv_options = {key: job_options.pop(key) for key in _CSV_OPTIONS if key in job_options}
     job = STREAM_JOBS[name](spark, folder, **job_options)
     job.start(
         inbox,
@@ -53,5 +63,6 @@ def run_stream(
         files_per_batch=files_per_batch,
         interval=interval,
         partitions=partitions,
+        **csv_options,
     ).awaitTermination()
     return job.result()

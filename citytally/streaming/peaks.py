@@ -7,27 +7,18 @@ the hour's own start, so only the hours that a batch touches are summarised agai
 from abc import abstractmethod
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytally.functions.parsing import clock_seconds
 from citytally.operators import running_level
+from citytally.operators.joins import lookup_join
 from citytally.operators.trends import sum_per_key
 from citytally.plans.bikes import load
 from citytally.sources.feeds import BIKE_TRIPS, DOCK_EVENTS
 from citytally.sources.stored_table import StoredTable
 from citytally.streaming.base import MergingJob
 
-MAX_LISTED_HOURS = 5_000
-
-
-def _in_the_hours_of(changes: DataFrame) -> Column:
-    """A filter for the hours that have changes. If they are too many to list, it passes all."""
-    hours = changes.select("hour").distinct().limit(MAX_LISTED_HOURS + 1).collect()
-    if len(hours) > MAX_LISTED_HOURS:
-        return F.lit(True)
-    return F.expr(f"hour IN ({', '.join(str(hour) for (hour,) in hours)})" if hours else "false")
-
 
 class _RunningPeak(MergingJob):
     """Keeps a `log` of all changes to the count, and one summary row per hour in `table`."""
@@ -48,10 +39,13 @@ class _RunningPeak(MergingJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         changes = self._changes(rows).withColumn("hour", F.floor(clock_seconds("time") / 3600))
         # Sorted by hour, the log's Parquet statistics let a scan skip all other hours.
-        self.log.add(changes.sortWithinPartitions("hour"), batch)
-        touched = _in_the_hours_of(changes)
-        fresh = self._summarise(self.log.read().where(touched))
-        self.table.replace(self.table.read().where(~touched).unionByName(fresh), batch)
+        stored = self.log.add(changes.sortWithinPartitions("hour"), batch)
+        touched = stored.select("hour").distinct()
+        first, last = stored.agg(F.min("hour"), F.max("hour")).first()
+        near = self.log.read().where(F.col("hour").between(F.lit(first), F.lit(last)))
+        fresh = self._summarise(lookup_join(near, touched, ["hour"], "left_semi"))
+        untouched = self.table.read().join(touched, "hour", "left_anti")
+        self.table.replace(untouched.unionByName(fresh), batch)
 
     def result(self) -> DataFrame:
         return running_level.peak_level(running_level.whole_days(self.table.read(), "hour"))

@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from citytally.plans.census.tree import fit_on_everyone
 from citytally.session import partitions_for
 from citytally.sources.feeds import CENSUS_PEOPLE, STREET_SEGMENTS
-from citytally.sources.replay import deliver_in_order
+from citytally.sources.replay import deliver_in_order, deliver_raw_log
 from citytally.sources.scratch import scratch_path
 from citytally.streaming.base import StreamJob
-from citytally.streaming.bikes import ClosedDays, FirstRides, HourHistogram, TripIngest
+from citytally.streaming.bikes import (
+    BikeWhereabouts,
+    ClosedDays,
+    FirstRides,
+    HourHistogram,
+    TripIngest,
+)
 from citytally.streaming.census import CensusScoring
 from citytally.streaming.mail import ReciprocalPairs
 from citytally.streaming.parking import SegmentYearCounts
@@ -20,6 +26,14 @@ from citytally.streaming.peaks import EventPeak, TripPeak
 from citytally.streaming.sales import SalesSummary
 from citytally.streaming.transit import LineStatus
 
+# The header of the raw dock log, and the columns that stand under it.
+_DOCK_LOG_HEADINGS = {
+    "time": "event_time",
+    "bikeid": "bikeid",
+    "station_id": "station_id",
+    "event": "event_kind",
+}
+
 
 def _replay(job: StreamJob, sf_dir: str, file_format: str = "parquet") -> DataFrame:
     inbox = scratch_path(job.spark, "inbox")
@@ -50,6 +64,15 @@ def stream_closed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _replay(ClosedDays(spark, scratch_path(spark, "closed-days")), sf_dir)
 
 
+def stream_bike_whereabouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each bike was last seen and whether it is out, kept current over the raw dock log."""
+    job = BikeWhereabouts(spark, scratch_path(spark, "whereabouts"))
+    inbox = scratch_path(spark, "inbox")
+    for _ in deliver_raw_log(job.feed.read(spark, sf_dir), _DOCK_LOG_HEADINGS, inbox):
+        job.catch_up(inbox)
+    return job.result()
+
+
 def stream_peak_from_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The highest number of bikes out at once, tracked over arriving dock events."""
     return _replay(EventPeak(spark, scratch_path(spark, "event-peak")), sf_dir)

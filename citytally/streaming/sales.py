@@ -14,7 +14,8 @@ from citytally.streaming.sightings import first_sightings
 def _per_product(gains: DataFrame) -> DataFrame:
     return gains.groupBy("product_id").agg(
         F.sum("customer_count").alias("customer_count"),
-        F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
+        F.max_by("total_revenue", "items").cast("decimal(28,2)").alias("total_revenue"),
+        F.max("items").alias("items"),
     )
 
 
@@ -22,8 +23,9 @@ class SalesSummary(MergingJob):
     """Keeps each product's exact number of customers and its revenue.
 
     The state is the set of product and customer pairs seen so far. It is keyed by the pair, so a
-    best-selling product is spread over all tasks. Each batch adds its new customers and its
-    revenue to the stored summary.
+    best-selling product is spread over all tasks. One more key per product, without a customer,
+    sums its revenue, so one aggregate reads each batch. The stored summary adds up the new
+    customers and takes the revenue with the most items behind it.
     """
 
     feed = PURCHASES
@@ -33,12 +35,17 @@ class SalesSummary(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "product_id string, customer_count bigint, total_revenue decimal(28,2)"
+        schema = "product_id string, customer_count long, total_revenue decimal(28,2), items long"
         self.table = StoredTable(spark, f"{folder}/summary", schema, _per_product)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        purchases = counted_purchases(arrivals)
-        pairs = first_sightings(purchases, ["product_id", "customer_id"], is_new=F.lit(True))
-        new_customers = pairs.where("is_new").select("product_id", F.lit(1), F.lit(0))
-        revenue = purchases.select("product_id", F.lit(0), "cost")
-        return new_customers.union(revenue).toDF("product_id", "customer_count", "total_revenue")
+        customers = F.explode(F.array("customer_id", F.lit(None))).alias("customer_id")
+        keyed = counted_purchases(arrivals).select("product_id", "cost", customers)
+        cost = F.when(F.col("customer_id").isNull(), F.col("cost"))
+        totals = F.sum(cost).alias("total_revenue"), F.count(cost).alias("items")
+        seen = first_sightings(keyed, ["product_id", "customer_id"], *totals, is_new=cost.isNull())
+        gained = F.when(F.col("is_new"), 1).otherwise(0).alias("customer_count")
+        return seen.select("product_id", gained, "total_revenue", "items")
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("items")

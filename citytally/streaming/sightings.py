@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_sightings(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
+def first_sightings(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, **conditions: Column
+) -> DataFrame:
     """For each key in a batch, whether the batch brings its first row that meets each condition.
 
     The column of a condition is true if so, false if an earlier batch brought one, and null if
-    none has yet. The stream must run in update mode.
+    none has yet. `totals` are aggregates over all batches. The stream must run in update mode.
 
     `dropDuplicates` could tell as much, but it shuffles every row, and all copies of a hot key go
     to one task. An aggregate combines them before the shuffle. Batches are told apart by
@@ -18,10 +20,11 @@ def first_sightings(rows: DataFrame, keys: Sequence[str], **conditions: Column)
     """
     this_batch = F.current_timestamp()
     seen_in = {name: F.when(holds, F.col("_batch")) for name, holds in conditions.items()}
+    spans = [F.array(F.min(batch), F.max(batch)).alias(name) for name, batch in seen_in.items()]
     return (
         rows.withColumn("_batch", this_batch)
         .groupBy(*keys)
-        .agg(*(F.array(F.min(batch), F.max(batch)).alias(name) for name, batch in seen_in.items()))
+        .agg(*spans, *totals)
         .withColumns(
             {
                 name: (F.get(name, 0) == this_batch) & (F.get(name, 1) == this_batch)

@@ -30,3 +30,10 @@ QUALIFY row_number() OVER (PARTITION BY line_name ORDER BY scraped_at DESC, line
 """
 
 RECIPROCAL_PAIRS = f"SELECT name_a, name_b FROM ({mail.RECIPROCAL_PAIRS})"
+
+BIKE_WHEREABOUTS = """
+SELECT bikeid, event_kind = 'undock' AS is_out, station_id, event_time AS last_seen_at
+FROM dock_events
+WHERE bikeid IS NOT NULL AND event_time IS NOT NULL AND event_kind IN ('undock', 'dock')
+QUALIFY row_number() OVER (PARTITION BY bikeid ORDER BY event_time DESC, line_no DESC) = 1
+"""

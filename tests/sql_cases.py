@@ -39,8 +39,10 @@ SQL_CASES = {
     parking.county_code_lookup: parking_sql.COUNTY_CODE_LOOKUP,
     parking.classify_numeric: parking_sql.CLASSIFY_NUMERIC,
     parking.street_segment_index: parking_sql.STREET_SEGMENT_INDEX,
+    parking.street_segment_pages: parking_sql.STREET_SEGMENT_PAGES,
     parking.overlapping_segments: parking_sql.OVERLAPPING_SEGMENTS,
     sales.sales_summary: sales_sql.SALES_SUMMARY,
+    sales.products_bought_together: sales_sql.PRODUCT_PAIRS,
     sales.customer_runs: sales_sql.CUSTOMER_RUNS,
     sales.product_revenue_trends: sales_sql.PRODUCT_REVENUE_TRENDS,
     sales.typed_purchases: sales_sql.TYPED_PURCHASES,
@@ -66,6 +68,7 @@ SQL_CASES = {
     bikes.bike_relocations: bikes_sql.BIKE_RELOCATIONS,
     bikes.station_daily_needs: bikes_sql.STATION_DAILY_NEEDS,
     bikes.ride_feed_agreement: bikes_sql.RIDE_FEED_AGREEMENT,
+    bikes.ride_arrival_audit: bikes_sql.ARRIVAL_OUTCOMES,
     mail.reciprocal_pairs: mail_sql.RECIPROCAL_PAIRS,
     mail.directed_pairs: mail_sql.DIRECTED_PAIRS,
     mail.email_names: mail_sql.EMAIL_NAMES,
@@ -101,6 +104,7 @@ SQL_CASES = {
     streaming.stream_ingest_trips: streaming_sql.INGESTED_TRIPS,
     streaming.stream_hour_histogram: streaming_sql.HOUR_HISTOGRAM,
     streaming.stream_first_ride_per_day: streaming_sql.FIRST_RIDE_PER_DAY,
+    streaming.stream_bike_whereabouts: streaming_sql.BIKE_WHEREABOUTS,
     streaming.stream_peak_from_events: streaming_sql.PEAK_FROM_EVENTS,
     streaming.stream_peak_from_intervals: streaming_sql.PEAK_FROM_INTERVALS,
     streaming.stream_sales_summary: streaming_sql.SALES_SUMMARY,

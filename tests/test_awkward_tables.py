@@ -8,8 +8,9 @@ import pytest
 from citytally.catalog import all_queries
 from citytally.session import session_settings
 from citytally.sources import feeds
+from tests.invariants import INVARIANTS
 from tests.sql_cases import SQL_CASES
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, bag, run_sql
 
 FEEDS = [feed for feed in vars(feeds).values() if isinstance(feed, feeds.Feed)]
 RUNNING_NUMBERS = {"line_no", "person_id", "business_id", "doc_id"}
@@ -50,7 +51,7 @@ VALUES = {
     **dict.fromkeys(["full_stree", "st_label"], STREETS),
     **dict.fromkeys(["l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn"], HOUSES),
     **dict.fromkeys(["starttime", "stoptime"], TIMES),
-    **dict.fromkeys(["event_time", "sent_at", "scraped_at"], MOMENTS),
+    **dict.fromkeys(["event_time", "sent_at", "scraped_at", "arrived_at"], MOMENTS),
     **dict.fromkeys(["test_takers", "math_avg"], NUMBERS),
 }
 
@@ -111,7 +112,9 @@ def test_awkward_values_without_broadcasts_in_another_time_zone(side_by_side, aw
             if query in SQL_CASES:
                 assert_equals_sql(result, SQL_CASES[query], awkward_dir)
             else:
-                assert result.collect()
+                stated, expected = INVARIANTS[query]
+                found = spark.sql(stated, result=result)
+                assert bag(found) == bag(run_sql(expected, awkward_dir)[1])
 
     side_by_side(check)
 

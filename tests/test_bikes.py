@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from citytally.plans.bikes import jobs, load, movements, stations
+from citytally.session import session_settings
 from citytally.sources.feeds import BIKE_TRIPS, DOCK_EVENTS
 from tests.support import bag, table, write_csv_file
 
@@ -56,11 +57,17 @@ def test_a_repeated_trip_is_no_relocation(spark):
 
 def test_first_rides_are_written_whole_and_in_day_order(spark, tmp_path):
     starts = ["05-02 08:00:00+00", "05-02 08:00:00", "05-01 23:00:00-04", "05-01 25:00:00"]
-    rows = [(f"2018-{start}", "", 1, "Sq, Ave", 2, "B", 3, "Customer", 0) for start in starts]
-    trips = write_csv_file(tmp_path / "trips.csv", list(BIKE_TRIPS.types)[1:], rows)
-    jobs.write_first_rides(spark, trips, str(tmp_path / "out"))
+    lines = [f'007,61,2018-{start},,"Sq, ""Ave""", 1980' for start in starts]
+    header = "bikeid,tripduration,starttime,stoptime,start_station_name,birth_year"
+    (tmp_path / "trips.csv").write_text("\n".join([header, *lines]))
+    jobs.write_first_rides(spark, str(tmp_path / "trips.csv"), str(tmp_path / "out"))
     (part,) = (tmp_path / "out").glob("part-*")
-    assert part.read_text().splitlines() == [
-        '3,2018-05-01 23:00:00-04,,1,"Sq, Ave",2,B,3,Customer,0',
-        '1,2018-05-02 08:00:00+00,,1,"Sq, Ave",2,B,3,Customer,0',
-    ]
+    assert part.read_text().splitlines() == [lines[2], lines[0]]
+
+
+def test_times_in_a_second_layout_are_read_as_on_the_clock(spark, tmp_path):
+    starts = ["2/1/2015 0:00", "03/11/2018 2:30", "2018-05-01 02:00:00", "2/30/2015 0:00", "x"]
+    path = write_csv_file(tmp_path / "trips.csv", ["starttime"], zip(starts))
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        hours = jobs.count_trips_per_hour(spark, path, time_format="M/d/yyyy H:mm")
+        assert dict(hours.collect()) == {0: 1, 2: 2}

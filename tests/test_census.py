@@ -157,10 +157,19 @@ def test_labels_are_ranked_over_all_rows_with_ties_in_code_point_order(spark):
     assert bag(encoded) == bag([([1, 2], 1, "ｚ"), ([1, 2], 2, "𝄞")])
 
 
-def test_too_many_labels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_LABELS", 2)
-    with pytest.raises(ValueError, match="too many"):
-        features.encode_people(census(spark, [(1, 2, label) for label in "abc"]))
+def test_any_number_of_labels_is_numbered(spark, no_broadcast):
+    label = "format_string('%05d', least(id, 49999)) AS category"
+    people = spark.range(75_000).selectExpr("id AS person_id", "1 age", "2 education_num", label)
+    encoded = features.encode_people(people)
+    right = "label_index = (decoded + 1) % 50000 AND decoded = least(person_id, 49999)"
+    assert encoded.where(right).count() == 75_000
+
+
+def test_labels_stay_as_written_even_if_they_look_like_numbers_or_nothing(spark, tmp_path):
+    rows = [(20, 9, ""), (40, 9, "01"), (60, 9, "1")] * 20
+    census(spark, [*rows, (20, 9, None)]).write.parquet(f"{tmp_path}/census_people.parquet")
+    predictions = queries.census_tree_classifier(spark, str(tmp_path))
+    assert bag(predictions.select("category", "predicted")) == bag(2 * row[2:] for row in rows)
 
 
 def test_files_without_ids_are_numbered(spark, tmp_path):

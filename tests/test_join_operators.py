@@ -3,6 +3,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from citytally.operators.joins import lookup_join, one_edit_away, sized_lookup_join
 from citytally.operators.ranges import RangeIndex, cut_into_pieces
@@ -72,6 +73,24 @@ def test_range_join_is_not_quadratic_in_one_long_street(spark, no_broadcast, sha
     assert index.join(points, "point").count() == 200_000
 
 
+@pytest.mark.parametrize(
+    ("low", "high", "point"),
+    [
+        ("array(1L, id)", "array(2L, id)", "array(1L, id)"),
+        ("array(7L)", "array(7L, id)", "array(7L, id)"),
+        ("array(1L, 5L, id)", "array(3L, 5L, id)", "array(3L, 5L, id)"),
+    ],
+)
+def test_twice_the_ranges_across_blocks_give_about_twice_the_join_rows(spark, low, high, point):
+    def join_rows(count):
+        rows = spark.range(count).withColumn("key", F.lit("main"))
+        pieces = cut_into_pieces(rows.selectExpr("key", f"{low} low", f"{high} high"), ["key"])
+        points = rows.selectExpr("key", f"{point} AS point")
+        return RangeIndex(pieces.distinct(), ["key"]).join(points, "point").count()
+
+    assert join_rows(2000) < 2.2 * join_rows(1000)
+
+
 def test_a_very_wide_range_costs_only_the_points_of_its_own_key(spark):
     ranges = [("wide", [0], [10**17]), ("plain", [0], [9])]
     pieces = cut_into_pieces(spark.createDataFrame(ranges, ["key", "low", "high"]), ["key"])

@@ -6,7 +6,7 @@ from citytally.plans.parking import coverage, jobs
 from citytally.plans.parking.matching import SegmentMatcher
 from citytally.plans.parking.report import fastest_rising, trend_report
 from citytally.plans.parking.rules import CURRENT_RULES, LEGACY_COUNTY_CODES, LEGACY_RULES
-from citytally.plans.parking.segments import overlapping_pairs
+from citytally.plans.parking.segments import BOUNDS, nest_in_pages, overlapping_pairs
 from citytally.plans.parking.stored_counts import StoredTicketCounts
 from citytally.plans.parking.tickets import county_spellings
 from citytally.sources.feeds import PARKING_TICKETS, STREET_SEGMENTS
@@ -181,6 +181,21 @@ def test_a_store_refuses_other_rules_than_its_first(segments, tmp_path):
         StoredTicketCounts(str(tmp_path), segments, replace(CURRENT_RULES, years=(2019, 2020)))
 
 
+def test_a_store_refuses_a_changed_street_map_but_not_a_reordered_one(segments, tmp_path):
+    StoredTicketCounts(str(tmp_path), segments)
+    StoredTicketCounts(str(tmp_path), segments.repartition(3))
+    with pytest.raises(ValueError, match="other segments"):
+        StoredTicketCounts(str(tmp_path), segments.replace(1, 77, "physicalid"))
+
+
+def test_a_hot_street_is_indexed_in_full_pages(spark):
+    bounds = (f"'1' AS {name}" for name in BOUNDS)
+    names = ["'MAIN ST' AS full_stree", "'Main St' AS st_label", "1 AS borocode"]
+    segments = spark.range(250_050).selectExpr("id AS physicalid", *names, *bounds)
+    in_order = "segments.physicalid = sequence(page * 100, least(page * 100 + 99, 250049))"
+    assert bag(nest_in_pages(segments).selectExpr(in_order)) == {(True,): 2501}
+
+
 def test_a_damaged_report_is_not_totalled(spark, tmp_path):
     # The second line is damaged on purpose for the test.
     (tmp_path / "report.csv").write_text("1,3,0,1,0,0,-0.6\n2,0,x,0,0,0,0.0\n")

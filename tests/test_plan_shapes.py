@@ -1,6 +1,7 @@
 """Properties of the physical plans that results alone would not show."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from citytally.plans.sales import queries as sales
 from citytally.plans.schools import queries as schools
 from citytally.plans.text import queries as text
 from citytally.plans.transit import queries as transit
+from citytally.sources.parquet_files import write_table
 from tests.support import final_plan
 
 SHUFFLES = {
@@ -63,3 +65,12 @@ def test_the_address_join_needs_no_broadcast(spark, data_dir, no_broadcast):
     plan = final_plan(parking.address_range_join(spark, data_dir))
     assert re.search(r"SortMergeJoin \[_cell#", plan)
     assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("query", [parking.address_range_join, parking.legacy_report_changes])
+def test_raw_tickets_are_scanned_once_in_all(spark, data_dir, query):
+    with patch("citytally.sources.scratch.write_table", side_effect=write_table) as write:
+        result = query(spark, data_dir)
+    steps = [result, *(call.args[0] for call in write.call_args_list)]
+    plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*street_name", plans)) == 1

@@ -1,7 +1,10 @@
+import random
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
-from citytally.plans.sales import jobs, products
+from citytally.plans.sales import baskets, jobs, products
 from citytally.sources.feeds import PURCHASES
 from tests.support import bag, table, write_csv_file
 
@@ -58,3 +61,17 @@ def test_a_load_sets_bad_rows_aside_and_replaces_the_previous_one(spark, tmp_pat
     reasons = ["no_customer", "no_product", "bad_date", "bad_cost"]
     rejected = [(*row, reason) for row, reason in zip(purchases.collect()[1:], reasons)]
     assert bag(store.quarantine.read()) == bag(rejected)
+
+
+def test_large_baskets_count_in_full_when_they_are_cut_into_blocks(spark):
+    draw, shelf = random.Random(3), [f"P{number}" for number in range(60)]
+    bought = [sorted(draw.sample(shelf, size)) for size in [50, 50, 30, *[1, 2, 3] * 10]]
+    rows = [(f"T{number}", product) for number, basket in enumerate(bought) for product in basket]
+    purchases = table(spark, PURCHASES, "transaction_id product_id", rows + rows[:40])
+    own = Counter(product for _, product in rows)
+    shared = Counter(pair for basket in bought for pair in combinations(basket, 2))
+    assert bag(baskets.product_pairs(purchases, block_products=8)) == bag(
+        (a, b, count, own[a], own[b], count * len(bought) / (own[a] * own[b]))
+        for (a, b), count in shared.items()
+        if count > 1
+    )

@@ -55,15 +55,11 @@ def test_a_file_with_swapped_columns_is_not_misread(spark, tmp_path, multi_line)
     (tmp_path / "b.csv").write_text("Item Cost,Product ID\n1,P\n")
     columns = ["product_id", "item_cost"]
     rows = csv_files.read_feed(spark, str(tmp_path), PURCHASES, columns, multi_line=multi_line)
-    with pytest.raises(Exception, match="header does not conform"):
-        rows.collect()
+    assert rows.collect() == [("P", "1"), ("P", "1")]
 
 
 @pytest.mark.parametrize(("last_cell", "is_split"), [('a,"b"', True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(
-    spark, tmp_path, monkeypatch, last_cell, is_split
-):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
+def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, last_cell, is_split):
     products = [*(f"P,{n}" for n in range(1000)), last_cell]
     path = write_csv_file(tmp_path / "large.csv", ["Product ID"], zip(products))
     with session_settings(spark, SMALL_BLOCKS):
@@ -135,6 +131,31 @@ def test_written_texts_keep_their_lines(spark, tmp_path):
     assert bag(text_files.read_lines(spark, folder)) == bag(lines)
 
 
+def test_a_leading_zero_width_space_survives_wherever_it_falls(spark, tmp_path):
+    rows = [(name, n, f"\ufeff{n}") for name in "abc" for n in range(30)]
+    lines = spark.createDataFrame(rows, ["f", "n", "text"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        text_files.write_named_files(lines, f"{tmp_path}/named", name="f", order="n", text="text")
+    text_files.write_texts(lines, "text", f"{tmp_path}/plain")
+    assert bag(text_files.read_numbered_lines(spark, f"{tmp_path}/named")) == bag(rows)
+    assert bag(text_files.read_lines(spark, f"{tmp_path}/plain")) == bag(lines.select("text"))
+
+
+@pytest.mark.parametrize("write", [csv_files.write_report, csv_files.write_report_file])
+def test_a_report_is_replaced_only_by_a_complete_one(spark, tmp_path, write):
+    def report(expression):
+        rows = spark.range(1).selectExpr(f"{expression} AS n")
+        write(rows, f"{tmp_path}/report", ["n"], ["N"], overwrite=True)
+
+    report("1")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        report("1 div id")
+    assert spark.read.text(f"{tmp_path}/report").collect() == [("N",), ("1",)]
+    report("2")
+    assert spark.read.text(f"{tmp_path}/report").collect() == [("N",), ("2",)]
+    assert spark.read.text(f"{tmp_path}/report.replaced-*").collect() == [("N",), ("1",)]
+
+
 def test_sorted_files_follow_each_other_in_name_order(spark, tmp_path):
     rows = spark.range(1000).select((F.col("id") * 37 % 1000).alias("n"))
     written = write_sorted_table(rows, str(tmp_path / "sorted"), ["n"], files=3)

@@ -1,7 +1,9 @@
 """Late rows, restarts and failures. Every delivery is handled by a new instance of its job."""
 
+import os
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,13 @@ from pyspark.errors import StreamingQueryException
 from citytally.session import session_settings
 from citytally.sources.csv_files import write_csv
 from citytally.sources.feeds import STREET_SEGMENTS
-from citytally.streaming.bikes import ClosedDays, FirstRides, HourHistogram, TripIngest
+from citytally.streaming.bikes import (
+    BikeWhereabouts,
+    ClosedDays,
+    FirstRides,
+    HourHistogram,
+    TripIngest,
+)
 from citytally.streaming.mail import ReciprocalPairs
 from citytally.streaming.parking import SegmentYearCounts
 from citytally.streaming.peaks import EventPeak, TripPeak
@@ -104,12 +112,19 @@ def test_a_closed_day_is_emitted_once_and_stays_closed(spark, tmp_path):
         assert emitted(*still_open, (3, "9000-01-01 00:00:00")) == []
         assert emitted((4, "2018-05-01 01:00:00"), (5, "2018-05-02 07:00:00")) == [first]
         assert emitted((6, "2018-05-01 00:30:00"), (7, "2018-05-09 07:00:00")) == [first, second]
-    assert spark.read.format("statestore").load(str(tmp_path / "job/checkpoint")).count() == 1
+    assert feeder.job().table.read().count() == 1
 
 
-@pytest.mark.parametrize("listed", [0, 10])
-def test_a_late_event_takes_its_place_in_the_running_count(spark, tmp_path, monkeypatch, listed):
-    monkeypatch.setattr("citytally.streaming.peaks.MAX_LISTED_HOURS", listed)
+def test_a_mistyped_year_goes_to_quarantine_and_closes_no_day(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, ClosedDays, "line_no starttime")
+    may = [(day, f"2018-05-{day:02d} 08:00:00") for day in range(1, 31)]
+    feeder.deliver((99, "2019-05-01 08:00:00"), *may[:10])
+    emitted = feeder.deliver_with_failure(*may[10:], nth=3)
+    assert sorted(row.line_no for row in emitted.collect()) == list(range(1, 30))
+    assert feeder.job().quarantine.read().select("line_no").collect() == [(99,)]
+
+
+def test_a_late_event_takes_its_place_in_the_running_count(spark, tmp_path):
     early, late = datetime(2018, 5, 1), datetime(2018, 5, 9)
     feeder = Feeder(spark, tmp_path, EventPeak, "line_no event_time event_kind")
     rows = [(1, late, "undock"), (3, late, "undock"), (4, late, "undock")]
@@ -150,3 +165,73 @@ def test_a_running_job_picks_up_files_and_fills_empty_years_with_zero(spark, tmp
         assert [row.tickets for row in sorted(feeder.job().result().collect())] == [1, 0, 0, 0, 2]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_an_old_file_counts_exactly_once_after_a_restart(spark, tmp_path, file_format):
+    feeder = Feeder(spark, tmp_path, HourHistogram, "starttime", file_format)
+    feeder.deliver(["2018-05-09 06:00:00"])
+    feeder.drop(["2018-04-01 06:00:00"])
+    for path in Path(feeder.inbox, "1").iterdir():
+        os.utime(path, (0, path.stat().st_mtime - 31 * 86_400))
+    assert feeder.run().collect() == feeder.run().collect() == [(6, 2)]
+
+
+def arrive(inbox: Path, name: str, content: str) -> None:
+    (inbox / "_incoming").write_bytes(content.encode())
+    os.utime(inbox / "_incoming", (0, 10**9 - len(list(inbox.iterdir())) * 10**7))
+    (inbox / "_incoming").rename(inbox / name)
+
+
+def dock_log(*events: str) -> str:
+    lines = (f"2015-02-01 {event}\r\n" for event in events)
+    return "time,bikeid,station_id,event\r\n" + "".join(lines)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "options", "content", "expected"),
+    [
+        (
+            EventPeak,
+            {},
+            dock_log("07:00:00,1,5,undock", "08:00:00,2,5,undock", "08:00:00,1,6,dock"),
+            [(2,)],
+        ),
+        (
+            SalesSummary,
+            {"headings": ["Customer ID", "Product ID", "Item Cost"], "multi_line": True},
+            'Customer ID,Product ID,Item Cost\r\n1,"P\n",2\r\n2,"P\n",3\n',
+            [("P\n", 2, 5)],
+        ),
+    ],
+    ids=["dock log", "purchases"],
+)
+def test_a_job_started_on_an_empty_inbox_takes_a_raw_feed(
+    spark, tmp_path, job_type, options, content, expected
+):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = job_type(spark, str(tmp_path / "job"))
+    running = job.start(str(inbox), file_format="csv", interval="1 second", partitions=2, **options)
+    try:
+        running.processAllAvailable()
+        arrive(inbox, "first.csv", content)
+        running.processAllAvailable()
+        assert job.result().collect() == expected
+    finally:
+        running.stop()
+
+
+def test_whereabouts_follow_time_then_file_name_then_line(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = BikeWhereabouts(spark, str(tmp_path / "job"))
+    job.catch_up(str(inbox))
+    assert job.result().collect() == []
+    tied = ["08:00:00,1,9,undock", "08:00:00,2,9,undock", "08:00:00,2,,dock"]
+    arrive(inbox, "b.csv", dock_log(*tied, "08:00:00,3,9,undock", "09:00:00,1,7,fault"))
+    with interrupted_commit(), pytest.raises(StreamingQueryException):
+        job.catch_up(str(inbox))
+    arrive(inbox, "a.csv", dock_log("08:00:00,1,4,dock", "09:00:00,3,4,dock", "09:00:00,,4,dock"))
+    job.catch_up(str(inbox))
+    eight, nine = datetime(2015, 2, 1, 8), datetime(2015, 2, 1, 9)
+    expected = [(1, True, 9, eight), (2, False, None, eight), (3, False, 4, nine)]
+    assert bag(job.result()) == bag(expected)
