@@ -62,7 +62,8 @@ def _head_middle_and_tail(low: Column, high: Column) -> Column:
     for depth in reversed(depths):
         block = F.slice(low, 1, depth)
         leaves = (F.array_size(low) > depth) & (block < F.slice(high, 1, depth))
-        bits = F.greatest(F.length(F.bin(F.get(low, depth))), F.lit(_FINEST_BITS))
+        # The head's bounds must differ in this group, or it would be cut on its endless last one.
+        bits = F.greatest(F.length(F.bin(F.get(low, depth) + 1)), F.lit(_FINEST_BITS))
         limit = _shifted(F.lit(1).cast("long"), "left", bits)
         last = F.concat(block, F.array(limit - 1, F.lit(_ABOVE_ANY_GROUP)))
         seams.append((leaves, last, F.concat(block, F.array(limit))))
