@@ -147,13 +147,16 @@ def test_a_report_is_replaced_only_by_a_complete_one(spark, tmp_path, write):
         rows = spark.range(1).selectExpr(f"{expression} AS n")
         write(rows, f"{tmp_path}/report", ["n"], ["N"], overwrite=True)
 
+    def records(name):
+        return [row.asDict() for row in spark.read.csv(f"{tmp_path}/{name}", header=True).collect()]
+
     report("1")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         report("1 div id")
-    assert spark.read.text(f"{tmp_path}/report").collect() == [("N",), ("1",)]
+    assert records("report") == [{"N": "1"}]
     report("2")
-    assert spark.read.text(f"{tmp_path}/report").collect() == [("N",), ("2",)]
-    assert spark.read.text(f"{tmp_path}/report.replaced-*").collect() == [("N",), ("1",)]
+    assert records("report") == [{"N": "2"}]
+    assert records("report.replaced-*") == [{"N": "1"}]
 
 
 def test_sorted_files_follow_each_other_in_name_order(spark, tmp_path):
