@@ -56,6 +56,11 @@ def _row_key(id_column: str, text: ColumnOrName) -> Column:
     return F.struct(id_.isNull().alias("no_id"), id_.alias("id"), F.xxhash64(text).alias("text"))
 
 
+def _flat(row: Column) -> Column:
+    """A row key as one text. Joins cast structs, and then cannot reuse a shuffle by them."""
+    return F.concat_ws(":", row["text"], row["id"].cast("string"))
+
+
 def _outlines(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each `row` with its set's `digest`, `size` and `watched` shingles."""
     # Twice the share by which similar sets may differ: enough to dismiss any that is half its own.
@@ -242,10 +247,11 @@ def drop_similar_texts(
     Null ids come last, and of rows that repeat both id and text one stays.
     """
     key = unused_name(docs, "_row")
-    followers = _classified(docs, join, id_column, text).where("row != leader").select("row")
+    classified = _classified(docs, join, id_column, text)
+    followers = classified.where("row != leader").select(_flat(F.col("row")).alias(key))
     return (
-        docs.withColumn(key, _row_key(id_column, text))
-        .join(stored(followers.toDF(key), "followers"), key, "left_anti")
+        docs.withColumn(key, _flat(_row_key(id_column, text)))
         .dropDuplicates([key])
+        .join(stored(followers.distinct(), "followers"), key, "left_anti")
         .drop(key)
     )

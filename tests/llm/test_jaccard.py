@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citytally.llm.jaccard import JaccardJoin, drop_similar_texts, similar_text_classes
 from citytally.llm.set_index import BlockIndex, Overlaps, link_tile
 from tests.llm.support import ODD_TEXTS, documents, edited, lower_words, prose, smallest_reachable
-from tests.support import bag
+from tests.support import bag, final_plan
 
 PREFIX = pa.list_(pa.struct({"shingle": pa.int64(), "remaining": pa.int64()}))
 
@@ -114,7 +114,10 @@ def test_one_whole_row_of_each_class_stays_despite_null_and_repeated_ids(spark,
     dropped = [(3, a), (None, a), (5, edited(draw, a, 2)), (None, c), (None, edited(draw, d, 1))]
     docs = spark.createDataFrame(dropped + kept, "doc_id long, text string")
     docs = docs.withColumns({name: F.lit(7) for name in ("_row", "row", "size")})
-    assert bag(drop_similar_texts(docs)) == bag([(*row, 7, 7, 7) for row in kept])
+    remaining = drop_similar_texts(docs)
+    assert bag(remaining) == bag([(*row, 7, 7, 7) for row in kept])
+    # One shuffle of the rows, and one of the keys that go.
+    assert final_plan(remaining).count("Exchange hashpartitioning") == 2
 
 
 def test_no_documents_give_no_classes(spark):
