@@ -2,22 +2,24 @@
 
 1. Texts with equal sets become one node, so exact copies cost nothing further.
 2. Nodes with too many shingles that no other node has are dismissed. In most corpora that is most.
-3. The others order their shingles from rare to common. Two similar sets share one in their
-   prefixes, and a common passage reaches a prefix only if the text has little else.
-4. Nodes are grouped by their `anchor`, the prefix shingle that most prefixes have, which near
+3. Such shingles matter only by their number. Nodes of one size that differ in nothing else, like
+   a template with serial numbers, are `variants` of one `core`, and one of them stands for all.
+4. Shared shingles are ordered from rare to common. Two similar sets share one in their prefixes,
+   and a common passage reaches a prefix only if the text has little else.
+5. Nodes are grouped by their `anchor`, the prefix shingle that most prefixes have, which near
    copies mostly agree on. Groups are cut into blocks of bounded size.
-5. Two blocks whose prefixes meet make a tile, which `set_index` joins. A node is sent only to the
+6. Two blocks whose prefixes meet make a tile, which `set_index` joins. A node is sent only to the
    tiles in which it has a candidate, and each pair of nodes belongs to one tile.
 
 Nothing is capped or sampled: up to collisions of 64-bit hashes, every link is found. A large group
-of differing near copies is spread over many tiles, whose number is quadratic in its blocks.
+of near copies with different cores is spread over tiles, whose number is quadratic in its blocks.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytally.functions import ColumnOrName
@@ -108,20 +110,41 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return once.select("node", "copies", "size", shingles.alias("shingles"))
 
 
-def _prefix_entries(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The shared shingles of each node's prefix, with the number `remaining` from there on."""
-    elements = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+def _shared_parts(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The nodes with enough `shared` shingles to link: those `shingles`, rare ones first.
+
+    Their `core` is 128 bits that stand for these shingles and the whole set's `size`.
+    """
+    elements = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = stored(elements.groupBy("shingle").count().where("count > 1"), "shared-shingles")
-    # Counting from the common end needs no rows for a set's own shingles, which come first.
-    from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    core = F.struct(F.xxhash64("size", "shingles"), F.xxhash64("shingles", "size"))
     return (
         elements.join(shared, "shingle")
-        .withColumn("remaining", F.row_number().over(from_the_end).cast("long"))
-        .where(F.col("remaining") * ratio.denominator >= F.col("size") * ratio.numerator)
-        .drop("count")
+        .groupBy("node")
+        .agg(rare_first.alias("shingles"), F.count("*").alias("shared"))
+        .join(sets.drop("shingles"), "node")
+        .where(F.col("shared") * ratio.denominator >= F.col("size") * ratio.numerator)
+        .withColumn("core", core)
+    )
+
+
+def _cores(parts: DataFrame) -> DataFrame:
+    """One node for all `variants` of each core, with the `copies` of them all."""
+    return parts.groupBy("core", "size", "shared", "shingles").agg(
+        F.min("node").alias("node"), F.sum("copies").alias("copies"), F.count("*").alias("variants")
     )
 
 
+def _prefix_entries(cores: DataFrame, ratio: Fraction) -> DataFrame:
+    """The shared shingles of each node's prefix, with the number `remaining` from there on."""
+    top, bottom = ratio.as_integer_ratio()
+    # A set's own shingles come first. The prefix ends where too few remain for any partner.
+    prefix = F.slice("shingles", 1, F.expr(f"int(shared - (size * {top} - 1) div {bottom})"))
+    entries = cores.select("node", "size", "shared", F.posexplode(prefix).alias("place", "shingle"))
+    return entries.selectExpr("node", "size", "shingle", "shared - place AS remaining")
+
+
 def _largest_partner(ratio: Fraction) -> Column:
     """The largest set that can be similar if an entry is the first that the two have in common."""
     top, bottom = ratio.as_integer_ratio()
@@ -186,6 +209,26 @@ def _tiles(anchored: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
+def _variant_summaries(
+    summaries: DataFrame, parts: DataFrame, cores: DataFrame, ratio: Fraction
+) -> DataFrame:
+    """The links that tiles do not see: among a core's variants, and to that core's partners."""
+    union = 2 * F.col("size") - F.col("shared")
+    alike = F.col("shared") * ratio.denominator >= union * ratio.numerator
+    linked = (
+        cores.where("variants > 1")
+        .select("core", "node", F.when(alike, F.col("copies")).alias("inside"))
+        .join(summaries.groupBy("node").agg(F.sum("links").alias("outside")), "node", "left")
+        .dropna("all", subset=["inside", "outside"])
+        .withColumnRenamed("node", "root")
+    )
+    inside = F.col("inside") - F.col("copies")
+    outside = F.when(F.col("node") != F.col("root"), F.col("outside"))
+    return lookup_join(parts, linked, ["core"]).select(
+        "node", "root", (F.zeroifnull(inside) + F.zeroifnull(outside)).alias("links")
+    )
+
+
 def _classified(docs: DataFrame, join: JaccardJoin, id_column: str, text: ColumnOrName):
     """Each `row` with its set's `size`, its `n_links` and the first row of its class, `leader`."""
     ratio = join.ratio
@@ -193,18 +236,22 @@ def _classified(docs: DataFrame, join: JaccardJoin, id_column: str, text: Column
     outlines = stored(_outlines(texts, join), "set-outlines")
     nodes = stored(_nodes(outlines, ratio), "distinct-sets")
     sets = stored(_whole_sets(texts, nodes, join.shingle_words), "whole-sets")
-    entries = stored(_prefix_entries(sets, ratio), "prefix-entries")
-    anchored = stored(_anchored(entries, ratio), "anchored-sets")
+    parts = stored(_shared_parts(sets, ratio), "shared-parts")
+    cores = stored(_cores(parts), "cores")
+    anchored = stored(_anchored(_prefix_entries(cores, ratio), ratio), "anchored-sets")
 
     def summarize(tile: pa.Table) -> pa.Table:
         return summarize_tile(tile, *link_tile(tile, ratio))
 
-    summaries = (
-        sets.join(anchored.select("node", "prefix"), "node")
+    tiled = (
+        cores.select("node", "copies", "size", "shingles")
+        .join(anchored.select("node", "prefix"), "node")
         .join(_tiles(anchored, join), "node")
         .groupBy("low", "high")
         .applyInArrow(summarize, TILE_SUMMARY)
     )
+    tiled = stored(tiled, "core-summaries")
+    summaries = tiled.union(_variant_summaries(tiled, parts, cores, ratio))
     return outlines.join(resolve_classes(nodes, summaries), "digest", "left").select(
         "row",
         "size",

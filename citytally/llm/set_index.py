@@ -103,8 +103,8 @@ class Overlaps:
 def link_tile(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows, one that `probes` and one that is `indexed`, that reach the threshold.
 
-    Rows have a `size`, their `shingles` and their `prefix`. Where two rows have both roles, the
-    pair is given once.
+    Rows have a `size`, their `prefix`, and at least those `shingles` that others may have too.
+    Where two rows have both roles, the pair is given once.
     """
     sizes, probes, indexed = (tile[name].to_numpy() for name in ("size", "probes", "indexed"))
     index = BlockIndex(tile["prefix"].combine_chunks(), sizes, indexed, threshold)

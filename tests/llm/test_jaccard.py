@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from citytally.llm import jaccard
 from citytally.llm.jaccard import JaccardJoin, drop_similar_texts, similar_text_classes
 from citytally.llm.set_index import BlockIndex, Overlaps, link_tile
 from tests.llm.support import ODD_TEXTS, documents, edited, lower_words, prose, smallest_reachable
@@ -107,6 +108,24 @@ def test_classes_and_link_counts_equal_brute_force(spark, join):
     assert bag(similar_text_classes(documents(spark, texts), join)) == bag(brute_force(texts, join))
 
 
+def test_variants_of_a_template_are_compared_once_and_keep_all_their_links(spark):
+    draw, join = random.Random(18), JaccardJoin()
+    close, bridged, apart = (prose(draw, 104) for _ in range(3))
+
+    def variants(template, name, count, own_words):
+        serials = (" ".join(f"{name}{n}-{k}" for k in range(own_words)) for n in range(count))
+        return [f"{template} {serial}" for serial in serials]
+
+    # With 20 words of their own, variants are similar to the template but not to each other.
+    texts = [*variants(close, "c", 600, 1), *variants(close, "c", 3, 1), edited(draw, close, 1)]
+    texts += [bridged, *variants(bridged, "b", 30, 20), *variants(bridged, "b", 2, 20)]
+    texts += [*variants(apart, "a", 30, 20), *variants(apart, "a", 1, 20)]
+    with patch.object(jaccard, "_tiles", side_effect=jaccard._tiles) as tiles:
+        classes = similar_text_classes(documents(spark, texts), join)
+    assert bag(classes) == bag(brute_force(texts, join))
+    assert tiles.call_args.args[0].count() == 4
+
+
 def test_one_whole_row_of_each_class_stays_despite_null_and_repeated_ids(spark, no_broadcast):
     draw = random.Random(9)
     a, b, c, d = (prose(draw, 200) for _ in range(4))
