@@ -1,6 +1,6 @@
 """Preparing a text corpus for training: archives, extraction, filters, duplicates and tokens.
 
-Spark partitions and shuffles the work; inside a task, Arrow batches of a few megabytes go through
+Spark partitions and shuffles the work; inside a task, Arrow batches of two megabytes go through
 NumPy. Operators that add columns replace any input columns of the same names and keep the others.
 """
 

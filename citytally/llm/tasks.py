@@ -21,7 +21,7 @@ _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 def bound_batches(spark: SparkSession) -> None:
     """Keep Arrow batches small, unless the user chose a size: their arrays take 30 times that."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def whole_text(column: ColumnOrName) -> Column:

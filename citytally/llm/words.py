@@ -50,30 +50,45 @@ def hash_words(words: pa.Array) -> np.ndarray:
 class WordMemo:
     """Remembers what `compute` gave for words, in about `max_bytes` of Arrow arrays.
 
-    A dictionary of Python objects would take five times the memory. A word that is crowded out of
-    its slot, or forgotten when the memo is full, is computed again.
+    A dictionary of Python objects would take five times the memory. When the memo is full, it keeps
+    only the words that were asked for most often. Any that is forgotten, or crowded out of its
+    slot, is computed again.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 * 2**20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 24 * 2**20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._forget()
-
-    def _forget(self) -> None:
         # Unused slots point to the empty text, which equals no word.
-        self._entries = np.zeros(self._max_bytes // 8, np.int32)
-        self._words, self._results = pa.array([""]), self._compute([""])
+        self._entries = np.zeros(max_bytes // 8, np.int32)
+        self._words, self._results = pa.array([""]), compute([""])
+        self._hits = np.zeros(1, np.int32)
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        return hash_words(words) % np.uint64(len(self._entries))
+
+    def _forget_rare_words(self) -> None:
+        most_used = 1 + np.argsort(-self._hits[1:])[: len(self._hits) // 3]
+        kept = np.append(0, most_used[::-1])
+        self._words, self._results = self._words.take(kept), self._results.take(kept)
+        # Halving lets the words of a new source overtake those of an earlier one.
+        self._hits = self._hits[kept] // 2
+        self._entries[:] = 0
+        self._entries[self._slots(self._words)] = np.arange(len(kept))
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of some distinct words."""
         if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._forget()
-        slots = hash_words(words) % np.uint64(len(self._entries))
+            self._forget_rare_words()
+        slots = self._slots(words)
         entries = self._entries[slots]
         unknown = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        self._hits[entries[~unknown]] += 1
         if unknown.any():
             new = words.filter(unknown)
             self._results = pa.concat_arrays([self._results, self._compute(strings(new))])
             entries[unknown] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, new])
+            self._hits = np.pad(self._hits, (0, len(new)))
             self._entries[slots[unknown]] = entries[unknown]
+            # Arrow's allocator would hold on to the replaced arrays for the worker's whole life.
+            pa.default_memory_pool().release_unused()
         return self._results.take(entries)

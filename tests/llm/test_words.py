@@ -28,3 +28,12 @@ def test_a_tiny_memo_stays_right_through_collisions_and_forgetting():
     for start in range(0, 300, 7):
         words = [str(number) for number in range(start, start + 20)]
         assert memo(pa.array(words)).to_pylist() == [word[::-1] for word in words]
+
+
+def test_a_full_memo_keeps_the_word_that_is_asked_for_most():
+    asked = []
+    memo = WordMemo(lambda words: asked.extend(words) or pa.array(words), max_bytes=100_000)
+    for number in range(60):
+        memo(pa.array(["common", str(number) * 5000]))
+    memo(pa.array([str(number) * 5000 for number in range(60)]))
+    assert asked.count("common") == 1 and len(asked) > 100
