@@ -11,8 +11,9 @@
 6. Two blocks whose prefixes meet make a tile, which `set_index` joins. A node is sent only to the
    tiles in which it has a candidate, and each pair of nodes belongs to one tile.
 
-Nothing is capped or sampled: up to collisions of 64-bit hashes, every link is found. A large group
-of near copies with different cores is spread over tiles, whose number is quadratic in its blocks.
+Nothing is capped or sampled: up to collisions of 64-bit hashes, every link is found. To count the
+links in a large group of near copies takes a tile for every two of its blocks. Classes alone take
+far fewer: blocks first meet their neighbours, and what that connects is not compared again.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytally.functions import ColumnOrName
-from citytally.llm.links import TILE_SUMMARY, resolve_classes, summarize_tile
+from citytally.llm.links import TILE_SUMMARY, components_of, resolve_classes, summarize_tile
 from citytally.llm.set_index import link_tile
 from citytally.llm.shingles import outline_sets, shingle_sets
 from citytally.llm.tasks import batch_column, stored, unused_name, whole_text, with_fields
@@ -34,13 +35,15 @@ from citytally.operators.joins import lookup_join
 class JaccardJoin:
     """When two texts link, and about how many sets or shingles a block holds, whichever is less.
 
-    The block sizes bound a task's memory and have no effect on the result.
+    The block sizes bound a task's memory. Where links need not be counted, a group of more than
+    `crowded_blocks` is worth a first pass over neighbouring blocks. Neither changes the result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     block_sets: int = 256
     block_shingles: int = 500_000
+    crowded_blocks: int = 16
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.ratio <= 1:
@@ -152,7 +155,10 @@ def _largest_partner(ratio: Fraction) -> Column:
 
 
 def _anchored(entries: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each node's `anchor`, and as its `prefix` the entries in lists that can yield a pair."""
+    """Each node's `anchor`, and as its `prefix` the entries in lists that can yield a pair.
+
+    A node is `settled` once all nodes of its anchor are known to be of one class.
+    """
     useful = (
         entries.groupBy("shingle")
         .agg(
@@ -168,45 +174,105 @@ def _anchored(entries: DataFrame, ratio: Fraction) -> DataFrame:
             F.max(F.struct("length", "shingle"))["shingle"].alias("anchor"),
             F.collect_list(F.struct("shingle", "remaining")).alias("prefix"),
         )
+        .withColumn("settled", F.lit(False))
     )
 
 
 def _meetings(anchored: DataFrame, ratio: Fraction) -> DataFrame:
     """Each node with its `anchor` and every `other` anchor in whose group it has a candidate."""
-    entries = anchored.select("node", "size", "anchor", F.inline("prefix"))
+    entries = anchored.select("node", "size", "anchor", "settled", F.inline("prefix"))
     groups = entries.groupBy("shingle", F.col("anchor").alias("other")).agg(
         F.min("size").alias("smallest"), F.max(_largest_partner(ratio)).alias("largest_partner")
     )
     return (
         lookup_join(entries, groups, ["shingle"])
         .where(_largest_partner(ratio) >= F.col("smallest"))
-        .where("largest_partner >= size")
+        .where("largest_partner >= size and not (settled and other = anchor)")
         .select("node", "anchor", "other")
         .distinct()
     )
 
 
-def _tiles(anchored: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The tiles of each node, as a `low` and a `high` block, and its roles in them."""
+def _large_groups(anchored: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each `anchor` whose nodes do not fit in one block, with the number of `parts` they need."""
     needed = F.greatest(F.count("*") / join.block_sets, F.sum("size") / join.block_shingles)
     parts = anchored.groupBy("anchor").agg(F.least(F.ceil(needed), F.count("*")).alias("parts"))
-    large = stored(parts.where("parts > 1"), "large-groups")
-    own = F.struct("anchor", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
+    return stored(parts.where("parts > 1"), "large-groups")
+
+
+def _tiles(
+    anchored: DataFrame, large: DataFrame, ratio: Fraction, neighbours_only: bool = False
+) -> DataFrame:
+    """The tiles of each node, as a `low` and a `high` block, and its roles in them.
+
+    `neighbours_only` leaves the tiles of large groups whose blocks' numbers differ by one at most.
+    """
+    own_part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    own = F.struct("anchor", own_part.alias("part"))
     other = F.struct(F.col("other").alias("anchor"), "part")
-    return (
-        _meetings(anchored, join.ratio)
+    meetings = (
+        _meetings(anchored, ratio)
         .join(large, "anchor", "left")
         .join(large.toDF("other", "other_parts"), "other", "left")
         .fillna(1, ["parts", "other_parts"])
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
-        .select(
-            "node",
-            F.least(own, other).alias("low"),
-            F.greatest(own, other).alias("high"),
-            (own <= other).alias("indexed"),
-            (own >= other).alias("probes"),
-        )
     )
+    first, last = F.lit(0), F.col("other_parts") - 1
+    if neighbours_only:
+        first, last = F.greatest(first, own_part - 1), F.least(last, own_part + 1)
+        meetings = meetings.where("parts > 1 or other_parts > 1").where(first <= last)
+    return meetings.withColumn("part", F.explode(F.sequence(first, last))).select(
+        "node",
+        F.least(own, other).alias("low"),
+        F.greatest(own, other).alias("high"),
+        (own <= other).alias("indexed"),
+        (own >= other).alias("probes"),
+    )
+
+
+def _tile_summaries(
+    cores: DataFrame, anchored: DataFrame, tiles: DataFrame, ratio: Fraction
+) -> DataFrame:
+    """Send each core to its tiles, and join and summarise each tile."""
+
+    def summarize(tile: pa.Table) -> pa.Table:
+        return summarize_tile(tile, *link_tile(tile, ratio))
+
+    summaries = (
+        cores.select("node", "copies", "size", "shingles")
+        .join(anchored.select("node", "prefix"), "node")
+        .join(tiles, "node")
+        .groupBy("low", "high")
+        .applyInArrow(summarize, TILE_SUMMARY)
+    )
+    return stored(summaries, "core-summaries")
+
+
+def _settled(anchored: DataFrame, summaries: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Give an anchor of its own to every class found so far that fills more than a block."""
+    classes = components_of(summaries).select("node", F.xxhash64("component").alias("anchor"))
+    members = anchored.select("node", "size").join(classes, "node")
+    moved = members.join(_large_groups(members, join), "anchor", "left_semi")
+    moved = moved.select("node", F.col("anchor").alias("new"))
+    return (
+        anchored.join(moved, "node", "left")
+        .withColumns({"anchor": F.coalesce("new", "anchor"), "settled": F.col("new").isNotNull()})
+        .drop("new")
+    )
+
+
+def _core_summaries(cores: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """Summaries of all links between cores, or without `count_links` of enough for the classes."""
+    ratio = join.ratio
+    anchored = stored(_anchored(_prefix_entries(cores, ratio), ratio), "anchored-sets")
+    large = _large_groups(anchored, join)
+    if count_links or large.where(F.col("parts") > join.crowded_blocks).isEmpty():
+        return _tile_summaries(cores, anchored, _tiles(anchored, large, ratio), ratio)
+
+    near_tiles = _tiles(anchored, large, ratio, neighbours_only=True)
+    near = _tile_summaries(cores, anchored, near_tiles, ratio)
+    regrouped = stored(_settled(anchored, near, join), "regrouped-sets")
+    open_tiles = _tiles(regrouped, _large_groups(regrouped, join), ratio)
+    return near.union(_tile_summaries(cores, regrouped, open_tiles, ratio))
 
 
 def _variant_summaries(
@@ -229,8 +295,10 @@ def _variant_summaries(
     )
 
 
-def _classified(docs: DataFrame, join: JaccardJoin, id_column: str, text: ColumnOrName):
-    """Each `row` with its set's `size`, its `n_links` and the first row of its class, `leader`."""
+def _classified(
+    docs: DataFrame, join: JaccardJoin, id_column: str, text: ColumnOrName, count_links: bool
+) -> DataFrame:
+    """Each `row` with its set's `size`, its class's first row as `leader`, and maybe `n_links`."""
     ratio = join.ratio
     texts = docs.select(_row_key(id_column, text).alias("row"), whole_text(text).alias("text"))
     outlines = stored(_outlines(texts, join), "set-outlines")
@@ -238,26 +306,15 @@ def _classified(docs: DataFrame, join: JaccardJoin, id_column: str, text: Column
     sets = stored(_whole_sets(texts, nodes, join.shingle_words), "whole-sets")
     parts = stored(_shared_parts(sets, ratio), "shared-parts")
     cores = stored(_cores(parts), "cores")
-    anchored = stored(_anchored(_prefix_entries(cores, ratio), ratio), "anchored-sets")
-
-    def summarize(tile: pa.Table) -> pa.Table:
-        return summarize_tile(tile, *link_tile(tile, ratio))
-
-    tiled = (
-        cores.select("node", "copies", "size", "shingles")
-        .join(anchored.select("node", "prefix"), "node")
-        .join(_tiles(anchored, join), "node")
-        .groupBy("low", "high")
-        .applyInArrow(summarize, TILE_SUMMARY)
-    )
-    tiled = stored(tiled, "core-summaries")
+    tiled = _core_summaries(cores, join, count_links)
     summaries = tiled.union(_variant_summaries(tiled, parts, cores, ratio))
-    return outlines.join(resolve_classes(nodes, summaries), "digest", "left").select(
+    classified = outlines.join(resolve_classes(nodes, summaries), "digest", "left").select(
         "row",
         "size",
-        F.zeroifnull("n_links").alias("n_links"),
         F.coalesce("leader", "row").alias("leader"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
+    return classified if count_links else classified.drop("n_links")
 
 
 def similar_text_classes(
@@ -266,6 +323,7 @@ def similar_text_classes(
     *,
     id_column: str = "doc_id",
     text: ColumnOrName = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Each document's id with its `n_shingles`, `component_id` and `n_links`; no other columns.
 
@@ -273,12 +331,15 @@ def similar_text_classes(
     rows that link directly, copies and repeated rows included. `component_id` is the smallest id
     that links reach, and null only if all those ids are. Null texts and texts without words have
     no shingles and link with nothing.
+
+    Without `count_links` there is no `n_links`. The classes are the same, and a group of near
+    copies then costs work in proportion to its members rather than to their pairs.
     """
-    return _classified(docs, join, id_column, text).select(
+    return _classified(docs, join, id_column, text, count_links).select(
         F.col("row.id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.col("leader.id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -294,7 +355,7 @@ def drop_similar_texts(
     Null ids come last, and of rows that repeat both id and text one stays.
     """
     key = unused_name(docs, "_row")
-    classified = _classified(docs, join, id_column, text)
+    classified = _classified(docs, join, id_column, text, count_links=False)
     followers = classified.where("row != leader").select(_flat(F.col("row")).alias(key))
     return (
         docs.withColumn(key, _flat(_row_key(id_column, text)))

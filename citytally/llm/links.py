@@ -41,16 +41,22 @@ def summarize_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Ta
     )
 
 
+def components_of(summaries: DataFrame) -> DataFrame:
+    """Each `node` that the summaries link, with its connected `component`."""
+    forest = summaries.where("root != node").select("root", "node").toDF("a", "b").distinct()
+    return connected_components(forest).select("node", "component")
+
+
 def resolve_classes(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     """The `digest`, `n_links` and `leader` of every node that has copies or links.
 
     `nodes` have a `node` number, a `digest`, their `copies` and the `first` of those. The leader
-    is the least `first` in the node's connected component. Each link must be in one summary only.
+    is the least `first` in the node's connected component. `n_links` is right if each link is in
+    exactly one summary.
     """
     summaries = stored(summaries, "tile-summaries")
-    forest = summaries.where("root != node").select("root", "node").toDF("a", "b").distinct()
     degrees = summaries.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = connected_components(forest).select("node", "component").join(degrees, "node")
+    linked = components_of(summaries).join(degrees, "node")
     members = nodes.join(linked, "node", "left").select(
         "digest",
         "first",

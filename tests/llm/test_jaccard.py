@@ -126,6 +126,42 @@ def test_variants_of_a_template_are_compared_once_and_keep_all_their_links(spark
     assert tiles.call_args.args[0].count() == 4
 
 
+def with_stock_edits(draw: random.Random, text: str, edits: int) -> str:
+    """A near copy whose changes recur in other copies, so that it has a core of its own."""
+    words = text.split()
+    for place in draw.sample(range(len(words)), edits):
+        words[place] = "changed"
+    return " ".join(words)
+
+
+def test_classes_without_link_counts_equal_brute_force_in_dense_and_sparse_crowds(spark):
+    draw, join = random.Random(21), JaccardJoin(block_sets=6, crowded_blocks=2)
+    dense, sparse, passage = prose(draw, 150), prose(draw, 60), prose(draw, 80)
+    # Most of the sparse crowd links with a few others only, which lie in distant blocks.
+    texts = [
+        *ODD_TEXTS,
+        *(with_stock_edits(draw, dense, draw.randint(1, 4)) for _ in range(120)),
+        *(with_stock_edits(draw, sparse, 2) for _ in range(120)),
+        *(f"{passage} {prose(draw, draw.randint(1, 30))}" for _ in range(40)),
+    ]
+    draw.shuffle(texts)
+    with patch.object(jaccard, "_settled", side_effect=jaccard._settled) as settled:
+        classes = similar_text_classes(documents(spark, texts), join, count_links=False)
+    assert settled.called
+    assert bag(classes) == bag([row[:3] for row in brute_force(texts, join)])
+
+
+def test_dropping_a_crowd_of_near_copies_sends_each_to_a_few_tiles(spark):
+    draw, join = random.Random(22), JaccardJoin(block_sets=8)
+    original = prose(draw, 250)
+    texts = [with_stock_edits(draw, original, 2) for _ in range(1200)]
+    with patch.object(jaccard, "_tile_summaries", side_effect=jaccard._tile_summaries) as joined:
+        remaining = drop_similar_texts(documents(spark, texts), join)
+    assert bag(remaining) == bag([(0, texts[0])])
+    # Each would otherwise meet all of about 150 blocks.
+    assert sum(call.args[2].count() for call in joined.call_args_list) < 6 * len(texts)
+
+
 def test_one_whole_row_of_each_class_stays_despite_null_and_repeated_ids(spark, no_broadcast):
     draw = random.Random(9)
     a, b, c, d = (prose(draw, 200) for _ in range(4))
