@@ -2,7 +2,8 @@
 
 Equal vectors become one node. Every node lives in one cell of the index and visits its nearest
 cells, where it is compared exactly with the residents of the same label. A crowded cell is cut into
-tiles, so a task sees a bounded number of residents and visitors.
+tiles, so a task sees a bounded number of residents and visitors. The members of a tight crowd are
+known to link (see `crowds`), and do not meet each other at all.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytally.functions import ColumnOrName, as_column
-from citytally.llm.arrays import flat, lists
+from citytally.llm.arrays import flat, lists, struct
+from citytally.llm.crowds import NO_CROWD, Crowds, crowd_summaries, find_crowds
 from citytally.llm.links import TILE_SUMMARY, resolve_classes, summarize_tile
 from citytally.llm.multi_index import (
     MultiIndex,
@@ -24,7 +26,14 @@ from citytally.llm.multi_index import (
     visit_each_other,
     visits_for_recall,
 )
-from citytally.llm.tasks import Batches, batch_column, bounded_sample, map_batches, stored
+from citytally.llm.tasks import (
+    Batches,
+    batch_column,
+    bounded_sample,
+    map_batches,
+    stored,
+    with_fields,
+)
 from citytally.operators.joins import lookup_join
 
 _MIN_CODEWORDS, _MAX_CODEWORDS = 12, 1024
@@ -37,6 +46,7 @@ class CosineJoin:
     The codebooks are fitted on at most `sample_size` vectors and sized for about `cell_size`
     vectors per cell of the largest label. Recall is measured by comparing at most `recall_queries`
     of the sample with all vectors. A tile has about `tile_side` residents and as many visitors.
+    Nearly equal vectors make a crowd if the sample suggests `crowd_size` of them or more.
     """
 
     threshold: float = 0.93
@@ -45,6 +55,7 @@ class CosineJoin:
     recall_queries: int = 512
     cell_size: int = 64
     tile_side: int = 256
+    crowd_size: int = 256
     seed: int = 0
 
     def __post_init__(self):
@@ -74,15 +85,17 @@ def _traverse(index: MultiIndex, vectors: pa.ListArray, visits: int) -> pa.ListA
     return lists(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
 
 
-def _with_cells(nodes: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
-    cells = batch_column(
-        nodes.sparkSession, lambda batch: _traverse(index, batch, visits), "array<int>", "vector"
-    )
-    return nodes.select("node", "copies", "space", "vector", cells.alias("cells"))
+def _with_cells(nodes: DataFrame, index: MultiIndex, visits: int, crowds: Crowds) -> DataFrame:
+    def place(spaces: pa.Array, vectors: pa.ListArray) -> pa.StructArray:
+        return struct(cells=_traverse(index, vectors, visits), crowd=crowds.of(spaces, vectors))
+
+    kind = "cells array<int>, crowd int"
+    placed = batch_column(nodes.sparkSession, place, kind, "space", "vector")
+    return with_fields(nodes.select("node", "copies", "space", "vector"), placed)
 
 
 def _measured_recall(indexed: DataFrame, queries: pa.Table, threshold: float) -> float:
-    """The share of the queries' true links to other nodes that the traversals find."""
+    """The share of the queries' true links outside their crowds that the traversals find."""
 
     def count(batches: Batches) -> Batches:
         links = found = 0
@@ -94,6 +107,8 @@ def _measured_recall(indexed: DataFrame, queries: pa.Table, threshold: float) ->
                 block = pa.table(batch.filter(spaces == space))
                 linked = cosines(_vectors(asked), _vectors(block)) >= threshold
                 linked &= asked["node"].to_numpy()[:, None] != block["node"].to_numpy()
+                crowds = block["crowd"].to_numpy()
+                linked &= (asked["crowd"].to_numpy()[:, None] != crowds) | (crowds == NO_CROWD)
                 block_cells = _cells(block)
                 links += linked.sum()
                 for cells, partners in zip(_cells(asked), linked):
@@ -106,21 +121,25 @@ def _measured_recall(indexed: DataFrame, queries: pa.Table, threshold: float) ->
 
 
 def _indexed(nodes: DataFrame, join: CosineJoin) -> tuple[DataFrame, float]:
-    """All nodes with the `cells` that they visit to reach the target, and the measured recall."""
+    """All nodes with their `crowd` and the `cells` that they visit, and the measured recall."""
     sizes = nodes.groupBy("space").count()
     node_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if not node_count:
-        return _with_cells(nodes, fit_multi_index(np.ones((1, 2)), 1, join.seed), 1), 1.0
+        index = fit_multi_index(np.ones((1, 2)), 1, join.seed)
+        return _with_cells(nodes, index, 1, Crowds({}, 1.0)), 1.0
     chosen = bounded_sample(nodes, "digest", node_count, join.sample_size)
     sample = chosen.select("node", "space", "vector").toArrow()
-    vectors = sample["vector"].combine_chunks()
+    spaces, vectors = sample["space"].combine_chunks(), sample["vector"].combine_chunks()
+    sampled_share = len(sample) / node_count
+    crowds = find_crowds(spaces, vectors, join.threshold, join.crowd_size * sampled_share)
+    sample = sample.append_column("crowd", crowds.of(spaces, vectors))
     rows = as_matrix(vectors, int(np.median(vectors.value_lengths())))
     codewords = min(max(isqrt(largest // join.cell_size), _MIN_CODEWORDS), _MAX_CODEWORDS)
     index = fit_multi_index(rows, codewords, join.seed)
 
     visits = visits_for_recall(index, rows, join.threshold, join.target_recall, join.seed)
     while True:
-        indexed = stored(_with_cells(nodes, index, visits), "indexed-vectors")
+        indexed = stored(_with_cells(nodes, index, visits, crowds), "indexed-vectors")
         cells = _traverse(index, vectors[: join.recall_queries], visits)
         queries = sample[: join.recall_queries].append_column("cells", cells)
         recall = _measured_recall(indexed, queries, join.threshold)
@@ -130,28 +149,41 @@ def _indexed(nodes: DataFrame, join: CosineJoin) -> tuple[DataFrame, float]:
 
 
 def _tiles(indexed: DataFrame, side: int) -> DataFrame:
-    """Each node's places in the tiles (`cell`, `line`, `column`), as a `resident` or a visitor."""
-    visits = indexed.select("node", "space", F.posexplode("cells").alias("step", "cell"))
-    at_home = F.col("step") == 0
-    grids = visits.groupBy("space", "cell").agg(
-        F.ceil(F.count_if(at_home) / side).alias("lines"),
-        F.ceil(F.count("*") / side).alias("columns"),
-    )
+    """Each node's places in the tiles (`cell`, `line`, `column`), as a `resident` or a visitor.
 
-    def own(parts: str) -> Column:
-        return F.array(F.pmod(F.xxhash64("node"), F.col(parts)))
-
-    def every(parts: str) -> Column:
-        return F.sequence(F.lit(0), F.col(parts) - 1)
-
-    roles = F.when(at_home, F.lit([False, True])).otherwise(F.lit([False]))
-    lines = F.when(F.col("resident"), own("lines")).otherwise(every("lines"))
-    columns = F.when(F.col("resident"), every("columns")).otherwise(own("columns"))
+    In a cell, every crowd has lines of residents and columns of visitors of its own, and so have
+    the nodes of no crowd. A crowd's lines and its own columns make no tiles.
+    """
+    visits = indexed.select("node", "space", "crowd", F.posexplode("cells").alias("step", "cell"))
+    at_home, resident, crowd = F.col("step") == 0, F.col("resident"), F.col("crowd")
+    grid_by_crowd = F.collect_list(F.struct("crowd", F.struct("lines", "columns")))
+    cells = (
+        visits.groupBy("space", "cell", "crowd")
+        .agg(
+            F.ceil(F.count_if(at_home) / side).alias("lines"),
+            F.ceil(F.count("*") / side).alias("columns"),
+        )
+        .groupBy("space", "cell")
+        .agg(F.map_from_entries(grid_by_crowd).alias("grids"), F.sum("lines").alias("all_lines"))
+    )
+    own_grid = F.col("grids")[crowd]
+    own_parts = F.when(resident, own_grid["lines"]).otherwise(own_grid["columns"])
+    other_parts = F.when(resident, F.col("grid.columns")).otherwise(F.col("grid.lines"))
+    own = F.struct("crowd", F.pmod(F.xxhash64("node"), own_parts).alias("part"))
+    other = F.struct(F.col("other").alias("crowd"), "part")
     return (
-        lookup_join(visits, grids.where("lines > 0"), ["space", "cell"])
-        .withColumn("resident", F.explode(roles))
-        .withColumn("line", F.explode(lines))
-        .select("node", "cell", "resident", "line", F.explode(columns).alias("column"))
+        lookup_join(visits, cells.where("all_lines > 0"), ["space", "cell"])
+        .withColumn("resident", F.explode(F.array_distinct(F.array(F.lit(False), at_home))))
+        .select("*", F.explode("grids").alias("other", "grid"))
+        .where((other_parts > 0) & ((crowd != F.col("other")) | (crowd == NO_CROWD)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        .select(
+            "node",
+            "cell",
+            "resident",
+            F.when(resident, own).otherwise(other).alias("line"),
+            F.when(resident, other).otherwise(own).alias("column"),
+        )
     )
 
 
@@ -181,7 +213,8 @@ def similar_vector_classes(
     in double precision, is the threshold or more. Equal ones always link, repeated rows included.
     Rows with a null label, or a vector that is null, empty or zero or has a null or non-finite
     component, link with nothing. `component_id` is the smallest id that links reach, and the rows
-    with that id are `kept`. `recall` is the same in all rows, as measured against brute force.
+    with that id are `kept`. `recall` is the same in all rows, as measured against brute force on
+    the links outside crowds; those inside are all found.
     """
     vectors = rows.select(
         F.col(id_column).alias("id"),
@@ -204,6 +237,7 @@ def similar_vector_classes(
         indexed.join(_tiles(indexed, join.tile_side), "node")
         .groupBy("space", "cell", "line", "column")
         .applyInArrow(summarize, TILE_SUMMARY)
+        .union(crowd_summaries(indexed))
     )
     component = F.coalesce("leader", "id")
     return vectors.join(resolve_classes(nodes, summaries), "digest", "left").select(

@@ -2,9 +2,12 @@ from math import inf, nan
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from citytally.llm import embeddings
+from citytally.llm.crowds import NO_CROWD, find_crowds
 from citytally.llm.embeddings import CosineJoin, similar_vector_classes
 from citytally.llm.multi_index import fit_multi_index, unit_rows
 from tests.llm.support import smallest_reachable
@@ -48,6 +51,39 @@ def test_crowded_cells_are_tiled_without_losing_or_doubling_links(spark):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_the_members_of_a_crowd_all_link_even_from_opposite_edges():
+    angles = np.random.default_rng(24).uniform(0, 2, 3000)
+    rows = np.column_stack([np.cos(angles), np.sin(angles)])
+    spaces, vectors = pa.array([5] * len(rows)), pa.array(rows.tolist())
+    crowds = find_crowds(spaces, vectors, 0.93, 50).of(spaces, vectors).to_numpy()
+    together = (crowds == crowds[:, None]) & (crowds != NO_CROWD)
+    assert 0.93 <= (rows @ rows.T)[together].min() < 0.931
+
+
+def test_links_within_between_and_around_crowds_equal_brute_force(spark):
+    draw = np.random.default_rng(25)
+    # Two crowds about the threshold's angle apart, each with a fringe that fades out.
+    angles = draw.choice([0, 0.42], 700)
+    vectors = draw.choice([0.005, 0.02, 0.1], (700, 1)) * draw.standard_normal((700, 8))
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    vectors[:40] = vectors[40:80]
+    join = CosineJoin(target_recall=1, recall_queries=700, tile_side=32, crowd_size=40)
+    with patch.object(embeddings, "_tiles", side_effect=embeddings._tiles) as tiles:
+        rows, links = classes_and_truth(spark, vectors, draw.integers(0, 2, 700), join)
+    assert tiles.call_args.args[0].select("crowd").distinct().count() >= 3
+    assert [row.n_links for row in rows] == list(map(len, links))
+    assert [row.component_id for row in rows] == smallest_reachable(links)
+
+
+def test_a_tight_crowd_is_counted_without_any_tile(spark):
+    vectors = 1 + 0.05 * np.random.default_rng(26).standard_normal((1500, 16))
+    join = CosineJoin(sample_size=100)
+    with patch.object(embeddings, "_tiles", side_effect=embeddings._tiles) as tiles:
+        rows, _ = classes_and_truth(spark, vectors, np.zeros(1500, int), join)
+    assert {(row.n_links, row.component_id) for row in rows} == {(1499, 0)}
+    assert embeddings._tiles(*tiles.call_args.args).isEmpty()
+
+
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
     vectors = pairs_around_the_threshold(600)
     rows, links = classes_and_truth(spark, vectors, np.zeros(1200, int), CosineJoin())
