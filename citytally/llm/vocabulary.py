@@ -3,10 +3,12 @@
 import os
 from collections.abc import Callable
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from citytally.llm.arrays import flat, lists, offsets_of, strings
 from citytally.llm.words import WordMemo, Words
@@ -58,9 +60,40 @@ def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     return lists(offsets_of(lengths), np.array(ids, np.int32))
 
 
+def _closing_ids(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a pre-token; None unless every word is sure to end in such an id."""
+    suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    every_byte = suffix and all(letter + suffix in ids for letter in ByteLevel.alphabet())
+    if not (every_byte and _drops_white_space(tokenizer)):
+        return None
+    closing = np.zeros(max(ids.values()) + 1, bool)
+    closing[[id_ for token, id_ in ids.items() if token.endswith(suffix)]] = True
+    return closing
+
+
+def _cut_at_word_ends(tokenizer: Tokenizer, closing: np.ndarray, words: list[str]) -> pa.ListArray:
+    """Each word's ids. Words of letters alone are encoded as one text, which takes half the time.
+
+    If that text has more closing ids than words, one of them fell apart, and they are done singly.
+    """
+    is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+    plain = [*compress(words, is_plain)]
+    encoded = [_library_ids(tokenizer, [*compress(words, ~is_plain)])]
+    for start in range(0, len(plain), _TEXTS_PER_CALL):
+        some = plain[start : start + _TEXTS_PER_CALL]
+        (encoding,) = tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        offsets = np.append(0, np.flatnonzero(closing[ids]) + 1)
+        whole = len(offsets) == len(some) + 1
+        encoded.append(lists(offsets, ids) if whole else _library_ids(tokenizer, some))
+    return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
 def library_encoder(definition: str) -> Encoder:
     """Encode with the `tokenizers` library, without special tokens, truncation or padding."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if (closing := _closing_ids(tokenizer)) is not None:
+        return batch_encoder(tokenizer, partial(_cut_at_word_ends, tokenizer, closing))
     return batch_encoder(tokenizer, partial(_library_ids, tokenizer))
