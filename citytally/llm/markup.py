@@ -7,7 +7,7 @@ controls and whatever the markup itself declares to be page furniture go along w
 import re
 from collections import defaultdict
 from html import unescape
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 # Elements that hold a passage, that arrange passages within a text, and that lay out a page.
@@ -48,8 +48,23 @@ _FURNITURE_NAMES = frozenset(
     " related replies reply respond share sharing side sidebar signup social sponsor sponsored"
     " subscribe toolbar topbar widget".split()
 )
-# Names such as `has-sidebar` or `tag-ads` say something about the content, not what it is.
-_MODIFIER = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]\S*")
+# Stems that give furniture away even in names without separators, such as `commentlist`.
+_FURNITURE_STEM = re.compile(
+    r"adsby|adsense|advert|breadcrumb|comment(?!a[rt])|footer|newsletter|sidebar|(?:menu|nav)\b"
+)
+# Headings over what readers wrote, and over pointers to other pages.
+_FURNITURE_TITLE = re.compile(
+    r"""(?:(?:\d+|no|readers?'?|user)\ )?(?:comments?|comentarios|commentaires|kommentare)
+    | \d+\ (?:reply|replies|responses?)
+    | (?:add|leave|post)\ a\ (?:comment|reply)
+    | (?:more|popular|recent|related)\ (?:articles|posts|stories)""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# Names like `has-sidebar` or `comments-open` say something about the content, not what it is.
+_MODIFIER = re.compile(
+    r"^\S*[-_](?:open|closed|enabled|disabled)$"
+    r"|(?:^|[-_])(?:has|no|with|without|tag|category)[-_]\S*"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_LINK_SHARE = 0.7
@@ -83,7 +98,7 @@ class _Element:
         self.tag, self.parent = tag, parent or self
         self.block = self if tag in _BLOCKS else parent.block
         role = attributes.get("role", "").lower()
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")).split()
         plain_names = " ".join(_MODIFIER.sub("", name) for name in names)
         words = {word.lower() for word in _NAME_WORD.findall(plain_names)}
 
@@ -99,11 +114,13 @@ class _Element:
             or "hidden" in attributes
             or bool(_INVISIBLE.search(attributes.get("style", "")))
         )
-        self.suspect = tag not in ("html", "body", "main") and (
-            tag == "form"
-            or not _FURNITURE_NAMES.isdisjoint(words)
+        named = tag not in ("html", "body", "main") and (
+            not _FURNITURE_NAMES.isdisjoint(words)
+            or any(map(_FURNITURE_STEM.search, words))
             or ("header" in words and not self.in_main)
         )
+        self.suspect = named or tag == "form"
+        self.in_named = named or bool(parent and parent.in_named)
         self.holds_content = self.is_main or tag == "h1"
         self.characters = self.lines = self.zone = 0
 
@@ -164,6 +181,29 @@ class _Page:
             self._after_break = self._after_break and text.isspace()
 
 
+def _mark_titled_furniture(page: _Page) -> None:
+    """Mark headings such as `3 comments`, and their siblings up to a heading of the same rank."""
+    titles, open_titles = defaultdict(list), {}
+    for _, element, text in page.runs:
+        if element.block.tag in _HEADINGS:
+            titles[element.block].append(text)
+    for element in page.elements:
+        if element.tag in _HEADINGS and element.tag <= open_titles.get(element.parent, "h6"):
+            open_titles.pop(element.parent, None)
+            title = " ".join("".join(titles[element]).split()).rstrip(" (0123456789):")
+            if element.tag != "h1" and _FURNITURE_TITLE.fullmatch(title):
+                open_titles[element.parent] = element.tag
+        element.furniture |= element.parent in open_titles
+
+
+def _first_content(page: _Page) -> _Element:
+    """The first marked content or headline, or else the first heading outside suspect names."""
+    shown = [element for element in page.elements if not element.furniture]
+    marked = (element for element in shown if element.holds_content)
+    headings = (element for element in shown if element.tag in _HEADINGS and not element.in_named)
+    return next(chain(marked, headings), page.elements[0])
+
+
 def _mark_furniture(page: _Page) -> None:
     """Decide on suspect elements: one that wraps most of the page and its content is layout."""
     root, *elements = page.elements
@@ -171,7 +211,7 @@ def _mark_furniture(page: _Page) -> None:
         element.furniture |= element.parent.furniture
     for _, element, text in page.runs:
         element.characters += len(text.strip())
-    first_content = next((e for e in elements if e.holds_content and not e.furniture), root)
+    first_content = _first_content(page)
     for element in reversed(elements):
         if not element.furniture:
             element.parent.characters += element.characters
@@ -193,7 +233,20 @@ def _blocks(page: _Page) -> list[tuple[_Element, str]]:
         prose = block.tag == "p" or block.tag in _HEADINGS
         if text and (linked <= _MAX_LINK_SHARE * len(text) or (prose and block.in_main)):
             blocks.append((block, text))
-    return [(block, text) for block, text in blocks if block.in_main] or blocks
+    return blocks
+
+
+def _main_blocks(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """The marked content, unless that is only teasers beside a longer story with the headline."""
+    marked = [(block, text) for block, text in blocks if block.in_main]
+    others = [(block, text) for block, text in blocks if not block.in_main]
+    if any(block.tag == "h1" for block, _ in marked):
+        return marked
+    headed = {block.parent for block, _ in others if block.tag == "h1"}
+    story = [len(text) for block, text in others if block.tag == "p" and block.parent in headed]
+    # A single paragraph under a headline may be the motto under the site's name.
+    outweighed = len(story) > 1 and sum(story) > sum(len(text) for _, text in marked)
+    return others if outweighed or not marked else marked
 
 
 def strip_markup(html: str) -> list[Line]:
@@ -203,8 +256,9 @@ def strip_markup(html: str) -> list[Line]:
     page marks its main content, everything around that is furniture.
     """
     page = _Page(html)
+    _mark_titled_furniture(page)
     _mark_furniture(page)
-    blocks = _blocks(page)
+    blocks = _main_blocks(_blocks(page))
     for block, _ in blocks:
         block.lines += 1
     for element in reversed(page.elements[1:]):

@@ -35,6 +35,10 @@ def test_text_between_two_surges_stays():
     [
         *(f"<{tag}>{NOISE}</{tag}>" for tag in "nav aside footer form style noscript".split()),
         *(f'<div class="{name}"><p>{NOISE}</div>' for name in ("ad", "cookie-notice", "sideBar")),
+        *(f"<div id={name}><p>{NOISE}</div>" for name in ("commentlist", "leftsidebar", "topnav")),
+        f'<div itemprop="comment"><p>{NOISE}</div>',
+        f"<section><h2><b>2</b> Comments</h2><article><h3>Al</h3><p>{NOISE}</article></section>",
+        f"<div><h3>Related stories:</h3><p>{NOISE}<p>{NOISE}</div>",
         f'<section id="comments"><article><p>{NOISE}</p><p>{NOISE}</p></article></section>',
         f'<div role="complementary">{NOISE}</div><p hidden>{NOISE}</p><!-- <p>{NOISE}</p> -->',
         f'<script>var closing = "</p></div>"; // {NOISE}</script>',
@@ -55,6 +59,31 @@ def test_a_wrapper_that_looks_like_furniture_keeps_its_article(wrapper):
     assert main_text(f"<script>{NOISE}</script>{wrapper}<div>{BODY}</div>") == EXPECTED
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="post comments-open">'])
+def test_a_wrapper_keeps_an_article_whose_headline_is_of_lower_rank(wrapper):
+    page = f"<header><h1>Harbour Times</h1></header>{wrapper}{BODY.replace('h1', 'h2')}"
+    assert main_text(page) == EXPECTED
+
+
+def test_a_heading_does_not_turn_named_furniture_into_an_article():
+    assert main_text(f'<div class="sidebar"><h2>Tides</h2><p>{NOISE}<p>{NOISE}</div>') == ""
+
+
+def test_comments_under_a_heading_end_at_the_next_heading_of_that_rank():
+    comments = f"<h2>Comments (2)</h2><h3>Al</h3><p>{NOISE}</p><h3>Bo</h3><p>{NOISE}</p>"
+    page = f"<article>{BODY}{comments}<h2>Comments on the route</h2><p>{FIRST}</p></article>"
+    assert main_text(page) == f"{EXPECTED}\n\nComments on the route\n\n{FIRST}"
+    column = f'<article><h1>Comment</h1><p class="commentary">{FIRST}</article>'
+    assert main_text(column) == f"Comment\n\n{FIRST}"
+
+
+def test_teasers_that_are_marked_as_articles_do_not_displace_the_story():
+    teasers = "<article><h3>Tides</h3><p>High at noon.</p></article>" * 2
+    assert main_text(f"<div>{teasers}</div><div>{BODY}</div>") == EXPECTED
+    name_and_motto = f"<div><h1>Harbour Times</h1><p>{FIRST}</p></div>"
+    assert main_text(f"{name_and_motto}<article><p>Short.</p></article>") == "Short."
+
+
 def test_references_white_space_breaks_and_unclosed_tags():
     page = (
         "<article><p title='a>b'><b>A &amp;amp; &lt;i&gt;\n\t&#233;&#x1F600;&nbsp; in<i>li</i>ne"
