@@ -1,13 +1,16 @@
 """Byte-pair encoding and decoding with a vocabulary file of the `tokenizers` library.
 
 The merges and the decoding are done here. Normalising and cutting into pre-tokens are left to the
-rules that the file names, since their Unicode tables are part of what the vocabulary means.
+rules that the file names, since their Unicode tables are part of what the vocabulary means. Words
+of ASCII letters skip those rules if a probe shows that they only fold case and split off a mark.
 """
 
 import json
 import re
 from heapq import heapify, heappop, heappush
+from itertools import product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from citytally.llm.vocabulary import batch_encoder
 Merges = dict[tuple[int, int], tuple[int, int]]
 
 _GONE = -1
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([A-Za-z]+)([{_MARKS}]?)")
 _UNSUPPORTED_OPTIONS = (
     "dropout",
     "unk_token",
@@ -71,6 +76,18 @@ def _bytes_by_letter() -> dict[str, int]:
     return {chr(code): byte for code, byte in [*zip(visible, visible), *enumerate(others, 0x100)]}
 
 
+def _plain_pre_tokens(text: str) -> list[str] | None:
+    """A word of ASCII letters in lower case, and the mark after it; None for any other text."""
+    found = _PLAIN_WORD.fullmatch(text)
+    return found and [found[1].lower(), *found[2]]
+
+
+def _plain_probes() -> list[str]:
+    """Each letter, and one word with every pair of letters, before each mark and before none."""
+    every_pair = "".join(map("".join, product(ascii_letters, repeat=2)))
+    return [word + mark for word in (every_pair, *ascii_letters) for mark in ("", *_MARKS)]
+
+
 def _check_supported(spec: dict) -> None:
     model, decoder = spec["model"], spec["decoder"] or {"type": "ByteLevel"}
     found = [name for name in _UNSUPPORTED_OPTIONS if model.get(name)]
@@ -94,6 +111,7 @@ class _Tables:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._folds = all(self._pre_tokens(w) == _plain_pre_tokens(w) for w in _plain_probes())
         self.encode = batch_encoder(rules, self._encode_all)
 
         self._byte_level = spec["decoder"] is not None
@@ -117,7 +135,7 @@ class _Tables:
             if part in self._added:
                 ids.append(self._added[part])
                 continue
-            for pre_token in self._pre_tokens(part):
+            for pre_token in (self._folds and _plain_pre_tokens(part)) or self._pre_tokens(part):
                 symbols = [*map(find, pre_token[:-1]), find(pre_token[-1] + self._word_end)]
                 if None in symbols:
                     symbols = [symbol for symbol in symbols if symbol is not None]

@@ -31,6 +31,7 @@ def test_ids_and_decoded_texts_equal_the_tokenizers_library(spark, name):
     codes = [*range(0x3000), *range(0x1F300, 0x1F700), *[0x20] * 2000]
     noise = ["".join(map(chr, draw.choices(codes, k=200))) for _ in range(60)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *noise, prose(draw, 30_000), "ab" * 50_000]
+    texts += ["Plain", "MiXed?", "Word. WORD, s; t: twice!! .before in.side it's. a1. wordé,"]
     path = tokenizer_file(name)
     codec, library = BytePairCodec(spark, path), Tokenizer.from_file(path)
     encoded = documents(spark, texts).coalesce(2).withColumn("ids", codec.encode("text"))
