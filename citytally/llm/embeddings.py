@@ -43,10 +43,14 @@ _MIN_CODEWORDS, _MAX_CODEWORDS = 12, 1024
 class CosineJoin:
     """When two vectors link, and how the index is built and checked.
 
-    The codebooks are fitted on at most `sample_size` vectors and sized for about `cell_size`
-    vectors per cell of the largest label. Recall is measured by comparing at most `recall_queries`
-    of the sample with all vectors. A tile has about `tile_side` residents and as many visitors.
-    Nearly equal vectors make a crowd if the sample suggests `crowd_size` of them or more.
+    The codebooks are sized for about `cell_size` vectors per cell of the largest label, and fitted
+    on `sample_size` vectors, or `rows_per_codeword` for each codeword if that is more. Up to
+    `sample_size` other vectors set the number of visits.
+
+    Recall is measured by comparing `recall_queries` of those others with all vectors.
+
+    A tile has about `tile_side` residents and as many visitors. Nearly equal vectors make a crowd
+    if the sample suggests `crowd_size` of them or more.
     """
 
     threshold: float = 0.93
@@ -57,6 +61,7 @@ class CosineJoin:
     tile_side: int = 256
     crowd_size: int = 256
     seed: int = 0
+    rows_per_codeword: int = 32
 
     def __post_init__(self):
         if not (-1 <= self.threshold <= 1 and 0 <= self.target_recall <= 1):
@@ -120,6 +125,23 @@ def _measured_recall(indexed: DataFrame, queries: pa.Table, threshold: float) ->
     return found / links if links else 1.0
 
 
+def _split(nodes: DataFrame, node_count: int, size: int) -> tuple[pa.ListArray, DataFrame, int]:
+    """Up to `size` vectors to fit the index on, the nodes to try it on, and how many those are.
+
+    Fitted vectors lie closer to the codewords than others and meet their partners sooner, so they
+    cannot speak for the rest. Half the nodes or more are held out, unless all of them are fitted.
+    """
+    whole = node_count <= size
+    size = size if whole else min(size, node_count // 2)
+    fitted = bounded_sample(nodes, "digest", node_count, size).select("node", "vector").toArrow()
+    if not whole:
+        taken = nodes.sparkSession.createDataFrame(fitted.select(["node"]))
+        nodes, node_count = nodes.join(F.broadcast(taken), "node", "anti"), node_count - len(fitted)
+    # Samples by `draw` are independent of the one by `digest`.
+    held_out = nodes.withColumn("draw", F.xxhash64("digest"))
+    return fitted["vector"].combine_chunks(), held_out, node_count
+
+
 def _indexed(nodes: DataFrame, join: CosineJoin) -> tuple[DataFrame, float]:
     """All nodes with their `crowd` and the `cells` that they visit, and the measured recall."""
     sizes = nodes.groupBy("space").count()
@@ -127,15 +149,19 @@ def _indexed(nodes: DataFrame, join: CosineJoin) -> tuple[DataFrame, float]:
     if not node_count:
         index = fit_multi_index(np.ones((1, 2)), 1, join.seed)
         return _with_cells(nodes, index, 1, Crowds({}, 1.0)), 1.0
-    chosen = bounded_sample(nodes, "digest", node_count, join.sample_size)
+    codewords = min(max(isqrt(largest // join.cell_size), _MIN_CODEWORDS), _MAX_CODEWORDS)
+    fit_size = max(join.sample_size, join.rows_per_codeword * codewords)
+    fitted, held_out, held_count = _split(nodes, node_count, fit_size)
+    width = int(np.median(fitted.value_lengths()))
+    index = fit_multi_index(as_matrix(fitted, width), codewords, join.seed)
+
+    chosen = bounded_sample(held_out, "draw", held_count, join.sample_size)
     sample = chosen.select("node", "space", "vector").toArrow()
     spaces, vectors = sample["space"].combine_chunks(), sample["vector"].combine_chunks()
     sampled_share = len(sample) / node_count
     crowds = find_crowds(spaces, vectors, join.threshold, join.crowd_size * sampled_share)
     sample = sample.append_column("crowd", crowds.of(spaces, vectors))
-    rows = as_matrix(vectors, int(np.median(vectors.value_lengths())))
-    codewords = min(max(isqrt(largest // join.cell_size), _MIN_CODEWORDS), _MAX_CODEWORDS)
-    index = fit_multi_index(rows, codewords, join.seed)
+    rows = as_matrix(vectors, width)
 
     visits = visits_for_recall(index, rows, join.threshold, join.target_recall, join.seed)
     while True:

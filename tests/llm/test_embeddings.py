@@ -29,6 +29,18 @@ def pairs_around_the_threshold(count: int) -> np.ndarray:
     return np.vstack([first, first + 0.047 * draw.standard_normal(first.shape)])
 
 
+def planted_pairs(count: int, cosine: float) -> np.ndarray:
+    first, aside = np.random.default_rng(27).standard_normal((2, count, 64))
+    first = unit_rows(first)
+    aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    return np.vstack([first, cosine * first + np.sqrt(1 - cosine**2) * aside])
+
+
+def classes_of_one_label(spark, vectors, join):
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    return similar_vector_classes(spark.createDataFrame(rows, SCHEMA), join).collect()
+
+
 @pytest.mark.parametrize("visits", [1, 7, 36, 99])
 def test_cells_are_visited_in_order_of_distance(visits):
     rows = unit_rows(np.random.default_rng(11).standard_normal((200, 9)))
@@ -100,6 +112,20 @@ def test_more_cells_are_visited_until_the_measured_recall_is_reached(spark):
     assert rows[0].recall == pytest.approx(recall) and recall >= 0.95
 
 
+@pytest.mark.parametrize("options", [{}, {"rows_per_codeword": 10}])
+def test_recall_holds_on_a_table_much_larger_than_the_sample(spark, options):
+    vectors = planted_pairs(8000, 0.932)
+    # The 126 codewords would each get ten rows of this sample.
+    join = CosineJoin(sample_size=1260, cell_size=1, **options)
+    with patch.object(embeddings, "fit_multi_index", side_effect=fit_multi_index) as fit:
+        rows = classes_of_one_label(spark, vectors, join)
+    links = sum(((part @ vectors.T >= 0.93).sum() - len(part)) for part in np.split(vectors, 16))
+    recall = sum(row.n_links for row in rows) / links
+    assert recall >= 0.94 and rows[0].recall == pytest.approx(recall, abs=0.025)
+    fitted, codewords, _ = fit.call_args.args
+    assert len(fitted) >= join.rows_per_codeword * codewords
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark, no_broadcast):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
     alone = [(vector, 1) for vector in 2 * unusable] + 2 * [([1.0, 2.0], None)]
