@@ -6,6 +6,7 @@ tiles, so a task sees a bounded number of residents and visitors. The members of
 known to link (see `crowds`), and do not meet each other at all.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import isqrt
 
@@ -37,6 +38,7 @@ from citytally.llm.tasks import (
 from citytally.operators.joins import lookup_join
 
 _MIN_CODEWORDS, _MAX_CODEWORDS = 12, 1024
+_QUERIES_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,9 @@ class CosineJoin:
     on `sample_size` vectors, or `rows_per_codeword` for each codeword if that is more. Up to
     `sample_size` other vectors set the number of visits.
 
-    Recall is measured by comparing `recall_queries` of those others with all vectors.
+    Recall is measured by comparing vectors that were not fitted with all vectors: about
+    `recall_queries` at first, then more until they have `recall_links` true links or none is left.
+    So a table with fewer links than that is compared in full within each label.
 
     A tile has about `tile_side` residents and as many visitors. Nearly equal vectors make a crowd
     if the sample suggests `crowd_size` of them or more.
@@ -62,6 +66,7 @@ class CosineJoin:
     crowd_size: int = 256
     seed: int = 0
     rows_per_codeword: int = 32
+    recall_links: int = 300
 
     def __post_init__(self):
         if not (-1 <= self.threshold <= 1 and 0 <= self.target_recall <= 1):
@@ -99,30 +104,57 @@ def _with_cells(nodes: DataFrame, index: MultiIndex, visits: int, crowds: Crowds
     return with_fields(nodes.select("node", "copies", "space", "vector"), placed)
 
 
-def _measured_recall(indexed: DataFrame, queries: pa.Table, threshold: float) -> float:
-    """The share of the queries' true links outside their crowds that the traversals find."""
+def _count_links(indexed: DataFrame, queries: pa.Table, threshold: float) -> tuple[int, int]:
+    """The queries' true links outside their crowds, and how many of them the traversals find."""
+
+    def compare(asked: pa.Table, block: pa.Table) -> tuple[int, int]:
+        linked = cosines(_vectors(asked), _vectors(block)) >= threshold
+        linked &= asked["node"].to_numpy()[:, None] != block["node"].to_numpy()
+        crowds = block["crowd"].to_numpy()
+        linked &= (asked["crowd"].to_numpy()[:, None] != crowds) | (crowds == NO_CROWD)
+        block_cells, found = _cells(block), 0
+        for cells, partners in zip(_cells(asked), linked):
+            if partners.any():
+                found += visit_each_other(cells[None], block_cells[partners]).sum()
+        return linked.sum(), found
 
     def count(batches: Batches) -> Batches:
-        links = found = 0
+        totals = np.zeros(2, np.int64)
         query_spaces = queries["space"].to_numpy()
         for batch in batches:
             spaces = batch["space"].to_numpy()
             for space in np.intersect1d(spaces, query_spaces):
                 asked = queries.filter(query_spaces == space)
                 block = pa.table(batch.filter(spaces == space))
-                linked = cosines(_vectors(asked), _vectors(block)) >= threshold
-                linked &= asked["node"].to_numpy()[:, None] != block["node"].to_numpy()
-                crowds = block["crowd"].to_numpy()
-                linked &= (asked["crowd"].to_numpy()[:, None] != crowds) | (crowds == NO_CROWD)
-                block_cells = _cells(block)
-                links += linked.sum()
-                for cells, partners in zip(_cells(asked), linked):
-                    found += visit_each_other(cells[None], block_cells[partners]).sum()
-        yield pa.record_batch({"links": [int(links)], "found": [int(found)]})
+                for start in range(0, len(asked), _QUERIES_PER_STEP):
+                    totals += compare(asked.slice(start, _QUERIES_PER_STEP), block)
+        yield pa.record_batch({"links": totals[:1], "found": totals[1:]})
 
     counts = map_batches(indexed, count, "links long, found long")
-    links, found = counts.agg(F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+    return tuple(counts.agg(F.sum("links"), F.sum("found")).first())
+
+
+def _query_blocks(held_out: DataFrame, held_count: int, join: CosineJoin) -> Iterator[DataFrame]:
+    """Every held-out `node` once, in hashed blocks that grow to about the size of the sample."""
+    place = F.pmod(F.xxhash64("draw"), F.lit(held_count))
+    start, size = 0, max(join.recall_queries, 1)
+    while start < held_count:
+        yield held_out.where(place.between(start, start + size - 1)).select("node")
+        start, size = start + size, max(size, min(4 * size, join.sample_size))
+
+
+def _measured_recall(
+    indexed: DataFrame, blocks: Iterator[DataFrame], join: CosineJoin
+) -> tuple[float | None, int]:
+    """The share of true links that the traversals find, if any were seen, and how many were."""
+    links = found = 0
+    for block in blocks:
+        queries = indexed.join(F.broadcast(block), "node", "semi").toArrow()
+        block_links, block_found = _count_links(indexed, queries, join.threshold)
+        links, found = links + block_links, found + block_found
+        if links >= join.recall_links:
+            break
+    return found / links if links else None, links
 
 
 def _split(nodes: DataFrame, node_count: int, size: int) -> tuple[pa.ListArray, DataFrame, int]:
@@ -142,13 +174,13 @@ def _split(nodes: DataFrame, node_count: int, size: int) -> tuple[pa.ListArray,
     return fitted["vector"].combine_chunks(), held_out, node_count
 
 
-def _indexed(nodes: DataFrame, join: CosineJoin) -> tuple[DataFrame, float]:
-    """All nodes with their `crowd` and the `cells` that they visit, and the measured recall."""
+def _indexed(nodes: DataFrame, join: CosineJoin) -> tuple[DataFrame, float | None, int]:
+    """All nodes with their `crowd` and the `cells` they visit, the recall, and its true links."""
     sizes = nodes.groupBy("space").count()
     node_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if not node_count:
         index = fit_multi_index(np.ones((1, 2)), 1, join.seed)
-        return _with_cells(nodes, index, 1, Crowds({}, 1.0)), 1.0
+        return _with_cells(nodes, index, 1, Crowds({}, 1.0)), None, 0
     codewords = min(max(isqrt(largest // join.cell_size), _MIN_CODEWORDS), _MAX_CODEWORDS)
     fit_size = max(join.sample_size, join.rows_per_codeword * codewords)
     fitted, held_out, held_count = _split(nodes, node_count, fit_size)
@@ -156,21 +188,18 @@ def _indexed(nodes: DataFrame, join: CosineJoin) -> tuple[DataFrame, float]:
     index = fit_multi_index(as_matrix(fitted, width), codewords, join.seed)
 
     chosen = bounded_sample(held_out, "draw", held_count, join.sample_size)
-    sample = chosen.select("node", "space", "vector").toArrow()
+    sample = chosen.select("space", "vector").toArrow()
     spaces, vectors = sample["space"].combine_chunks(), sample["vector"].combine_chunks()
     sampled_share = len(sample) / node_count
     crowds = find_crowds(spaces, vectors, join.threshold, join.crowd_size * sampled_share)
-    sample = sample.append_column("crowd", crowds.of(spaces, vectors))
     rows = as_matrix(vectors, width)
 
     visits = visits_for_recall(index, rows, join.threshold, join.target_recall, join.seed)
     while True:
         indexed = stored(_with_cells(nodes, index, visits, crowds), "indexed-vectors")
-        cells = _traverse(index, vectors[: join.recall_queries], visits)
-        queries = sample[: join.recall_queries].append_column("cells", cells)
-        recall = _measured_recall(indexed, queries, join.threshold)
-        if recall >= join.target_recall:
-            return indexed, recall
+        recall, links = _measured_recall(indexed, _query_blocks(held_out, held_count, join), join)
+        if recall is None or recall >= join.target_recall:
+            return indexed, recall, links
         visits *= 2
 
 
@@ -233,14 +262,15 @@ def similar_vector_classes(
     vector: ColumnOrName = "embedding",
     label: ColumnOrName = "label",
 ) -> DataFrame:
-    """Each row's id with `n_links`, `component_id`, `kept` and `recall`; no other columns.
+    """Each row's id with `n_links`, `component_id`, `kept`, `recall` and `recall_links` only.
 
     Vectors of the same label and length link if the index brings them together and their cosine,
     in double precision, is the threshold or more. Equal ones always link, repeated rows included.
     Rows with a null label, or a vector that is null, empty or zero or has a null or non-finite
     component, link with nothing. `component_id` is the smallest id that links reach, and the rows
     with that id are `kept`. `recall` is the same in all rows, as measured against brute force on
-    the links outside crowds; those inside are all found.
+    the links outside crowds; those inside are all found. `recall_links` is the number of true links
+    behind it, counted from each queried vector. If there were none, `recall` is null.
     """
     vectors = rows.select(
         F.col(id_column).alias("id"),
@@ -253,7 +283,7 @@ def similar_vector_classes(
         .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     )
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    indexed, recall = _indexed(nodes, join)
+    indexed, recall, recall_links = _indexed(nodes, join)
     threshold = join.threshold
 
     def summarize(tile: pa.Table) -> pa.Table:
@@ -271,5 +301,6 @@ def similar_vector_classes(
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
+        F.lit(recall_links).cast("long").alias("recall_links"),
     )

@@ -126,6 +126,21 @@ def test_recall_holds_on_a_table_much_larger_than_the_sample(spark, options):
     assert len(fitted) >= join.rows_per_codeword * codewords
 
 
+def test_queries_are_added_until_rare_links_are_seen(spark):
+    lone = np.random.default_rng(28).standard_normal((1500, 64))
+    vectors = np.vstack([lone, planted_pairs(3, 0.97)])
+    with patch("citytally.llm.embeddings.visits_for_recall", return_value=1):
+        rows = classes_of_one_label(spark, vectors, CosineJoin(recall_queries=32))
+    assert sum(row.n_links for row in rows) == 6
+    assert {(row.recall, row.recall_links) for row in rows} == {(1.0, 6)}
+
+
+def test_recall_is_null_without_any_link(spark):
+    vectors = np.random.default_rng(29).standard_normal((50, 64))
+    rows = classes_of_one_label(spark, vectors, CosineJoin())
+    assert rows[0].recall is None and rows[0].recall_links == 0
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark, no_broadcast):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
     alone = [(vector, 1) for vector in 2 * unusable] + 2 * [([1.0, 2.0], None)]
@@ -141,4 +156,4 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark,
 @pytest.mark.parametrize("rows", [[], [(1, [2.0], 0)]])
 def test_tables_too_small_for_an_index(spark, rows):
     found = similar_vector_classes(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert [tuple(row) for row in found] == [(1, 0, 1, True, 1.0)] * len(rows)
+    assert [tuple(row) for row in found] == [(1, 0, 1, True, None, 0)] * len(rows)
