@@ -4,8 +4,9 @@ P(word | previous word) = P(its class | the previous class) * P(word | its class
 words of a text with A-Z in lower case, and one end.
 
 The *units* that get a class are the frequent words, each by itself, and pools of all other words by
-their last two letters. So any word's class follows from a model of bounded size. The count of
-every word, however rare, stays in a table that grows with the corpus and is joined, not broadcast.
+their last two letters, which makes a model of bounded size. Well-attested words that found no room
+in it then leave their pools' classes by their own contexts (see `word_moves`). Their classes and
+the count of every word, however rare, stay in tables that grow with the corpus and are joined.
 """
 
 import zlib
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytally.functions import ColumnOrName
-from citytally.llm.arrays import lists, strings, struct
+from citytally.llm.arrays import strings, struct
 from citytally.llm.bigrams import count_contexts
 from citytally.llm.exchange import exchange_classes
 from citytally.llm.tasks import (
@@ -32,6 +33,7 @@ from citytally.llm.tasks import (
     whole_text,
     with_fields,
 )
+from citytally.llm.word_moves import POOLED_TOKENS, changed_pairs, choose_moves, pooled_tokens
 from citytally.llm.words import Words
 
 # Units are numbered: the end, then the pools, then the frequent words.
@@ -71,6 +73,8 @@ class ClassModel:
     tokens, of which `text_count` were ends and `distinct_tokens` different. `classes` and `unseen`
     give each unit's class and the count that is set aside for new words in it. `transitions` are
     the probabilities between classes, and `class_totals` the counts that emissions are divided by.
+    `moves` has each `word` that left its pool's class for the `best` one; it is None if all
+    well-attested words are units.
     """
 
     vocabulary: DataFrame
@@ -82,6 +86,7 @@ class ClassModel:
     unseen: np.ndarray
     transitions: np.ndarray
     class_totals: np.ndarray
+    moves: DataFrame | None
 
 
 def _count_tokens(batches: Batches) -> Batches:
@@ -110,6 +115,36 @@ def _frequent_words(vocabulary: DataFrame, max_words: int, min_count: int) -> pa
     return common.orderBy(F.desc("count"), "word").limit(max_words).toArrow()
 
 
+def _move_pooled_words(
+    texts: DataFrame,
+    attested: DataFrame,
+    units_of: Callable[[], _Units],
+    classes: np.ndarray,
+    pairs: np.ndarray,
+) -> tuple[DataFrame, np.ndarray]:
+    """The moves of the `attested` words that are pooled, and the class pairs after them."""
+
+    def listed(batch: pa.Array) -> pa.ListArray:
+        words, units = units_of().of(batch)
+        path = classes[words.with_ends(units, _END)]
+        return pooled_tokens(words, path, np.flatnonzero(units < _FIRST_WORD))
+
+    attested = stored(attested.select("word"), "attested-words")
+    pooled = batch_column(texts.sparkSession, listed, POOLED_TOKENS, "text")
+    tokens = (
+        texts.select(pooled.alias("pooled"))
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("row", F.inline("pooled"))
+    )
+    tokens = stored(tokens.join(attested, "word", "semi"), "attested-tokens")
+    moves = stored(choose_moves(tokens, pairs), "word-moves")
+    changed = changed_pairs(tokens, moves, len(pairs)).groupBy("cell").sum("change")
+    cells, changes = changed.toArrow().columns
+    pairs = pairs.copy()
+    pairs.flat[cells.to_numpy()] += changes.to_numpy()
+    return moves, pairs
+
+
 def _witten_bell(pairs: np.ndarray, possible: np.ndarray) -> np.ndarray:
     """Transition probabilities, backed off to the classes' own shares by how varied a row is."""
     shares = (pairs.sum(axis=0) + 1) * possible
@@ -131,7 +166,9 @@ def train_class_model(
 
     A word is clustered by itself if it is among the `max_single_words` commonest, ties going to
     the first in code point order, occurs `min_single_count` times and has at most 64 bytes. These
-    bound what is broadcast. Every other word shares its pool's class and keeps its exact count.
+    bound what is broadcast. Every other word that occurs `min_single_count` times gets the class
+    that its own contexts favour, in one more pass. Rarer words, whose few contexts say little,
+    share their pool's class. All keep their exact counts.
 
     A null text is an empty one, and repeated rows count every time. Without any rows, all classes
     are equally likely.
@@ -157,6 +194,10 @@ def train_class_model(
     contexts = stored(contexts, "contexts")
     commonest_first = range(_FIRST_WORD, unit_count)
     classes, pairs = exchange_classes(contexts, unit_count, commonest_first, word_classes, passes)
+    attested = vocabulary.where((F.col("count") >= min_single_count) & (F.col("word") != ""))
+    moves = None
+    if attested.count() > len(frequent):
+        moves, pairs = _move_pooled_words(texts, attested, units, classes, pairs)
 
     unseen = np.zeros(unit_count)
     unseen[1:_FIRST_WORD] = seen_once[1:_FIRST_WORD] + 1 / _POOLS
@@ -172,34 +213,52 @@ def train_class_model(
         unseen=unseen,
         transitions=_witten_bell(pairs, class_totals > 0),
         class_totals=class_totals,
+        moves=moves,
     )
 
 
+def _steps(model: ClassModel) -> np.ndarray:
+    """What each pair of classes adds to a score, apart from the second word's count."""
+    return np.log10(np.maximum(model.transitions, 1e-300) / np.maximum(model.class_totals, 1))
+
+
 def _partly_scored(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Score all but the counts of pooled words, which are listed as `pooled`."""
-    units_of, classes = model.units, model.classes
-    steps = np.log10(np.maximum(model.transitions, 1e-300) / np.maximum(model.class_totals, 1))
+    """Score all but the counts and moves of pooled words, which are listed as `pooled`."""
+    units_of, classes, steps = model.units, model.classes, _steps(model)
 
     def score(texts: pa.Array) -> pa.StructArray:
         words, units = units_of().of(texts)
         path = classes[words.with_ends(units, _END)]
         owners = words.with_ends(words.owners, np.arange(len(texts)))
         counts = units_of().counts[units]
-        pooled = np.flatnonzero(units < _FIRST_WORD)
-        listed = words.vocabulary.take(words.ids[pooled])
         return struct(
             n_tokens=words.counts + 1,
             known=words.sum(counts > 0),
             base=words.sum(np.log10(counts + 1)),
             own=np.bincount(owners, steps[np.roll(path, 1), path], len(texts))
             + words.sum(np.log10(np.maximum(counts, 1))),
-            pooled=lists(np.searchsorted(pooled, words.offsets), listed),
+            pooled=pooled_tokens(words, path, np.flatnonzero(units < _FIRST_WORD)),
         )
 
-    kind = "n_tokens long, known long, base double, own double, pooled array<string>"
+    kind = f"n_tokens long, known long, base double, own double, pooled {POOLED_TOKENS}"
     return with_fields(docs, batch_column(docs.sparkSession, score, kind, "text")).drop("text")
 
 
+def _with_moves(partial: DataFrame, model: ClassModel) -> DataFrame:
+    """Correct the partial scores for the words that left their pools' classes."""
+    if model.moves is None:
+        return partial
+    steps = _steps(model)
+    by_cell = pa.table({"cell": np.arange(steps.size), "step": steps.ravel()})
+    gains = (
+        changed_pairs(partial.select("row", F.inline("pooled")), model.moves, len(steps))
+        .join(F.broadcast(partial.sparkSession.createDataFrame(by_cell)), "cell")
+        .groupBy("row")
+        .agg(F.sum(F.col("change") * F.col("step")).alias("gain"))
+    )
+    return partial.join(gains, "row", "left").withColumn("own", F.col("own") + F.zeroifnull("gain"))
+
+
 def score_texts(
     docs: DataFrame, model: ClassModel, *, id_column: str = "doc_id", text: ColumnOrName = "text"
 ) -> DataFrame:
@@ -215,7 +274,7 @@ def score_texts(
     partial = stored(partial, "partial-scores")
     count = F.col("count")
     pooled = (
-        partial.select("row", F.explode("pooled").alias("word"))
+        partial.select("row", F.explode("pooled.word").alias("word"))
         .join(model.vocabulary, "word", "left")
         .groupBy("row")
         .agg(
@@ -226,7 +285,8 @@ def score_texts(
     )
     known, base, own = (F.col(n) + F.zeroifnull(f"pooled_{n}") for n in ("known", "base", "own"))
     per_token = log10(model.token_count + model.distinct_tokens + 1)
-    return partial.join(pooled, "row", "left").select(
+    corrected = _with_moves(partial, model)
+    return corrected.join(pooled, "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         (known + int(model.text_count > 0)).alias("n_known"),

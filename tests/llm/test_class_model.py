@@ -25,6 +25,12 @@ def class_pairs(units: np.ndarray, classes: np.ndarray, class_count: int) -> np.
     return pairs
 
 
+def class_path(model, moves: dict[str, int], texts: list[str | None]) -> np.ndarray:
+    tokens = [token for text in texts for token in [*lower_words(text), ""]]
+    by_unit = model.classes[model.units().in_a_row(pa.array([text or "" for text in texts]))]
+    return np.array([moves.get(token, own) for token, own in zip(tokens, by_unit, strict=True)])
+
+
 @pytest.mark.parametrize("keys", [[], [0], [3, 255, 256, 2**40, 2**62]])
 def test_packed_counts_come_back_unchanged(keys):
     keys = np.array(keys, np.int64)
@@ -56,6 +62,20 @@ def test_words_are_clustered_by_role_and_word_order_then_counts(spark):
     assert ordered.perplexity < 14 and backwards.perplexity > 1000
 
 
+def test_words_beyond_the_broadcast_get_classes_by_context_not_by_spelling(spark):
+    draw = random.Random(30)
+    # An adjective and a very long verb share an ending, and are rarer than the 48 other words.
+    adjective, verb = "shining", "s" * 70 + "inging"
+    fluent, swapped = f"the1 {adjective} fox1 {verb}", f"the1 {verb} fox1 {adjective}"
+    training = documents(spark, [sentences(draw, 9) for _ in range(99)] + 12 * [fluent])
+    model = train_class_model(training, word_classes=7, max_single_words=48)
+    scored = score_texts(documents(spark, [fluent, swapped]), model).orderBy("doc_id").collect()
+    assert scored[0].score > scored[1].score + 4
+    moves = dict(model.moves.collect())
+    for word, role in (adjective, ROLES[1]), (verb, ROLES[3]):
+        assert class_path(model, moves, [word])[0] in class_path(model, moves, role)
+
+
 def test_scores_equal_a_token_by_token_count_with_most_words_pooled(spark, no_broadcast):
     draw = random.Random(15)
     training = [*ODD_TEXTS, *ODD_TEXTS, prose(draw, 20_000), *(prose(draw, 30) for _ in range(30))]
@@ -64,8 +84,9 @@ def test_scores_equal_a_token_by_token_count_with_most_words_pooled(spark, no_br
     counts = Counter(token for text in training for token in [*lower_words(text), ""])
     assert (model.token_count, model.distinct_tokens) == (counts.total(), len(counts))
 
-    all_units = model.units().in_a_row(pa.array([text or "" for text in training]))
-    pairs = class_pairs(all_units, model.classes, 6)
+    moves = dict(model.moves.collect())
+    assert moves and all(counts[word] >= 10 for word in moves)
+    pairs = class_pairs(class_path(model, moves, training), np.arange(6), 6)
     variety = np.count_nonzero(pairs, axis=1)[:, None]
     shares = (pairs.sum(axis=0) + 1) / (pairs.sum() + 6)
     transitions = (pairs + variety * shares) / (pairs.sum(axis=1, keepdims=True) + variety)
@@ -74,8 +95,7 @@ def test_scores_equal_a_token_by_token_count_with_most_words_pooled(spark, no_br
     texts = [*training, "unheard-of WORDS " + prose(draw, 50)]
     docs = documents(spark, texts).withColumns({"score": F.lit("clashes"), "row": F.lit(0)})
     for text, row in zip(texts, score_texts(docs, model).orderBy("doc_id").collect(), strict=True):
-        tokens, units = [*lower_words(text), ""], model.units().in_a_row(pa.array([text or ""]))
-        path = model.classes[units]
+        tokens, path = [*lower_words(text), ""], class_path(model, moves, [text])
         emitted = [counts[token] or 0.5 for token in tokens]
         expected = np.log10(transitions[np.roll(path, 1), path] * emitted / totals[path]).sum()
         base = sum(log10((counts[t] + 1) / (model.token_count + len(counts) + 1)) for t in tokens)
