@@ -7,6 +7,7 @@ where it ends.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,34 @@ class LineBlocks:
     """The lines in a window, and when a window surges.
 
     It needs `surge_chars` characters and the share `surge_share` of the page's fullest window.
-    That one always surges, so a short article is not lost.
+    That one always surges, so a short article is not lost. The zones next to the surges need only
+    `surge_chars`, so long paragraphs do not push out a story's opening and closing sections.
     """
 
     window: int = 3
     surge_chars: int = 80
     surge_share: float = 0.4
 
+    def _reach(self, zones: Sequence[Sequence[Line]], peaks: np.ndarray) -> int:
+        """Over how many more zones the story in the first one goes on, given their fullest windows.
+
+        An article is a whole story. Otherwise a zone of short lines ends it, unless those are only
+        headings or lie in marked main content, where the headline belongs to it at any length.
+        """
+        if zones[0][-1].in_article:
+            return 0
+        reach = 0
+        for step, zone in enumerate(zones[1:], 1):
+            in_main, in_article = zone[-1].in_main, zone[-1].in_article
+            headline = in_main and any(line.tag == "h1" for line in zone)
+            if not in_article and (headline or peaks[step] >= self.surge_chars):
+                reach = step
+            elif not (in_main or all(line.is_heading for line in zone)):
+                break
+        return reach
+
     def between_surge_and_dive(self, lines: Sequence[Line]) -> Sequence[Line]:
-        """The lines from the foot of the first surge to the dive after the last one."""
+        """The zones from the first surge to the last one, and those that carry their story on."""
         if not lines:
             return lines
         # Each zone opens with a window of blank lines, and the page closes with one.
@@ -42,11 +62,14 @@ class LineBlocks:
         lengths[places] = [len(line.text) for line in lines]
         sums = np.convolve(lengths, np.ones(self.window, np.int64), "valid")
 
-        peak = sums.max()
-        surges = np.flatnonzero(sums >= min(max(self.surge_chars, self.surge_share * peak), peak))
-        dives = np.flatnonzero(sums == 0)
-        foot, dive = dives[dives < surges[0]][-1], dives[dives > surges[-1]][0]
-        return lines[places.searchsorted(foot) : places.searchsorted(dive)]
+        bounds = [*np.flatnonzero(new_zone), len(lines)]
+        zones = [lines[start:stop] for start, stop in pairwise(bounds)]
+        peak, peaks = sums.max(), np.maximum.reduceat(sums[places], bounds[:-1])
+        surges = np.flatnonzero(peaks >= min(max(self.surge_chars, self.surge_share * peak), peak))
+        first, last = surges[0], surges[-1]
+        first -= self._reach(zones[first::-1], peaks[first::-1])
+        last += self._reach(zones[last:], peaks[last:])
+        return lines[bounds[first] : bounds[last + 1]]
 
     def main_text(self, html: str) -> str:
         """One page's main blocks, joined by empty lines."""

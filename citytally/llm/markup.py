@@ -85,10 +85,18 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block's text, and a number for the part of the page's layout that it lies in."""
+    """A block's text, a number for its part of the page's layout, and what the markup calls it."""
 
     text: str
     zone: int
+    tag: str
+    in_main: bool
+    in_article: bool
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the block is a heading of any rank."""
+        return self.tag in _HEADINGS
 
 
 class _Element:
@@ -271,4 +279,7 @@ def strip_markup(html: str) -> list[Line]:
     for place, (block, _) in enumerate(blocks[:-1]):
         if block.tag == "h1":
             zones[place] = zones[place + 1]
-    return [Line(text, zone) for (_, text), zone in zip(blocks, zones)]
+    return [
+        Line(text, zone, block.tag, block.in_main, block.in_article)
+        for (block, text), zone in zip(blocks, zones)
+    ]

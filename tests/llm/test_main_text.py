@@ -30,6 +30,34 @@ def test_text_between_two_surges_stays():
     assert main_text(page).split("\n\n") == ["Ferry", FIRST, SECOND, "Later", FIRST, SECOND]
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div role=main", "div"])
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_long_paragraphs_do_not_push_out_shorter_sections(wrapper, tag):
+    opening, middle, closing = "a" * 300, "b" * 900, "c" * 400
+    sections = f"<h1>Ferry</h1><p>{opening}", f"<p>{middle}" * 2, f"<h2>Later</h2><p>{closing}"
+    story = "".join(f"<{tag}>{section}</{tag}>" for section in sections)
+    around = "<div><p>Tides<p>Weather</div>"
+    page = f"{around}<{wrapper}>{story}</{wrapper.split()[0]}>{around}<div>{FIRST}</div>"
+    assert main_text(page).split("\n\n") == ["Ferry", opening, middle, middle, "Later", closing]
+
+
+def test_short_zones_do_not_end_a_story_in_marked_content():
+    long = "b" * 900
+    page = (
+        f"<main><header><h1>Ferry</h1><p>By Al</header><section><p>{long}<p>{long}</section>"
+        f"<section><h2>Noon</h2><p>Calm.</section><section><h2>Later</h2><p>{FIRST}</section>"
+        f"<article><h3>Tides</h3><p>{SECOND}</article></main>"
+    )
+    blocks = ["Ferry", "By Al", long, long, "Noon", "Calm.", "Later", FIRST]
+    assert main_text(page).split("\n\n") == blocks
+
+
+def test_an_article_does_not_take_in_its_neighbours():
+    long = "b" * 900
+    page = f"<main><article><h1>Ferry</h1><p>{long}</article><div><p>{FIRST}<p>{SECOND}</main>"
+    assert main_text(page) == f"Ferry\n\n{long}"
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
