@@ -33,7 +33,17 @@ from citytally.llm.tasks import (
     whole_text,
     with_fields,
 )
-from citytally.llm.word_moves import POOLED_TOKENS, changed_pairs, choose_moves, pooled_tokens
+from citytally.llm.word_moves import (
+    POOLED_CONTEXTS,
+    POOLED_PAIRS,
+    POOLED_TOKENS,
+    changed_pairs,
+    changed_scores,
+    choose_moves,
+    pooled_contexts,
+    pooled_pairs,
+    pooled_tokens,
+)
 from citytally.llm.words import Words
 
 # Units are numbered: the end, then the pools, then the frequent words.
@@ -117,32 +127,32 @@ def _frequent_words(vocabulary: DataFrame, max_words: int, min_count: int) -> pa
 
 def _move_pooled_words(
     texts: DataFrame,
-    attested: DataFrame,
+    min_count: int,
     units_of: Callable[[], _Units],
     classes: np.ndarray,
     pairs: np.ndarray,
 ) -> tuple[DataFrame, np.ndarray]:
-    """The moves of the `attested` words that are pooled, and the class pairs after them."""
-
-    def listed(batch: pa.Array) -> pa.ListArray:
-        words, units = units_of().of(batch)
-        path = classes[words.with_ends(units, _END)]
-        return pooled_tokens(words, path, np.flatnonzero(units < _FIRST_WORD))
-
-    attested = stored(attested.select("word"), "attested-words")
-    pooled = batch_column(texts.sparkSession, listed, POOLED_TOKENS, "text")
-    tokens = (
-        texts.select(pooled.alias("pooled"))
-        .withColumn("row", F.monotonically_increasing_id())
-        .select("row", F.inline("pooled"))
-    )
-    tokens = stored(tokens.join(attested, "word", "semi"), "attested-tokens")
-    moves = stored(choose_moves(tokens, pairs), "word-moves")
-    changed = changed_pairs(tokens, moves, len(pairs)).groupBy("cell").sum("change")
-    cells, changes = changed.toArrow().columns
+    """The moves of the pooled words seen `min_count` times, and the class pairs after them."""
+    class_count = len(pairs)
+
+    def list_contexts(batches: Batches) -> Batches:
+        for batch in batches:
+            words, units = units_of().of(batch["text"])
+            path = classes[words.with_ends(units, _END)]
+            yield pooled_contexts(words, path, np.flatnonzero(units < _FIRST_WORD), class_count)
+
+    def list_pairs(batches: Batches) -> Batches:
+        for batch in batches:
+            words, units = units_of().of(batch["text"])
+            yield pooled_pairs(words, np.flatnonzero(units < _FIRST_WORD))
+
+    contexts = map_batches(texts, list_contexts, POOLED_CONTEXTS)
+    moves = stored(choose_moves(contexts, pairs, min_count), "word-moves")
+    changed = changed_pairs(moves, map_batches(texts, list_pairs, POOLED_PAIRS), class_count)
+    cells, changes = stored(changed, "pair-changes").toArrow().columns
     pairs = pairs.copy()
     pairs.flat[cells.to_numpy()] += changes.to_numpy()
-    return moves, pairs
+    return moves.select("word", "best"), pairs
 
 
 def _witten_bell(pairs: np.ndarray, possible: np.ndarray) -> np.ndarray:
@@ -197,7 +207,7 @@ def train_class_model(
     attested = vocabulary.where((F.col("count") >= min_single_count) & (F.col("word") != ""))
     moves = None
     if attested.count() > len(frequent):
-        moves, pairs = _move_pooled_words(texts, attested, units, classes, pairs)
+        moves, pairs = _move_pooled_words(texts, min_single_count, units, classes, pairs)
 
     unseen = np.zeros(unit_count)
     unseen[1:_FIRST_WORD] = seen_once[1:_FIRST_WORD] + 1 / _POOLS
@@ -237,26 +247,38 @@ def _partly_scored(docs: DataFrame, model: ClassModel) -> DataFrame:
             base=words.sum(np.log10(counts + 1)),
             own=np.bincount(owners, steps[np.roll(path, 1), path], len(texts))
             + words.sum(np.log10(np.maximum(counts, 1))),
-            pooled=pooled_tokens(words, path, np.flatnonzero(units < _FIRST_WORD)),
+            pooled=pooled_tokens(words, path, np.flatnonzero(units < _FIRST_WORD), len(steps)),
         )
 
     kind = f"n_tokens long, known long, base double, own double, pooled {POOLED_TOKENS}"
     return with_fields(docs, batch_column(docs.sparkSession, score, kind, "text")).drop("text")
 
 
-def _with_moves(partial: DataFrame, model: ClassModel) -> DataFrame:
-    """Correct the partial scores for the words that left their pools' classes."""
+def _pooled_scores(partial: DataFrame, model: ClassModel) -> DataFrame:
+    """What the counts and moves of its pooled words add to each `row`; one join finds both."""
+    count = F.col("count")
+    sums = (
+        F.count(count).alias("pooled_known"),
+        F.sum(F.log10(count + 1)).alias("pooled_base"),
+        F.sum(F.log10(F.coalesce(count, F.lit(_NEW_WORD_COUNT)))).alias("pooled_own"),
+    )
+    tokens = partial.select("row", F.inline("pooled"))
     if model.moves is None:
-        return partial
+        return tokens.join(model.vocabulary, "word", "left").groupBy("row").agg(*sums)
+
+    vocabulary = stored(model.vocabulary.join(model.moves, "word", "left"), "moved-vocabulary")
+    moved = F.when(F.col("best").isNotNull(), F.struct("place", "around", "best"))
     steps = _steps(model)
-    by_cell = pa.table({"cell": np.arange(steps.size), "step": steps.ravel()})
-    gains = (
-        changed_pairs(partial.select("row", F.inline("pooled")), model.moves, len(steps))
-        .join(F.broadcast(partial.sparkSession.createDataFrame(by_cell)), "cell")
+    gain = batch_column(partial.sparkSession, lambda m: changed_scores(m, steps), "double", "moved")
+    return (
+        tokens.join(vocabulary, "word", "left")
+        # The join scatters a text's tokens, so partial sums would be as many rows, and wider.
+        .repartition("row")
         .groupBy("row")
-        .agg(F.sum(F.col("change") * F.col("step")).alias("gain"))
+        .agg(*sums, F.collect_list(moved).alias("moved"))
+        .withColumn("pooled_own", F.col("pooled_own") + gain)
+        .drop("moved")
     )
-    return partial.join(gains, "row", "left").withColumn("own", F.col("own") + F.zeroifnull("gain"))
 
 
 def score_texts(
@@ -272,21 +294,9 @@ def score_texts(
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
     partial = _partly_scored(texts, model).withColumn("row", F.monotonically_increasing_id())
     partial = stored(partial, "partial-scores")
-    count = F.col("count")
-    pooled = (
-        partial.select("row", F.explode("pooled.word").alias("word"))
-        .join(model.vocabulary, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count(count).alias("pooled_known"),
-            F.sum(F.log10(count + 1)).alias("pooled_base"),
-            F.sum(F.log10(F.coalesce(count, F.lit(_NEW_WORD_COUNT)))).alias("pooled_own"),
-        )
-    )
     known, base, own = (F.col(n) + F.zeroifnull(f"pooled_{n}") for n in ("known", "base", "own"))
     per_token = log10(model.token_count + model.distinct_tokens + 1)
-    corrected = _with_moves(partial, model)
-    return corrected.join(pooled, "row", "left").select(
+    return partial.join(_pooled_scores(partial, model), "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         (known + int(model.text_count > 0)).alias("n_known"),

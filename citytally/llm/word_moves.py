@@ -1,44 +1,121 @@
 """Moving words out of their pools' classes, in tables that grow with the corpus.
 
-A pooled token is listed with its `place` in its `row`, its pool's class as `own`, and the classes
-of the units `before` and `after` it. That is enough to choose a class for its word, and to correct
-the class pairs around it exactly.
+Training lists a pooled word with its pool's class as `own`, and its `contexts`. These count, in a
+slot each, the classes after it, those before it, and how often it follows itself; an entry is
+`count * slots + slot`. That is enough to choose the word's class. Together with the pairs of pooled
+words, it also corrects the class pairs exactly, so single tokens never leave their task.
+
+Scoring lists a pooled token with the classes before it, of it and after it as one number, `around`.
+Only a token beside another pooled one needs its `place` in the text.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytally.llm.arrays import lists, struct
+from citytally.llm.arrays import flat, lists, run_starts, struct
 from citytally.llm.exchange import move_gains
 from citytally.llm.tasks import Batches, map_batches
 from citytally.llm.words import Words
 
-POOLED_TOKENS = (
-    "array<struct<word string, place int, before int, own int, after int, twice boolean>>"
-)
+POOLED_CONTEXTS = "word string, own int, contexts array<long>"
+POOLED_PAIRS = "first string, second string, count long"
+POOLED_TOKENS = "array<struct<word string, place int, around long>>"
 
 _WORDS_PER_STEP = 64
 
+# First classes, second classes, and what is added to their pairs.
+_Changes = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _followed(words: Words, pooled: np.ndarray) -> np.ndarray:
+    """Which of the `pooled` tokens have the next of them right after, in the same text."""
+    return np.flatnonzero(np.diff(pooled + words.owners[pooled]) == 1)
+
+
+def _by_word(
+    words: pa.Array, own: np.ndarray, entries: tuple[np.ndarray, ...], class_count: int
+) -> pa.RecordBatch:
+    """Sum `entries`, which are ids into `words` and `own`, slots and counts, to a row per word."""
+    (ids, slots, counts), width = entries, 2 * class_count + 1
+    keys, groups = np.unique(ids.astype(np.int64) * width + slots, return_inverse=True)
+    sums = np.bincount(groups, counts).astype(np.int64)
+    ids, slots = np.divmod(keys, width)
+    starts = np.flatnonzero(run_starts(ids))
+    return pa.record_batch(
+        {
+            "word": words.take(ids[starts]),
+            "own": own[ids[starts]],
+            "contexts": lists(np.append(starts, len(keys)), sums * width + slots),
+        }
+    )
 
-def pooled_tokens(words: Words, path: np.ndarray, pooled: np.ndarray) -> pa.ListArray:
-    """Each text's `pooled` words, given the classes of all tokens; `twice` if one comes again."""
-    at, following = pooled + words.owners[pooled], pooled + 1
-    goes_on = following < words.offsets[words.owners[pooled] + 1]
+
+def _entries(batch: pa.RecordBatch, class_count: int) -> tuple[np.ndarray, ...]:
+    """The row, slot and count of each of a batch's contexts."""
+    offsets, entries = flat(batch["contexts"])
+    counts, slots = np.divmod(entries, 2 * class_count + 1)
+    return np.repeat(np.arange(len(batch)), np.diff(offsets)), slots, counts
+
+
+def pooled_contexts(
+    words: Words, path: np.ndarray, pooled: np.ndarray, class_count: int
+) -> pa.RecordBatch:
+    """A row for each word among a batch's `pooled` tokens, given the classes of all tokens."""
+    at, ids, path = pooled + words.owners[pooled], words.ids[pooled], path.astype(np.int64)
+    own = np.zeros(len(words.vocabulary), np.int32)
+    own[ids] = path[at]
+    followed = _followed(words, pooled)
+    doubled = ids[followed[ids[followed] == ids[followed + 1]]]
+    slots = [path[at + 1], class_count + path[at - 1], np.full(len(doubled), 2 * class_count)]
+    ids = np.concatenate([ids, ids, doubled])
+    entries = ids, np.concatenate(slots), np.ones(len(ids))
+    return _by_word(words.vocabulary, own, entries, class_count)
+
+
+def pooled_pairs(words: Words, pooled: np.ndarray) -> pa.RecordBatch:
+    """How often each word of a batch's `pooled` tokens comes right after each other."""
+    ids, followed = words.ids[pooled].astype(np.int64), _followed(words, pooled)
+    keys, counts = np.unique(ids[followed] << 32 | ids[followed + 1], return_counts=True)
+    first, second = map(words.vocabulary.take, np.divmod(keys, 2**32))
+    return pa.record_batch({"first": first, "second": second, "count": counts})
+
+
+def pooled_tokens(
+    words: Words, path: np.ndarray, pooled: np.ndarray, class_count: int
+) -> pa.ListArray:
+    """Each text's `pooled` words, given the classes of all tokens."""
+    at, followed = pooled + words.owners[pooled], _followed(words, pooled)
+    alone = np.ones(len(pooled), bool)
+    alone[followed] = alone[followed + 1] = False
     tokens = struct(
         word=words.vocabulary.take(words.ids[pooled]),
-        place=(pooled - words.offsets[words.owners[pooled]]).astype(np.int32),
-        before=path[at - 1].astype(np.int32),
-        own=path[at].astype(np.int32),
-        after=path[at + 1].astype(np.int32),
-        twice=goes_on & (words.ids.take(following, mode="clip") == words.ids[pooled]),
+        place=pa.array(pooled - words.offsets[words.owners[pooled]], pa.int32(), mask=alone),
+        around=np.ravel_multi_index((path[at - 1], path[at], path[at + 1]), [class_count] * 3),
     )
     return lists(np.searchsorted(pooled, words.offsets), tokens)
 
 
-def choose_moves(tokens: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """Each `word` whose own contexts are more likely in another class, with the `best` one.
+def _whole_words(batches: Batches, class_count: int) -> Batches:
+    """Sum contexts that come sorted by word. A batch's last word may go on in the next."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        words = batch["word"].dictionary_encode()
+        ids = words.indices.to_numpy()
+        rows, slots, counts = _entries(batch, class_count)
+        own = batch["own"].to_numpy()[run_starts(ids)]
+        summed = _by_word(words.dictionary, own, (ids[rows], slots, counts), class_count)
+        held = [summed[-1:]]
+        yield summed[:-1]
+    yield from held
+
+
+def choose_moves(contexts: DataFrame, pairs: np.ndarray, min_count: int) -> DataFrame:
+    """Each `word` seen `min_count` times whose `contexts` favour a `best` class over its `own`.
 
     This is one pass of exchange for all the words at once, against the same class `pairs`. Empty
     classes are not offered: every word would go there, expecting to have one to itself.
@@ -47,48 +124,87 @@ def choose_moves(tokens: DataFrame, pairs: np.ndarray) -> DataFrame:
     offered = 1 + np.flatnonzero(pairs[1:].sum(axis=1))
 
     def choose(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _whole_words(batches, size):
+            rows, slots, counts = _entries(batch, size)
+            batch = batch.filter(np.bincount(rows, counts * (slots < size)) >= min_count)
             own, best = batch["own"].to_numpy(), np.zeros(len(batch), np.int32)
             for start in range(0, len(batch), _WORDS_PER_STEP):
                 some = slice(start, start + _WORDS_PER_STEP)
-                listed = batch["contexts"][some]
-                rows = np.repeat(np.arange(len(listed)), listed.value_lengths())
-                slots, counts = (field.to_numpy() for field in listed.flatten().flatten())
-                table = np.zeros((len(listed), 2 * size + 1))
+                rows, slots, counts = _entries(batch[some], size)
+                table = np.zeros((len(own[some]), 2 * size + 1))
                 table[rows, slots] = counts
                 after, before, doubled = table[:, :size], table[:, size:-1], table[:, -1]
                 gains = move_gains(pairs, own[some], after, before, doubled)
                 best[some] = offered[gains[:, offered].argmax(axis=1)]
-            yield pa.record_batch({"word": batch["word"], "best": best}).filter(best != own)
-
-    slots = F.array("after", size + F.col("before"), F.when(F.col("twice"), 2 * size))
-    contexts = (
-        tokens.select("word", "own", F.explode(slots).alias("slot"))
-        .where("slot is not null")
-        .groupBy("word", "own", "slot")
-        .count()
-        .groupBy("word", "own")
-        .agg(F.collect_list(F.struct("slot", "count")).alias("contexts"))
-    )
-    return map_batches(contexts, choose, "word string, best int")
+            yield batch.append_column("best", pa.array(best)).filter(best != own)
 
+    by_word = contexts.repartition("word").sortWithinPartitions("word")
+    return map_batches(by_word, choose, f"{POOLED_CONTEXTS}, best int")
 
-def changed_pairs(tokens: DataFrame, moves: DataFrame, class_count: int) -> DataFrame:
-    """Each class pair that the moves add to a `row` or take from it: its `cell`, and a `change`."""
 
-    def pair(first: Column, second: Column, change: int) -> Column:
-        return F.struct((first * class_count + second).alias("cell"), F.lit(change).alias("change"))
+def _by_cell(
+    rows: DataFrame, changes: Callable[[pa.RecordBatch], _Changes], class_count: int
+) -> DataFrame:
+    """Each task's sum of the `changes` that its rows make."""
+
+    def add(batches: Batches) -> Batches:
+        pairs = np.zeros((class_count, class_count), np.int64)
+        for batch in batches:
+            for first, second, counts in changes(batch):
+                np.add.at(pairs, (first, second), counts)
+        cells = np.flatnonzero(pairs)
+        yield pa.record_batch({"cell": cells, "change": pairs.flat[cells]})
 
-    place, before, own, after, best = map(F.col, ("place", "before", "own", "after", "best"))
-    in_text = Window.partitionBy("row").orderBy(place)
-    previous = F.when(F.lag(place).over(in_text) == place - 1, F.lag(best).over(in_text))
-    moved = tokens.join(moves, "word").select(
-        "*",
-        F.coalesce(previous, before).alias("previous"),
-        F.lead(place).over(in_text).alias("next_moved"),
+    return map_batches(rows, add, "cell long, change long")
+
+
+def changed_pairs(moves: DataFrame, word_pairs: DataFrame, class_count: int) -> DataFrame:
+    """The `change` that the moves make to each `cell` of the class pairs.
+
+    Each word first moves as if its neighbours stayed. Where both of the `word_pairs` moved, their
+    count is then taken from the two half-moved cells and added to the old and the new one.
+    """
+
+    def one_moved(batch: pa.RecordBatch) -> _Changes:
+        rows, slots, counts = _entries(batch, class_count)
+        sides, others = np.divmod(slots, class_count)
+        for name, sign in ("own", -1), ("best", 1):
+            classes = batch[name].to_numpy()[rows]
+            yield classes, others, sign * counts * (sides == 0)
+            yield others, classes, sign * counts * (sides == 1)
+
+    def both_moved(batch: pa.RecordBatch) -> _Changes:
+        counts, own, best, next_own, next_best = (column.to_numpy() for column in batch.columns)
+        yield from ((best, next_own, -counts), (own, next_best, -counts))
+        yield from ((own, next_own, counts), (best, next_best, counts))
+
+    for side in ("first", "second"):
+        classes = moves.select("word", "own", "best").toDF(side, f"{side}_own", f"{side}_best")
+        word_pairs = word_pairs.join(classes, side).drop(side)
+    return (
+        _by_cell(moves.drop("word"), one_moved, class_count)
+        .union(_by_cell(word_pairs, both_moved, class_count))
+        .groupBy("cell")
+        .agg(F.sum("change").alias("change"))
     )
-    entering = F.array(pair(before, own, -1), pair(F.col("previous"), best, 1))
-    both = F.concat(entering, F.array(pair(own, after, -1), pair(best, after, 1)))
+
+
+def changed_scores(moved: pa.ListArray, steps: np.ndarray) -> pa.Array:
+    """What each text gains from its `moved` tokens, given as `place`, `around` and `best`.
+
+    `steps` is what each pair of classes adds to a score.
+    """
+    rows = np.repeat(np.arange(len(moved)), moved.value_lengths())
+    # A missing place becomes NaN, which is beside no other.
+    fields = [field.to_numpy(zero_copy_only=False) for field in moved.flatten().flatten()]
+    order = np.lexsort((fields[0], rows))
+    place, around, best = (field[order] for field in fields)
+    before, own, after = np.unravel_index(around, [len(steps)] * 3)
+    followed = np.flatnonzero((np.diff(place) == 1) & (np.diff(rows) == 0))
+    previous = before.copy()
+    previous[followed + 1] = best[followed]
+    entering = steps[previous, best] - steps[before, own]
+    leaving = steps[best, after] - steps[own, after]
     # The pair between two moved tokens is left to the second.
-    changes = F.when(F.col("next_moved") == place + 1, entering).otherwise(both)
-    return moved.select("row", F.inline(changes))
+    leaving[followed] = 0
+    return pa.array(np.bincount(rows, entering + leaving, len(moved)), pa.float64())

@@ -7,9 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from citytally.llm import class_model
 from citytally.llm.bigrams import pack, unpack
 from citytally.llm.class_model import score_texts, train_class_model
 from citytally.llm.exchange import log_likelihood, move_gains
+from citytally.llm.tasks import stored
+from citytally.session import session_settings
 from tests.llm.support import ODD_TEXTS, documents, lower_words, prose
 
 ROLES = [[f"{role}{n}" for n in range(12)] for role in ("the", "red", "fox", "ran")]
@@ -103,6 +106,47 @@ def test_scores_equal_a_token_by_token_count_with_most_words_pooled(spark, no_br
         assert (row.score, row.base_score) == pytest.approx((expected, base))
 
 
+def test_training_stores_no_row_per_token_and_scoring_joins_tokens_once(spark, monkeypatch, capsys):
+    sizes = []
+
+    def measured(rows, label):
+        table = stored(rows, label)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(class_model, "stored", measured)
+    draw = random.Random(31)
+    docs = documents(spark, [sentences(draw, 99) for _ in range(20)])
+    model = train_class_model(docs, word_classes=5, passes=2, max_single_words=8)
+    assert model.moves.count() and max(sizes) <= model.distinct_tokens
+    score_texts(docs, model).explain()
+    assert capsys.readouterr().out.count("Generate ") == 1
+
+
+def test_runs_of_moved_words_count_exactly_across_batches(spark, no_broadcast):
+    draw = random.Random(32)
+    # Half of the words share an ending, so they start in one pool and leave it side by side.
+    words = [word + draw.choice(["", "zz"]) for word in sentences(draw, 600).split()]
+    runs = [" ".join([word] * draw.choice([1, 1, 1, 3])) for word in words]
+    texts = [None, "once", *(" ".join(runs[at : at + 40]) for at in range(0, len(runs), 40))]
+    docs, options = documents(spark, texts), {"word_classes": 5, "passes": 2, "max_single_words": 8}
+    moves = dict(train_class_model(docs, **options).moves.collect())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        model = train_class_model(docs, **options)
+        scored = score_texts(docs, model).orderBy("doc_id").collect()
+    assert dict(model.moves.collect()) == moves and len(moves) > 24
+
+    pairs = class_pairs(class_path(model, moves, texts), np.arange(6), 6)
+    variety = np.count_nonzero(pairs, axis=1)[:, None]
+    smoothed = pairs + variety * (pairs.sum(axis=0) + 1) / (pairs.sum() + 6)
+    assert model.transitions == pytest.approx(smoothed / smoothed.sum(axis=1, keepdims=True))
+    counts = Counter(word for text in texts for word in lower_words(text))
+    for text, row in zip(texts, scored, strict=True):
+        path, emitted = class_path(model, moves, [text]), [*map(counts.get, lower_words(text)), 1]
+        steps = model.transitions[np.roll(path, 1), path] * emitted / model.class_totals[path]
+        assert row.score == pytest.approx(np.log10(steps).sum())
+
+
 def test_an_untrained_model_scores_null_and_repeated_rows_and_no_rows(spark):
     model = train_class_model(documents(spark, []), passes=1)
     rows = [(1, "a b"), (1, "a b"), (None, None)]
